@@ -1,0 +1,90 @@
+"""Trial runs of the streams: stored source tables are played back as arriving files."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tiffin.functions.times import epoch_micros
+from tiffin.session import run_together, scratch_folder
+from tiffin.sources.catalog import Sources
+from tiffin.storage.warehouse import Warehouse
+from tiffin.streaming import bonuses, marts, orders
+from tiffin.streaming.runner import Stream
+
+DEFAULT_BATCHES = 3
+
+
+def play_back(
+    warehouse: Warehouse, stream: Stream, sources: Sources, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """Land the stream's inputs in ``batches`` portions, oldest first, and return its final table.
+
+    The stream is stopped after each portion and resumed from its checkpoint for the next.
+    """
+    landing = scratch_folder(warehouse.spark)
+    portions = {name: _portions(sources[name], batches) for name in stream.inputs}
+    for index in range(batches):
+        writes = [
+            partial(parts[index].write.parquet, f"{landing}/{name}", mode="append")
+            for name, parts in portions.items()
+        ]
+        run_together(warehouse.spark, *writes)
+        stream.start(warehouse, landing).awaitTermination()
+    return warehouse.read(stream.table)
+
+
+def stream_bonus_lines_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed bonus lines of the streamed outbox, each event exactly once."""
+    return _played(spark, folder, bonuses.BONUS_LINES_STREAM)
+
+
+def stream_bonus_window_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Bonuses spent and earned per quarter of an hour of event time."""
+    return _played(spark, folder, bonuses.WINDOW_TOTALS_STREAM)
+
+
+def stream_order_bonus_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Each closing of an order, paired with its bonus transactions within an hour."""
+    return _played(spark, folder, bonuses.MATCHES_STREAM)
+
+
+def stream_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The current state of each order, from the streamed change feed."""
+    return _played(spark, folder, orders.CURRENT_ORDERS_STREAM).drop("row_id")
+
+
+def stream_stuck_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders that went quiet without being closed or cancelled."""
+    return _played(spark, folder, orders.STUCK_ORDERS_STREAM)
+
+
+def stream_restaurant_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The restaurant name history from the streamed feed, late renames included."""
+    history = _played(spark, folder, orders.NAME_HISTORY_STREAM)
+    return history.select("restaurant_key", "active_from", "active_to", "restaurant_name")
+
+
+def stream_courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The courier ledger, kept current while delivery pulls stream in."""
+    return _played(spark, folder, marts.ledger_stream(Sources.from_folder(spark, folder)))
+
+
+def stream_settlement_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The settlement report, kept current while orders and bonus events stream in."""
+    return _played(spark, folder, marts.settlement_stream(Sources.from_folder(spark, folder)))
+
+
+def _played(spark: SparkSession, folder: str, stream: Stream) -> DataFrame:
+    return play_back(Warehouse.scratch(spark), stream, Sources.from_folder(spark, folder))
+
+
+def _portions(rows: DataFrame, count: int) -> list[DataFrame]:
+    """Disjoint parts of about equal size that cover ``rows`` in arrival order."""
+    arrival = epoch_micros("load_ts") if "load_ts" in rows.columns else F.col("id")
+    shares = [index / count for index in range(1, count + 1)]
+    ends = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+    portion = sum(((arrival > end).cast("int") for end in ends[:-1]), F.lit(0))
+    return [rows.where(portion == index) for index in range(count)]
