@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tiffin.functions import json_fields as json
 from tiffin.functions.times import second_text
 from tiffin.operators.joins import union_all
+from tiffin.session import spread
 from tiffin.sources.catalog import Sources
 from tiffin.sources.order_system import ORDER_FIELDS
 
@@ -42,14 +43,14 @@ def canonical_orders(feed: DataFrame) -> DataFrame:
         F.struct(F.col("user_key").alias("id")).alias("user"),
     )
     canonical = F.when(F.col(json.IS_OBJECT), F.to_json(document, {"ignoreNullFields": "false"}))
-    return json.read_fields(feed, "object_value", _CANONICAL_FIELDS).select(
+    return json.read_fields(spread(feed), "object_value", _CANONICAL_FIELDS).select(
         "id", canonical.alias("canonical")
     )
 
 
 def profile_fields(rows: DataFrame, column: str, seen: str) -> DataFrame:
     """Count the top-level fields by JSON type; texts that are no object count as ``invalid``."""
-    fields = json.read_variant(rows, column, "fields", "map<string,variant>").select(
+    fields = json.read_variant(spread(rows), column, "fields", "map<string,variant>").select(
         seen, F.explode_outer("fields").alias("field_name", "value"), F.isnull("fields").alias("bad")
     )
     json_type = F.when(F.col("bad"), "invalid").otherwise(_json_type(F.col("value")))

@@ -15,6 +15,7 @@ from tiffin.layers.histories import (
 )
 from tiffin.operators.history import current_states
 from tiffin.operators.joins import lookup, lookup_at
+from tiffin.session import materialize
 from tiffin.sources.bonus_system import bonus_lines, transactions
 from tiffin.sources.catalog import Sources
 from tiffin.sources.delivery_system import DELIVERIES
@@ -141,7 +142,5 @@ def order_price_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The order items that were not charged at the menu price of their time."""
     sources = Sources.from_folder(spark, folder)
     names = name_states(sources["ordersystem_restaurants"])
-    products = product_states(sources["ordersystem_restaurants"], names)
-    return mispriced_items(
-        sources["ordersystem_orders"], current_states(names), current_states(products)
-    )
+    products = materialize(current_states(product_states(sources["ordersystem_restaurants"], names)))
+    return mispriced_items(sources["ordersystem_orders"], current_states(names), products)

@@ -18,6 +18,8 @@ from tiffin.sources.catalog import Sources
 from tiffin.sources.delivery_system import COURIERS, DELIVERIES, RESTAURANTS
 from tiffin.sources.order_system import RECENCY, latest_orders, restaurant_states
 
+_GREATEST_ID = 2**63 - 1
+
 
 def missing_references(sources: Sources) -> DataFrame:
     """Per relation between the systems: the keys that point nowhere, and how many rows use each."""
@@ -48,6 +50,8 @@ def overturned_links(order_feed: DataFrame, names: DataFrame) -> DataFrame:
     ``names`` are all states of the name history, so no earlier history has to be rebuilt.
     """
     orders = latest_orders(order_feed, "restaurant_key").where(F.col("restaurant_key").isNotNull())
+    # An order sees every restaurant row of its own run, as if it were that run's last arrival.
+    orders = orders.withColumn("row_id", F.lit(_GREATEST_ID))
     described = ["active_from", "restaurant_name"]
     orders = lookup_as_known(orders, names, ["restaurant_key"], described, "loaded")
     final = current_states(names).select("restaurant_key", "active_to", *described)

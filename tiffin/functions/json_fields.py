@@ -12,10 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 IS_OBJECT = "is_object"
 
@@ -24,6 +22,17 @@ _INTEGER = r"\A-?[0-9]+\z"
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]{1,3})?\z"
 _TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
+# Everything up to the next number that stands as a value outside strings, then that number.
+_NEXT_BARE_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
+)
+
+_STRICT_OPTIONS = (
+    "map('columnNameOfCorruptRecord', 'corrupt', "
+    "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+)
+
 
 @dataclass(frozen=True)
 class Field:
@@ -34,17 +43,17 @@ class Field:
     spelling: str | None = None
     members: Mapping[str, Field] | None = None
 
-    def raw(self, document: Column) -> Column:
+    def raw_sql(self, document: str) -> str:
         """The value as the parser found it."""
-        return reduce(lambda parent, name: parent[name], self.path.split("."), document)
+        return ".".join([document, *(f"`{name}`" for name in self.path.split("."))])
 
-    def read(self, document: Column) -> Column:
+    def typed_sql(self, document: str) -> str:
         """The typed value, null if it is unreadable."""
-        raw = self.raw(document)
+        raw = self.raw_sql(document)
         if self.members is not None:
-            return F.transform(raw, lambda entry: F.struct(*_read_all(entry, self.members)))
+            return f"transform({raw}, entry -> struct({_typed_list('entry', self.members)}))"
         if self.spelling is not None:
-            return F.when(raw.rlike(self.spelling), raw.try_cast(self.sql_type))
+            return f"if({raw} RLIKE r'{self.spelling}', try_cast({raw} AS {self.sql_type}), NULL)"
         return raw
 
 
@@ -77,55 +86,45 @@ def read_fields(rows: DataFrame, column: str, fields: Mapping[str, Field]) -> Da
     """Add one typed column per field, and ``is_object``, from the JSON text in ``column``.
 
     Each text is parsed once, by the streaming parser, which skips the fields nobody asked for.
-    The rare texts that it cannot judge (broken, of an unexpected shape, or with an amount too
-    large for a double) are read again as a variant, which is slower but exact.
+    The rare texts that it cannot judge (broken, of an unexpected shape, or with an amount that a
+    double may have rounded) are read again as a variant, which is slower but judges each value
+    alone. Their numbers are quoted first, so that every digit stays as it was written.
     """
-    shape = f"struct<document:{_raw_type(fields.values())},sealed:boolean,corrupt:string>"
-    sealed = _seal(F.col(column))
-    quick = F.col("_quick")
-    doubtful = quick["corrupt"].isNotNull()
-    for field in fields.values():
-        if field.spelling == _NUMBER:
-            doubtful |= field.raw(quick["document"]).contains("E")
-    careful = F.try_variant_get(F.try_parse_json(sealed), "$", shape)
-    document = F.col("_document")
-    typed = F.struct(document.isNotNull().alias(IS_OBJECT), *_read_all(document, fields))
+    shape = f"'struct<document:{_raw_type(fields.values())},sealed:boolean,corrupt:string>'"
+    doubts = ["_quick.corrupt IS NOT NULL"] + [
+        f"contains({field.raw_sql('_quick.document')}, 'E')"
+        for field in fields.values()
+        if field.spelling == _NUMBER
+    ]
+    quoted = f"""regexp_replace({_sealed(column)}, r'{_NEXT_BARE_NUMBER}', '$1"$2"')"""
+    careful = f"try_variant_get(try_parse_json({quoted}), '$', {shape})"
+    typed = f"struct(_document IS NOT NULL AS {IS_OBJECT}, {_typed_list('_document', fields)})"
     # Filters cannot be pushed below a generator, so none of them repeats the parsing.
     return (
-        rows.withColumn(
-            "_quick",
-            F.from_json(
-                sealed,
-                shape,
-                {
-                    "columnNameOfCorruptRecord": "corrupt",
-                    "allowSingleQuotes": "false",
-                    "allowNonNumericNumbers": "false",
-                },
-            ),
-        )
-        .withColumn("_parsed", F.when(doubtful, careful).otherwise(quick))
-        .withColumn("_document", F.when(F.col("_parsed.sealed"), F.col("_parsed.document")))
-        .select(*rows.columns, F.inline(F.array(typed)))
+        rows.selectExpr("*", f"from_json({_sealed(column)}, {shape}, {_STRICT_OPTIONS}) AS _quick")
+        .selectExpr("*", f"if({' OR '.join(doubts)}, {careful}, _quick) AS _parsed")
+        .selectExpr("*", "if(_parsed.sealed, _parsed.document, NULL) AS _document")
+        .selectExpr(*rows.columns, f"inline(array({typed}))")
     )
 
 
 def read_variant(rows: DataFrame, column: str, name: str, sql_type: str) -> DataFrame:
     """Add ``name``: the whole JSON text as ``sql_type``, null if malformed or of another shape."""
-    shape = f"struct<document:{sql_type},sealed:boolean>"
-    parsed = F.try_variant_get(F.try_parse_json(_seal(F.col(column))), "$", shape)
-    return rows.withColumn("_parsed", F.explode(F.array(parsed))).select(
-        *rows.columns, F.when(F.col("_parsed.sealed"), F.col("_parsed.document")).alias(name)
+    shape = f"'struct<document:{sql_type},sealed:boolean>'"
+    parsed = f"try_variant_get(try_parse_json({_sealed(column)}), '$', {shape})"
+    return (
+        rows.selectExpr("*", f"explode(array({parsed})) AS _parsed")
+        .selectExpr(*rows.columns, f"if(_parsed.sealed, _parsed.document, NULL) AS {name}")
     )
 
 
-def _seal(json_text: Column) -> Column:
+def _sealed(column: str) -> str:
     """Put a marker behind the text, because Spark's parsers ignore whatever follows a value."""
-    return F.concat(F.lit('{"document":'), json_text, F.lit(',"sealed":true}'))
+    return f"""concat('{{"document":', `{column}`, ',"sealed":true}}')"""
 
 
-def _read_all(document: Column, fields: Mapping[str, Field]) -> list[Column]:
-    return [field.read(document).alias(name) for name, field in fields.items()]
+def _typed_list(document: str, fields: Mapping[str, Field]) -> str:
+    return ", ".join(f"{field.typed_sql(document)} AS `{name}`" for name, field in fields.items())
 
 
 def _raw_type(fields: Iterable[Field]) -> str:

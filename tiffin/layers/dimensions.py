@@ -27,6 +27,7 @@ def load_users(warehouse: Warehouse, feed: DataFrame) -> None:
     load = warehouse.begin(tables.USERS)
     increment = after_arrival(feed, load.state)
     if increment.is_empty:
+        load.skip()
         return
     users = latest(user_states(increment.rows), load.table.key, RECENCY)
     merged = merge_changes(load.read(), users, load.table.key, when=newer(*RECENCY))
@@ -39,6 +40,7 @@ def load_couriers(warehouse: Warehouse) -> None:
     load = warehouse.begin(tables.COURIERS)
     increment = after_time(warehouse.read(tables.ODS["couriers"]), "updated_ts", load.state)
     if increment.is_empty:
+        load.skip()
         return
     merged = merge_changes(load.read(), as_couriers(increment.rows.drop("id")), load.table.key)
     load.upsert(load.with_keys(merged))
@@ -55,6 +57,7 @@ def load_calendar(warehouse: Warehouse, feed: DataFrame) -> None:
     load = warehouse.begin(tables.CALENDAR)
     increment = after_arrival(feed, load.state)
     if increment.is_empty:
+        load.skip()
         return
     times = order_states(increment.rows, "order_ts").select(F.col("order_ts").alias("ts"))
     unknown = times.where(F.col("ts").isNotNull()).distinct().join(load.read(), "ts", "left_anti")
@@ -79,6 +82,7 @@ def load_orders(warehouse: Warehouse, feed: DataFrame) -> None:
     linked = versions_of(warehouse, tables.USERS, tables.RESTAURANTS, tables.CALENDAR)
     last_linked = load.state.get(LINKED_VERSIONS, linked)
     if increment.is_empty and linked == last_linked:
+        load.skip()
         return
 
     candidates = [order_states(increment.rows, *_ORDER_FIELDS)]
@@ -101,6 +105,7 @@ def extend_order_keys(warehouse: Warehouse, feed: DataFrame) -> None:
     load = warehouse.begin(tables.ORDER_KEYS)
     increment = after_arrival(feed, load.state)
     if increment.is_empty:
+        load.skip()
         return
     load.append(dense_new_keys(load.read(), order_states(increment.rows), load.table.key))
     load.publish(increment.cursor)

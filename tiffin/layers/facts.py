@@ -65,6 +65,7 @@ def load_deliveries(warehouse: Warehouse) -> None:
     linked = versions_of(warehouse, tables.COURIERS, tables.ORDERS)
     dimensions_changed = linked != load.state.get(LINKED_VERSIONS, linked)
     if increment.is_empty and not dimensions_changed:
+        load.skip()
         return
 
     deliveries = increment.rows.selectExpr(

@@ -17,7 +17,7 @@ from tiffin.operators.history import (
     superseded_states,
 )
 from tiffin.operators.joins import lookup, lookup_at
-from tiffin.session import run_together
+from tiffin.session import materialize, run_together
 from tiffin.sources.order_system import restaurant_states
 from tiffin.storage.warehouse import Load, Warehouse
 
@@ -31,10 +31,10 @@ PRODUCT_HISTORY = History(
 
 
 def name_states(feed: DataFrame, versions: DataFrame | None = None) -> DataFrame:
-    """Replay the feed's named rows over the stored ``versions``, or from nothing."""
+    """Replay the feed's named rows over the stored ``versions``, or from nothing; materialized."""
     named = restaurant_states(feed, "restaurant_name").where(F.col("restaurant_name").isNotNull())
     span = {"open_from": time_literal(HISTORY_START), "open_to": time_literal(HISTORY_END)}
-    return NAME_HISTORY.apply(named.withColumns(span), versions)
+    return materialize(NAME_HISTORY.apply(named.withColumns(span), versions, _census(feed)))
 
 
 def product_states(
@@ -63,7 +63,7 @@ def product_states(
         "row_id",
         "inline(menu)",
     )
-    return PRODUCT_HISTORY.apply(entries, versions)
+    return PRODUCT_HISTORY.apply(entries, versions, _census(feed))
 
 
 def with_restaurant_version(rows: DataFrame, versions: DataFrame, at: str) -> DataFrame:
@@ -86,6 +86,7 @@ def load_restaurants(warehouse: Warehouse, feed: DataFrame) -> None:
     load = warehouse.begin(tables.RESTAURANTS)
     increment = after_arrival(feed, load.state)
     if increment.is_empty:
+        load.skip()
         return
     merge_names(load, increment.rows)
     load.publish(increment.cursor)
@@ -107,6 +108,7 @@ def load_products(warehouse: Warehouse, feed: DataFrame) -> None:
     named_so_far = arrived_by(warehouse.snapshot(tables.RESTAURANTS).state)
     increment = after_arrival(feed.where(named_so_far), load.state)
     if increment.is_empty:
+        load.skip()
         return
     restaurants = warehouse.read(tables.RESTAURANTS)
     parents = warehouse.read(tables.SUPERSEDED_RESTAURANTS).unionByName(
@@ -119,3 +121,8 @@ def load_products(warehouse: Warehouse, feed: DataFrame) -> None:
     )
     load.upsert(load.with_keys(versions))
     load.publish(increment.cursor)
+
+
+def _census(feed: DataFrame) -> DataFrame:
+    """A feed row changes a name or product at most once, so unparsed rows bound the changes."""
+    return feed.selectExpr("object_id AS restaurant_key")

@@ -26,6 +26,7 @@ def load_typed(warehouse: Warehouse, entity: Entity, pulls: DataFrame) -> None:
     load = warehouse.begin(tables.ODS[entity.endpoint])
     increment = after_time(pulls, "load_ts", load.state)
     if increment.is_empty:
+        load.skip()
         return
     with cached(entity.typed(increment.rows)) as typed:
         changes = pull_changes(entity, only_valid(typed))

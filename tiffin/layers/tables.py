@@ -166,3 +166,30 @@ LEDGER_VIOLATIONS = Table(
     """courier_key string, settlement_year int, settlement_month int, column_name string,
     bad_value double""",
 )
+
+# The tables of a scheduled run, by name.
+WAREHOUSE_TABLES = {
+    table.name: table
+    for table in (
+        *STG_PULLS.values(),
+        *STG_PAGE_REJECTS.values(),
+        *STG_DOCUMENTS.values(),
+        *STG_FEEDS.values(),
+        *STG_BONUS.values(),
+        *STG_BONUS_REJECTS.values(),
+        *ODS.values(),
+        *ODS_REJECTS.values(),
+        USERS,
+        RESTAURANTS,
+        SUPERSEDED_RESTAURANTS,
+        CALENDAR,
+        COURIERS,
+        PRODUCTS,
+        ORDERS,
+        PRODUCT_SALES,
+        DELIVERIES,
+        SETTLEMENT_REPORT,
+        COURIER_LEDGER,
+        LEDGER_VIOLATIONS,
+    )
+}

@@ -67,6 +67,7 @@ def recommend(
     lists = materialize(lists.select("user_key", "place", "restaurant_key"))
 
     discoveries = lookup(all_visits.where("orders = 0"), popular, ["restaurant_key"], "left_semi")
+    discoveries = lookup(discoveries, users, ["user_key"], "left_semi")
     report_quality(warehouse, MODEL_NAME, _hits(discoveries, lists, baseline))
     return lists
 

@@ -1,7 +1,8 @@
 """Incremental extraction: the rows beyond a stored cursor, and the cursor to store next.
 
 The upper end of an increment is fixed before its rows are read, so rows that reach the source in
-the meantime wait for the next run. Both ends are plain comparisons that reach the scan.
+the meantime wait for the next run. Both ends are plain comparisons that reach the scan. An
+increment holds all pending rows, unless a ``batch_size`` asks for a catch-up in bounded steps.
 """
 
 from __future__ import annotations
@@ -36,10 +37,11 @@ class Increment:
         return not self.cursor
 
 
-def after_id(rows: DataFrame, state: State) -> Increment:
+def after_id(rows: DataFrame, state: State, batch_size: int | None = None) -> Increment:
     """The rows of an append-only table whose ``id`` is above the stored one."""
     pending = rows.where(F.col("id") > state.get(LAST_ID, FIRST_ID_CURSOR))
-    last = pending.agg(F.max("id")).first()[0]
+    batch = _next_batch(pending.select("id"), batch_size)
+    last = batch.agg(F.max("id")).first()[0]
     if last is None:
         return _nothing(rows)
     return Increment(pending.where(F.col("id") <= last), {LAST_ID: last})
@@ -57,14 +59,15 @@ def after_time(rows: DataFrame, column: str, state: State) -> Increment:
     return Increment(window, {LAST_TIME: format_time(last)})
 
 
-def after_arrival(feed: DataFrame, state: State) -> Increment:
+def after_arrival(feed: DataFrame, state: State, batch_size: int | None = None) -> Increment:
     """The rows of a change feed that arrived, by (``load_ts``, ``id``), after the stored one.
 
     Unlike a watermark on ``update_ts``, this also finds rows that come late. That watermark is
     kept beside the cursor, as the measure of how fresh the table is; it never moves back.
     """
     pending = feed.where(~arrived_by(state))
-    arrival, updated = pending.agg(F.max(F.struct("load_ts", "id")), F.max("update_ts")).first()
+    batch = _next_batch(pending.select("load_ts", "id", "update_ts"), batch_size)
+    arrival, updated = batch.agg(F.max(F.struct("load_ts", "id")), F.max("update_ts")).first()
     if arrival is None:
         return _nothing(feed)
     cursor = {
@@ -85,5 +88,9 @@ def arrived_by(state: State) -> Column:
     )
 
 
+def _next_batch(positions: DataFrame, size: int | None) -> DataFrame:
+    return positions if size is None else positions.distinct().orderBy(*positions.columns).limit(size)
+
+
 def _nothing(rows: DataFrame) -> Increment:
     return Increment(rows.where(F.lit(False)), {})

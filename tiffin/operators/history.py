@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from tiffin.functions.times import time_literal
-from tiffin.operators.joins import INTERVALS_PER_BUCKET, lookup, lookup_at
+from tiffin.operators.joins import INTERVALS_PER_BUCKET, has_crowded_key, lookup, lookup_by_buckets
 from tiffin.operators.ordered import OrderedGroups
 from tiffin.operators.replay import (
     CHANGE,
@@ -61,20 +61,26 @@ class History:
     overwrite_empty: bool = True
     steps_per_group: int = STEPS_PER_GROUP
 
-    def apply(self, changes: DataFrame, versions: DataFrame | None = None) -> DataFrame:
-        """The states that ``changes`` create or supersede in the stored ``versions``, materialized.
+    def apply(
+        self, changes: DataFrame, versions: DataFrame | None = None, census: DataFrame | None = None
+    ) -> DataFrame:
+        """The states that ``changes`` create or supersede in the stored ``versions``.
 
         ``changes`` has the keys, the attributes, ``update_ts``, the arrival (``load_ts``,
         ``row_id``) and the interval to open if the key is new. Over a key's changes ``open_from``
         stays the same and ``open_to`` never grows. States of new versions have a null ``id``.
+
+        Crowded keys are found by counting the changes, or a cheaper ``census``: some of the key
+        columns, with at least as many rows per value as any one key under it has changes.
         """
-        steps = materialize(self._steps(changes, versions))
-        crowded = steps.groupBy(*self.keys).count().where(F.col("count") > self.steps_per_group)
-        if crowded.isEmpty():
-            steps = steps.withColumn("_segment", F.lit(0))
-        else:
-            steps = self._into_segments(self._mark_cuts(steps))
-        return materialize(self._replay(steps))
+        if census is None:
+            census = changes.select(*self.keys)
+        if versions is not None:
+            census = census.unionByName(versions.select(*census.columns))
+        steps = self._steps(changes, versions)
+        if has_crowded_key(census, census.columns, self.steps_per_group):
+            return self._replay(self._into_segments(self._mark_cuts(materialize(steps))))
+        return self._replay(steps.withColumn("_segment", F.lit(0)))
 
     def _steps(self, changes: DataFrame, versions: DataFrame | None) -> DataFrame:
         """The stored versions of the changed keys, by start, then the changes, by arrival."""
@@ -216,8 +222,8 @@ def lookup_as_known(
     the history stood right after the arrival (``load_ts``, ``row_id``). Null without one.
 
     Every version is open-ended at first, so the open-ended states of a key all overlap in valid
-    time, but they follow one another in known time. Each kind of state is therefore looked up
-    along the axis that keeps it apart from its like.
+    time, but they follow one another in known time. In a long history, each kind of state is
+    therefore bucketed along the axis that keeps it apart from its like.
     """
     state = F.col("_state")
     arrival = F.struct("load_ts", "row_id")
@@ -232,22 +238,21 @@ def lookup_as_known(
         & (state["known_to"].isNull() | (arrival < known("known_to")))
     )
 
-    def along(rows: DataFrame, kind: Column, at: str, start: Column, end: Column, found: str):
-        intervals = states.where(kind).select(
-            *keys,
-            start.alias("_start"),
-            end.alias("_stop"),
-            F.struct(*STATE_COLUMNS).alias("_state"),
-            F.struct(*columns).alias(found),
-        )
-        joined = lookup_at(rows, intervals, keys, at, "_start", "_stop", holds, bucket_size)
+    packed = states.select(*keys, F.struct(*STATE_COLUMNS).alias("_state"), F.struct(*columns).alias(name))
+    if not has_crowded_key(states, keys, bucket_size):
+        return lookup(facts, packed, keys, condition=holds).drop("_state")
+
+    def along(rows: DataFrame, kind: Column, at: str, start: Column, end: Column) -> DataFrame:
+        intervals = packed.where(kind).withColumns({"_start": start, "_stop": end})
+        joined = lookup_by_buckets(rows, intervals, keys, at, "_start", "_stop", holds, bucket_size)
         return joined.drop("_start", "_stop", "_state")
 
-    is_open = F.col("active_to") >= time_literal(HISTORY_END)
-    known_to = F.coalesce("known_to", time_literal(datetime.max))
-    facts = along(facts, is_open, "load_ts", F.col("known_from"), known_to, "_open")
-    facts = along(facts, ~is_open, "update_ts", F.col("active_from"), F.col("active_to"), "_closed")
-    return facts.withColumn(name, F.coalesce("_open", "_closed")).drop("_open", "_closed")
+    is_open = state["active_to"] >= time_literal(HISTORY_END)
+    known_to = F.coalesce(state["known_to"], time_literal(datetime.max))
+    facts = along(facts, is_open, "load_ts", state["known_from"], known_to)
+    facts = facts.withColumnRenamed(name, "_open")
+    facts = along(facts, ~is_open, "update_ts", state["active_from"], state["active_to"])
+    return facts.withColumn(name, F.coalesce("_open", name)).drop("_open")
 
 
 def _in_span() -> Column:

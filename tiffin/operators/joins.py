@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import epoch_micros, whole_units
+from tiffin.session import materialize
 
 # A fact is compared with about this many intervals of its key, however long the history is.
 INTERVALS_PER_BUCKET = 64
@@ -56,30 +57,44 @@ def lookup(
     return join_null_safe(facts, dimension.where(filled), keys, how, condition)
 
 
+def has_crowded_key(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
+    """Whether some key has more than ``limit`` rows."""
+    return not rows.groupBy(*keys).count().where(f"count > {limit}").isEmpty()
+
+
 def lookup_at(
     facts: DataFrame,
-    intervals: DataFrame,
+    versions: DataFrame,
     keys: Sequence[str],
     at: str,
-    start: str = "active_from",
-    end: str = "active_to",
-    condition: Column | None = None,
     bucket_size: int = INTERVALS_PER_BUCKET,
 ) -> DataFrame:
-    """Left-join each fact to the interval of its key with ``start <= at < end``.
+    """Left-join each fact to the version of its key with ``active_from <= at < active_to``.
+
+    ``versions`` is read more than once, so it should be stored or materialized.
+    """
+    holds = F.expr(f"active_from <= {at} AND {at} < active_to")
+    if not has_crowded_key(versions, keys, bucket_size):
+        return lookup(facts, versions, keys, condition=holds)
+    return lookup_by_buckets(facts, versions, keys, at, "active_from", "active_to", holds, bucket_size)
 
-    A ``condition`` replaces that test, and must imply ``start <= at <= end``.
+
+def lookup_by_buckets(
+    facts: DataFrame,
+    intervals: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    start: str,
+    end: str,
+    condition: Column,
+    bucket_size: int,
+) -> DataFrame:
+    """A left lookup whose ``condition`` implies ``start <= at <= end``, for long histories.
 
     Comparing every fact with every interval of its key is quadratic for a key that has many of
     both. The timeline of such a key is cut into buckets, which become part of the join key.
-    ``intervals`` is read more than once, so it should be stored or materialized.
     """
-    if condition is None:
-        condition = (F.col(start) <= F.col(at)) & (F.col(at) < F.col(end))
-    grids = _grids(intervals, keys, start, end, bucket_size)
-    if grids.isEmpty():
-        return lookup(facts, intervals, keys, condition=condition)
-
+    grids = materialize(_grids(intervals, keys, start, end, bucket_size))
     facts = lookup(facts, grids, keys).withColumn("_bucket", _bucket(at)).drop("_grid")
     intervals = (
         lookup(intervals, grids, keys)

@@ -16,6 +16,9 @@ from tiffin.streaming.runner import Stream
 
 DEFAULT_BATCHES = 3
 
+# Small row groups let several tasks share the parsing of one landed file.
+_ROW_GROUP_BYTES = 2 * 1024 * 1024
+
 
 def play_back(
     warehouse: Warehouse, stream: Stream, sources: Sources, batches: int = DEFAULT_BATCHES
@@ -27,10 +30,7 @@ def play_back(
     landing = scratch_folder(warehouse.spark)
     portions = {name: _portions(sources[name], batches) for name in stream.inputs}
     for index in range(batches):
-        writes = [
-            partial(parts[index].write.parquet, f"{landing}/{name}", mode="append")
-            for name, parts in portions.items()
-        ]
+        writes = [partial(_land, parts[index], f"{landing}/{name}") for name, parts in portions.items()]
         run_together(warehouse.spark, *writes)
         stream.start(warehouse, landing).awaitTermination()
     return warehouse.read(stream.table)
@@ -81,6 +81,10 @@ def _played(spark: SparkSession, folder: str, stream: Stream) -> DataFrame:
     return play_back(Warehouse.scratch(spark), stream, Sources.from_folder(spark, folder))
 
 
+def _land(rows: DataFrame, folder: str) -> None:
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, mode="append")
+
+
 def _portions(rows: DataFrame, count: int) -> list[DataFrame]:
     """Disjoint parts of about equal size that cover ``rows`` in arrival order."""
     arrival = epoch_micros("load_ts") if "load_ts" in rows.columns else F.col("id")

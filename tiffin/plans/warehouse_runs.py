@@ -7,6 +7,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.audits.integrity import check_integrity
 from tiffin.layers import tables
 from tiffin.operators.joins import union_all
 from tiffin.plans.control_totals import control_totals
@@ -37,7 +38,7 @@ def warehouse_full_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run all four layers once; each job's row count and control total."""
     warehouse, sources = open_trial(spark, folder)
     run_warehouse(warehouse, sources)
-    return _totals_after_run(warehouse)
+    return control_totals(warehouse)
 
 
 def warehouse_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +47,7 @@ def warehouse_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
     totals = []
     for run_no, seen in enumerate([sources.before(DEFAULT_CUTOFF), sources, sources], start=1):
         run_warehouse(warehouse, seen)
-        totals.append(_totals_after_run(warehouse).select(F.lit(run_no).alias("run_no"), "*"))
+        totals.append(control_totals(warehouse).select(F.lit(run_no).alias("run_no"), "*"))
     return union_all(totals)
 
 
@@ -57,9 +58,11 @@ def warehouse_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
         run_warehouse(StoppingWarehouse(warehouse, stop_at=tables.PRODUCT_SALES), sources)
     at_stop = control_totals(warehouse).selectExpr("job", "row_count AS rows_at_stop")
     run_warehouse(warehouse, sources)
-    return at_stop.join(_totals_after_run(warehouse), "job")
+    return at_stop.join(control_totals(warehouse), "job")
 
 
-def _totals_after_run(warehouse: Warehouse) -> DataFrame:
-    """A job that ran and found nothing to load has no table, but a count of 0."""
-    return control_totals(warehouse).fillna({"row_count": 0})
+def warehouse_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all four layers once, and count the rows that break each table's constraints."""
+    warehouse, sources = open_trial(spark, folder)
+    run_warehouse(warehouse, sources)
+    return check_integrity(warehouse)

@@ -20,6 +20,8 @@ BEST_SELLER_PLACES = 3
 MIN_PAIR_ORDERS = 3
 FREQUENT_SHARE = 0.001
 
+_SKETCHES_PER_MERGE = 256
+
 
 def best_sellers(order_feed: DataFrame, places: int = BEST_SELLER_PLACES) -> DataFrame:
     """Each restaurant's products with the most revenue, per month; ties go by key."""
@@ -73,14 +75,27 @@ def frequent_pairs(order_feed: DataFrame, min_orders: int = MIN_PAIR_ORDERS) ->
 def heavy_hitters(order_feed: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
     """All products with at least ``share`` of the order lines, and none with less than half that.
 
-    Each task fills one frequent-items sketch of fixed size, and the sketches are merged. With ten
-    counters per ``share``, a count is never too low, and too high by under 0.3 of that share.
+    Each task fills one frequent-items sketch of fixed size, and the sketches are merged in two
+    levels. With ten counters per ``share``, a count is never too low, and too high by under 0.35 of
+    that share, which leaves room for a threshold between the two demands.
     """
     lines = closed_orders(order_feed, "products").select(F.inline("products"))
-    counters = math.ceil(10 / share)
-    sketched = lines.where(F.col("product_key").isNotNull()).agg(
-        F.expr(f"approx_top_k(product_key, {math.ceil(2 / share)}, {counters})").alias("top"),
-        F.count("*").alias("total_lines"),
+    counters, places = math.ceil(10 / share), math.ceil(2 / share)
+    sketched = (
+        lines.where(F.col("product_key").isNotNull())
+        .withColumn("branch", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("branch")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(product_key, {counters})").alias("sketch"),
+            F.count("*").alias("lines"),
+        )
+        # Without a grouping key, Spark would try to combine the sketches of empty partitions.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+            F.sum("lines").alias("total_lines"),
+        )
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {places})"))
     )
     estimates = sketched.select(F.inline("top").alias("product_key", "lines_estimate"), "total_lines")
     return estimates.where(F.col("lines_estimate") >= F.col("total_lines") * (0.9 * share))

@@ -25,6 +25,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+_BYTES_WORTH_A_TASK = 128 * 1024
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -78,6 +81,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to idle cores, ahead of work that is heavy per row.
+
+    Spark splits files by their compressed size, so some megabytes of JSON would be parsed by a
+    single task. An input that fills the cores by itself is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks) if tasks > max(1, 2 * size // _SMALLEST_SPLIT) else rows
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

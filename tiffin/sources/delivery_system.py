@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tiffin.functions import json_fields as json
 from tiffin.operators.constraints import all_filled, problem, problems
 from tiffin.operators.latest import latest
+from tiffin.session import spread
 
 MAX_ID_LENGTH = 24
 
@@ -38,8 +39,9 @@ class Entity:
         valid = all_filled(list(self.fields))
         for name in self.ids:
             valid &= F.length(name) <= MAX_ID_LENGTH
+        rows = spread(pulls).withColumnRenamed("id", "row_id")
         return (
-            json.read_fields(pulls.withColumnRenamed("id", "row_id"), "object_value", self.fields)
+            json.read_fields(rows, "object_value", self.fields)
             .withColumn("is_valid", valid)
             .withColumn("object_value", F.when(~F.col("is_valid"), F.col("object_value")))
             .drop(json.IS_OBJECT)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tiffin.functions import json_fields as json
 from tiffin.functions.times import time_literal
 from tiffin.operators.latest import latest
+from tiffin.session import spread
 
 CLOSED = "CLOSED"
 CANCELLED = "CANCELLED"
@@ -123,5 +124,5 @@ def user_states(feed: DataFrame) -> DataFrame:
 def _states(feed: DataFrame, key: str, fields: Mapping[str, json.Field]) -> DataFrame:
     rows = feed.withColumnsRenamed({"id": "row_id", "object_id": key})
     if fields:
-        rows = json.read_fields(rows, "object_value", fields)
+        rows = json.read_fields(spread(rows), "object_value", fields)
     return rows.drop("object_value")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.json_fields import read_variant
 from tiffin.operators.latest import latest
+from tiffin.session import spread
 from tiffin.sources.catalog import REPLY_COLUMNS
 
 PAGE_SIZE = 50
@@ -32,7 +33,7 @@ def open_replies(replies: DataFrame) -> DataFrame:
 
     A reply is usable if the request worked and its body is a whole JSON array.
     """
-    answered = replies.withColumn(
+    answered = spread(replies).withColumn(
         "_body", F.when(F.col("http_status") == HTTP_OK, F.col("page_body"))
     )
     documents = F.transform("_entries", lambda entry: F.coalesce(F.to_json(entry), F.lit("null")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
@@ -92,11 +92,18 @@ class Warehouse:
         return self.read_files(table, self.snapshot(table, version).files.get(table.name, ()))
 
     def read_files(self, table: Table, files: Sequence[str]) -> DataFrame:
+        """Some files of a table. Catalyst knows that none is no rows, and drops joins with them."""
         if not files:
-            return self.spark.read.schema(table.schema).parquet().where(F.lit(False))
+            nulls = [f"NULL AS `{name}`" for name in table.schema.names]
+            return table.conform(self.spark.range(0).limit(0).selectExpr(*nulls))
         paths = [self.folder.path(f"{table.folder}/{name}") for name in files]
         return self.spark.read.schema(table.schema).parquet(*paths)
 
+    def create_views(self, tables: Iterable[Table]) -> None:
+        """Let SQL read the published tables; ``dds.dm_users`` becomes the view ``dds_dm_users``."""
+        for table in tables:
+            self.read(table).createOrReplaceTempView(table.name.replace(".", "_"))
+
     def begin(self, table: Table) -> Load:
         """Start a load from the last published version."""
         return Load(self, table)
@@ -204,6 +211,11 @@ class Load:
         snapshot = Snapshot(self._base.version + 1, self._files, {**self.state, **(state or {})})
         self.warehouse.commit(self.table, snapshot)
 
+    def skip(self) -> None:
+        """End a load that found nothing new. Only the very first publishes, an empty table."""
+        if self._base.version == 0:
+            self.publish()
+
     def _files_of(self, table: Table) -> Sequence[str]:
         if self.table not in (table, table.owner):
             raise ValueError(f"{table.name} is not published with {self.table.name}")
