@@ -203,7 +203,7 @@ class TestMarts:
         )
 
     @staticmethod
-    def publish_ledger(spark, warehouse, deliveries, strict):
+    def publish_ledger(spark, warehouse, deliveries, **options):
         given = sources(
             spark,
             deliverysystem_deliveries=pulls(spark, [(document, day(6)) for document in deliveries]),
@@ -211,7 +211,7 @@ class TestMarts:
             ordersystem_orders=feed(spark, [("o1", order(), day(5), day(6))]),
         )
         rows = ledger.ledger_of(ledger.placed_from_sources(given))
-        return ledger.replace_ledger(warehouse, rows, ledger.current_couriers(given), strict)
+        return ledger.publish_ledger(warehouse, rows, ledger.current_couriers(given), **options)
 
     def test_a_settlement_by_hand_with_a_repeated_bonus_line(self, spark):
         basket = order(items=[("p1", "100.01", 2), ("p2", 50, 1)])
@@ -238,6 +238,11 @@ class TestMarts:
         found = ledger.ledger_violations(published.union(published), nobody)
         assert set(tuples(found, "column_name")) == {("unique_key",), ("courier_key",)}
 
+    def test_an_upserted_ledger_keeps_vanished_groups(self, spark, warehouse):
+        for document in (delivery(), delivery(order_id="unknown"), delivery(order_id="unknown")):
+            self.publish_ledger(spark, warehouse, [document], upsert=True)
+        assert tuples(warehouse.read(tables.COURIER_LEDGER), "settlement_month") == [(None,), (1,)]
+
     def test_repeating_an_upsert_adds_no_row_for_null_keys(self, spark, warehouse):
         for _ in range(2):
             settlement.upsert_report(warehouse, self.report(spark, {"o1": order()}))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import MILLISECOND, day, feed, frame, in_order, tuples
-from tiffin.operators import constraints, cursors
+from tiffin.operators import constraints, cursors, narrowing
 from tiffin.operators.components import component_roots
 from tiffin.operators.joins import join_null_safe, lookup, lookup_at
 from tiffin.operators.keys import dense_new_keys, fill_keys
@@ -123,6 +123,24 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark, chance):
     assert tuples(component_roots(frame(spark, "a int, b int", edges))) == sorted(expected)
 
 
+class TestNarrowing:
+    @pytest.fixture(autouse=True)
+    def every_table_is_large(self, monkeypatch):
+        monkeypatch.setattr(narrowing, "LARGE_TABLE_BYTES", 0)
+
+    def test_the_table_is_filtered_without_a_shuffle(self, spark):
+        batch = spark.range(0, 200_000, 100).selectExpr("int(id) AS id")
+        kept = narrowing.narrowed(spark.range(100_000, numPartitions=3), batch, ["id"])
+        assert 1000 <= kept.count() < 1010 and kept.rdd.getNumPartitions() == 3
+
+    def test_joins_stay_exact_when_the_filter_is_full(self, spark, monkeypatch):
+        monkeypatch.setattr(narrowing, "FILTER_WORDS", 2)
+        table = frame(spark, "k bigint", zip([None, *range(100)]))
+        batch = frame(spark, "k bigint", zip([None, *range(90, 500)]))
+        assert tuples(narrowing.matching(table, batch, ["k"])) == list(zip([None, *range(90, 100)]))
+        assert tuples(narrowing.absent_from(batch, table, ["k"])) == list(zip([None, *range(100, 500)]))
+
+
 class TestMerge:
     @pytest.fixture
     def target(self, spark):

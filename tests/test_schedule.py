@@ -6,6 +6,7 @@ from tests.rows import tuples
 from tiffin.audits.integrity import check_integrity
 from tiffin.cli import main
 from tiffin.layers import tables
+from tiffin.operators import narrowing
 from tiffin.operators.joins import lookup
 from tiffin.plans.schedule import run_warehouse
 from tiffin.plans.warehouse_runs import PlannedStop, StoppingWarehouse
@@ -62,7 +63,10 @@ def runs(spark, hostile_folder):
         run_warehouse(stepwise, given)
         return stepwise, after_first
 
-    return run_together(spark, crash_and_restart, load_in_steps)
+    # Increments meet their tables as they would at scale, through a filter of their keys.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(narrowing, "LARGE_TABLE_BYTES", 2)
+        return run_together(spark, crash_and_restart, load_in_steps)
 
 
 @pytest.mark.parametrize("name", tables.WAREHOUSE_TABLES)

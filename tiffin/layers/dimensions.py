@@ -12,8 +12,9 @@ from tiffin.operators.joins import lookup, lookup_at, union_all
 from tiffin.operators.keys import dense_new_keys
 from tiffin.operators.latest import latest
 from tiffin.operators.merge import differs, merge_changes, newer
+from tiffin.operators.narrowing import absent_from, matching, narrowed
 from tiffin.sources.order_system import RECENCY, last_states, order_states, user_states
-from tiffin.storage.warehouse import Table, Warehouse
+from tiffin.storage.warehouse import Load, Table, Warehouse
 
 # The load state that records which versions of other tables a table's links were made against.
 LINKED_VERSIONS = "linked_versions"
@@ -60,7 +61,7 @@ def load_calendar(warehouse: Warehouse, feed: DataFrame) -> None:
         load.skip()
         return
     times = order_states(increment.rows, "order_ts").select(F.col("order_ts").alias("ts"))
-    unknown = times.where(F.col("ts").isNotNull()).distinct().join(load.read(), "ts", "left_anti")
+    unknown = absent_from(times.where(F.col("ts").isNotNull()).distinct(), load.read(), ["ts"])
     rows = unknown.repartitionByRange("ts").withColumns(
         {
             "id": F.lit(None).cast("bigint"),
@@ -92,7 +93,7 @@ def load_orders(warehouse: Warehouse, feed: DataFrame) -> None:
     relinked = ~differs(*RECENCY) & differs(*_ORDER_LINKS)
     merged = merge_changes(
         load.read(),
-        _link_orders(warehouse, last_states(states)),
+        _link_orders(load, last_states(states)),
         load.table.key,
         when=newer(*RECENCY) | relinked,
     )
@@ -116,6 +117,13 @@ def versions_of(warehouse: Warehouse, *dimensions: Table) -> dict[str, int]:
     return {table.name: warehouse.snapshot(table).version for table in dimensions}
 
 
+def surrogates_for(load: Load, rows: DataFrame, dimension: Table, key: str, link: str) -> DataFrame:
+    """A dimension's natural ``key`` and surrogate (as ``link``), as far as ``rows`` need them."""
+    [natural_key] = dimension.key
+    surrogates = load.warehouse.read(dimension).selectExpr(f"{natural_key} AS {key}", f"id AS {link}")
+    return surrogates if load.is_first else narrowed(surrogates, rows, [key])
+
+
 def _orders_with_doubtful_links(
     warehouse: Warehouse, orders: DataFrame, last_linked: dict[str, int]
 ) -> list[DataFrame]:
@@ -128,13 +136,13 @@ def _orders_with_doubtful_links(
     then = warehouse.read(tables.RESTAURANTS, last_linked[tables.RESTAURANTS.name])
     cut = then.join(warehouse.read(tables.RESTAURANTS), ["id", "active_to"], "left_anti")
     cut_ids = cut.select(F.col("id").alias("restaurant_id"))
-    return [unresolved, lookup(orders, cut_ids, ["restaurant_id"], "left_semi")]
+    return [unresolved, matching(orders, cut_ids, ["restaurant_id"])]
 
 
-def _link_orders(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
-    users = warehouse.read(tables.USERS).selectExpr("user_key", "id AS user_id")
-    times = warehouse.read(tables.CALENDAR).selectExpr("ts AS order_ts", "id AS timestamp_id")
-    versions = warehouse.read(tables.RESTAURANTS).selectExpr(
+def _link_orders(load: Load, orders: DataFrame) -> DataFrame:
+    users = surrogates_for(load, orders, tables.USERS, "user_key", "user_id")
+    times = surrogates_for(load, orders, tables.CALENDAR, "order_ts", "timestamp_id")
+    versions = load.warehouse.read(tables.RESTAURANTS).selectExpr(
         "restaurant_key", "active_from", "active_to", "id AS restaurant_id"
     )
     orders = lookup(lookup(orders, users, ["user_key"]), times, ["order_ts"])

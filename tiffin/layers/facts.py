@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.layers import tables
-from tiffin.layers.dimensions import LINKED_VERSIONS, versions_of
+from tiffin.layers.dimensions import LINKED_VERSIONS, surrogates_for, versions_of
 from tiffin.operators.cursors import after_time
 from tiffin.operators.joins import lookup, lookup_at
 from tiffin.operators.latest import latest
@@ -82,8 +82,8 @@ def load_deliveries(warehouse: Warehouse) -> None:
         candidates = deliveries.unionByName(unresolved.select(*deliveries.columns))
         deliveries = latest(candidates, load.table.key, ["updated_ts"])
 
-    couriers = warehouse.read(tables.COURIERS).selectExpr("courier_key", "id AS courier_id")
-    orders = warehouse.read(tables.ORDERS).selectExpr("order_key", "id AS order_id")
+    couriers = surrogates_for(load, deliveries, tables.COURIERS, "courier_key", "courier_id")
+    orders = surrogates_for(load, deliveries, tables.ORDERS, "order_key", "order_id")
     deliveries = lookup(lookup(deliveries, couriers, ["courier_key"]), orders, ["order_key"])
     load.upsert(load.with_keys(merge_changes(load.read(), deliveries, load.table.key)))
     load.publish({**increment.cursor, LINKED_VERSIONS: linked})

@@ -134,15 +134,24 @@ def ledger_violations(ledger: DataFrame, couriers: DataFrame) -> DataFrame:
     return union_all([out_of_range(ledger, LEDGER_KEY, LEDGER_RANGES), repeated, unknown])
 
 
-def replace_ledger(
-    warehouse: Warehouse, ledger: DataFrame, couriers: DataFrame, strict: bool = False
+def publish_ledger(
+    warehouse: Warehouse,
+    ledger: DataFrame,
+    couriers: DataFrame,
+    strict: bool = False,
+    upsert: bool = False,
 ) -> bool:
     """Store the ledger's violations and publish it; returns whether it was published.
 
-    With ``strict``, a single violation leaves the ledger that was published before in place.
+    It replaces the stored ledger, or with ``upsert`` is merged into it, so that vanished groups
+    stay. With ``strict``, a single violation leaves the ledger that was published before in place.
     """
     load = warehouse.begin(COURIER_LEDGER)
-    warehouse.overwrite(LEDGER_VIOLATIONS, ledger_violations(load.replace(ledger), couriers))
+    if upsert:
+        load.upsert(ledger)
+    else:
+        load.replace(ledger)
+    warehouse.overwrite(LEDGER_VIOLATIONS, ledger_violations(load.read(), couriers))
     if strict and not warehouse.read(LEDGER_VIOLATIONS).isEmpty():
         logger.warning("%s not published: see %s", COURIER_LEDGER.name, LEDGER_VIOLATIONS.name)
         return False
@@ -153,4 +162,4 @@ def replace_ledger(
 def rebuild_ledger(warehouse: Warehouse, strict: bool = False) -> bool:
     """Replace the ledger by that of the published delivery fact."""
     ledger = ledger_of(placed_from_warehouse(warehouse))
-    return replace_ledger(warehouse, ledger, warehouse.read(tables.COURIERS), strict)
+    return publish_ledger(warehouse, ledger, warehouse.read(tables.COURIERS), strict)

@@ -25,6 +25,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZTyp
 
 from tiffin.functions.times import time_literal
 from tiffin.operators.joins import INTERVALS_PER_BUCKET, has_crowded_key, lookup, lookup_by_buckets
+from tiffin.operators.narrowing import matching
 from tiffin.operators.ordered import OrderedGroups
 from tiffin.operators.replay import (
     CHANGE,
@@ -70,12 +71,13 @@ class History:
         ``row_id``) and the interval to open if the key is new. Over a key's changes ``open_from``
         stays the same and ``open_to`` never grows. States of new versions have a null ``id``.
 
-        Crowded keys are found by counting the changes, or a cheaper ``census``: some of the key
-        columns, with at least as many rows per value as any one key under it has changes.
+        Changed and crowded keys are found from the changes, or from a cheaper ``census``: some of the
+        key columns, with at least as many rows per value as any one key under it has changes.
         """
         if census is None:
             census = changes.select(*self.keys)
         if versions is not None:
+            versions = matching(versions, census, census.columns)
             census = census.unionByName(versions.select(*census.columns))
         steps = self._steps(changes, versions)
         if has_crowded_key(census, census.columns, self.steps_per_group):
@@ -83,13 +85,12 @@ class History:
         return self._replay(steps.withColumn("_segment", F.lit(0)))
 
     def _steps(self, changes: DataFrame, versions: DataFrame | None) -> DataFrame:
-        """The stored versions of the changed keys, by start, then the changes, by arrival."""
+        """The stored versions, by start, then the changes, by arrival."""
         columns = [*self.keys, *STEP_COLUMNS, *self.attributes]
         steps = changes.withColumns({"kind": F.lit(CHANGE), "id": F.lit(None).cast("bigint")})
         steps = steps.select(*columns)
         if versions is not None:
-            changed_keys = changes.select(*self.keys).distinct()
-            seeds = lookup(versions, changed_keys, self.keys, "left_semi").withColumns(
+            seeds = versions.withColumns(
                 {
                     "kind": F.lit(STORED),
                     "update_ts": F.col("active_from"),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.narrowing import absent_from
 from tiffin.operators.ordered import number_rows
 
 
@@ -28,5 +29,5 @@ def fill_keys(rows: DataFrame, natural_key: Sequence[str], after: int) -> DataFr
 
 def dense_new_keys(key_map: DataFrame, rows: DataFrame, natural_key: Sequence[str]) -> DataFrame:
     """The keys of ``rows`` that ``key_map`` lacks, numbered on from its last id without gaps."""
-    unknown = rows.select(*natural_key).distinct().join(key_map, list(natural_key), "left_anti")
+    unknown = absent_from(rows.select(*natural_key).distinct(), key_map, natural_key)
     return number_rows(unknown, natural_key, "id", after=last_key(key_map))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.operators.narrowing import narrowed
+
 _MATCHED = "_matched"
 
 
@@ -51,7 +53,7 @@ def merge_changes(
         return stored(name).alias(name)
 
     return (
-        _beside(source, target, keys)
+        _beside(source, narrowed(target, source, keys), keys)
         .where(is_new | (differs(*update) if when is None else when))
         .select(*map(merged, target.columns))
     )
@@ -74,5 +76,5 @@ def _beside(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFr
     return source.join(target.selectExpr(*keys, *renamed, f"true AS {_MATCHED}"), [*keys], "left")
 
 
-def _pack(columns: Sequence[str], side) -> Column:
+def _pack(columns: Sequence[str], side: Callable[[str], Column]) -> Column:
     return F.struct(*[side(name).alias(name) for name in columns])

@@ -43,29 +43,36 @@ def best_sellers(order_feed: DataFrame, places: int = BEST_SELLER_PLACES) -> Dat
 def frequent_pairs(order_feed: DataFrame, min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` baskets of a restaurant, with lift.
 
-    Pairs arise only inside one basket, which is one document, never from a join of a restaurant's
-    rows with themselves. Equal baskets are expanded once, with a weight, and the pairs are summed
-    before they are shuffled.
+    A product in fewer baskets than that cannot be in such a pair, and is taken out first. Pairs then
+    arise only among the rest of one basket, which is one document, never from joining a
+    restaurant's rows with themselves. Equal baskets are expanded once, with a weight, and the pairs
+    are summed before they are shuffled.
     """
     orders = closed_orders(order_feed, "products", required=("restaurant_key",))
     basket = F.sort_array(F.array_distinct(F.array_compact("products.product_key")))
     baskets = materialize(
         orders.groupBy("restaurant_key", basket.alias("basket"))
-        .agg(F.count("*").alias("weight"))
+        .agg(F.count("*").alias("weight"), F.min("row_id").alias("basket_id"))
         .where(F.size("basket") > 0)
     )
-    members = baskets.select("*", F.posexplode("basket").alias("position", "product_a"))
-    later_members = F.slice("basket", F.col("position") + 2, F.size("basket"))
+    later_members = F.slice("members", F.col("position") + 2, F.size("members"))
     pairs = (
-        members.withColumn("product_b", F.explode(later_members))
-        .groupBy("restaurant_key", "product_a", "product_b")
-        .agg(F.sum("weight").alias("pair_orders"))
+        _frequent_members(baskets, min_orders)
+        .select("*", F.posexplode("members").alias("position", "a"))
+        .withColumn("b", F.explode(later_members))
+        .groupBy(
+            "restaurant_key",
+            F.col("a.product_key").alias("product_a"),
+            F.col("b.product_key").alias("product_b"),
+        )
+        .agg(
+            F.sum("weight").alias("pair_orders"),
+            F.max("a.orders").alias("a_orders"),
+            F.max("b.orders").alias("b_orders"),
+        )
         .where(F.col("pair_orders") >= min_orders)
     )
-    singles = members.groupBy("restaurant_key", "product_a").agg(F.sum("weight").alias("a_orders"))
     totals = baskets.groupBy("restaurant_key").agg(F.sum("weight").alias("baskets"))
-    pairs = lookup(pairs, singles, ["restaurant_key", "product_a"])
-    pairs = lookup(pairs, singles.toDF("restaurant_key", "product_b", "b_orders"), ["restaurant_key", "product_b"])
     lift = (F.col("pair_orders").cast("double") * F.col("baskets")) / (
         F.col("a_orders").cast("double") * F.col("b_orders")
     )
@@ -114,3 +121,16 @@ def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def approx_frequent_products(spark: SparkSession, folder: str) -> DataFrame:
     """The products ordered most often across the platform, with estimated counts."""
     return heavy_hitters(Sources.from_folder(spark, folder)["ordersystem_orders"])
+
+
+def _frequent_members(baskets: DataFrame, min_orders: int) -> DataFrame:
+    """Per basket: its frequent products in key order, each with the orders that hold it."""
+    product = ["restaurant_key", "product_key"]
+    members = baskets.withColumn("product_key", F.explode("basket"))
+    singles = members.groupBy(*product).agg(F.sum("weight").alias("orders"))
+    frequent = singles.where(F.col("orders") >= min_orders)
+    return (
+        lookup(members.where(F.size("basket") > 1), frequent, product, "inner")
+        .groupBy("basket_id", "restaurant_key", "weight")
+        .agg(F.sort_array(F.collect_list(F.struct("product_key", "orders"))).alias("members"))
+    )

@@ -81,6 +81,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Catalyst's estimate of the size of ``rows``; for a scan, it starts from the file sizes."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to idle cores, ahead of work that is heavy per row.
 
@@ -88,7 +93,7 @@ def spread(rows: DataFrame) -> DataFrame:
     single task. An input that fills the cores by itself is left alone.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = estimated_bytes(rows)
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     return rows.repartition(tasks) if tasks > max(1, 2 * size // _SMALLEST_SPLIT) else rows
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from tiffin.operators.joins import join_null_safe
 from tiffin.operators.keys import fill_keys, last_key
+from tiffin.operators.narrowing import matching
 from tiffin.session import scratch_folder
 from tiffin.storage.files import Folder
 
@@ -149,6 +150,11 @@ class Load:
         """The load state that was published last."""
         return self._base.state
 
+    @property
+    def is_first(self) -> bool:
+        """Whether the table has never been published."""
+        return self._base.version == 0
+
     def read(self, table: Table | None = None) -> DataFrame:
         """The rows as they stand in this load."""
         table = table or self.table
@@ -198,7 +204,7 @@ class Load:
         if delete is not None:
             keys = keys.unionByName(delete.select(*table.key))
         located = self.warehouse.read_files(table, earlier).select(*table.key, "_metadata.file_path")
-        hits = join_null_safe(located, keys, table.key, "left_semi").select("file_path").distinct()
+        hits = matching(located, keys, table.key).select("file_path").distinct()
         touched = {_relative(table, hit.file_path) for hit in hits.collect()}
         if touched:
             self._files[table.name] = [f for f in self._files_of(table) if f not in touched]
@@ -213,7 +219,7 @@ class Load:
 
     def skip(self) -> None:
         """End a load that found nothing new. Only the very first publishes, an empty table."""
-        if self._base.version == 0:
+        if self.is_first:
             self.publish()
 
     def _files_of(self, table: Table) -> Sequence[str]:

@@ -11,6 +11,7 @@ from tiffin.layers.tables import rejects_of
 from tiffin.operators.constraints import null_problems, problem, problems
 from tiffin.operators.cursors import FIRST_ID_CURSOR
 from tiffin.operators.joins import lookup
+from tiffin.operators.narrowing import matching, narrowed
 from tiffin.session import materialize, run_together
 from tiffin.sources.bonus_system import (
     TRANSACTION,
@@ -107,7 +108,7 @@ def total_windows(load: Load, batch: Sources) -> None:
         payments_total("bonus_grant").alias("bonus_grant_sum"),
     )
     added = add_unseen(load, _COUNTED_EVENTS, amounts).drop("event_id")
-    so_far = load.read().join(added.select("window_start").distinct(), "window_start", "left_semi")
+    so_far = matching(load.read(), added, WINDOW_TOTALS.key)
     sums = [F.sum(name).alias(name) for name in added.drop("window_start").columns]
     load.upsert(added.unionByName(so_far).groupBy("window_start").agg(*sums))
 
@@ -129,9 +130,9 @@ def match_closings(load: Load, batch: Sources) -> None:
         lambda: add_unseen(load, _CLOSINGS, closings),
         lambda: add_unseen(load, _PAYMENTS, payments),
     )
-    load.append(
-        _nearby(new_closings, load.read(_PAYMENTS)).unionByName(_nearby(old_closings, new_payments))
-    )
+    all_payments = narrowed(load.read(_PAYMENTS), new_closings, ["order_key"])
+    old_closings = narrowed(old_closings, new_payments, ["order_key"])
+    load.append(_nearby(new_closings, all_payments).unionByName(_nearby(old_closings, new_payments)))
 
 
 def _nearby(closings: DataFrame, payments: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import replace
 from tiffin.layers import ledger, settlement, tables
 from tiffin.layers.histories import name_states
 from tiffin.operators.history import current_states
-from tiffin.operators.joins import lookup
+from tiffin.operators.narrowing import matching
 from tiffin.session import cached, materialize, run_together
 from tiffin.sources.bonus_system import PAYMENTS_TYPE, bonus_lines, transactions
 from tiffin.sources.catalog import Sources
@@ -20,7 +20,7 @@ from tiffin.sources.delivery_system import DELIVERIES, only_valid
 from tiffin.sources.order_system import RECENCY, latest_orders
 from tiffin.storage.warehouse import Load, Table
 from tiffin.streaming.runner import Stream
-from tiffin.streaming.state import add_unseen, groups_of, in_groups, keep_newer
+from tiffin.streaming.state import add_unseen, groups_of, keep_newer
 
 LIVE_LEDGER = replace(tables.COURIER_LEDGER, name="live.courier_ledger")
 LIVE_LEDGER_REJECTS = tables.rejects_of(LIVE_LEDGER, tables.REJECTED_DOCUMENT_COLUMNS)
@@ -70,7 +70,8 @@ def ledger_stream(fixed: Sources) -> Stream:
                 lambda: load.append(DELIVERIES.rejects(typed), LIVE_LEDGER_REJECTS),
             )
         groups = groups_of(changed, "delivery_id", LIVE_LEDGER.key, before, changed)
-        load.upsert(ledger.ledger_of(in_groups(load.read(_DELIVERIES), groups)), delete=groups)
+        deliveries = matching(load.read(_DELIVERIES), groups, LIVE_LEDGER.key)
+        load.upsert(ledger.ledger_of(deliveries), delete=groups)
 
     return Stream(LIVE_LEDGER, [DELIVERIES.source], apply)
 
@@ -89,8 +90,9 @@ def settlement_stream(fixed: Sources) -> Stream:
         )
         changed = amended.select("order_key").union(paid.select("order_key"))
         groups = groups_of(changed, "order_key", LIVE_REPORT.key, before, amended)
-        orders = in_groups(load.read(_ORDERS).where("settlement_date IS NOT NULL"), groups)
-        events = lookup(load.read(_EVENTS), orders.select("order_key"), ["order_key"], "left_semi")
+        settled = load.read(_ORDERS).where("settlement_date IS NOT NULL")
+        orders = matching(settled, groups, LIVE_REPORT.key)
+        events = matching(load.read(_EVENTS), orders, ["order_key"])
         bonuses = settlement.bonus_totals(bonus_lines(events))
         load.upsert(settlement.report_of_orders(orders, bonuses), delete=groups)
 

@@ -6,15 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tiffin.operators.joins import join_null_safe, union_all
+from tiffin.operators.joins import union_all
 from tiffin.operators.merge import merge_changes, newer
+from tiffin.operators.narrowing import absent_from, matching
 from tiffin.session import materialize
 from tiffin.storage.warehouse import Load, Table
 
 
 def add_unseen(load: Load, table: Table, rows: DataFrame) -> DataFrame:
     """Append the (distinct) ``rows`` whose key the table lacks, and return them."""
-    return load.append(rows.join(load.read(table), [*table.key], "left_anti"), table)
+    return load.append(absent_from(rows, load.read(table), table.key), table)
 
 
 def keep_newer(load: Load, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -26,9 +27,4 @@ def keep_newer(load: Load, table: Table, rows: DataFrame, order: Sequence[str])
 def groups_of(changed: DataFrame, key: str, group: Sequence[str], *states: DataFrame) -> DataFrame:
     """The groups to which the ``changed`` keys belong in any of the ``states``."""
     members = union_all(state.select(key, *group) for state in states)
-    return materialize(members.join(changed.select(key).distinct(), key, "left_semi").drop(key).distinct())
-
-
-def in_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows that belong to one of the ``groups``; null keys are groups too."""
-    return join_null_safe(rows, groups, groups.columns, "left_semi")
+    return materialize(matching(members, changed, [key]).drop(key).distinct())
