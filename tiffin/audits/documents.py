@@ -80,7 +80,7 @@ def json_field_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _json_type(value: Column) -> Column:
-    """A JSON value's first character tells its type."""
-    types = F.str_to_map(F.lit('":string,[:array,{:object,t:boolean,f:boolean,n:null'))
-    first = F.left(F.coalesce(F.to_json(value), F.lit("null")), F.lit(1))
-    return F.coalesce(F.try_element_at(types, first), F.lit("number"))
+    """JSON's name for the type of a variant; all types that are not listed are numbers."""
+    names = F.lit("STRING:string,ARRAY:array,OBJECT:object,BOOLEAN:boolean,VOID:null")
+    kind = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
+    return F.coalesce(F.try_element_at(F.str_to_map(names), kind), F.lit("number"))

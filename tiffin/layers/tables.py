@@ -11,7 +11,7 @@ from tiffin.sources.catalog import (
     REPLY_COLUMNS,
     SOURCE_COLUMNS,
 )
-from tiffin.storage.warehouse import Table
+from tiffin.storage.warehouse import JSON_ROW_GROUP_BYTES, Table
 
 REJECTED_DOCUMENT_COLUMNS = "row_id bigint, load_ts timestamp_ntz, object_value string"
 
@@ -21,27 +21,26 @@ def rejects_of(table: Table, columns: str) -> Table:
     return Table(f"{table.name}_rejects", f"{columns}, problems {PROBLEMS_TYPE}", owner=table)
 
 
+def _staged(name: str, columns: str, *key: str) -> Table:
+    return Table(f"stg.{name}", columns, key, row_group_bytes=JSON_ROW_GROUP_BYTES)
+
+
 # Staging: the sources' rows, unchanged.
 
 STG_DOCUMENTS = {
-    name: Table(f"stg.ordersystem_{name}", FEED_COLUMNS, key=("object_id",)) for name in COLLECTIONS
+    name: _staged(f"ordersystem_{name}", FEED_COLUMNS, "object_id") for name in COLLECTIONS
 }
-STG_FEEDS = {name: Table(f"stg.ordersystem_{name}_feed", FEED_COLUMNS) for name in COLLECTIONS}
+STG_FEEDS = {name: _staged(f"ordersystem_{name}_feed", FEED_COLUMNS) for name in COLLECTIONS}
 
 STG_BONUS = {
-    name: Table(f"stg.bonussystem_{name}", SOURCE_COLUMNS[f"bonussystem_{name}"], key=("id",))
+    name: _staged(f"bonussystem_{name}", SOURCE_COLUMNS[f"bonussystem_{name}"], "id")
     for name in ("events", "users", "ranks")
 }
 STG_BONUS_REJECTS = {name: rejects_of(table, table.columns) for name, table in STG_BONUS.items()}
 
 # The place on a page is null for pulls that did not come as pages.
-STG_PULLS = {
-    name: Table(
-        f"stg.deliverysystem_{name}",
-        f"{PULL_COLUMNS}, walk_id bigint, page_offset bigint, entry_no int",
-    )
-    for name in ENDPOINTS
-}
+_PLACED_PULL_COLUMNS = f"{PULL_COLUMNS}, walk_id bigint, page_offset bigint, entry_no int"
+STG_PULLS = {name: _staged(f"deliverysystem_{name}", _PLACED_PULL_COLUMNS) for name in ENDPOINTS}
 STG_PAGE_REJECTS = {name: rejects_of(table, REPLY_COLUMNS) for name, table in STG_PULLS.items()}
 
 LOAD_SETTINGS = Table(

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import epoch_micros, whole_units
+from tiffin.operators.constraints import all_filled
 from tiffin.session import materialize
 
 # A fact is compared with about this many intervals of its key, however long the history is.
@@ -30,10 +30,10 @@ def join_null_safe(
 ) -> DataFrame:
     """Join on equally named ``keys``, with null equal to null; the keys appear once."""
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     if condition is not None:
-        matches.append(condition)
-    joined = left.join(right.withColumnsRenamed(renamed), reduce(and_, matches), how)
+        matches &= condition
+    joined = left.join(right.withColumnsRenamed(renamed), matches, how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, other) for key, other in renamed.items()})
     return joined.drop(*renamed.values())
@@ -53,8 +53,7 @@ def lookup(
     both sides and whose partitioning nothing above relies on. A plain equality would let Spark
     share the shuffle of a neighbouring aggregation by the same key; the null-safe one does not.
     """
-    filled = reduce(and_, [F.col(key).isNotNull() for key in keys])
-    return join_null_safe(facts, dimension.where(filled), keys, how, condition)
+    return join_null_safe(facts, dimension.where(all_filled(keys)), keys, how, condition)
 
 
 def has_crowded_key(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,19 +12,16 @@ from tiffin.operators.narrowing import narrowed
 _MATCHED = "_matched"
 
 
-def stored(name: str) -> Column:
-    """In a merge condition: the target's value of the column ``name``."""
-    return F.col(f"_stored_{name}")
-
-
 def differs(*columns: str) -> Column:
     """Merge condition: some of the columns changed. Null equals null."""
-    return ~_pack(columns, F.col).eqNullSafe(_pack(columns, stored))
+    return F.expr(" OR ".join(f"`{name}` IS DISTINCT FROM {_stored(name)}" for name in columns))
 
 
 def newer(*order: str) -> Column:
     """Merge condition: the source row is later than the target row in the ``order`` columns."""
-    return _pack(order, F.col) > _pack(order, stored)
+    given = ", ".join(f"`{name}`" for name in order)
+    stored = ", ".join(f"{_stored(name)} AS `{name}`" for name in order)
+    return F.expr(f"struct({given}) > struct({stored})")
 
 
 def merge_changes(
@@ -43,19 +40,17 @@ def merge_changes(
     """
     given = [name for name in target.columns if name in source.columns and name not in keys]
     update = given if update is None else update
-    is_new = F.col(_MATCHED).isNull()
 
-    def merged(name: str) -> Column:
+    def merged(name: str) -> str:
         if name in keys or name in update:
-            return F.col(name)
-        if name in given:
-            return F.when(is_new, F.col(name)).otherwise(stored(name)).alias(name)
-        return stored(name).alias(name)
+            return f"`{name}`"
+        inserted = f"`{name}`" if name in given else "NULL"
+        return f"if({_MATCHED}, {_stored(name)}, {inserted}) AS `{name}`"
 
     return (
         _beside(source, narrowed(target, source, keys), keys)
-        .where(is_new | (differs(*update) if when is None else when))
-        .select(*map(merged, target.columns))
+        .where(F.isnull(_MATCHED) | (differs(*update) if when is None else when))
+        .selectExpr(*map(merged, target.columns))
     )
 
 
@@ -72,9 +67,9 @@ def label_actions(
 
 
 def _beside(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    renamed = [f"`{name}` AS `_stored_{name}`" for name in target.columns if name not in keys]
+    renamed = [f"`{name}` AS {_stored(name)}" for name in target.columns if name not in keys]
     return source.join(target.selectExpr(*keys, *renamed, f"true AS {_MATCHED}"), [*keys], "left")
 
 
-def _pack(columns: Sequence[str], side: Callable[[str], Column]) -> Column:
-    return F.struct(*[side(name).alias(name) for name in columns])
+def _stored(name: str) -> str:
+    return f"`_stored_{name}`"

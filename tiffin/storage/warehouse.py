@@ -28,6 +28,11 @@ from tiffin.storage.files import Folder
 
 logger = logging.getLogger(__name__)
 
+ROW_GROUP_OPTION = "parquet.block.size"
+
+# Raw JSON is slow to parse for its compressed size; small row groups let many tasks share a file.
+JSON_ROW_GROUP_BYTES = 4 * 1024**2
+
 
 @dataclass(frozen=True)
 class Table:
@@ -35,6 +40,7 @@ class Table:
 
     A table with an ``owner`` (its rejects, say) is published in the owner's manifest. A
     ``partition`` is a folder name and the SQL expression that divides the rows into folders.
+    ``row_group_bytes`` is the least that one task of a reader has to take on.
     """
 
     name: str
@@ -42,6 +48,7 @@ class Table:
     key: tuple[str, ...] = ()
     owner: Table | None = None
     partition: tuple[str, str] | None = None
+    row_group_bytes: int = 32 * 1024**2
 
     @cached_property
     def schema(self) -> StructType:
@@ -117,8 +124,11 @@ class Warehouse:
 
     def roll_back(self, table: Table, version: int) -> None:
         """Publish the files and load state of an earlier version again; no data is read."""
+        last = self.snapshot(table).version
+        if not 0 <= version <= last:
+            raise ValueError(f"{table.name} has no version {version}; its last is {last}")
         earlier = self.snapshot(table, version)
-        self.commit(table, Snapshot(self.snapshot(table).version + 1, earlier.files, earlier.state))
+        self.commit(table, Snapshot(last + 1, earlier.files, earlier.state))
 
     def compact(self, table: Table) -> None:
         """Rewrite the small files of many loads as few large ones; rows and state stay."""
@@ -230,12 +240,12 @@ class Load:
     def _write(self, rows: DataFrame, table: Table) -> list[str]:
         path = self.warehouse.folder.path(f"{table.folder}/{uuid.uuid4().hex}")
         rows = table.conform(rows)
-        if table.partition is None:
-            rows.write.parquet(path)
-        else:
+        writer = rows.write
+        if table.partition is not None:
             name, expression = table.partition
             divided = rows.withColumn(name, F.expr(expression)).hint("rebalance", name)
-            divided.write.partitionBy(name).parquet(path)
+            writer = divided.write.partitionBy(name)
+        writer.option(ROW_GROUP_OPTION, table.row_group_bytes).parquet(path)
         files = self.warehouse.spark.read.schema(table.schema).parquet(path).inputFiles()
         return sorted(_relative(table, file) for file in files)
 

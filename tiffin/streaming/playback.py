@@ -10,15 +10,12 @@ from pyspark.sql import functions as F
 from tiffin.functions.times import epoch_micros
 from tiffin.session import run_together, scratch_folder
 from tiffin.sources.catalog import Sources
-from tiffin.storage.warehouse import Warehouse
+from tiffin.storage.warehouse import JSON_ROW_GROUP_BYTES, ROW_GROUP_OPTION, Warehouse
 from tiffin.streaming import bonuses, marts, orders
 from tiffin.streaming.runner import Stream
 
 DEFAULT_BATCHES = 3
 
-# Small row groups let several tasks share the parsing of one landed file.
-_ROW_GROUP_BYTES = 2 * 1024 * 1024
-
 
 def play_back(
     warehouse: Warehouse, stream: Stream, sources: Sources, batches: int = DEFAULT_BATCHES
@@ -82,7 +79,7 @@ def _played(spark: SparkSession, folder: str, stream: Stream) -> DataFrame:
 
 
 def _land(rows: DataFrame, folder: str) -> None:
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, mode="append")
+    rows.write.option(ROW_GROUP_OPTION, JSON_ROW_GROUP_BYTES).parquet(folder, mode="append")
 
 
 def _portions(rows: DataFrame, count: int) -> list[DataFrame]:
