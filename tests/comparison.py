@@ -42,7 +42,9 @@ def assert_matches_specification(name: str, result: pa.Table, folder: str) -> No
 
     def multiset(rows: list[dict]) -> Counter:
         return Counter(
-            tuple(_comparable(value, column == _FREE_JSON.get(name)) for column, value in row.items())
+            tuple(
+                _comparable(value, column == _FREE_JSON.get(name)) for column, value in row.items()
+            )
             for row in rows
         )
 

@@ -130,7 +130,9 @@ class _Generator(random.Random):
         )
 
     def pulls(self, rows: int, document) -> list[tuple]:
-        return [(self.mostly(self.text(document()), None), self.choice(_LOADS)) for _ in range(rows)]
+        return [
+            (self.mostly(self.text(document()), None), self.choice(_LOADS)) for _ in range(rows)
+        ]
 
     def order(self) -> dict:
         def item() -> dict:
@@ -160,7 +162,9 @@ class _Generator(random.Random):
 
     def user(self) -> dict:
         login = self.choice([f"login{self.randrange(90)}", f" LOGIN{self.randrange(90)} "])
-        return _present(name=self.choice(_NAMES), login=self.mostly(login, "guest", "", " ", _ABSENT))
+        return _present(
+            name=self.choice(_NAMES), login=self.mostly(login, "guest", "", " ", _ABSENT)
+        )
 
     def listed(self, kind: str) -> dict:
         key = self.mostly(self.key(kind, 8), None, "x" * 25, "é" * 24)
@@ -181,7 +185,13 @@ class _Generator(random.Random):
             "tip_sum": self.mostly(self.choice([0, 10.1, "10.10"]), -500),
         }
         if not clean and self.random() < 0.3:
-            spoilt = {"order_ts": "soon", "rate": 4.5, "sum": 1e17, "tip_sum": "", "order_id": "y" * 25}
+            spoilt = {
+                "order_ts": "soon",
+                "rate": 4.5,
+                "sum": 1e17,
+                "tip_sum": "",
+                "order_id": "y" * 25,
+            }
             for name in self.sample(list(document), 2):
                 document[name] = self.choice([None, _ABSENT, spoilt.get(name, "z" * 25)])
         return _present(**document)
@@ -189,7 +199,9 @@ class _Generator(random.Random):
     def event(self) -> tuple:
         def line() -> dict:
             product = self.mostly(self.key("p", 6), None)
-            return _present(product_id=product, bonus_payment=self.money(), bonus_grant=self.money())
+            return _present(
+                product_id=product, bonus_payment=self.money(), bonus_grant=self.money()
+            )
 
         order = self.mostly(self.key("o", 170), None)
         value = self.text(_present(order_id=order, product_payments=self.array(line, 3)))

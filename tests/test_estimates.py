@@ -43,7 +43,9 @@ def test_delivery_quantiles(spark, folder):
             values[row["order_ts"].date().replace(day=1), measure].append(float(row[measure]))
 
     estimates = approx_delivery_quantiles(spark, folder).collect()
-    assert sorted(row[:3] for row in estimates) == sorted((*k, p) for k in values for p in (50, 90, 99))
+    assert sorted(row[:3] for row in estimates) == sorted(
+        (*k, p) for k in values for p in (50, 90, 99)
+    )
     for month, measure, percentile, count, estimate in estimates:
         ordered = sorted(values[month, measure])
         low = max(1, math.floor((percentile / 100 - 0.005) * count))
@@ -53,7 +55,8 @@ def test_delivery_quantiles(spark, folder):
 
 def assert_heavy_hitters(reported, counts):
     total = sum(counts.values())
-    assert {key for key, count in counts.items() if count >= 0.001 * total} <= {row[0] for row in reported}
+    frequent = {key for key, count in counts.items() if count >= 0.001 * total}
+    assert frequent <= {row.product_key for row in reported}
     for key, estimate, total_lines in reported:
         assert total_lines == total and counts[key] >= 0.0005 * total
         assert abs(estimate - counts[key]) <= 0.0005 * total
@@ -70,13 +73,13 @@ def test_frequent_products(spark, folder):
 
 
 def test_frequent_products_among_far_more_products_than_counters(spark, as_on_a_cluster):
-    lines = spark.range(300_000).selectExpr(
-        "id", "string(CASE WHEN id < 100000 THEN -1 WHEN id < 140000 THEN int(sqrt(id - 100000)) ELSE id END) AS p"
-    )
+    product = "CASE WHEN id < 100000 THEN -1 WHEN id < 140000 THEN sqrt(id - 100000) ELSE id END"
+    document = "named_struct('final_status', 'CLOSED', 'order_items', array(struct(p AS id)))"
+    lines = spark.range(300_000).selectExpr("id", f"string(int({product})) AS p")
     feed = lines.selectExpr(
         "id",
         "string(id) AS object_id",
-        "to_json(named_struct('final_status', 'CLOSED', 'order_items', array(struct(p AS id)))) AS object_value",
+        f"to_json({document}) AS object_value",
         "TIMESTAMP_NTZ '2023-01-01' AS update_ts",
     )
     assert_heavy_hitters(heavy_hitters(feed).collect(), dict(lines.groupBy("p").count().collect()))

@@ -29,7 +29,14 @@ SPELLINGS = {
     ),
     "integer": (
         json.integer("v"),
-        {"3": 3, '"-3"': -3, "2147483647": 2**31 - 1, "2147483648": None, "3.0": None, '"3\\n"': None},
+        {
+            "3": 3,
+            '"-3"': -3,
+            "2147483647": 2**31 - 1,
+            "2147483648": None,
+            "3.0": None,
+            '"3\\n"': None,
+        },
     ),
     "time": (
         json.time("v"),
@@ -73,7 +80,9 @@ def test_text_that_is_no_whole_object_has_no_fields(spark):
 
 
 def test_an_odd_entry_keeps_its_place_and_spoils_no_other(spark):
-    text = '{"note": "%s", "items": [{"n": 1}, 7, null, {"n": "x"}, {"n": "5"}]}' % ("\\n9" * 50_000)
+    text = '{"note": "%s", "items": [{"n": 1}, 7, null, {"n": "x"}, {"n": "5"}]}' % (
+        "\\n9" * 50_000
+    )
     [(_, items)] = read(spark, [text], items=json.entries("items", n=json.integer("n")))
     assert [item.n for item in items] == [1, None, None, None, 5]
 

@@ -32,7 +32,10 @@ def as_changes(spark, changes, first=0):
         spark,
         "k string, update_ts timestamp_ntz, a string, b int, load_ts timestamp_ntz, row_id bigint, "
         "open_from timestamp_ntz, open_to timestamp_ntz",
-        [(*change, *arrival(n), HISTORY_START, HISTORY_END) for n, change in enumerate(changes, first)],
+        [
+            (*change, *arrival(n), HISTORY_START, HISTORY_END)
+            for n, change in enumerate(changes, first)
+        ],
     )
 
 
@@ -44,7 +47,9 @@ def brute_force(changes, overwrite_empty=True):
             continue
         rewritten = []
         for k, start, end, *old in versions:
-            differs = k == key and any(None not in pair and pair[0] != pair[1] for pair in zip(old, new))
+            differs = k == key and any(
+                None not in pair and pair[0] != pair[1] for pair in zip(old, new)
+            )
             if differs and start < at < end:
                 rewritten += [(k, start, at - MILLISECOND, *old), (k, at, end, *new)]
             elif differs and at == start and (overwrite_empty or at < end):
@@ -64,7 +69,9 @@ def random_changes(seed: int, count: int = 700):
         at = chance.choices([clock, late, day(-900), day(40000)], [70, 26, 2, 2])[0]
         key = chance.choice(["hot", "with_nulls", f"k{chance.randrange(25)}"])
         nulls = [] if key == "hot" else [None]
-        changes.append((key, at, chance.choice([*"xxxxxyyz", *nulls]), chance.choice([1] * 9 + [2] + nulls)))
+        changes.append(
+            (key, at, chance.choice([*"xxxxxyyz", *nulls]), chance.choice([1] * 9 + [2] + nulls))
+        )
     return changes
 
 
@@ -88,7 +95,10 @@ def test_each_rule_by_example(spark):
 def test_without_a_gap_versions_touch(spark):
     changes = as_changes(spark, [("r", day(1), "x", 1), ("r", day(2), "y", 1)])
     versions = current_states(replace(HISTORY, gap=timedelta(0)).apply(changes))
-    assert tuples(versions, "active_from", "active_to") == [(HISTORY_START, day(2)), (day(2), HISTORY_END)]
+    assert tuples(versions, "active_from", "active_to") == [
+        (HISTORY_START, day(2)),
+        (day(2), HISTORY_END),
+    ]
 
 
 @pytest.mark.parametrize("seed, overwrite_empty", [(1, True), (2, False), (3, True)])
@@ -105,7 +115,9 @@ def test_a_second_run_continues_the_stored_versions(spark, as_on_a_cluster, step
     changes, history = random_changes(4), replace(HISTORY, steps_per_group=steps_per_group)
     stored = current_states(HISTORY.apply(as_changes(spark, changes[:300])))
     stored = materialize(stored.withColumn("id", F.monotonically_increasing_id()))
-    changed = materialize(current_states(history.apply(as_changes(spark, changes[300:], 300), stored)))
+    changed = materialize(
+        current_states(history.apply(as_changes(spark, changes[300:], 300), stored))
+    )
 
     merged = stored.join(changed, ["k", "active_from"], "left_anti").unionByName(changed)
     assert tuples(merged, *VERSION) == brute_force(changes)
@@ -129,7 +141,13 @@ def test_the_past_can_be_read_as_it_was_known(spark, as_on_a_cluster, bucket_siz
     probes = as_changes(spark, changes).select("k", "update_ts", "load_ts", "row_id")
     found = lookup_as_known(probes, states, ["k"], VERSION[1:], "version", bucket_size)
     expected = [
-        (n, next((v[1:] for v in brute_force(changes[: n + 1]) if v[0] == key and v[1] <= at < v[2]), None))
+        (
+            n,
+            next(
+                (v[1:] for v in brute_force(changes[: n + 1]) if v[0] == key and v[1] <= at < v[2]),
+                None,
+            ),
+        )
         for n, (key, at, *_) in enumerate(changes)
     ]
     assert tuples(found, "row_id", "version") == expected

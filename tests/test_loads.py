@@ -11,7 +11,16 @@ import pytest
 
 from tests.rows import day, delivery, feed, frame, order, pulls, sources, transaction, tuples
 from tiffin.audits.pulls import SCREENED, SCREENED_REJECTS, screen_deliveries
-from tiffin.layers import dimensions, facts, histories, late_orders, ledger, settlement, staging, tables
+from tiffin.layers import (
+    dimensions,
+    facts,
+    histories,
+    late_orders,
+    ledger,
+    settlement,
+    staging,
+    tables,
+)
 from tiffin.layers.load_settings import read_settings, record_cursors
 from tiffin.layers.operational import load_typed, merge_columns
 from tiffin.layers.strict_pulls import STRICT_DELIVERIES, load_whole_pulls
@@ -37,18 +46,25 @@ class TestStaging:
             pass
         table = tables.STG_BONUS["users"]
         assert tuples(warehouse.read(table)) == [(0, "a"), (3, "b")]
-        assert (warehouse.snapshot(table).version, warehouse.snapshot(table).state) == (2, {LAST_ID: 7})
+        assert warehouse.snapshot(table).version == 2
+        assert warehouse.snapshot(table).state == {LAST_ID: 7}
         rejects = warehouse.read(tables.STG_BONUS_REJECTS["users"])
         assert problems(rejects, "id") == [(7, "order_user_id", "missing")]
 
     def test_a_late_row_is_loaded_but_replaces_no_newer_one(self, spark, warehouse):
-        rows = [("a", "new", day(9), day(10)), ("a", "old", day(1), day(20)), ("b", "late", day(1), day(20))]
+        rows = [
+            ("a", "new", day(9), day(10)),
+            ("a", "old", day(1), day(20)),
+            ("b", "late", day(1), day(20)),
+        ]
         for seen in (rows[:1], rows):
             staging.stage_documents(warehouse, "users", feed(spark, seen))
         staged = warehouse.read(tables.STG_DOCUMENTS["users"])
         assert tuples(staged, "object_id", "object_value") == [("a", "new"), ("b", "late")]
 
-    def test_pages_replace_staging_and_unusable_replies_are_quarantined(self, spark, warehouse, tmp_path):
+    def test_pages_replace_staging_and_unusable_replies_are_quarantined(
+        self, spark, warehouse, tmp_path
+    ):
         page = json.dumps([courier("Zoë\n🚲")])
         replies = frame(
             spark,
@@ -118,11 +134,13 @@ class TestOperationalStore:
         assert warehouse.snapshot(STRICT_DELIVERIES).state[LAST_TIME].startswith("2023-01-01")
 
         log = load_whole_pulls(warehouse, pulls(spark, rows))
-        assert tuples(log, "load_ts", "committed", "table_rows", "table_tip_sum", "watermark_ts") == [
+        columns = ("load_ts", "committed", "table_rows", "table_tip_sum", "watermark_ts")
+        assert tuples(log, *columns) == [
             (day(2), False, 1, 5, day(1)),
             (day(3), True, 2, 8, day(3)),
         ]
-        assert tuples(warehouse.read(STRICT_DELIVERIES), "delivery_id", "tip_sum") == [("d1", 7), ("d4", 1)]
+        stored = warehouse.read(STRICT_DELIVERIES)
+        assert tuples(stored, "delivery_id", "tip_sum") == [("d1", 7), ("d4", 1)]
 
     def test_a_merge_refuses_a_key_that_comes_twice(self, spark, warehouse):
         twice = DELIVERIES.valid(pulls(spark, [(delivery(), day(1)), (delivery(), day(1))]))
@@ -141,7 +159,9 @@ class TestDimensionalLayer:
         assert by_id == [day(n) for n in [*range(31, 91), *range(1, 31)]]
 
     def test_unchanged_orders_follow_a_late_user_and_a_late_rename(self, spark, warehouse):
-        orders = feed(spark, [("o1", order(), day(5), day(6)), ("o2", order(user=None), day(8), day(9))])
+        orders = feed(
+            spark, [("o1", order(), day(5), day(6)), ("o2", order(user=None), day(8), day(9))]
+        )
         names = [("r1", {"name": "Old"}, day(1), day(1)), ("r1", {"name": "New"}, day(7), day(20))]
         dimensions.load_calendar(warehouse, orders)
         histories.load_restaurants(warehouse, feed(spark, names[:1]))
@@ -167,7 +187,8 @@ class TestDimensionalLayer:
         histories.load_restaurants(warehouse, rows)
         histories.load_products(warehouse, rows)
         [(parent,)] = tuples(warehouse.read(tables.RESTAURANTS), "id")
-        assert tuples(warehouse.read(tables.PRODUCTS), "restaurant_id", "product_key") == [(parent, "p1")]
+        products = warehouse.read(tables.PRODUCTS)
+        assert tuples(products, "restaurant_id", "product_key") == [(parent, "p1")]
 
     def test_a_delivery_is_linked_when_its_order_arrives(self, spark, warehouse):
         load_typed(warehouse, DELIVERIES, pulls(spark, [(delivery(), day(6))]))
@@ -178,17 +199,23 @@ class TestDimensionalLayer:
         dimensions.load_orders(warehouse, feed(spark, [("o1", order(), day(5), day(9))]))
         facts.load_deliveries(warehouse)
         [(order_id,)] = tuples(warehouse.read(tables.ORDERS), "id")
-        assert tuples(warehouse.read(tables.DELIVERIES), "id", "order_id") == [(surrogate, order_id)]
+        stored = warehouse.read(tables.DELIVERIES)
+        assert tuples(stored, "id", "order_id") == [(surrogate, order_id)]
 
     def test_open_deliveries_wait_for_the_next_repair(self, spark, warehouse):
         arrived = pulls(spark, [(delivery("d1"), day(6)), (delivery("d2", order_id="o2"), day(6))])
         rows = [("o1", order(), day(5), day(7)), ("o2", order(), day(5), day(8))]
         known = [late_orders.order_arrivals(feed(spark, rows[:count])) for count in range(3)]
-        warehouse.overwrite(late_orders.DELIVERY_LINKS, late_orders.link_on_arrival(arrived, known[0]))
+        warehouse.overwrite(
+            late_orders.DELIVERY_LINKS, late_orders.link_on_arrival(arrived, known[0])
+        )
         for orders, second_state in zip(known[1:], ["open", "repaired"]):
             late_orders.repair_links(warehouse, orders)
             late = late_orders.late_deliveries(warehouse.read(late_orders.DELIVERY_LINKS))
-            assert tuples(late, "delivery_id", "state") == [("d1", "repaired"), ("d2", second_state)]
+            assert tuples(late, "delivery_id", "state") == [
+                ("d1", "repaired"),
+                ("d2", second_state),
+            ]
 
 
 class TestMarts:
@@ -197,7 +224,9 @@ class TestMarts:
         return settlement.report_of_sources(
             sources(
                 spark,
-                ordersystem_orders=feed(spark, [(k, doc, day(50), day(50)) for k, doc in orders.items()]),
+                ordersystem_orders=feed(
+                    spark, [(k, doc, day(50), day(50)) for k, doc in orders.items()]
+                ),
                 bonussystem_events=frame(spark, EVENT_COLUMNS, events),
             )
         )
@@ -215,7 +244,9 @@ class TestMarts:
 
     def test_a_settlement_by_hand_with_a_repeated_bonus_line(self, spark):
         basket = order(items=[("p1", "100.01", 2), ("p2", 50, 1)])
-        report = self.report(spark, {"o1": basket}, [transaction(1), transaction(1), transaction(2)])
+        report = self.report(
+            spark, {"o1": basket}, [transaction(1), transaction(1), transaction(2)]
+        )
         amounts = map(Decimal, ["450.04", "20", "2", "112.51", "317.53"])
         assert tuples(report) == [(None, None, None, date(2023, 1, 5), 5, *amounts)]
 
@@ -231,7 +262,9 @@ class TestMarts:
         self.publish_ledger(spark, warehouse, [delivery()], strict=True)
         assert not self.publish_ledger(spark, warehouse, [delivery(rate=55)], strict=True)
         assert tuples(warehouse.read(tables.COURIER_LEDGER), "rate_avg") == [(5.0,)]
-        assert tuples(warehouse.read(tables.LEDGER_VIOLATIONS)) == [("c1", 2023, 1, "rate_avg", 55.0)]
+        assert tuples(warehouse.read(tables.LEDGER_VIOLATIONS)) == [
+            ("c1", 2023, 1, "rate_avg", 55.0)
+        ]
 
         published = warehouse.read(tables.COURIER_LEDGER)
         nobody = frame(spark, "courier_key string", [])

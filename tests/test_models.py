@@ -21,13 +21,19 @@ def order_feed(spark, folder):
 
 
 def test_delivery_times_beat_the_median_and_ignore_later_outcomes(spark, warehouse, sample_folder):
-    deliveries = deliveries_with_orders(Sources.from_folder(spark, sample_folder), "restaurant_key", "items")
+    deliveries = deliveries_with_orders(
+        Sources.from_folder(spark, sample_folder), "restaurant_key", "items"
+    )
     rows = delivery_time.predict_delivery_times(warehouse, deliveries, DEFAULT_CUTOFF).toPandas()
     quality = read_quality(warehouse, delivery_time.DELIVERY_TIME.name)
     error = (rows.actual_minutes - rows.predicted_minutes).abs().mean()
-    assert error == pytest.approx(quality["model_error"]) and error < 0.7 * quality["baseline_error"]
+    assert error == pytest.approx(quality["model_error"]) and error < 0.7 * quality[
+        "baseline_error"
+    ]
 
-    slower = F.expr("if(order_ts >= '2023-02-01', delivery_ts + (delivery_ts - order_ts), delivery_ts)")
+    slower = F.expr(
+        "if(order_ts >= '2023-02-01', delivery_ts + (delivery_ts - order_ts), delivery_ts)"
+    )
     again = delivery_time.predict_delivery_times(
         warehouse, deliveries.withColumn("delivery_ts", slower), DEFAULT_CUTOFF
     )
@@ -36,12 +42,16 @@ def test_delivery_times_beat_the_median_and_ignore_later_outcomes(spark, warehou
 
 
 def test_cancellations_rank_above_closed_orders(spark, warehouse, large_folder):
-    scored = cancellation.predict_cancellations(warehouse, order_feed(spark, large_folder), DEFAULT_CUTOFF)
+    scored = cancellation.predict_cancellations(
+        warehouse, order_feed(spark, large_folder), DEFAULT_CUTOFF
+    )
     rows = scored.toPandas()
     ranks, cancelled = rows.cancel_probability.rank(), rows.cancelled.sum()
     area = (ranks[rows.cancelled].mean() - (cancelled + 1) / 2) / (len(rows) - cancelled)
     assert area > 0.68
-    assert read_quality(warehouse, cancellation.CANCELLATION.name) == pytest.approx({"area_under_roc": area})
+    assert read_quality(warehouse, cancellation.CANCELLATION.name) == pytest.approx(
+        {"area_under_roc": area}
+    )
     assert rows.cancel_probability.mean() == pytest.approx(rows.cancelled.mean(), abs=0.02)
 
 
@@ -62,7 +72,9 @@ def test_the_forecast_beats_the_daily_mean_and_ignores_later_orders(spark, wareh
     rows = demand.forecast_demand(warehouse, orders, start).toPandas()
     quality = read_quality(warehouse, demand.MODEL_NAME)
     error = ((rows.actual_orders - rows.forecast_orders) ** 2).sum()
-    assert error == pytest.approx(quality["model_error"]) and error < 0.9 * quality["baseline_error"]
+    assert error == pytest.approx(quality["model_error"]) and error < 0.9 * quality[
+        "baseline_error"
+    ]
     assert set(rows.groupby("restaurant_key").forecast_date.nunique()) == {28}
 
     actual = Counter(
@@ -70,10 +82,15 @@ def test_the_forecast_beats_the_daily_mean_and_ignores_later_orders(spark, wareh
         for row in run_sql(specification("latest_orders"), large_folder)
         if row["order_status"] == "CLOSED" and row["order_ts"]
     )
-    assert list(rows.actual_orders) == [actual[key] for key in zip(rows.restaurant_key, rows.forecast_date)]
+    assert list(rows.actual_orders) == [
+        actual[key] for key in zip(rows.restaurant_key, rows.forecast_date)
+    ]
 
     moved = F.regexp_replace("object_value", '("date": ?")2023-02', "$12024-02")
-    blind = demand.forecast_demand(warehouse, orders.withColumn("object_value", moved), start).toPandas()
+    blind = (
+        demand.forecast_demand(warehouse, orders.withColumn("object_value", moved), start)
+        .toPandas()
+    )
     assert blind.actual_orders.sum() == 0
     assert sorted(blind.forecast_orders) == pytest.approx(sorted(rows.forecast_orders))
 
@@ -108,18 +125,23 @@ def test_equal_customers_share_one_segment(spark, warehouse):
     assert tuples(found.drop("user_key").distinct()) == [(0, 1, 100, 1)]
 
 
-@pytest.mark.parametrize("tables, gain", [("large_folder", 1.8), ("sample_folder", 1.0), ("hostile_folder", 0)])
+@pytest.mark.parametrize(
+    "tables, gain", [("large_folder", 1.8), ("sample_folder", 1.0), ("hostile_folder", 0)]
+)
 def test_recommendations_are_untried_and_beat_popularity(spark, warehouse, request, tables, gain):
     folder = request.getfixturevalue(tables)
     tried, later = defaultdict(set), defaultdict(set)
     for row in run_sql(specification("latest_orders"), folder):
-        if row["order_status"] == "CLOSED" and None not in (row["order_ts"], row["user_key"], row["restaurant_key"]):
-            (tried if row["order_ts"] < DEFAULT_CUTOFF else later)[row["user_key"]].add(row["restaurant_key"])
+        placed, user, restaurant = row["order_ts"], row["user_key"], row["restaurant_key"]
+        if row["order_status"] == "CLOSED" and None not in (placed, user, restaurant):
+            visits = tried if placed < DEFAULT_CUTOFF else later
+            visits[user].add(restaurant)
     audience = Counter(key for keys in tried.values() for key in keys)
     popular = sorted(audience, key=lambda key: (-audience[key], key))
 
     lists = defaultdict(dict)
-    for user, place, key in recommendations.recommend(warehouse, order_feed(spark, folder), DEFAULT_CUTOFF).collect():
+    found = recommendations.recommend(warehouse, order_feed(spark, folder), DEFAULT_CUTOFF)
+    for user, place, key in found.collect():
         lists[user][place] = key
     assert set(lists) <= set(tried)
 
@@ -140,7 +162,8 @@ def test_adjusted_ratings_equal_a_direct_ridge_solution(spark, request, tables):
     folder = request.getfixturevalue(tables)
     rated = pd.DataFrame(
         run_sql(
-            f"""SELECT courier_id, restaurant_key, rate FROM ({specification("ods_deliveries_load")})
+            f"""SELECT courier_id, restaurant_key, rate
+                FROM ({specification("ods_deliveries_load")})
                 JOIN ({specification("latest_orders")}) ON order_key = order_id
                 WHERE rate BETWEEN 1 AND 5 AND restaurant_key IS NOT NULL""",
             folder,
@@ -148,19 +171,26 @@ def test_adjusted_ratings_equal_a_direct_ridge_solution(spark, request, tables):
     )
     design = pd.get_dummies(rated[["courier_id", "restaurant_key"]], dtype=float)
     normal = design.T.values @ design.values + ratings.PENALTY * np.eye(design.shape[1])
-    effects = dict(zip(design, np.linalg.solve(normal, design.T.values @ (rated.rate - rated.rate.mean()))))
+    effects = dict(
+        zip(design, np.linalg.solve(normal, design.T.values @ (rated.rate - rated.rate.mean())))
+    )
 
     found = ratings.courier_adjusted_rating(spark, folder).collect()
     assert len(found) == rated.courier_id.nunique()
     for courier, count, plain, adjusted in found:
         own = rated.rate[rated.courier_id == courier]
         assert (count, plain) == (len(own), pytest.approx(own.mean()))
-        assert abs(adjusted - rated.rate.mean() - effects[f"courier_id_{courier}"]) <= ratings.TOLERANCE
+        optimum = rated.rate.mean() + effects[f"courier_id_{courier}"]
+        assert abs(adjusted - optimum) <= ratings.TOLERANCE
 
 
 @pytest.mark.parametrize(
     "model",
-    [delivery_time.delivery_time_model, cancellation.order_cancellation_model, demand.restaurant_demand_forecast],
+    [
+        delivery_time.delivery_time_model,
+        cancellation.order_cancellation_model,
+        demand.restaurant_demand_forecast,
+    ],
     ids=lambda model: model.__name__,
 )
 def test_odd_rows_get_finite_predictions(spark, hostile_folder, model):

@@ -53,7 +53,9 @@ def test_a_hot_group_is_spread_over_slices(spark, as_on_a_cluster):
 
 def test_a_run_that_fills_whole_slices_is_one_change(spark, as_on_a_cluster):
     rows = list(enumerate("a" * 5 + "b" * 300 + "a" * 3 + "c"))
-    changes = OrderedGroups.of(frame(spark, "n int, v string", rows), [], ["n"]).changes_of(F.col("v"))
+    changes = (
+        OrderedGroups.of(frame(spark, "n int, v string", rows), [], ["n"]).changes_of(F.col("v"))
+    )
     firsts = [next(run) for _, run in groupby(rows, key=lambda row: row[1])]
     assert tuples(changes.rows) == firsts
     assert tuples(changes.with_next("until", F.col("n")).rows, "n", "until") == [
@@ -76,7 +78,9 @@ def test_dense_keys_continue_in_code_point_order(spark):
 
 
 def test_filled_keys_are_new_unique_and_repeatable(spark, as_on_a_cluster):
-    rows = spark.range(200).selectExpr("id AS k", "if(id < 50, id + 1, NULL) AS id").repartition("k")
+    rows = (
+        spark.range(200).selectExpr("id AS k", "if(id < 50, id + 1, NULL) AS id").repartition("k")
+    )
     first, again = (dict(tuples(fill_keys(rows, ["k"], after=50))) for _ in range(2))
     assert first == again and len(set(first.values())) == 200
     assert all(value == k + 1 if k < 50 else value > 50 for k, value in first.items())
@@ -138,13 +142,20 @@ class TestNarrowing:
         table = frame(spark, "k bigint", zip([None, *range(100)]))
         batch = frame(spark, "k bigint", zip([None, *range(90, 500)]))
         assert tuples(narrowing.matching(table, batch, ["k"])) == list(zip([None, *range(90, 100)]))
-        assert tuples(narrowing.absent_from(batch, table, ["k"])) == list(zip([None, *range(100, 500)]))
+        assert tuples(narrowing.absent_from(batch, table, ["k"])) == list(
+            zip([None, *range(100, 500)])
+        )
 
 
 class TestMerge:
     @pytest.fixture
     def target(self, spark):
-        rows = [(1, "same", None, 1), (2, "changed", "x", 1), (3, "to_null", "x", 9), (4, "left", "x", 1)]
+        rows = [
+            (1, "same", None, 1),
+            (2, "changed", "x", 1),
+            (3, "to_null", "x", 9),
+            (4, "left", "x", 1),
+        ]
         return frame(spark, "id int, k string, a string, b int", rows)
 
     @pytest.fixture

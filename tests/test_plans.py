@@ -30,7 +30,9 @@ def given(spark, sample_folder, settings):
 
 
 def test_filters_on_typed_fields_do_not_repeat_the_parsing(given):
-    orders = closed_orders(given["ordersystem_orders"], "items_sum", required=("order_ts", "user_key"))
+    orders = closed_orders(
+        given["ordersystem_orders"], "items_sum", required=("order_ts", "user_key")
+    )
     assert parse_count(orders) == 1
 
 
@@ -44,18 +46,25 @@ def test_a_job_that_needs_no_field_does_not_read_the_documents(given):
 
 
 def test_the_arrival_cursor_reaches_the_scan(given):
-    increment = after_arrival(given["ordersystem_orders"], {LAST_ARRIVAL: ["2023-02-01 00:00:00", 1]})
+    increment = after_arrival(
+        given["ordersystem_orders"], {LAST_ARRIVAL: ["2023-02-01 00:00:00", 1]}
+    )
     assert re.search(r"PushedFilters: \[.*GreaterThan\(load_ts,2023-02-01", plan_of(increment.rows))
 
 
 def test_the_marts_parse_each_source_once_and_stay_distributed(given, as_on_a_cluster):
-    marts = {3: ledger.ledger_of(ledger.placed_from_sources(given)), 2: settlement.report_of_sources(given)}
+    marts = {
+        3: ledger.ledger_of(ledger.placed_from_sources(given)),
+        2: settlement.report_of_sources(given),
+    }
     for source_count, mart in marts.items():
         assert parse_count(mart) == source_count
         assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Broadcast", plan_of(mart))
 
 
-def test_a_lookup_splits_a_hot_key_even_between_aggregations_by_that_key(spark, settings, as_on_a_cluster):
+def test_a_lookup_splits_a_hot_key_even_between_aggregations_by_that_key(
+    spark, settings, as_on_a_cluster
+):
     settings(
         {
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

@@ -22,7 +22,12 @@ LINKS = {
     "order_id": tables.ORDERS,
     "courier_id": tables.COURIERS,
 }
-REBUILT = {tables.PRODUCT_SALES, tables.SETTLEMENT_REPORT, tables.COURIER_LEDGER, tables.LEDGER_VIOLATIONS}
+REBUILT = {
+    tables.PRODUCT_SALES,
+    tables.SETTLEMENT_REPORT,
+    tables.COURIER_LEDGER,
+    tables.LEDGER_VIOLATIONS,
+}
 WITH_SURROGATES = [*tables.ODS.values(), *LINKS.values(), tables.DELIVERIES]
 
 
@@ -95,20 +100,25 @@ def test_with_nothing_new_only_rebuilt_tables_are_written(runs, hostile_folder):
     _, (warehouse, _) = runs
     before = versions(warehouse)
     assert main(["run", "--warehouse", warehouse.folder.root, "--sources", hostile_folder]) == 0
-    assert {table for table, version in versions(warehouse).items() if version != before[table]} == REBUILT
+    after = versions(warehouse)
+    assert {table for table in after if after[table] != before[table]} == REBUILT
 
 
 def test_the_integrity_check_finds_planted_faults_and_no_others(runs):
     _, (warehouse, _) = runs
     place = ["--warehouse", warehouse.folder.root]
     sound_version, couriers = versions(warehouse)[tables.COURIERS], warehouse.read(tables.COURIERS)
-    twin = couriers.where("courier_key = 'c1'").selectExpr("* EXCEPT (courier_name)", "NULL AS courier_name")
+    twin = couriers.where("courier_key = 'c1'").selectExpr(
+        "* EXCEPT (courier_name)", "NULL AS courier_name"
+    )
     warehouse.overwrite(tables.COURIERS, couriers.where("courier_key <> 'c0'").unionByName(twin))
     findings = check_integrity(warehouse).where("violations > 0")
     main(["rollback", *place, tables.COURIERS.name, str(sound_version)])
 
     deliveries = warehouse.read(tables.DELIVERIES)
-    orphaned, unlinked = (deliveries.where(c).count() for c in ("courier_key = 'c0'", "courier_id IS NULL"))
+    orphaned, unlinked = (
+        deliveries.where(c).count() for c in ("courier_key = 'c0'", "courier_id IS NULL")
+    )
     assert tuples(findings) == [
         ("dds.dm_couriers", "not_null", 1, None),
         ("dds.dm_couriers", "unique(courier_key)", 2, None),
@@ -121,7 +131,7 @@ def test_the_integrity_check_finds_planted_faults_and_no_others(runs):
 def test_published_tables_and_the_pay_rule_can_be_used_from_sql(spark, runs, tmp_path):
     _, (warehouse, _) = runs
     output = str(tmp_path / "result")
-    statement = "SELECT count(*) AS n, min(courier_pay(order_sum, 5)) AS least FROM dds_fct_delivery"
+    statement = "SELECT count(*) AS n, min(courier_pay(order_sum, 5)) AS pay FROM dds_fct_delivery"
     main(["sql", "--warehouse", warehouse.folder.root, statement, "--output", output])
     assert tuples(spark.read.parquet(output)) == [(warehouse.read(tables.DELIVERIES).count(), 200)]
 

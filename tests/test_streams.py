@@ -35,7 +35,9 @@ class CrashingWarehouse(Warehouse):
 
 
 @pytest.mark.parametrize("name", ORDER_FREE_STREAMS)
-def test_shuffled_and_overlapping_batches_give_the_specified_table(spark, warehouse, hostile_folder, name):
+def test_shuffled_and_overlapping_batches_give_the_specified_table(
+    spark, warehouse, hostile_folder, name
+):
     given = Sources.from_folder(spark, hostile_folder)
     stream = ORDER_FREE_STREAMS[name](given)
 
@@ -49,11 +51,15 @@ def test_shuffled_and_overlapping_batches_give_the_specified_table(spark, wareho
 
 
 @pytest.mark.parametrize("after_publishing", [False, True])
-def test_a_crashed_stream_resumes_with_no_row_lost_or_doubled(spark, warehouse, tmp_path, after_publishing):
+def test_a_crashed_stream_resumes_with_no_row_lost_or_doubled(
+    spark, warehouse, tmp_path, after_publishing
+):
     landing, stream = str(tmp_path / "landing"), bonuses.BONUS_LINES_STREAM
 
     def land(*events):
-        frame(spark, EVENT_COLUMNS, events).write.parquet(f"{landing}/bonussystem_events", mode="append")
+        frame(spark, EVENT_COLUMNS, events).write.parquet(
+            f"{landing}/bonussystem_events", mode="append"
+        )
 
     # Event 3 is cut off on purpose.
     land(transaction(1), transaction(2, at=None), (3, day(5), "bonus_transaction", '{"order'))
@@ -63,7 +69,8 @@ def test_a_crashed_stream_resumes_with_no_row_lost_or_doubled(spark, warehouse,
     stream.start(warehouse, landing).awaitTermination()
 
     assert tuples(warehouse.read(bonuses.BONUS_LINES), "event_id") == [(1,), (4,)]
-    assert tuples(warehouse.read(bonuses.BONUS_LINE_REJECTS).selectExpr("id", "inline(problems)")) == [
+    rejects = warehouse.read(bonuses.BONUS_LINE_REJECTS)
+    assert tuples(rejects.selectExpr("id", "inline(problems)")) == [
         (-1, "id", "negative"),
         (2, "event_ts", "missing"),
         (3, "event_value", "not_json"),
@@ -72,7 +79,10 @@ def test_a_crashed_stream_resumes_with_no_row_lost_or_doubled(spark, warehouse,
 
 def test_a_stuck_order_leaves_the_list_and_an_older_row_does_not_bring_it_back(spark, warehouse):
     batches = [
-        ([("o1", order(status="OPEN"), day(1), day(1)), ("o2", order(), day(2), day(2))], [("o1", 1440)]),
+        (
+            [("o1", order(status="OPEN"), day(1), day(1)), ("o2", order(), day(2), day(2))],
+            [("o1", 1440)],
+        ),
         ([("o1", order(), day(1.5), day(3))], []),
         ([("o1", order(status="COOKING"), day(1.2), day(4))], []),
     ]

@@ -20,7 +20,10 @@ PROFILED_TABLES = {
 }
 
 _CANONICAL_FIELDS = {
-    **{name: ORDER_FIELDS[name] for name in ("order_ts", "order_status", "restaurant_key", "user_key")},
+    **{
+        name: ORDER_FIELDS[name]
+        for name in ("order_ts", "order_status", "restaurant_key", "user_key")
+    },
     "order_items": json.entries(
         "order_items",
         id=json.text("id"),
@@ -51,7 +54,9 @@ def canonical_orders(feed: DataFrame) -> DataFrame:
 def profile_fields(rows: DataFrame, column: str, seen: str) -> DataFrame:
     """Count the top-level fields by JSON type; texts that are no object count as ``invalid``."""
     fields = json.read_variant(spread(rows), column, "fields", "map<string,variant>").select(
-        seen, F.explode_outer("fields").alias("field_name", "value"), F.isnull("fields").alias("bad")
+        seen,
+        F.explode_outer("fields").alias("field_name", "value"),
+        F.isnull("fields").alias("bad"),
     )
     json_type = F.when(F.col("bad"), "invalid").otherwise(_json_type(F.col("value")))
     return (

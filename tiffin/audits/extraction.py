@@ -31,7 +31,11 @@ def id_batches(rows: DataFrame, size: int) -> DataFrame:
     batches = (
         _in_batches(ids, ["id"], size)
         .groupBy("batch_no")
-        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("row_count"))
+        .agg(
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+            F.count("*").alias("row_count"),
+        )
     )
     cursors = batches.selectExpr("batch_no + 1 AS batch_no", "last_id AS cursor_before")
     return (
@@ -57,7 +61,9 @@ def time_batches(feed: DataFrame, size: int = DOCUMENT_BATCH_SIZE) -> DataFrame:
         F.count_distinct("object_id").alias("document_count"),
         F.max("position").alias("last_position"),
     )
-    ties = rows.groupBy(F.col("update_ts").alias("last_ts")).agg(F.max("position").alias("last_tie"))
+    ties = rows.groupBy(F.col("update_ts").alias("last_ts")).agg(
+        F.max("position").alias("last_tie")
+    )
     return batches.join(ties, "last_ts").select(
         *batches.drop("last_position").columns,
         (F.col("last_tie") - F.col("last_position")).alias("ties_left"),
@@ -99,7 +105,9 @@ def lookback_losses(feed: DataFrame, lookbacks: Sequence[int] = LOOKBACK_MINUTES
             F.max_by(delay, F.struct("update_ts", -delay)).alias("newest_delay"),
         )
     )
-    tried = documents.select("*", F.posexplode(F.lit(list(lookbacks))).alias("place", "lookback_minutes"))
+    tried = documents.select(
+        "*", F.posexplode(F.lit(list(lookbacks))).alias("place", "lookback_minutes")
+    )
     reach = F.col("lookback_minutes").cast("bigint") * MINUTE
     is_lost = F.col("least_delay") >= reach
     return tried.groupBy("lookback_minutes").agg(
@@ -193,7 +201,9 @@ def _for_each_feed(
     spark: SparkSession, folder: str, audit: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     sources = Sources.from_folder(spark, folder)
-    return _for_each(spark, "collection", COLLECTIONS, lambda name: audit(sources[f"ordersystem_{name}"]))
+    return _for_each(
+        spark, "collection", COLLECTIONS, lambda name: audit(sources[f"ordersystem_{name}"])
+    )
 
 
 def _for_each(

@@ -63,7 +63,9 @@ def delivery_issues(order_feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     return (
         orders.join(delivered, "order_key", "full")
         .fillna({"deliveries": 0})
-        .select("order_key", issue.alias("issue"), "order_status", "items_sum", count, "delivered_sum")
+        .select(
+            "order_key", issue.alias("issue"), "order_status", "items_sum", count, "delivered_sum"
+        )
         .where(F.col("issue").isNotNull())
     )
 
@@ -88,7 +90,9 @@ def bonus_outcomes(order_feed: DataFrame, bonus_transactions: DataFrame) -> Data
     )
 
 
-def mispriced_items(order_feed: DataFrame, restaurants: DataFrame, products: DataFrame) -> DataFrame:
+def mispriced_items(
+    order_feed: DataFrame, restaurants: DataFrame, products: DataFrame
+) -> DataFrame:
     """The items not charged at the price of the product version valid when they were ordered."""
     orders = latest_orders(order_feed, "order_ts", "restaurant_key", "items")
     orders = with_restaurant_version(orders.where("order_ts IS NOT NULL"), restaurants, "order_ts")
@@ -135,12 +139,16 @@ def order_delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame
 def bonus_order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Every bonus line accounted for: settled with a restaurant, or lost on the way and why."""
     sources = Sources.from_folder(spark, folder)
-    return bonus_outcomes(sources["ordersystem_orders"], transactions(sources["bonussystem_events"]))
+    return bonus_outcomes(
+        sources["ordersystem_orders"], transactions(sources["bonussystem_events"])
+    )
 
 
 def order_price_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The order items that were not charged at the menu price of their time."""
     sources = Sources.from_folder(spark, folder)
     names = name_states(sources["ordersystem_restaurants"])
-    products = materialize(current_states(product_states(sources["ordersystem_restaurants"], names)))
+    products = materialize(
+        current_states(product_states(sources["ordersystem_restaurants"], names))
+    )
     return mispriced_items(sources["ordersystem_orders"], current_states(names), products)

@@ -116,7 +116,9 @@ def delivery_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the invalid delivery documents; one row per document and reason."""
     warehouse = Warehouse.scratch(spark)
     screen_deliveries(warehouse, Sources.from_folder(spark, folder)[DELIVERIES.source])
-    return warehouse.read(SCREENED_REJECTS).selectExpr("row_id AS id", "load_ts", "inline(problems)")
+    return warehouse.read(SCREENED_REJECTS).selectExpr(
+        "row_id AS id", "load_ts", "inline(problems)"
+    )
 
 
 def duplicate_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:

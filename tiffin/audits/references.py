@@ -39,7 +39,9 @@ def missing_references(sources: Sources) -> DataFrame:
         "account_user": (sources["bonussystem_users"].distinct(), "order_user_id", users),
     }
     return union_all(
-        dangling_references(rows, column, parents, "object_id").select(F.lit(name).alias("relation"), "*")
+        dangling_references(rows, column, parents, "object_id").select(
+            F.lit(name).alias("relation"), "*"
+        )
         for name, (rows, column, parents) in relations.items()
     )
 

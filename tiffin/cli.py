@@ -128,11 +128,15 @@ def month(text: str) -> date:
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> Options:
     """The chosen ``command`` and its options."""
-    parser = argparse.ArgumentParser(prog="tiffin", description="A food-delivery warehouse on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="tiffin", description="A food-delivery warehouse on Spark."
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command, *folders: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        sub = commands.add_parser(
+            command.__name__, help=command.__doc__, description=command.__doc__
+        )
         sub.set_defaults(command=command)
         for folder in folders:
             sub.add_argument(f"--{folder}", required=True, metavar="FOLDER")

@@ -120,7 +120,9 @@ def versions_of(warehouse: Warehouse, *dimensions: Table) -> dict[str, int]:
 def surrogates_for(load: Load, rows: DataFrame, dimension: Table, key: str, link: str) -> DataFrame:
     """A dimension's natural ``key`` and surrogate (as ``link``), as far as ``rows`` need them."""
     [natural_key] = dimension.key
-    surrogates = load.warehouse.read(dimension).selectExpr(f"{natural_key} AS {key}", f"id AS {link}")
+    surrogates = load.warehouse.read(dimension).selectExpr(
+        f"{natural_key} AS {key}", f"id AS {link}"
+    )
     return surrogates if load.is_first else narrowed(surrogates, rows, [key])
 
 

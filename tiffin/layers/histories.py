@@ -116,7 +116,9 @@ def load_products(warehouse: Warehouse, feed: DataFrame) -> None:
     )
     versions = lookup(
         current_states(product_states(increment.rows, parents, load.read())),
-        restaurants.selectExpr("restaurant_key", "active_from AS restaurant_from", "id AS restaurant_id"),
+        restaurants.selectExpr(
+            "restaurant_key", "active_from AS restaurant_from", "id AS restaurant_id"
+        ),
         ["restaurant_key", "restaurant_from"],
     )
     load.upsert(load.with_keys(versions))

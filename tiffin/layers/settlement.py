@@ -110,7 +110,9 @@ def report_of_warehouse(warehouse: Warehouse) -> DataFrame:
     orders = lookup(lookup(orders, days, ["timestamp_id"], "inner"), versions, ["restaurant_id"])
     measures = ("item_count", "total_sum", "bonus_payment", "bonus_grant")
     sales = warehouse.read(tables.PRODUCT_SALES).groupBy("order_id")
-    return settle(sales.agg(*[F.sum(name).alias(name) for name in measures]).join(orders, "order_id"))
+    return settle(
+        sales.agg(*[F.sum(name).alias(name) for name in measures]).join(orders, "order_id")
+    )
 
 
 def replace_report(warehouse: Warehouse, report: DataFrame) -> None:

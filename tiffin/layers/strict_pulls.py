@@ -81,9 +81,10 @@ def _table_after_each_pull(
     watermarks = [committed_ts, F.col("old_watermark")]
     if earlier_watermark is not None:
         watermarks.append(time_literal(earlier_watermark))
+    tips = F.zeroifnull("old_tips") + F.zeroifnull("new_tips")
     return running.rows.where(F.col("load_ts").isNotNull()).select(
         *verdicts.columns,
         (F.zeroifnull("old_rows") + F.zeroifnull("new_rows")).alias("table_rows"),
-        (F.zeroifnull("old_tips") + F.zeroifnull("new_tips")).cast(TOTAL_TYPE).alias("table_tip_sum"),
+        tips.cast(TOTAL_TYPE).alias("table_tip_sum"),
         F.coalesce(*watermarks).alias("watermark_ts"),
     )

@@ -24,7 +24,9 @@ CANCELLATION = EffectsModel(
 )
 
 
-def predict_cancellations(warehouse: Warehouse, order_feed: DataFrame, split: datetime) -> DataFrame:
+def predict_cancellations(
+    warehouse: Warehouse, order_feed: DataFrame, split: datetime
+) -> DataFrame:
     """Learn from the finished orders placed before ``split``, and score the other finished ones."""
     orders = latest_orders(order_feed, "order_status", "order_ts", "restaurant_key", "items_sum")
     finished = orders.where(F.col("order_status").isin(CLOSED, CANCELLED) & F.isnotnull("order_ts"))
@@ -41,7 +43,9 @@ def predict_cancellations(warehouse: Warehouse, order_feed: DataFrame, split: da
     CANCELLATION.fit(warehouse, rows.where("is_training"))
     scored = materialize(CANCELLATION.predict(warehouse, rows.where("NOT is_training")))
     report_quality(warehouse, CANCELLATION.name, ranking_quality(scored))
-    return scored.selectExpr("order_key", "label = 1 AS cancelled", "prediction AS cancel_probability")
+    return scored.selectExpr(
+        "order_key", "label = 1 AS cancelled", "prediction AS cancel_probability"
+    )
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
@@ -50,7 +54,9 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
         F.sum("label").cast("double").alias("positives"),
         F.sum(1 - F.col("label")).cast("double").alias("negatives"),
     )
-    ranked = OrderedGroups.of(scores, [], ["prediction"]).with_earlier({"below": F.col("negatives")})
+    ranked = (
+        OrderedGroups.of(scores, [], ["prediction"]).with_earlier({"below": F.col("negatives")})
+    )
     wins = F.col("positives") * (F.zeroifnull("below") + F.col("negatives") / 2)
     area = F.try_divide(F.sum(wins), F.sum("positives") * F.sum("negatives"))
     return ranked.rows.agg(area.alias("area_under_roc"))

@@ -23,7 +23,9 @@ DELIVERY_TIME = EffectsModel(
 )
 
 
-def predict_delivery_times(warehouse: Warehouse, deliveries: DataFrame, split: datetime) -> DataFrame:
+def predict_delivery_times(
+    warehouse: Warehouse, deliveries: DataFrame, split: datetime
+) -> DataFrame:
     """Learn from the deliveries ordered before ``split``, and predict the others.
 
     The mean absolute error is reported beside that of always predicting the training median.
@@ -60,5 +62,7 @@ def predict_delivery_times(warehouse: Warehouse, deliveries: DataFrame, split: d
 
 def delivery_time_model(spark: SparkSession, folder: str) -> DataFrame:
     """Actual and predicted minutes of the deliveries from the default cutoff on."""
-    deliveries = deliveries_with_orders(Sources.from_folder(spark, folder), "restaurant_key", "items")
+    deliveries = deliveries_with_orders(
+        Sources.from_folder(spark, folder), "restaurant_key", "items"
+    )
     return predict_delivery_times(Warehouse.scratch(spark), deliveries, DEFAULT_CUTOFF)

@@ -51,7 +51,9 @@ def forecast_demand(
     history = np.array([platform.get(offset, 0) for offset in range(-training_days, 0)], float)
     factors = F.lit(daily_factors(history, days).tolist())
 
-    levels = training.groupBy("restaurant_key").agg((F.sum("actual_orders") / training_days).alias("level"))
+    levels = training.groupBy("restaurant_key").agg(
+        (F.sum("actual_orders") / training_days).alias("level")
+    )
     forecasts = (
         levels.select("*", F.posexplode(factors).alias("day", "factor"))
         .join(counts, ["restaurant_key", "day"], "left")
@@ -68,7 +70,7 @@ def forecast_demand(
 
 
 def daily_factors(history: np.ndarray, days: int) -> np.ndarray:
-    """The next ``days`` days as multiples of the mean of ``history``: weekday times linear trend."""
+    """The coming days as multiples of the mean of ``history``: weekday times linear trend."""
     if not history.any() or len(history) < 7:
         return np.ones(days)
     past, future = np.arange(-len(history), 0), np.arange(days)

@@ -96,4 +96,6 @@ def _with_base(rows: DataFrame, effects: DataFrame) -> DataFrame:
 def _with_effect(rows: DataFrame, effects: DataFrame, factor: str) -> DataFrame:
     levels = effects.where(F.col("factor") == factor).drop("factor")
     joined = lookup(rows.withColumn("level", _level(factor)), levels, ["level"])
-    return joined.withColumn("score", F.col("score") + F.zeroifnull("effect")).drop("level", "effect")
+    return (
+        joined.withColumn("score", F.col("score") + F.zeroifnull("effect")).drop("level", "effect")
+    )

@@ -25,7 +25,7 @@ _MAX_ITERATIONS = 1000
 def adjust_ratings(
     deliveries: DataFrame, penalty: float = PENALTY, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """Each courier's plain and adjusted mean rating, the latter within ``tolerance`` of the optimum.
+    """Each courier's plain rating, and the adjusted one within ``tolerance`` of the optimum.
 
     The system is diagonally dominant by ``penalty``, so no effect is further from its optimum than
     the largest residual divided by ``penalty``. That is the stopping rule.
@@ -83,7 +83,9 @@ def adjust_ratings(
 
 def courier_adjusted_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Each courier's own effect on ratings, to check that the pay tiers are fair."""
-    return adjust_ratings(deliveries_with_orders(Sources.from_folder(spark, folder), "restaurant_key"))
+    return adjust_ratings(
+        deliveries_with_orders(Sources.from_folder(spark, folder), "restaurant_key")
+    )
 
 
 def _via_restaurants(cells: DataFrame, amounts: DataFrame, penalty: float) -> DataFrame:

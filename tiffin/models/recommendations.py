@@ -54,7 +54,9 @@ def recommend(
     def first_untried(ranking: DataFrame, keys: list[str]) -> DataFrame:
         offered = lookup(slots, ranking, keys, "inner").select(*_VISIT, "position")
         untried = offered.join(visits, _VISIT, "left_anti")
-        return materialize(top_rows(untried, ["user_key"], [F.col("position")], length).drop("position"))
+        return materialize(
+            top_rows(untried, ["user_key"], [F.col("position")], length).drop("position")
+        )
 
     related, baseline = run_together(
         warehouse.spark,
@@ -111,7 +113,9 @@ def _relatives(visits: DataFrame, users: DataFrame) -> DataFrame:
 
 def _hits(discoveries: DataFrame, lists: DataFrame, baseline: DataFrame) -> DataFrame:
     for name, offers in (("model", lists), ("baseline", baseline)):
-        discoveries = discoveries.join(offers.selectExpr(*_VISIT, f"true AS {name}"), _VISIT, "left")
+        discoveries = discoveries.join(
+            offers.selectExpr(*_VISIT, f"true AS {name}"), _VISIT, "left"
+        )
     users = discoveries.groupBy("user_key").agg(
         F.bool_or("model").alias("model"), F.bool_or("baseline").alias("baseline")
     )

@@ -34,16 +34,22 @@ def customer_measures(order_feed: DataFrame) -> DataFrame:
         )
     )
     today = F.lit(users.agg(F.max("last_day")).first()[0])
-    return users.withColumn("recency_days", F.datediff(today, "last_day")).select("user_key", *MEASURES)
+    return (
+        users.withColumn("recency_days", F.datediff(today, "last_day"))
+        .select("user_key", *MEASURES)
+    )
 
 
 def segment_customers(
     warehouse: Warehouse, users: DataFrame, count: int = SEGMENT_COUNT, seed: int = 1
 ) -> DataFrame:
-    """Add each customer's k-means ``segment``, from 1, and publish the segments' sizes and means."""
+    """Add each customer's k-means ``segment``, from 1, and publish their sizes and means."""
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
     moments = users.agg(*[F.struct(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
-    point = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
+    point = [
+        (log - mean) / spread if spread else F.lit(0.0)
+        for log, (mean, spread) in zip(logs, moments)
+    ]
     points = users.withColumn("point", F.array(*point))
 
     if users.isEmpty():
@@ -54,7 +60,9 @@ def segment_customers(
     segmented = clustered.withColumn("segment", F.col("prediction") + 1)
 
     mean_point = F.array(*[F.avg(F.col("point")[index]) for index in range(len(MEASURES))])
-    profiles = segmented.groupBy("segment").agg(F.count("*").alias("users"), mean_point.alias("mean_point"))
+    profiles = segmented.groupBy("segment").agg(
+        F.count("*").alias("users"), mean_point.alias("mean_point")
+    )
     warehouse.overwrite(SEGMENTS, profiles)
     return segmented.select(*users.columns, "segment")
 

@@ -52,5 +52,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that points somewhere has no other link."""
     ends = links.selectExpr("stack(2, high, true, low, false) AS (node, points)")
-    degrees = ends.groupBy("node").agg(F.bool_or("points").alias("points"), F.count("*").alias("links"))
+    degrees = ends.groupBy("node").agg(
+        F.bool_or("points").alias("points"), F.count("*").alias("links")
+    )
     return degrees.where("points AND links > 1").isEmpty()

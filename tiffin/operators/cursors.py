@@ -89,7 +89,9 @@ def arrived_by(state: State) -> Column:
 
 
 def _next_batch(positions: DataFrame, size: int | None) -> DataFrame:
-    return positions if size is None else positions.distinct().orderBy(*positions.columns).limit(size)
+    if size is None:
+        return positions
+    return positions.distinct().orderBy(*positions.columns).limit(size)
 
 
 def _nothing(rows: DataFrame) -> Increment:

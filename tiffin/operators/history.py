@@ -71,8 +71,8 @@ class History:
         ``row_id``) and the interval to open if the key is new. Over a key's changes ``open_from``
         stays the same and ``open_to`` never grows. States of new versions have a null ``id``.
 
-        Changed and crowded keys are found from the changes, or from a cheaper ``census``: some of the
-        key columns, with at least as many rows per value as any one key under it has changes.
+        Changed and crowded keys are found from the changes, or from a cheaper ``census``: some of
+        the key columns, with at least as many rows per value as any one key under it has changes.
         """
         if census is None:
             census = changes.select(*self.keys)
@@ -172,9 +172,8 @@ class History:
 
     def _replay(self, steps: DataFrame) -> DataFrame:
         types = {field.name: field.dataType for field in steps.schema}
-        types.update(
-            {name: LongType() if name.endswith("id") else TimestampNTZType() for name in STATE_COLUMNS}
-        )
+        for name in STATE_COLUMNS:
+            types[name] = LongType() if name.endswith("id") else TimestampNTZType()
         names = [*self.keys, *STATE_COLUMNS, *self.attributes]
         schema = StructType([StructField(name, types[name]) for name in names])
         replay = partial(
@@ -206,9 +205,8 @@ def superseded_states(states: DataFrame) -> DataFrame:
 def states_before(states: DataFrame, moment: datetime) -> DataFrame:
     """The dimension as it stood after the arrivals before ``moment``."""
     cutoff = time_literal(moment)
-    return states.where(
-        (F.col("known_from") < cutoff) & (F.col("known_to").isNull() | (F.col("known_to") >= cutoff))
-    )
+    still_held = F.col("known_to").isNull() | (F.col("known_to") >= cutoff)
+    return states.where((F.col("known_from") < cutoff) & still_held)
 
 
 def lookup_as_known(
@@ -239,7 +237,9 @@ def lookup_as_known(
         & (state["known_to"].isNull() | (arrival < known("known_to")))
     )
 
-    packed = states.select(*keys, F.struct(*STATE_COLUMNS).alias("_state"), F.struct(*columns).alias(name))
+    packed = states.select(
+        *keys, F.struct(*STATE_COLUMNS).alias("_state"), F.struct(*columns).alias(name)
+    )
     if not has_crowded_key(states, keys, bucket_size):
         return lookup(facts, packed, keys, condition=holds).drop("_state")
 

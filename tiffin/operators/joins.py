@@ -75,7 +75,9 @@ def lookup_at(
     holds = F.expr(f"active_from <= {at} AND {at} < active_to")
     if not has_crowded_key(versions, keys, bucket_size):
         return lookup(facts, versions, keys, condition=holds)
-    return lookup_by_buckets(facts, versions, keys, at, "active_from", "active_to", holds, bucket_size)
+    return lookup_by_buckets(
+        facts, versions, keys, at, "active_from", "active_to", holds, bucket_size
+    )
 
 
 def lookup_by_buckets(

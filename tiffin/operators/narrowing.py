@@ -50,5 +50,5 @@ def absent_from(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
 def _bits(digest: Column) -> Column:
     """A word with a few bits set, each chosen by six bits of the digest."""
     places = [F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
-    one = F.lit(1).cast("bigint")
-    return reduce(lambda a, b: a.bitwiseOR(b), [F.call_function("shiftleft", one, p) for p in places])
+    masks = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    return reduce(lambda word, mask: word.bitwiseOR(mask), masks)

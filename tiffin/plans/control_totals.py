@@ -39,7 +39,9 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         markers.append(f"('{job}', {0 if is_published else 'NULL'}, NULL)")
         rows += [
             warehouse.read(table).selectExpr(
-                f"'{job}' AS job", "1 AS weight", f"CAST({amount or 'NULL'} AS decimal(38,4)) AS amount"
+                f"'{job}' AS job",
+                "1 AS weight",
+                f"CAST({amount or 'NULL'} AS decimal(38,4)) AS amount",
             )
             for table in outputs
         ]

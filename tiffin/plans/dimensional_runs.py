@@ -44,7 +44,8 @@ def dds_timestamps_load(spark: SparkSession, folder: str) -> DataFrame:
 def dds_restaurants_load(spark: SparkSession, folder: str) -> DataFrame:
     """The restaurant name history after two runs."""
     job = _reading("restaurants", histories.load_restaurants)
-    return run_twice(spark, folder, tables.RESTAURANTS, job).second.drop("known_from", "known_from_id")
+    runs = run_twice(spark, folder, tables.RESTAURANTS, job)
+    return runs.second.drop("known_from", "known_from_id")
 
 
 def dds_products_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +72,11 @@ def dds_orders_load(spark: SparkSession, folder: str) -> DataFrame:
     orders = follow(orders, "user_id", tables.USERS, "user_key")
     orders = follow(orders, "timestamp_id", tables.CALENDAR, "ts AS order_ts")
     orders = follow(
-        orders, "restaurant_id", tables.RESTAURANTS, "restaurant_key", "active_from AS restaurant_from"
+        orders,
+        "restaurant_id",
+        tables.RESTAURANTS,
+        "restaurant_key",
+        "active_from AS restaurant_from",
     )
     return orders.select(
         "id",
@@ -100,7 +105,9 @@ def dds_product_sales_load(spark: SparkSession, folder: str) -> DataFrame:
 
     follow = partial(_follow, warehouse)
     sales = follow(warehouse.read(tables.PRODUCT_SALES), "order_id", tables.ORDERS, "order_key")
-    sales = follow(sales, "product_id", tables.PRODUCTS, "active_from AS product_from", "product_name")
+    sales = follow(
+        sales, "product_id", tables.PRODUCTS, "active_from AS product_from", "product_name"
+    )
     return sales.select(
         "order_key",
         "product_key",

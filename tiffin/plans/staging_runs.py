@@ -31,7 +31,11 @@ def stg_order_system_load(spark: SparkSession, folder: str) -> DataFrame:
             ),
         )
         return runs.with_action(["update_ts", "object_value"]).select(
-            F.lit(collection).alias("collection"), "object_id", "update_ts", "object_value", "action"
+            F.lit(collection).alias("collection"),
+            "object_id",
+            "update_ts",
+            "object_value",
+            "action",
         )
 
     return union_all(run_together(spark, *[partial(stage, name) for name in COLLECTIONS]))

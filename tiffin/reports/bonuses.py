@@ -81,4 +81,6 @@ def user_rank_assignment(spark: SparkSession, folder: str) -> DataFrame:
 def bonus_running_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's bonus statement."""
     sources = Sources.from_folder(spark, folder)
-    return bonus_statements(transactions(sources["bonussystem_events"]), sources["ordersystem_orders"])
+    return bonus_statements(
+        transactions(sources["bonussystem_events"]), sources["ordersystem_orders"]
+    )

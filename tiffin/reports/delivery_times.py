@@ -39,7 +39,10 @@ def duration_percentiles(deliveries: DataFrame) -> DataFrame:
     )
     whole = Window.partitionBy(*group)
     ranked = histogram.withColumns(
-        {"reached": F.sum("count").over(whole.orderBy("seconds")), "total": F.sum("count").over(whole)}
+        {
+            "reached": F.sum("count").over(whole.orderBy("seconds")),
+            "total": F.sum("count").over(whole),
+        }
     )
 
     def percentile(percent: int) -> Column:

@@ -21,7 +21,10 @@ from tiffin.sources.order_system import restaurant_states
 def menu_snapshots(restaurants: DataFrame, products: DataFrame, days: Sequence[date]) -> DataFrame:
     """The products that were valid, under a valid restaurant version, at the start of each day."""
     parents = restaurants.selectExpr(
-        "restaurant_key", "active_from AS restaurant_from", "active_to AS restaurant_to", "restaurant_name"
+        "restaurant_key",
+        "active_from AS restaurant_from",
+        "active_to AS restaurant_to",
+        "restaurant_name",
     )
     start = F.greatest("active_from", "restaurant_from")
     end = F.least("active_to", "restaurant_to")

@@ -29,7 +29,8 @@ def status_transitions(order_feed: DataFrame) -> DataFrame:
     return (
         entered.rows.where(F.col("before").isNotNull())
         .groupBy(
-            F.col("before.order_status").alias("from_status"), F.col("order_status").alias("to_status")
+            F.col("before.order_status").alias("from_status"),
+            F.col("order_status").alias("to_status"),
         )
         .agg(
             F.count("*").alias("transitions"),

@@ -43,8 +43,8 @@ def best_sellers(order_feed: DataFrame, places: int = BEST_SELLER_PLACES) -> Dat
 def frequent_pairs(order_feed: DataFrame, min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
     """The pairs of products that share at least ``min_orders`` baskets of a restaurant, with lift.
 
-    A product in fewer baskets than that cannot be in such a pair, and is taken out first. Pairs then
-    arise only among the rest of one basket, which is one document, never from joining a
+    A product in fewer baskets than that cannot be in such a pair, and is taken out first. Pairs
+    then arise only among the rest of one basket, which is one document, never from joining a
     restaurant's rows with themselves. Equal baskets are expanded once, with a weight, and the pairs
     are summed before they are shuffled.
     """
@@ -104,7 +104,9 @@ def heavy_hitters(order_feed: DataFrame, share: float = FREQUENT_SHARE) -> DataF
         )
         .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {places})"))
     )
-    estimates = sketched.select(F.inline("top").alias("product_key", "lines_estimate"), "total_lines")
+    estimates = sketched.select(
+        F.inline("top").alias("product_key", "lines_estimate"), "total_lines"
+    )
     return estimates.where(F.col("lines_estimate") >= F.col("total_lines") * (0.9 * share))
 
 

@@ -88,7 +88,9 @@ def margins(report: DataFrame, lines: DataFrame) -> DataFrame:
         "month(settlement_date) AS settlement_month",
         "order_processing_fee",
     )
-    pay = lines.where(F.col("settlement_month").isNotNull()).select("restaurant_key", *_MONTH, "pay")
+    pay = lines.where(F.col("settlement_month").isNotNull()).select(
+        "restaurant_key", *_MONTH, "pay"
+    )
     totals = (
         fees.unionByName(pay, allowMissingColumns=True)
         .groupBy("restaurant_key", *_MONTH)
@@ -108,18 +110,20 @@ def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def restaurant_payout_statement(spark: SparkSession, folder: str) -> DataFrame:
-    """Each restaurant's daily reward, with trailing-week and month-to-date totals across renames."""
+    """Each restaurant's daily reward, with trailing-week and month-to-date totals."""
     sources = Sources.from_folder(spark, folder)
     versions = current_states(name_states(sources["ordersystem_restaurants"]))
     return payout_statement(settlement.report_of_sources(sources, versions), versions)
 
 
 def platform_margin(spark: SparkSession, folder: str) -> DataFrame:
-    """What the platform keeps per restaurant and month. The orders are parsed once for both sides."""
+    """What the platform keeps per restaurant and month; the orders are parsed once."""
     sources = Sources.from_folder(spark, folder)
     orders = latest_orders(sources["ordersystem_orders"], *settlement.SETTLEMENT_FIELDS)
     orders, names = run_together(
-        spark, partial(materialize, orders), partial(name_states, sources["ordersystem_restaurants"])
+        spark,
+        partial(materialize, orders),
+        partial(name_states, sources["ordersystem_restaurants"]),
     )
     orders = settlement.place_orders(orders, current_states(names))
     bonuses = settlement.bonus_totals(bonus_lines(transactions(sources["bonussystem_events"])))

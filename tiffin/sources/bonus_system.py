@@ -59,8 +59,9 @@ def bonus_lines(transaction_rows: DataFrame) -> DataFrame:
 
 def payments_total(amount: str) -> Column:
     """A transaction's total ``bonus_payment`` or ``bonus_grant``; 0 without values."""
+
+    def add(total: Column, line: Column) -> Column:
+        return (total + F.zeroifnull(line[amount])).cast(TOTAL_TYPE)
+
     zero = F.lit(0).cast(TOTAL_TYPE)
-    total = F.aggregate(
-        "payments", zero, lambda so_far, line: F.coalesce(so_far + line[amount], so_far).cast(TOTAL_TYPE)
-    )
-    return F.coalesce(total, zero)
+    return F.coalesce(F.aggregate("payments", zero, add), zero)

@@ -71,7 +71,8 @@ class Entity:
         found = problems([problem(f.path, self._reason(name)) for name, f in self.fields.items()])
         not_json = F.array(problem("object_value", "not_json"))
         return json.read_fields(invalid, "object_value", {**self.fields, **spelt}).select(
-            *invalid.columns, F.when(F.col(json.IS_OBJECT), found).otherwise(not_json).alias("problems")
+            *invalid.columns,
+            F.when(F.col(json.IS_OBJECT), found).otherwise(not_json).alias("problems"),
         )
 
     def _reason(self, name: str) -> Column:

@@ -78,7 +78,7 @@ def latest_orders(feed: DataFrame, *fields: str) -> DataFrame:
 
 
 def closed_orders(feed: DataFrame, *fields: str, required: tuple[str, ...] = ()) -> DataFrame:
-    """The orders that ended as closed and have all ``required`` fields, with those and ``fields``."""
+    """The closed orders that have all ``required`` fields, with those and the other ``fields``."""
     orders = latest_orders(feed, "order_status", *required, *fields)
     orders = orders.where(F.col("order_status") == CLOSED)
     for name in required:

@@ -213,7 +213,9 @@ class Load:
         keys = written.select(*table.key)
         if delete is not None:
             keys = keys.unionByName(delete.select(*table.key))
-        located = self.warehouse.read_files(table, earlier).select(*table.key, "_metadata.file_path")
+        located = self.warehouse.read_files(table, earlier).select(
+            *table.key, "_metadata.file_path"
+        )
         hits = matching(located, keys, table.key).select("file_path").distinct()
         touched = {_relative(table, hit.file_path) for hit in hits.collect()}
         if touched:

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.json_fields import IS_OBJECT, read_fields
-from tiffin.functions.times import HOUR, MINUTE, epoch_micros, floor_time, micros_between, whole_units
+from tiffin.functions.times import (
+    HOUR,
+    MINUTE,
+    epoch_micros,
+    floor_time,
+    micros_between,
+    whole_units,
+)
 from tiffin.layers.tables import rejects_of
 from tiffin.operators.constraints import null_problems, problem, problems
 from tiffin.operators.cursors import FIRST_ID_CURSOR
@@ -132,7 +139,9 @@ def match_closings(load: Load, batch: Sources) -> None:
     )
     all_payments = narrowed(load.read(_PAYMENTS), new_closings, ["order_key"])
     old_closings = narrowed(old_closings, new_payments, ["order_key"])
-    load.append(_nearby(new_closings, all_payments).unionByName(_nearby(old_closings, new_payments)))
+    load.append(
+        _nearby(new_closings, all_payments).unionByName(_nearby(old_closings, new_payments))
+    )
 
 
 def _nearby(closings: DataFrame, payments: DataFrame) -> DataFrame:

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tiffin.functions.times import HOUR, MINUTE, format_time, micros_between, time_literal, whole_units
+from tiffin.functions.times import (
+    HOUR,
+    MINUTE,
+    format_time,
+    micros_between,
+    time_literal,
+    whole_units,
+)
 from tiffin.layers import tables
 from tiffin.layers.histories import merge_names
 from tiffin.operators.cursors import State, after_arrival
@@ -32,7 +39,10 @@ STUCK_ORDERS = Table(
 )
 # Finished orders are remembered too, or a late, older row would put them back on the list.
 _STATUSES = Table(
-    "live.order_statuses", f"{_STATUS_COLUMNS}, row_id bigint", key=("order_key",), owner=STUCK_ORDERS
+    "live.order_statuses",
+    f"{_STATUS_COLUMNS}, row_id bigint",
+    key=("order_key",),
+    owner=STUCK_ORDERS,
 )
 
 

@@ -27,7 +27,9 @@ def play_back(
     landing = scratch_folder(warehouse.spark)
     portions = {name: _portions(sources[name], batches) for name in stream.inputs}
     for index in range(batches):
-        writes = [partial(_land, parts[index], f"{landing}/{name}") for name, parts in portions.items()]
+        writes = [
+            partial(_land, parts[index], f"{landing}/{name}") for name, parts in portions.items()
+        ]
         run_together(warehouse.spark, *writes)
         stream.start(warehouse, landing).awaitTermination()
     return warehouse.read(stream.table)
