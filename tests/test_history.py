@@ -125,8 +125,54 @@ def test_a_second_run_continues_the_stored_versions(spark, as_on_a_cluster, step
     assert tuples(merged.where("id IS NOT NULL"), *identity) == tuples(stored, *identity)
 
 
-def test_a_crowded_key_replays_in_many_tasks(spark, as_on_a_cluster):
-    changes = [("hot", day(1 + n / 100), f"name {n // 10}", 1) for n in range(4000)]
+@pytest.mark.parametrize("overwrite_empty", [True, False])
+def test_segments_on_thousands_of_short_tangled_histories(spark, as_on_a_cluster, overwrite_empty):
+    chance, changes = random.Random(9), []
+    for step in range(24):
+        for key in range(2000):
+            near = day(1) + MILLISECOND * (step * (key % 3) + chance.randint(-4, 2)) / (1 + key % 2)
+            at = chance.choices([near, day(-900), HISTORY_START, HISTORY_END], [60, 1, 1, 1])[0]
+            nulls = [None] if key % 5 == 0 else []
+            values = chance.choice([*"xxxxy", *nulls]), chance.choice([1] * 8 + [2] + nulls)
+            changes.append((f"k{key}", at, *values))
+
+    whole, half = replace(HISTORY, overwrite_empty=overwrite_empty), len(changes) // 2
+    segmented = replace(whole, steps_per_group=1)
+    earlier, later = as_changes(spark, changes[:half]), as_changes(spark, changes[half:], half)
+    states = materialize(whole.apply(earlier))
+    assert tuples(segmented.apply(earlier)) == tuples(states)
+    stored = current_states(states)
+    assert tuples(segmented.apply(later, stored)) == tuples(whole.apply(later, stored))
+
+
+def resent_states(seed: int, jitter: int):
+    """Forty states of one key, each sent about a hundred times at shuffled times; some are late."""
+    chance, changes = random.Random(seed), []
+    for n in range(40):
+        start = day(1) + MILLISECOND * jitter * (n - chance.choice([0, 0, 0, 0, 0.5, 3]))
+        values = chance.choice("xyz"), chance.choice([1, 1, 2, None])
+        times = [start + MILLISECOND * chance.randrange(jitter) for _ in range(100)]
+        changes += [("hot", at, *values) for at in times]
+    return changes
+
+
+@pytest.mark.parametrize("seed, jitter", [(1, 4), (2, 20), (3, 100_000)])
+def test_states_that_are_sent_over_and_over_replay_exactly(spark, as_on_a_cluster, seed, jitter):
+    changes = as_changes(spark, resent_states(seed, jitter))
+    segmented = replace(HISTORY, steps_per_group=100).apply(changes)
+    assert tuples(segmented) == tuples(HISTORY.apply(changes))
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [
+        [("hot", day(1 + n / 100), f"name {n // 10}", 1) for n in range(4000)],
+        resent_states(3, 1000),
+    ],
+    ids=["in_order", "shuffled"],
+)
+def test_a_crowded_key_replays_in_many_tasks(spark, settings, as_on_a_cluster, changes):
+    settings({"spark.sql.shuffle.partitions": "32"})
     states = replace(HISTORY, steps_per_group=100).apply(as_changes(spark, changes))
     per_task = [count for _, count in states.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < sum(per_task) / 4

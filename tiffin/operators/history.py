@@ -15,8 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,28 +23,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from tiffin.functions.times import time_literal
-from tiffin.operators.joins import INTERVALS_PER_BUCKET, has_crowded_key, lookup, lookup_by_buckets
+from tiffin.operators.joins import INTERVALS_PER_BUCKET, crowded_keys, lookup, lookup_by_buckets
 from tiffin.operators.narrowing import matching
-from tiffin.operators.ordered import OrderedGroups
-from tiffin.operators.replay import (
-    CHANGE,
-    HAND_OVER,
-    STATE_COLUMNS,
-    STEP_COLUMNS,
-    STORED,
-    replay_partition,
-)
+from tiffin.operators.replay import CHANGE, STATE_COLUMNS, STEP_COLUMNS, STORED, replay_partition
+from tiffin.operators.segments import STEP_ORDER, into_segments
 from tiffin.session import materialize
 
 # The span of a history: where the first version starts and the last one ends.
 HISTORY_START = datetime(2022, 1, 1)
 HISTORY_END = datetime(2100, 1, 1)
 
-# Once a key has more steps than this, keys are cut into segments that replay independently.
+# A key with more steps than this is cut into segments that replay independently.
 STEPS_PER_GROUP = 100_000
 
-_STEP_ORDER = ("_is_change", "_stored_from", "load_ts", "row_id")
-
 
 @dataclass(frozen=True)
 class History:
@@ -80,12 +70,19 @@ class History:
             versions = matching(versions, census, census.columns)
             census = census.unionByName(versions.select(*census.columns))
         steps = self._steps(changes, versions)
-        if has_crowded_key(census, census.columns, self.steps_per_group):
-            return self._replay(self._into_segments(self._mark_cuts(materialize(steps))))
-        return self._replay(steps.withColumn("_segment", F.lit(0)))
+        crowded = crowded_keys(census, census.columns, self.steps_per_group)
+        whole = F.lit(None).cast("timestamp_ntz")
+        if crowded.isEmpty():
+            return self._replay(steps.withColumn("segment", whole))
+
+        steps = materialize(lookup(steps, crowded, census.columns))
+        is_crowded = F.col("row_count").isNotNull()
+        segmented = into_segments(steps.where(is_crowded), self.keys, self.attributes)
+        ordinary = steps.where(~is_crowded).withColumn("segment", whole)
+        return self._replay(ordinary.unionByName(segmented))
 
     def _steps(self, changes: DataFrame, versions: DataFrame | None) -> DataFrame:
-        """The stored versions, by start, then the changes, by arrival."""
+        """Stored versions and changes in one shape, with the columns of ``STEP_ORDER``."""
         columns = [*self.keys, *STEP_COLUMNS, *self.attributes]
         steps = changes.withColumns({"kind": F.lit(CHANGE), "id": F.lit(None).cast("bigint")})
         steps = steps.select(*columns)
@@ -103,72 +100,8 @@ class History:
             steps = steps.unionByName(seeds.select(*columns))
         is_change = F.col("kind") != STORED
         return steps.withColumns(
-            {"_is_change": is_change, "_stored_from": F.when(~is_change, F.col("open_from"))}
-        )
-
-    def _mark_cuts(self, steps: DataFrame) -> DataFrame:
-        """Drop the changes that surely do nothing, and mark those that surely open a version.
-
-        After a step that is the latest in time so far, the last version agrees with that step,
-        whatever happened before. If the next step is no earlier, it falls into that version too:
-        with the same values it does nothing, and with another value it splits the version, unless
-        the version could hold a null there.
-        """
-        values = F.struct(*self.attributes)
-        place = F.struct(*_STEP_ORDER)
-        step = F.struct("update_ts", place.alias("place"), values.alias("values"))
-        earlier = {
-            "_previous": F.when(_in_span(), place),
-            "_latest": F.when(_in_span(), step),
-            "_end": F.col("open_to"),
-            **{f"_had_null_{name}": F.col(name).isNull() for name in self.attributes},
-        }
-        rows = OrderedGroups.of(steps, self.keys, _STEP_ORDER).with_earlier(maxima=earlier).rows
-
-        moment, latest = F.col("update_ts"), F.col("_latest")
-        follows = F.col("_is_change") & _in_span() & (latest["place"] == F.col("_previous"))
-        surely_differs = reduce(
-            or_,
-            [
-                (F.col(name) != latest["values"][name]) & ~F.col(f"_had_null_{name}")
-                for name in self.attributes
-            ],
+            {"is_change": is_change, "stored_from": F.when(~is_change, F.col("open_from"))}
         )
-        is_repeat = follows & (moment >= latest["update_ts"]) & (values == latest["values"])
-        is_cut = follows & (moment > latest["update_ts"]) & surely_differs
-        return rows.where(~is_repeat.eqNullSafe(True)).select(
-            *steps.columns, "_end", is_cut.eqNullSafe(True).alias("_is_cut")
-        )
-
-    def _into_segments(self, steps: DataFrame) -> DataFrame:
-        """Give each step the segment of its time; stored versions and cuts start segments.
-
-        No change reaches across the start of a version, so segments are independent. A cut acts
-        in two of them: it ends the last version of the one before, and opens its own.
-        """
-        is_cut, moment = F.col("_is_cut"), F.col("_moment")
-        boundary = F.when(is_cut | ~F.col("_is_change"), moment)
-        timed = steps.withColumn(
-            "_moment", F.when(_in_span(), F.col("update_ts")).otherwise(F.col("open_from"))
-        )
-        by_time = OrderedGroups.of(timed, self.keys, ["_moment", *_STEP_ORDER])
-        rows = by_time.with_earlier(maxima={"_segment": boundary}).rows
-
-        def role(segment: Column, kind: Column, open_from: Column, open_to: Column) -> Column:
-            return F.struct(
-                segment.alias("_segment"),
-                kind.alias("kind"),
-                open_from.alias("open_from"),
-                open_to.alias("open_to"),
-            )
-
-        before, kind, span = F.col("_segment"), F.col("kind"), F.col("_end")
-        plain = role(F.coalesce(boundary, before), kind, F.col("open_from"), F.col("open_to"))
-        ending = role(before, F.lit(HAND_OVER), moment, span)
-        opening = role(moment, kind, moment, span)
-        roles = F.when(is_cut, F.array(ending, opening)).otherwise(F.array(plain))
-        kept = rows.drop("_segment", "kind", "open_from", "open_to").columns
-        return rows.select(*kept, F.inline(roles))
 
     def _replay(self, steps: DataFrame) -> DataFrame:
         types = {field.name: field.dataType for field in steps.schema}
@@ -183,10 +116,10 @@ class History:
             gap=self.gap // timedelta(microseconds=1),
             overwrite_empty=self.overwrite_empty,
         )
-        group = [*self.keys, "_segment"]
+        group = [*self.keys, "segment"]
         return (
             steps.repartition(*group)
-            .sortWithinPartitions(*group, *_STEP_ORDER)
+            .sortWithinPartitions(*group, *STEP_ORDER)
             .select(*group, *STEP_COLUMNS, *self.attributes)
             .mapInArrow(replay, schema)
         )
@@ -240,7 +173,7 @@ def lookup_as_known(
     packed = states.select(
         *keys, F.struct(*STATE_COLUMNS).alias("_state"), F.struct(*columns).alias(name)
     )
-    if not has_crowded_key(states, keys, bucket_size):
+    if crowded_keys(states, keys, bucket_size).isEmpty():
         return lookup(facts, packed, keys, condition=holds).drop("_state")
 
     def along(rows: DataFrame, kind: Column, at: str, start: Column, end: Column) -> DataFrame:
@@ -254,7 +187,3 @@ def lookup_as_known(
     facts = facts.withColumnRenamed(name, "_open")
     facts = along(facts, ~is_open, "update_ts", state["active_from"], state["active_to"])
     return facts.withColumn(name, F.coalesce("_open", name)).drop("_open")
-
-
-def _in_span() -> Column:
-    return (F.col("open_from") <= F.col("update_ts")) & (F.col("update_ts") < F.col("open_to"))

@@ -56,9 +56,9 @@ def lookup(
     return join_null_safe(facts, dimension.where(all_filled(keys)), keys, how, condition)
 
 
-def has_crowded_key(rows: DataFrame, keys: Sequence[str], limit: int) -> bool:
-    """Whether some key has more than ``limit`` rows."""
-    return not rows.groupBy(*keys).count().where(f"count > {limit}").isEmpty()
+def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """The keys with more than ``limit`` rows, and their ``row_count``."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where(f"row_count > {limit}")
 
 
 def lookup_at(
@@ -73,7 +73,7 @@ def lookup_at(
     ``versions`` is read more than once, so it should be stored or materialized.
     """
     holds = F.expr(f"active_from <= {at} AND {at} < active_to")
-    if not has_crowded_key(versions, keys, bucket_size):
+    if crowded_keys(versions, keys, bucket_size).isEmpty():
         return lookup(facts, versions, keys, condition=holds)
     return lookup_by_buckets(
         facts, versions, keys, at, "active_from", "active_to", holds, bucket_size
