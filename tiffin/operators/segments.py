@@ -114,5 +114,5 @@ def _assign_segments(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _in_span() -> Column:
-    """A step outside the key's span can open its first version, but does nothing else."""
-    return F.expr("open_from <= update_ts AND update_ts < open_to")
+    """False for a change outside the key's span, which at most opens the first version."""
+    return F.expr("NOT is_change OR (open_from <= update_ts AND update_ts < open_to)")
