@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +10,7 @@ from tiffin.layers.histories import name_states
 from tiffin.operators.constraints import dangling_references
 from tiffin.operators.history import current_states, lookup_as_known
 from tiffin.operators.joins import lookup, lookup_at, union_all
-from tiffin.session import materialize, run_together
+from tiffin.session import materialize, materialize_all
 from tiffin.sources.bonus_system import transactions
 from tiffin.sources.catalog import Sources
 from tiffin.sources.delivery_system import COURIERS, DELIVERIES, RESTAURANTS
@@ -26,9 +24,7 @@ def missing_references(sources: Sources) -> DataFrame:
     feed = sources["ordersystem_orders"]
     orders = latest_orders(feed, "user_key", "restaurant_key").select("user_key", "restaurant_key")
     deliveries = DELIVERIES.current(sources[DELIVERIES.source]).select("order_id", "courier_id")
-    orders, deliveries = run_together(
-        feed.sparkSession, partial(materialize, orders), partial(materialize, deliveries)
-    )
+    orders, deliveries = materialize_all(orders, deliveries)
     users = sources["ordersystem_users"]
     relations = {
         "order_user": (orders, "user_key", users),

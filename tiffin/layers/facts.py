@@ -11,7 +11,7 @@ from tiffin.operators.cursors import after_time
 from tiffin.operators.joins import lookup, lookup_at
 from tiffin.operators.latest import latest
 from tiffin.operators.merge import merge_changes
-from tiffin.session import cached
+from tiffin.session import materialize_all
 from tiffin.storage.warehouse import Warehouse
 
 ITEM_KEY = ("order_key", "product_key")
@@ -28,7 +28,7 @@ def with_bonus_lines(items: DataFrame, lines: DataFrame) -> DataFrame:
     This is a left join in two halves. Spark cannot split the right side of a left join, and that
     is where a transaction that was sent over and over piles up; in an inner join it can.
     """
-    lines = lines.select(*ITEM_KEY, "bonus_payment", "bonus_grant")
+    items, lines = materialize_all(items, lines.select(*ITEM_KEY, "bonus_payment", "bonus_grant"))
     paired = lookup(items, lines, ITEM_KEY, "inner")
     alone = lookup(items, lines.select(*ITEM_KEY).distinct(), ITEM_KEY, "left_anti")
     return paired.unionByName(alone, allowMissingColumns=True).withColumns(
@@ -52,10 +52,9 @@ def rebuild_product_sales(warehouse: Warehouse, baskets: DataFrame, lines: DataF
     items = lookup_at(items, products, ["restaurant_id", "product_key"], at="update_ts").selectExpr(
         *ITEM_KEY, "order_id", "product_id", "price", "quantity AS item_count"
     )
-    with cached(items) as items, cached(lines) as lines:
-        sales = with_bonus_lines(items, lines)
-        total = F.col("price") * F.col("item_count")
-        warehouse.overwrite(tables.PRODUCT_SALES, sales.withColumn("total_sum", total))
+    sales = with_bonus_lines(items, lines)
+    total = F.col("price") * F.col("item_count")
+    warehouse.overwrite(tables.PRODUCT_SALES, sales.withColumn("total_sum", total))
 
 
 def load_deliveries(warehouse: Warehouse) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -15,9 +16,10 @@ from tiffin.layers.settlement import PROCESSING_FEE_SHARE
 from tiffin.layers.tables import COURIER_LEDGER, LEDGER_VIOLATIONS
 from tiffin.operators.constraints import Range, all_filled, out_of_range, repeated_keys
 from tiffin.operators.joins import lookup, union_all
-from tiffin.sources.catalog import Sources
+from tiffin.session import materialize_all
+from tiffin.sources.catalog import Sources, loaded_before
 from tiffin.sources.delivery_system import COURIERS, DELIVERIES
-from tiffin.sources.order_system import latest_orders
+from tiffin.sources.order_system import last_states, latest_orders, order_states
 from tiffin.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -77,6 +79,25 @@ def placed_from_sources(sources: Sources) -> DataFrame:
     )
 
 
+def ledgers_then_and_now(sources: Sources, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    """The ledger of the documents loaded before ``cutoff``, and of all; each is parsed once."""
+    deliveries, couriers, orders = materialize_all(
+        DELIVERIES.valid(sources[DELIVERIES.source]).drop("address", "order_ts", "delivery_ts"),
+        COURIERS.valid(sources[COURIERS.source]),
+        order_states(sources["ordersystem_orders"], "order_ts"),
+    )
+
+    def ledger(seen: Column) -> DataFrame:
+        placed = place_deliveries(
+            DELIVERIES.last_winners(deliveries.where(seen)),
+            as_couriers(COURIERS.last_winners(couriers.where(seen))),
+            last_states(orders.where(seen)),
+        )
+        return ledger_of(placed)
+
+    return ledger(loaded_before(cutoff)), ledger(F.lit(True))
+
+
 def placed_from_warehouse(warehouse: Warehouse) -> DataFrame:
     """The placed deliveries from the published fact and its dimensions."""
     months = warehouse.read(tables.CALENDAR).selectExpr(

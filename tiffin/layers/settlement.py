@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,12 @@ from tiffin.layers.facts import ITEM_KEY, order_items
 from tiffin.layers.histories import name_states, with_restaurant_version
 from tiffin.layers.tables import SETTLEMENT_REPORT
 from tiffin.operators.constraints import require_unique
-from tiffin.operators.history import current_states
+from tiffin.operators.history import current_states, states_before
 from tiffin.operators.joins import lookup
+from tiffin.session import materialize, run_together
 from tiffin.sources.bonus_system import bonus_lines, transactions
-from tiffin.sources.catalog import Sources
-from tiffin.sources.order_system import CLOSED, latest_orders
+from tiffin.sources.catalog import Sources, loaded_before
+from tiffin.sources.order_system import CLOSED, last_states, latest_orders, order_states
 from tiffin.storage.warehouse import Warehouse
 
 # The share of an order's value that the platform keeps.
@@ -97,6 +99,26 @@ def report_of_sources(sources: Sources, versions: DataFrame | None = None) -> Da
     return report_of_orders(place_orders(orders, versions), bonuses)
 
 
+def reports_then_and_now(sources: Sources, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    """The report of the documents loaded before ``cutoff``, and of all; each is parsed once.
+
+    Both use all bonus events, which have no time of loading.
+    """
+    lines = bonus_lines(transactions(sources["bonussystem_events"]))
+    states, bonuses, names = run_together(
+        lines.sparkSession,
+        partial(materialize, order_states(sources["ordersystem_orders"], *SETTLEMENT_FIELDS)),
+        partial(materialize, bonus_totals(lines)),
+        partial(name_states, sources["ordersystem_restaurants"]),
+    )
+
+    def report(orders: DataFrame, versions: DataFrame) -> DataFrame:
+        return report_of_orders(place_orders(last_states(orders), versions), bonuses)
+
+    earlier = report(states.where(loaded_before(cutoff)), states_before(names, cutoff))
+    return earlier, report(states, current_states(names))
+
+
 def report_of_warehouse(warehouse: Warehouse) -> DataFrame:
     """The report from the published sales fact and its dimensions."""
     days = warehouse.read(tables.CALENDAR).selectExpr(

@@ -15,7 +15,7 @@ from tiffin.layers.operational import load_typed
 from tiffin.layers.user_history import USER_HISTORY, rebuild_user_history
 from tiffin.operators.joins import lookup
 from tiffin.plans.trial import Job, open_trial, run_twice
-from tiffin.session import cached, run_together
+from tiffin.session import materialize, run_together
 from tiffin.sources.bonus_system import bonus_lines, transactions
 from tiffin.sources.catalog import Sources
 from tiffin.sources.delivery_system import COURIERS, DELIVERIES
@@ -158,10 +158,10 @@ def user_history_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 def late_order_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries that were loaded before their order, after repairing those that can be."""
     warehouse, sources = open_trial(spark, folder)
-    with cached(late_orders.order_arrivals(sources["ordersystem_orders"])) as orders:
-        as_loaded = late_orders.link_on_arrival(sources[DELIVERIES.source], orders)
-        warehouse.overwrite(late_orders.DELIVERY_LINKS, as_loaded)
-        late_orders.repair_links(warehouse, orders)
+    orders = materialize(late_orders.order_arrivals(sources["ordersystem_orders"]))
+    as_loaded = late_orders.link_on_arrival(sources[DELIVERIES.source], orders)
+    warehouse.overwrite(late_orders.DELIVERY_LINKS, as_loaded)
+    late_orders.repair_links(warehouse, orders)
     return late_orders.late_deliveries(warehouse.read(late_orders.DELIVERY_LINKS))
 
 

@@ -3,28 +3,26 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.pay import PAY_FUNCTION, by_tier, register_pay_function
 from tiffin.functions.times import MINUTE, micros_between
-from tiffin.layers.dimensions import as_couriers
 from tiffin.layers.ledger import (
     LEDGER_KEY,
     group_rating,
     ledger_of,
-    place_deliveries,
+    ledgers_then_and_now,
     placed_from_sources,
 )
 from tiffin.operators.constraints import all_filled
 from tiffin.operators.joins import join_null_safe, lookup
 from tiffin.operators.ordered import OrderedGroups
-from tiffin.session import materialize, run_together
-from tiffin.sources.catalog import DEFAULT_CUTOFF, Sources, loaded_before
-from tiffin.sources.delivery_system import COURIERS, DELIVERIES
-from tiffin.sources.order_system import TOTAL_TYPE, last_states, order_states
+from tiffin.session import materialize
+from tiffin.sources.catalog import DEFAULT_CUTOFF, Sources
+from tiffin.sources.delivery_system import DELIVERIES
+from tiffin.sources.order_system import TOTAL_TYPE
 
 # A courier who carries nothing for longer than this has ended the shift.
 SHIFT_BREAK = 60 * MINUTE
@@ -50,26 +48,12 @@ def pay_lines(placed: DataFrame) -> DataFrame:
 
 def restate_ledger(sources: Sources, paid_at: datetime) -> DataFrame:
     """The ledger rows of months before ``paid_at`` whose reward has changed since then."""
-    parsed = (
-        DELIVERIES.valid(sources[DELIVERIES.source]).drop("address", "order_ts", "delivery_ts"),
-        COURIERS.valid(sources[COURIERS.source]),
-        order_states(sources["ordersystem_orders"], "order_ts"),
-    )
-    deliveries, couriers, orders = run_together(
-        parsed[0].sparkSession, *[partial(materialize, rows) for rows in parsed]
-    )
-
-    def rewards(seen: Column, prefix: str) -> DataFrame:
-        placed = place_deliveries(
-            DELIVERIES.last_winners(deliveries.where(seen)),
-            as_couriers(COURIERS.last_winners(couriers.where(seen))),
-            last_states(orders.where(seen)),
+    paid, due = (
+        rows.selectExpr(
+            *LEDGER_KEY, f"courier_reward_sum AS {name}_sum", f"rate_avg AS {name}_rate_avg"
         )
-        return ledger_of(placed).selectExpr(
-            *LEDGER_KEY, f"courier_reward_sum AS {prefix}_sum", f"rate_avg AS {prefix}_rate_avg"
-        )
-
-    paid, due = rewards(loaded_before(paid_at), "paid"), rewards(F.lit(True), "due")
+        for name, rows in zip(("paid", "due"), ledgers_then_and_now(sources, paid_at))
+    )
     was_settled = _month_number().isNull() | (_month_number() < paid_at.year * 12 + paid_at.month)
     adjustment = (F.col("due_sum") - F.col("paid_sum")).alias("adjustment")
     return (

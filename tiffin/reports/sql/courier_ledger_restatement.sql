@@ -1,9 +1,5 @@
-WITH paid AS (
-    WITH ordersystem_orders AS (FROM ordersystem_orders WHERE load_ts < '2023-02-01'),
-         deliverysystem_deliveries AS (FROM deliverysystem_deliveries WHERE load_ts < '2023-02-01'),
-         deliverysystem_couriers AS (FROM deliverysystem_couriers WHERE load_ts < '2023-02-01')
-    FROM ${cdm_courier_ledger}
-), compared AS (
+WITH paid AS ${earlier_courier_ledger},
+compared AS (
     SELECT courier_key, settlement_year, settlement_month,
            coalesce(max(courier_reward_sum) FILTER (is_paid), 0) AS paid_sum,
            coalesce(max(courier_reward_sum) FILTER (NOT is_paid), 0) AS due_sum,
