@@ -1,17 +1,20 @@
 """Laws of whole runs, and the command line that drives them."""
 
+import json
+
 import pytest
 
-from tests.rows import tuples
+from tests.rows import day, delivery, frame, pulls, sources, tuples
 from tiffin.audits.integrity import check_integrity
 from tiffin.cli import main
 from tiffin.layers import tables
 from tiffin.operators import narrowing
 from tiffin.operators.joins import lookup
-from tiffin.plans.schedule import run_warehouse
+from tiffin.plans.schedule import run_staging, run_warehouse
 from tiffin.plans.warehouse_runs import PlannedStop, StoppingWarehouse
 from tiffin.session import run_together
-from tiffin.sources.catalog import DEFAULT_CUTOFF, Sources
+from tiffin.sources.catalog import DEFAULT_CUTOFF, REPLY_COLUMNS, Sources
+from tiffin.sources.pages import land_replies
 from tiffin.storage.warehouse import Warehouse
 
 LINKS = {
@@ -141,3 +144,25 @@ def test_the_gate_fails_on_a_ledger_with_violations(runs):
     before = warehouse.snapshot(tables.COURIER_LEDGER)
     assert main(["gate", "--warehouse", warehouse.folder.root]) == 1
     assert warehouse.snapshot(tables.COURIER_LEDGER) == before
+
+
+def test_pages_lose_no_pull_that_still_waits_in_staging(spark, warehouse, tmp_path):
+    waiting = pulls(spark, [(delivery("waiting"), day(1))])
+    run_staging(warehouse, sources(spark, deliverysystem_deliveries=waiting))
+    landing, page = str(tmp_path / "landing"), json.dumps([delivery("paged")])
+    command = [
+        "pages",
+        "--warehouse",
+        warehouse.folder.root,
+        "--landing",
+        landing,
+        "--only-complete",
+    ]
+
+    land_replies(frame(spark, REPLY_COLUMNS, [(1, 1, "deliveries", 0, 200, page, day(2))]), landing)
+    assert main(command) == 1
+    land_replies(
+        frame(spark, REPLY_COLUMNS, [(2, 1, "deliveries", 50, 200, "[]", day(2))]), landing
+    )
+    assert main(command) == 0
+    assert tuples(warehouse.read(tables.DELIVERIES), "delivery_key") == [("paged",), ("waiting",)]

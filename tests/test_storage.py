@@ -62,6 +62,8 @@ def test_a_rollback_restores_rows_and_state_and_loses_no_version(warehouse, thin
     assert tuples(warehouse.read(THINGS)) == [("a", 1)]
     assert warehouse.snapshot(THINGS).state == {"cursor": 1}
     assert tuples(warehouse.read(THINGS, version=2)) == [("a", 2)]
+    with pytest.raises(ValueError, match="no version 9"):
+        warehouse.roll_back(THINGS, 9)
 
 
 def test_the_slower_of_two_loads_is_refused(warehouse, things):

@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.audits.extraction import walk_completeness
 from tiffin.audits.integrity import check_integrity
 from tiffin.functions.pay import register_pay_function
 from tiffin.layers import ledger, settlement
@@ -18,6 +19,7 @@ from tiffin.plans import schedule
 from tiffin.plans.control_totals import control_totals
 from tiffin.session import build_session, materialize
 from tiffin.sources.catalog import Sources
+from tiffin.sources.pages import read_replies
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming import bonuses, marts, orders
 
@@ -58,9 +60,16 @@ def layer(spark: SparkSession, options: Options) -> None:
     _LATER_LAYERS[options.name](_warehouse(spark, options))
 
 
-def pages(spark: SparkSession, options: Options) -> None:
+def pages(spark: SparkSession, options: Options) -> int:
     """Carry a landed full pull of the delivery API to the courier ledger."""
+    if options.only_complete:
+        walks = walk_completeness(read_replies(spark, options.landing))
+        incomplete = walks.where("NOT is_complete")
+        if not incomplete.isEmpty():
+            _emit(incomplete)
+            return 1
     schedule.run_page_pull(_warehouse(spark, options), options.landing)
+    return 0
 
 
 def gate(spark: SparkSession, options: Options) -> int:
@@ -147,7 +156,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Options:
     for command in (gate, status, check):
         add(command, "warehouse")
     add(layer, "warehouse").add_argument("name", choices=_LATER_LAYERS)
-    add(pages, "warehouse", "landing")
+    add(pages, "warehouse", "landing").add_argument(
+        "--only-complete", action="store_true", help="refuse a pull in which a page is missing"
+    )
     add(backfill, "warehouse").add_argument("month", type=month, help="YYYY-MM")
     add(compact, "warehouse").add_argument("table", choices=WAREHOUSE_TABLES, metavar="table")
 
