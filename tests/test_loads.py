@@ -21,6 +21,7 @@ from tiffin.layers import (
     staging,
     tables,
 )
+from tiffin.layers.links import Link
 from tiffin.layers.load_settings import read_settings, record_cursors
 from tiffin.layers.operational import load_typed, merge_columns
 from tiffin.layers.strict_pulls import STRICT_DELIVERIES, load_whole_pulls
@@ -202,6 +203,17 @@ class TestDimensionalLayer:
         stored = warehouse.read(tables.DELIVERIES)
         assert tuples(stored, "id", "order_id") == [(surrogate, order_id)]
 
+    def test_only_references_that_have_become_known_are_linked_again(self, spark, warehouse):
+        users = ["known", "late", "never"]
+        user_rows = [(user, {}, day(1), day(n)) for n, user in enumerate(users, start=1)]
+        dimensions.load_users(warehouse, feed(spark, user_rows[:1]))
+        orders = [(f"by {user}", order(user=user), day(1), day(1)) for user in users]
+        dimensions.load_orders(warehouse, feed(spark, orders))
+        dimensions.load_users(warehouse, feed(spark, user_rows[:2]))
+
+        link, load = Link("user_id", "user_key", tables.USERS), warehouse.begin(tables.ORDERS)
+        assert tuples(link.newly_resolvable(load), "order_key") == [("by late",)]
+
     def test_open_deliveries_wait_for_the_next_repair(self, spark, warehouse):
         arrived = pulls(spark, [(delivery("d1"), day(6)), (delivery("d2", order_id="o2"), day(6))])
         rows = [("o1", order(), day(5), day(7)), ("o2", order(), day(5), day(8))]

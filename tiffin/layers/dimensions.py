@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import day_of, microsecond_text
 from tiffin.layers import tables
+from tiffin.layers.links import Link, check_links
 from tiffin.operators.cursors import after_arrival, after_time
-from tiffin.operators.joins import lookup, lookup_at, union_all
+from tiffin.operators.joins import lookup_at, union_all
 from tiffin.operators.keys import dense_new_keys
 from tiffin.operators.latest import latest
 from tiffin.operators.merge import differs, merge_changes, newer
-from tiffin.operators.narrowing import absent_from, matching, narrowed
+from tiffin.operators.narrowing import absent_from, matching
+from tiffin.session import materialize
 from tiffin.sources.order_system import RECENCY, last_states, order_states, user_states
-from tiffin.storage.warehouse import Load, Table, Warehouse
-
-# The load state that records which versions of other tables a table's links were made against.
-LINKED_VERSIONS = "linked_versions"
+from tiffin.storage.warehouse import Load, Warehouse
 
 _ORDER_FIELDS = ("order_status", "user_key", "restaurant_key", "order_ts")
-_ORDER_LINKS = ("user_id", "restaurant_id", "timestamp_id")
+
+_USER = Link("user_id", "user_key", tables.USERS)
+_TIME = Link("timestamp_id", "order_ts", tables.CALENDAR)
+_RESTAURANT = Link("restaurant_id", "restaurant_key", tables.RESTAURANTS)
 
 
 def load_users(warehouse: Warehouse, feed: DataFrame) -> None:
@@ -80,25 +82,28 @@ def load_orders(warehouse: Warehouse, feed: DataFrame) -> None:
     """Merge new order states, and repair the links that changed dimensions have outdated."""
     load = warehouse.begin(tables.ORDERS)
     increment = after_arrival(feed, load.state)
-    linked = versions_of(warehouse, tables.USERS, tables.RESTAURANTS, tables.CALENDAR)
-    last_linked = load.state.get(LINKED_VERSIONS, linked)
-    if increment.is_empty and linked == last_linked:
+    link_state, outdated = check_links(load, _USER, _TIME, _RESTAURANT)
+    if increment.is_empty and not outdated:
         load.skip()
         return
 
     candidates = [order_states(increment.rows, *_ORDER_FIELDS)]
-    if linked != last_linked:
-        candidates += _orders_with_doubtful_links(warehouse, load.read(), last_linked)
+    candidates += [link.newly_resolvable(load) for link in outdated]
+    if _RESTAURANT in outdated:
+        candidates.append(_under_shortened_versions(load))
     states = union_all(rows.select("order_key", *RECENCY, *_ORDER_FIELDS) for rows in candidates)
-    relinked = ~differs(*RECENCY) & differs(*_ORDER_LINKS)
-    merged = merge_changes(
-        load.read(),
-        _link_orders(load, last_states(states)),
-        load.table.key,
-        when=newer(*RECENCY) | relinked,
+    batch = last_states(states) if load.is_first else materialize(last_states(states))
+
+    versions = warehouse.read(tables.RESTAURANTS).selectExpr(
+        "restaurant_key", "active_from", "active_to", "id AS restaurant_id"
     )
+    orders = lookup_at(batch, versions, ["restaurant_key"], at="update_ts")
+    for link in (_USER, _TIME):
+        orders = link.resolve(load, orders, batch)
+    relinked = ~differs(*RECENCY) & differs("user_id", "timestamp_id", "restaurant_id")
+    merged = merge_changes(load.read(), orders, load.table.key, when=newer(*RECENCY) | relinked)
     load.upsert(load.with_keys(merged))
-    load.publish({**increment.cursor, LINKED_VERSIONS: linked})
+    load.publish({**increment.cursor, **link_state})
 
 
 def extend_order_keys(warehouse: Warehouse, feed: DataFrame) -> None:
@@ -112,40 +117,8 @@ def extend_order_keys(warehouse: Warehouse, feed: DataFrame) -> None:
     load.publish(increment.cursor)
 
 
-def versions_of(warehouse: Warehouse, *dimensions: Table) -> dict[str, int]:
-    """The published version of each table, by name."""
-    return {table.name: warehouse.snapshot(table).version for table in dimensions}
-
-
-def surrogates_for(load: Load, rows: DataFrame, dimension: Table, key: str, link: str) -> DataFrame:
-    """A dimension's natural ``key`` and surrogate (as ``link``), as far as ``rows`` need them."""
-    [natural_key] = dimension.key
-    surrogates = load.warehouse.read(dimension).selectExpr(
-        f"{natural_key} AS {key}", f"id AS {link}"
-    )
-    return surrogates if load.is_first else narrowed(surrogates, rows, [key])
-
-
-def _orders_with_doubtful_links(
-    warehouse: Warehouse, orders: DataFrame, last_linked: dict[str, int]
-) -> list[DataFrame]:
-    """Orders with an unresolved reference, and those whose restaurant version was cut since."""
-    unresolved = orders.where(
-        (F.col("user_id").isNull() & F.col("user_key").isNotNull())
-        | (F.col("restaurant_id").isNull() & F.col("restaurant_key").isNotNull())
-        | (F.col("timestamp_id").isNull() & F.col("order_ts").isNotNull())
-    )
-    then = warehouse.read(tables.RESTAURANTS, last_linked[tables.RESTAURANTS.name])
-    cut = then.join(warehouse.read(tables.RESTAURANTS), ["id", "active_to"], "left_anti")
-    cut_ids = cut.select(F.col("id").alias("restaurant_id"))
-    return [unresolved, matching(orders, cut_ids, ["restaurant_id"])]
-
-
-def _link_orders(load: Load, orders: DataFrame) -> DataFrame:
-    users = surrogates_for(load, orders, tables.USERS, "user_key", "user_id")
-    times = surrogates_for(load, orders, tables.CALENDAR, "order_ts", "timestamp_id")
-    versions = load.warehouse.read(tables.RESTAURANTS).selectExpr(
-        "restaurant_key", "active_from", "active_to", "id AS restaurant_id"
-    )
-    orders = lookup(lookup(orders, users, ["user_key"]), times, ["order_ts"])
-    return lookup_at(orders, versions, ["restaurant_key"], at="update_ts")
+def _under_shortened_versions(load: Load) -> DataFrame:
+    """The stored orders whose restaurant version has been ended or split by a rename since."""
+    present = load.warehouse.read(tables.RESTAURANTS)
+    shortened = _RESTAURANT.as_last_linked(load).join(present, ["id", "active_to"], "left_anti")
+    return matching(load.read(), shortened.selectExpr("id AS restaurant_id"), ["restaurant_id"])

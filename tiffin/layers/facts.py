@@ -6,16 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.layers import tables
-from tiffin.layers.dimensions import LINKED_VERSIONS, surrogates_for, versions_of
+from tiffin.layers.links import Link, check_links
 from tiffin.operators.cursors import after_time
-from tiffin.operators.joins import lookup, lookup_at
+from tiffin.operators.joins import lookup, lookup_at, union_all
 from tiffin.operators.latest import latest
 from tiffin.operators.merge import merge_changes
-from tiffin.session import materialize_all
+from tiffin.session import materialize, materialize_all
 from tiffin.storage.warehouse import Warehouse
 
 ITEM_KEY = ("order_key", "product_key")
 
+_DELIVERY_LINKS = (
+    Link("courier_id", "courier_key", tables.COURIERS),
+    Link("order_id", "order_key", tables.ORDERS),
+)
+
 
 def order_items(orders: DataFrame) -> DataFrame:
     """One row per basket entry, with ``product_key``, ``price`` and ``quantity``."""
@@ -61,13 +66,12 @@ def load_deliveries(warehouse: Warehouse) -> None:
     """Merge changed deliveries, and link those whose courier or order has arrived since."""
     load = warehouse.begin(tables.DELIVERIES)
     increment = after_time(warehouse.read(tables.ODS["deliveries"]), "updated_ts", load.state)
-    linked = versions_of(warehouse, tables.COURIERS, tables.ORDERS)
-    dimensions_changed = linked != load.state.get(LINKED_VERSIONS, linked)
-    if increment.is_empty and not dimensions_changed:
+    link_state, outdated = check_links(load, *_DELIVERY_LINKS)
+    if increment.is_empty and not outdated:
         load.skip()
         return
 
-    deliveries = increment.rows.selectExpr(
+    batch = increment.rows.selectExpr(
         "delivery_id AS delivery_key",
         "courier_id AS courier_key",
         "order_id AS order_key",
@@ -76,13 +80,12 @@ def load_deliveries(warehouse: Warehouse) -> None:
         "tip_sum",
         "updated_ts",
     )
-    if dimensions_changed:
-        unresolved = load.read().where(F.col("courier_id").isNull() | F.col("order_id").isNull())
-        candidates = deliveries.unionByName(unresolved.select(*deliveries.columns))
-        deliveries = latest(candidates, load.table.key, ["updated_ts"])
-
-    couriers = surrogates_for(load, deliveries, tables.COURIERS, "courier_key", "courier_id")
-    orders = surrogates_for(load, deliveries, tables.ORDERS, "order_key", "order_id")
-    deliveries = lookup(lookup(deliveries, couriers, ["courier_key"]), orders, ["order_key"])
+    if outdated:
+        repairs = [link.newly_resolvable(load).select(*batch.columns) for link in outdated]
+        batch = materialize(latest(union_all([batch, *repairs]), load.table.key, ["updated_ts"]))
+
+    deliveries = batch
+    for link in _DELIVERY_LINKS:
+        deliveries = link.resolve(load, deliveries, batch)
     load.upsert(load.with_keys(merge_changes(load.read(), deliveries, load.table.key)))
-    load.publish({**increment.cursor, LINKED_VERSIONS: linked})
+    load.publish({**increment.cursor, **link_state})

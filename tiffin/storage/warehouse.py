@@ -131,9 +131,14 @@ class Warehouse:
         self.commit(table, Snapshot(last + 1, earlier.files, earlier.state))
 
     def compact(self, table: Table) -> None:
-        """Rewrite the small files of many loads as few large ones; rows and state stay."""
+        """Rewrite the small files of many loads as large ones; rows and state stay.
+
+        Each file gets one range of keys. Where keys grow with time, later upserts then touch few.
+        """
         load = self.begin(table.owner or table)
-        load.replace(load.read(table).hint("rebalance"), table)
+        rows = load.read(table)
+        arranged = rows.repartitionByRange(*table.key) if table.key else rows.hint("rebalance")
+        load.replace(arranged, table)
         load.publish()
 
     def commit(self, table: Table, snapshot: Snapshot) -> None:
@@ -201,8 +206,7 @@ class Load:
         """Insert ``rows`` in place of the stored rows with their keys, and return them as written.
 
         Null keys match each other. Stored rows with a key in ``delete`` go too. Only the files
-        that hold a replaced row are rewritten, so the cost of writing follows the size of the
-        change and not of the table.
+        that hold a replaced row are rewritten.
         """
         table = table or self.table
         earlier = self._files_of(table)
