@@ -15,6 +15,7 @@ from tiffin.operators.joins import join_null_safe, lookup, lookup_at
 from tiffin.operators.keys import dense_new_keys, fill_keys
 from tiffin.operators.merge import label_actions, merge_changes, newer
 from tiffin.operators.ordered import OrderedGroups, number_rows
+from tiffin.session import estimated_bytes
 
 
 @pytest.fixture
@@ -124,7 +125,9 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark, chance):
         joined = members[a] | members[b] | {a, b}
         members.update(dict.fromkeys(joined, joined))
     expected = [(node, min(group)) for node, group in members.items() if node != min(group)]
-    assert tuples(component_roots(frame(spark, "a int, b int", edges))) == sorted(expected)
+    roots = component_roots(frame(spark, "a int, b int", edges))
+    assert tuples(roots) == sorted(expected)
+    assert estimated_bytes(roots) < 1_000_000, "the estimate must not compound from pass to pass"
 
 
 class TestNarrowing:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.joins import lookup
 from tiffin.reports.delivery_times import deliveries_with_orders
-from tiffin.session import materialize
+from tiffin.session import materialize_as_table
 from tiffin.sources.catalog import Sources
 
 PENALTY = 5.0
@@ -31,7 +31,7 @@ def adjust_ratings(
     the largest residual divided by ``penalty``. That is the stopping rule.
     """
     rated = deliveries.where(F.col("rate").between(1, 5) & F.col("restaurant_key").isNotNull())
-    cells = materialize(
+    cells = materialize_as_table(
         rated.groupBy("courier_id", "restaurant_key").agg(
             F.count("*").alias("deliveries"), F.sum("rate").alias("points")
         )
@@ -45,7 +45,7 @@ def adjust_ratings(
         F.sum("deliveries").alias("deliveries"), F.sum("points").alias("points")
     )
     start = _via_restaurants(cells, cells.withColumn("amount", surplus), penalty)
-    couriers = materialize(
+    couriers = materialize_as_table(
         couriers.join(start, "courier_id")
         .withColumns({"effect": F.lit(0.0), "residual": surplus - F.col("absorbed")})
         .withColumn("direction", residual / diagonal)
@@ -54,7 +54,7 @@ def adjust_ratings(
     for _ in range(_MAX_ITERATIONS):
         spread = lookup(cells, couriers.select("courier_id", direction), ["courier_id"])
         spread = spread.withColumn("amount", direction * F.col("deliveries"))
-        couriers = materialize(
+        couriers = materialize_as_table(
             couriers.join(_via_restaurants(cells, spread, penalty), "courier_id")
             .withColumn("product", diagonal * direction - F.col("absorbed"))
             .drop("absorbed")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.joins import lookup
-from tiffin.session import materialize
+from tiffin.session import materialize, materialize_as_table
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     links = materialize(_downwards(edges))
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = materialize_as_table(_small_star(materialize(_large_star(links))))
     return links.toDF("node", "root")
 
 

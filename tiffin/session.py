@@ -72,6 +72,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for a frame that a loop feeds back into itself.
+
+    A checkpoint keeps the size estimate of its plan, which every join multiplies. After a dozen
+    passes that number has millions of digits and planning stalls. A table has its real size.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent frames side by side."""
     return run_together(frames[0].sparkSession, *[partial(materialize, rows) for rows in frames])
