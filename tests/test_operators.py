@@ -23,14 +23,15 @@ def chance():
     return random.Random(5)
 
 
+@pytest.mark.parametrize("limit", [0, 100, 1000], ids=["sliced", "mixed", "plain"])
 @pytest.mark.parametrize("keys", [["k"], []], ids=["by_key", "as_one_group"])
-def test_ordered_groups_carry_across_slices(spark, as_on_a_cluster, chance, keys):
+def test_ordered_groups_carry_across_slices(spark, as_on_a_cluster, chance, keys, limit):
     rows = [
         (chance.choice(["hot", "hot", None, f"k{n % 40}"]), n, chance.choice([None, -3, 1, 8]))
         for n in range(600)
     ]
     scanned = (
-        OrderedGroups.of(frame(spark, "k string, n int, v int", rows), keys, ["n"])
+        OrderedGroups.of(frame(spark, "k string, n int, v int", rows), keys, ["n"], limit)
         .with_earlier(sums={"total": F.col("v")}, maxima={"peak": F.col("v")})
         .with_previous("previous", F.col("v"))
         .with_next("next", F.col("v"))
@@ -48,15 +49,15 @@ def test_ordered_groups_carry_across_slices(spark, as_on_a_cluster, chance, keys
 
 def test_a_hot_group_is_spread_over_slices(spark, as_on_a_cluster):
     rows = spark.range(30_000).selectExpr("if(id < 10000, -1, id) AS k", "id")
-    sizes = OrderedGroups.of(rows, ["k"], ["id"]).sliced.groupBy("_slice").count()
-    assert sizes.agg(F.max("count")).first()[0] < 6_000
+    groups = OrderedGroups.of(rows, ["k"], ["id"], limit=1000)
+    assert groups.ordinary.count() == 20_000
+    assert groups.sliced.groupBy("_slice").count().agg(F.max("count")).first()[0] < 2_000
 
 
 def test_a_run_that_fills_whole_slices_is_one_change(spark, as_on_a_cluster):
     rows = list(enumerate("a" * 5 + "b" * 300 + "a" * 3 + "c"))
-    changes = (
-        OrderedGroups.of(frame(spark, "n int, v string", rows), [], ["n"]).changes_of(F.col("v"))
-    )
+    groups = OrderedGroups.in_slices(frame(spark, "n int, v string", rows), [], ["n"])
+    changes = groups.changes_of(F.col("v"))
     firsts = [next(run) for _, run in groupby(rows, key=lambda row: row[1])]
     assert tuples(changes.rows) == firsts
     assert tuples(changes.with_next("until", F.col("n")).rows, "n", "until") == [

@@ -1,23 +1,27 @@
 """Running totals, neighbours and row numbers over groups of any size.
 
-A window partitioned by key sends a whole key to one task. Here the rows are range-partitioned
-by key *and* order into slices of about equal size, so a hot key spreads over many tasks. Windows
-run inside the slices, and what a key has gathered in its other slices is added from a table with
-at most two rows per slice.
+An ordinary group takes a plain window, and chained steps share its one shuffle. A window would
+send a crowded group to one task, so its rows are range-partitioned by key *and* order into slices
+of about equal size. Windows run inside the slices, and what a key has gathered in its other slices
+is added from a table with at most two rows per slice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import join_null_safe
+from tiffin.operators.joins import crowded_keys, join_null_safe, union_all
 from tiffin.session import materialize
 
+# The most rows of one group that a single window takes.
+ROWS_PER_WINDOW = 100_000
+
 _SLICE = "_slice"
 _ONLY_GROUP = "_only_group"
 
@@ -25,41 +29,70 @@ _ONLY_GROUP = "_only_group"
 _POSITION_MASK = (1 << 33) - 1
 
 
+class _Measure(NamedTuple):
+    name: str
+    value: Column
+    total: Callable[[Column | str], Column]
+    combine: Callable[[Column, Column], Column]
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in groups (``keys``), each in an ``order`` without ties, cut into even slices."""
+    """Rows in groups (``keys``), each in an ``order`` without ties.
+
+    Without keys, all rows form one group.
+    """
 
-    sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    # The group that opens each slice; no other can span two slices. None for a single slice.
-    openers: DataFrame | None
+    ordinary: DataFrame | None = None
+    sliced: DataFrame | None = None
+    # The group that opens each slice; no other can span two slices.
+    openers: DataFrame | None = None
+    # A step reads the slices twice, so the step before it has to be stored first.
+    slices_are_stored: bool = True
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Cut the slices and store them, so that every later pass sees the same ones.
-
-        Without keys, all rows form one group.
-        """
-        ranges = rows.repartitionByRange(*keys, *order)
-        if not keys:
-            ranges, keys = ranges.withColumn(_ONLY_GROUP, F.lit(0)), [_ONLY_GROUP]
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        limit: int = ROWS_PER_WINDOW,
+    ) -> OrderedGroups:
+        """Store the rows, and cut the groups of more than ``limit`` rows into slices."""
+        rows, keys = _with_keys(rows, keys)
+        rows = materialize(rows)
+        crowded = crowded_keys(rows, keys, limit).select(*keys)
+        if crowded.isEmpty():
+            return cls(tuple(keys), tuple(order), ordinary=rows)
+        crowded = materialize(crowded)
+        groups = cls.in_slices(join_null_safe(rows, crowded, keys, "left_semi"), keys, order)
+        return replace(groups, ordinary=join_null_safe(rows, crowded, keys, "left_anti"))
+
+    @classmethod
+    def in_slices(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Cut all groups into slices, for a caller who knows them to be few and large."""
+        ranges, keys = _with_keys(rows.repartitionByRange(*keys, *order), keys)
         sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        openers = None
-        if sliced.rdd.getNumPartitions() > 1:
-            first_key = F.min(F.struct(*keys)).alias("opener")
-            openers = sliced.groupBy(_SLICE).agg(first_key).select("opener.*")
-        return cls(sliced, tuple(keys), tuple(order), openers)
+        first_key = F.min(F.struct(*keys)).alias("opener")
+        openers = sliced.groupBy(_SLICE).agg(first_key).select("opener.*")
+        return cls(tuple(keys), tuple(order), sliced=sliced, openers=openers)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE, _ONLY_GROUP)
+        parts = [part for part in (self.ordinary, self.sliced) if part is not None]
+        return union_all(part.drop(_SLICE, _ONLY_GROUP) for part in parts)
 
     def with_earlier(
         self, sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None
     ) -> OrderedGroups:
         """Add sums and maxima over the strictly earlier rows of the group; null without any."""
-        return self._scan(sums or {}, maxima or {}, backwards=False)
+        measures = [_Measure(*named, F.sum, _add) for named in (sums or {}).items()]
+        measures += [_Measure(*named, F.max, F.greatest) for named in (maxima or {}).items()]
+        earlier = _passed(self.keys, self.order, F.asc)
+        plain = {name: total(value).over(earlier) for name, value, total, _ in measures}
+        return self._step(plain, measures, F.asc)
 
     def with_previous(self, name: str, value: Column) -> OrderedGroups:
         """Add ``value`` as of the row before; null for the first of a group."""
@@ -69,43 +102,50 @@ class OrderedGroups:
         """Add ``value`` as of the row after; null for the last of a group."""
         return self._neighbour(name, value, backwards=True)
 
+    def where(self, condition: Column) -> OrderedGroups:
+        """Keep the rows that meet ``condition``; later steps see only those."""
+        return self._each(lambda part: part.where(condition))
+
     def changes_of(self, value: Column) -> OrderedGroups:
         """Keep the first row of each unbroken run of one non-null ``value``."""
-        changed = self.with_previous("_before", value).sliced
-        changed = changed.where(~value.eqNullSafe(F.col("_before")))
-        return replace(self, sliced=changed.drop("_before"))
+        changed = self.with_previous("_before", value).where(~value.eqNullSafe(F.col("_before")))
+        return changed._each(lambda part: part.drop("_before"))
+
+    def _each(self, change: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        ordinary, sliced = (
+            None if part is None else change(part) for part in (self.ordinary, self.sliced)
+        )
+        return replace(self, ordinary=ordinary, sliced=sliced)
 
     def _neighbour(self, name: str, value: Column, backwards: bool) -> OrderedGroups:
+        shift, direction, nearest, nearer = (
+            (F.lead, F.desc, F.min, F.least) if backwards else (F.lag, F.asc, F.max, F.greatest)
+        )
         placed = F.struct(F.struct(*self.order).alias("place"), value.alias("value"))
-        scanned = self._scan({}, {name: placed}, backwards).sliced
-        return replace(self, sliced=scanned.withColumn(name, F.col(name)["value"]))
+        plain = shift(placed).over(Window.partitionBy(*self.keys).orderBy(*self.order))
+        stepped = self._step({name: plain}, [_Measure(name, placed, nearest, nearer)], direction)
+        return stepped._each(lambda part: part.withColumn(name, F.col(name)["value"]))
 
-    def _scan(
-        self, sums: Mapping[str, Column], extremes: Mapping[str, Column], backwards: bool
+    def _step(
+        self, plain: Mapping[str, Column], measures: Sequence[_Measure], direction: Callable
     ) -> OrderedGroups:
-        """Aggregate the rows passed so far: maxima going forwards, minima going backwards."""
-        direction, extreme, outer = (
-            (F.desc, F.min, F.least) if backwards else (F.asc, F.max, F.greatest)
-        )
-        measures = [(name, value, F.sum, _add) for name, value in sums.items()]
-        measures += [(name, value, extreme, outer) for name, value in extremes.items()]
-
-        def passed(partition: Sequence[str], order: Sequence[str]):
-            ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
-            return ordered.rowsBetween(Window.unboundedPreceding, -1)
+        """Add the same columns as ``plain`` windows and as ``measures`` over slices."""
+        ordinary = None if self.ordinary is None else self.ordinary.withColumns(dict(plain))
+        sliced = None if self.sliced is None else self._scan_slices(measures, direction)
+        return replace(self, ordinary=ordinary, sliced=sliced, slices_are_stored=False)
 
+    def _scan_slices(self, measures: Sequence[_Measure], direction: Callable) -> DataFrame:
+        sliced = self.sliced if self.slices_are_stored else materialize(self.sliced)
         part = [_SLICE, *self.keys]
-        inside = passed(part, self.order)
-        scanned = self.sliced.withColumns(
+        inside = _passed(part, self.order, direction)
+        scanned = sliced.withColumns(
             {name: total(value).over(inside) for name, value, total, _ in measures}
         )
-        if self.openers is None:
-            return replace(self, sliced=scanned)
 
         # Both broadcasts are bounded by the number of slices: one and two rows per slice.
-        across = passed(self.keys, [_SLICE])
+        across = _passed(self.keys, [_SLICE], direction)
         carried = (
-            join_null_safe(self.sliced, F.broadcast(self.openers), self.keys, "left_semi")
+            join_null_safe(sliced, F.broadcast(self.openers), self.keys, "left_semi")
             .groupBy(*part)
             .agg(*[total(value).alias(name) for name, value, total, _ in measures])
             .select(
@@ -119,7 +159,7 @@ class OrderedGroups:
         combined = {
             name: combine(F.col(name), F.col("_carried")[name]) for name, _, _, combine in measures
         }
-        return replace(self, sliced=joined.withColumns(combined).drop("_carried"))
+        return joined.withColumns(combined).drop("_carried")
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
@@ -143,5 +183,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     return sliced.withColumn(name, F.expr(f"array({firsts})[{_SLICE}]") + F.col(name)).drop(_SLICE)
 
 
+def _with_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
+    return (rows, keys) if keys else (rows.withColumn(_ONLY_GROUP, F.lit(0)), [_ONLY_GROUP])
+
+
+def _passed(partition: Sequence[str], order: Sequence[str], direction: Callable) -> WindowSpec:
+    ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
