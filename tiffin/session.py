@@ -26,6 +26,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 _BYTES_WORTH_A_TASK = 128 * 1024
 
@@ -78,9 +79,48 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the size estimate of its plan, which every join multiplies. After a dozen
     passes that number has millions of digits and planning stalls. A table has its real size.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_and_read(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, free the shuffle files that made it, and read it."""
+    spark = rows.sparkSession
+    with setting(spark, _DROP_SHUFFLE_FILES, "true"):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+class Workspace:
+    """A new shared folder for the intermediate tables of one ``with`` block, removed at its end."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = scratch_folder(spark)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def new_path(self) -> str:
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, where they outlive any executor."""
+        return write_and_read(rows, self.new_path())
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the actions of one block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

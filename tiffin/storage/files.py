@@ -31,12 +31,17 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, content: str) -> None:
+    def require_empty(self) -> None:
+        """Raise ``FileExistsError`` if the folder already holds anything."""
+        if self.last_match("*") is not None:
+            raise FileExistsError(self.root)
+
+    def create(self, name: str, content: bytes) -> None:
         """Make the file appear whole or not at all; raise ``FileExistsError`` if it is there."""
         target, draft = self._at(name), self._at(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):

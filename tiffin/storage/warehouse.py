@@ -144,7 +144,7 @@ class Warehouse:
     def commit(self, table: Table, snapshot: Snapshot) -> None:
         """Publish a version; raise ``FileExistsError`` if another load published it first."""
         content = json.dumps({"files": snapshot.files, "state": snapshot.state}, sort_keys=True)
-        self.folder.create_text(_manifest(table, snapshot.version), content)
+        self.folder.create(_manifest(table, snapshot.version), content.encode())
         logger.info("published %s version %d: %s", table.name, snapshot.version, snapshot.state)
 
 
