@@ -12,12 +12,14 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.llm import pii_rules, secret_scan
 from tiffin.llm.corpus import WORD, read_documents, read_table
 from tiffin.llm.decontamination import find_contamination
 from tiffin.llm.exact_dedup import find_exact_duplicates
 from tiffin.llm.minhash import MinHash
 from tiffin.llm.mixing import Source, plan_mix
 from tiffin.llm.near_dedup import find_near_duplicates
+from tiffin.llm.pii import find_personal_data
 from tiffin.llm.quality import train_quality_classifier
 from tiffin.llm.substring_dedup import remove_repeated_spans
 from tiffin.llm.token_files import read_token_files, tokenizer_path, write_token_files
@@ -27,6 +29,17 @@ TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans of personal data in each document."""
+    return _span_report(find_personal_data(read_documents(spark, folder)), pii_rules.BASE_KINDS)
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans of passwords, tokens and keys in each document."""
+    found = secret_scan.find_secrets(read_documents(spark, folder))
+    return _span_report(found, secret_scan.BASE_KINDS)
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """The words of each document that lie in a run of ten words from ``benchmark``."""
     found = find_contamination(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
@@ -109,6 +122,22 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+    """The count of each kind of base span, their digest, and all spans as ``kind:start:end``."""
+
+    def listed(spans: str) -> Column:
+        each = f"transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end))"
+        return F.array_join(F.expr(each), ",")
+
+    base = "filter(spans, span -> span.is_base)"
+    counts = [
+        _count(F.expr(f"filter({base}, span -> span.kind = '{kind}')")).alias(f"n_{kind}")
+        for kind in base_kinds
+    ]
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, listed("spans").alias("spans"))
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
