@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators.joins import lookup
+from tiffin.operators.latest import top_rows
 from tiffin.session import spread
 
 # A word is a run of anything but ASCII white space.
@@ -75,11 +76,19 @@ def attach(
     return joined.drop(*keys.values()).withColumns(filled)
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """One row for each pair of id and text; which one is decided by a hash of the whole row."""
-    row = F.struct("*")
-    chosen = F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")
-    return docs.groupBy(*row_key()).agg(chosen).select("row.*")
+def wrapped(docs: DataFrame) -> DataFrame:
+    """``ROW_KEY`` and the whole document as the struct ``row``, where no name can clash."""
+    return docs.select(*row_key(), F.struct("*").alias("row"))
+
+
+def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One document, unchanged, for each ``ROW_KEY`` in ``keys``.
+
+    Of rows with the same id and text, the one whose other columns sort first as text is taken.
+    """
+    others = F.col("row").dropFields("text").cast("string")
+    distinct = top_rows(wrapped(docs), ROW_KEY, [others.asc()], 1)
+    return distinct.join(keys, list(ROW_KEY), "left_semi").select("row.*")
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:

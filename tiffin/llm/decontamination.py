@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.corpus import ROW_KEY, attach, whole_text
+from tiffin.llm.corpus import ROW_KEY, attach, broadcast_if_small, whole_text, wrapped
 from tiffin.llm.positional_index import PositionalIndex, term_of, tokens
 from tiffin.operators.joins import lookup
 from tiffin.session import Workspace, materialize_as_table
@@ -34,18 +34,32 @@ def find_contamination(
     """
     with Workspace(docs.sparkSession) as work:
         index = index or PositionalIndex.build(docs, work.new_path())
-        phrases = work.store(_windows(benchmark, window))
-        matches = index.search(phrases.select("phrase", "terms"), slop)
-        hits = (
-            lookup(matches, phrases.select("phrase", "item_ids"), ["phrase"])
-            .groupBy(*ROW_KEY)
-            .agg(_union("positions").alias("hit_positions"), _union("item_ids").alias("item_ids"))
-        )
+        hits = _hits(index, work.store(_windows(benchmark, window)), slop)
         findings = materialize_as_table(lookup(index.lengths(), hits, ROW_KEY))
     nothing = {"n_words": F.lit(0), "hit_positions": F.array(), "item_ids": F.array()}
     return attach(docs, findings, nothing).withColumn("contaminated", F.size("hit_positions") > 0)
 
 
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
+) -> DataFrame:
+    """The rows, unchanged, in which ``find_contamination`` finds nothing."""
+    with Workspace(docs.sparkSession) as work:
+        index = PositionalIndex.build(docs, work.new_path())
+        matches = index.search(_windows(benchmark, window).select("phrase", "terms"), slop)
+    contaminated = broadcast_if_small(matches.select(*ROW_KEY).distinct())
+    return lookup(wrapped(docs), contaminated, ROW_KEY, "left_anti").select("row.*")
+
+
+def _hits(index: PositionalIndex, phrases: DataFrame, slop: int) -> DataFrame:
+    matches = index.search(phrases.select("phrase", "terms"), slop)
+    return (
+        lookup(matches, phrases.select("phrase", "item_ids"), ["phrase"])
+        .groupBy(*ROW_KEY)
+        .agg(_union("positions").alias("hit_positions"), _union("item_ids").alias("item_ids"))
+    )
+
+
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The distinct windows as ``phrase``, ``terms`` and the ``item_ids`` that hold them."""
     items = benchmark.select(

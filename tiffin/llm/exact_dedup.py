@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.corpus import ROW_KEY, attach, original_id, row_key, whole_text, without_repeats
+from tiffin.llm.corpus import ROW_KEY, attach, one_row_each, original_id, row_key, whole_text
 from tiffin.llm.tasks import map_groups, map_partitions
 from tiffin.operators.joins import lookup
 from tiffin.session import Workspace, materialize_as_table
@@ -70,6 +70,22 @@ def find_exact_duplicates(
     Every merge verifies a match of the 32-byte ``digest`` against the length and an independent
     hash of the normalised text, and keeps apart the texts that differ in either.
     """
+    return attach(docs, _groups(docs, normalize, fan_in, digest))
+
+
+def drop_exact_duplicates(
+    docs: DataFrame, normalize: Callable[[Column], Column] = without_white_space
+) -> DataFrame:
+    """Exactly one row, unchanged, of each group of ``find_exact_duplicates``."""
+    return one_row_each(docs, _groups(docs, normalize, FAN_IN, sha256).where("kept"))
+
+
+def _groups(
+    docs: DataFrame,
+    normalize: Callable[[Column], Column],
+    fan_in: int,
+    digest: Callable[[Column], Column],
+) -> DataFrame:
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
     normalized = docs.select(
@@ -95,19 +111,13 @@ def find_exact_duplicates(
             F.expr("doc = keep_doc AND text_key = keep_key").alias("kept"),
             F.lower(F.hex("digest")).alias("text_digest"),
         )
-        return attach(docs, materialize_as_table(groups.distinct()))
-
-
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """One row, unchanged, of each group of equal texts."""
-    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    return without_repeats(find_exact_duplicates(rows).where("kept").select("row.*"))
+        return materialize_as_table(groups.distinct())
 
 
 def _merge_tree(entries: DataFrame, fan_in: int) -> DataFrame:
     """The ``_WINNERS`` of stored ``entries``, whose partitions are the leaves."""
-    leaves = (entries.select(F.spark_partition_id().alias("leaf")).agg(F.max("leaf")).first()[0] or 0) + 1
-    levels = 1
+    last_leaf = entries.select(F.spark_partition_id().alias("leaf")).agg(F.max("leaf")).first()[0]
+    leaves, levels = (last_leaf or 0) + 1, 1
     while fan_in**levels < leaves:
         levels += 1
 

@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.corpus import ROW_KEY, attach, original_id, row_key, utf8_text
+from tiffin.llm.corpus import ROW_KEY, attach, one_row_each, original_id, row_key, utf8_text
 from tiffin.llm.minhash import MinHash
 from tiffin.llm.tasks import map_groups, map_partitions
 from tiffin.operators.components import component_roots
@@ -47,6 +47,15 @@ def find_near_duplicates(
     picks one. Repeats of the kept row are all marked kept. A document with a null text or
     without words has no shingles and is alone in its component.
     """
+    return attach(docs, _components(docs, minhash, block_bytes))
+
+
+def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """Exactly one row, unchanged, of each component of ``find_near_duplicates``."""
+    return one_row_each(docs, _components(docs, minhash, BLOCK_BYTES).where("kept"))
+
+
+def _components(docs: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
     with Workspace(docs.sparkSession) as work:
         texts = docs.select(F.struct(*row_key()).alias("row"), utf8_text().alias("text"))
         signed = work.store(
@@ -79,7 +88,7 @@ def find_near_duplicates(
             original_id(root["doc"]).alias("component_id"),
             (root == F.col("row")).alias("kept"),
         )
-        return attach(docs, materialize_as_table(components.distinct()))
+        return materialize_as_table(components.distinct())
 
 
 def _sign(minhash: MinHash, rows: Iterator[tuple]) -> Iterator[tuple]:
