@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import frame, tuples
+from tiffin.audits.documents import profile_fields
 from tiffin.functions import json_fields as json
 from tiffin.functions import times
 from tiffin.functions.pay import by_tier, register_pay_function
@@ -19,6 +20,7 @@ SPELLINGS = {
             "-2.345": Decimal("-2.35"),
             '"7.10"': Decimal("7.10"),
             "1e3": Decimal("1000.00"),
+            "1.00499999999999999999": Decimal("1.00"),
             "123456789012345.675": Decimal("123456789012345.68"),
             "1000000000000000": None,
             '"1,250"': None,
@@ -52,7 +54,12 @@ SPELLINGS = {
     ),
     "text": (
         json.text("v"),
-        {'"caf\\u00e9"': "café", "12": "12", '"a \\" 1.0, -2"': 'a " 1.0, -2', "null": None},
+        {
+            '"caf\\u00e9"': "café",
+            '"a \\" 1.0, -2"': 'a " 1.0, -2',
+            "null": None,
+            **{number: number for number in ("12", "-0", "1.50", "12345678.5", "1e2", "1e999")},
+        },
     ),
 }
 
@@ -74,6 +81,7 @@ def test_readable_spellings_do_not_depend_on_other_fields(spark, kind, neighbour
 def test_text_that_is_no_whole_object_has_no_fields(spark):
     broken = [None, "", "null", "[]", '[{"a": "x"}]', '{"a": "x", "b": [{"c"', '{"a": "x"} more']
     broken += ['{"a": "x"}}', "{'a': 'x'}", '{"a": "x", "b": NaN}', '{"a": 01}', '{1: 2, "a": "x"}']
+    broken += ['{"a": "x"},"more":1', '{"a": "x"},{"a": "y"}', '{"a": "x"}],"more":[1']
     fields = {"a": json.text("a"), "b": json.entries("b", c=json.text("c"))}
     assert read(spark, broken, **fields) == [(False, None, None)] * len(broken)
     assert read(spark, [" {} "], **fields) == [(True, None, None)]
@@ -87,6 +95,29 @@ def test_an_odd_entry_keeps_its_place_and_spoils_no_other(spark):
     assert [item.n for item in items] == [1, None, None, None, 5]
 
 
+def test_bare_numbers_in_array_entries_keep_their_digits(spark):
+    text = '{"items": [{"id": "a", "price": 1.00499999999999999999}, {"id": 1.50, "price": 2}]}'
+    items = json.entries("items", id=json.text("id"), price=json.money("price"))
+    assert read(spark, [text], items=items) == [(True, [("a", 1), ("1.50", 2)])]
+
+
+def test_the_last_of_repeated_keys_counts_in_any_session(spark):
+    plain_session = spark.newSession()
+    texts = ['{"a": "x", "a": "y"}', '{"a": "x", "a": 1.50, "unused": {"b": 1, "b": 2}}']
+    assert read(plain_session, texts, a=json.text("a")) == [(True, "y"), (True, "1.50")]
+
+    rows = frame(spark.newSession(), "seen int, text string", [(1, texts[0])])
+    assert tuples(profile_fields(rows, "text", "seen")) == [("a", "string", 1, 1, 1)]
+
+
+def test_entries_of_an_array_keep_the_spelling_of_their_numbers(spark):
+    texts = ['[{"a": 4.0, "b": [1e2, "7"]}, 0.10, null, "x"]', "[]", "{}", "[1", "[1],[2]", None]
+    entries = json.read_entries(frame(spark, "n int, text string", enumerate(texts)), "text", "e")
+    assert [found for _, found in tuples(entries, "n", "e")] == [
+        ['{"a":4.0,"b":[1e2,"7"]}', "0.10", "null", '"x"'], [], None, None, None, None,
+    ]
+
+
 def test_times_ignore_the_daylight_saving_gap_of_the_session(spark):
     moments = [(datetime(2023, 3, 12, 1, 59), datetime(2023, 3, 12, 2, 44, 59, 120))]
     row = frame(spark, "a timestamp_ntz, b timestamp_ntz", moments).select(

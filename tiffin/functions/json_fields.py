@@ -5,6 +5,8 @@ The rules are the same for every source:
 * text that is null, malformed or not an object has no fields;
 * a missing field, a JSON null and an unreadable value are all null;
 * numbers may be quoted, and money is rounded half away from zero to cents;
+* a bare number in a text field counts as it is spelt;
+* of a key that an object repeats, the last value counts;
 * an unreadable value spoils only itself, never its neighbours.
 """
 
@@ -13,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 IS_OBJECT = "is_object"
 
@@ -28,6 +30,12 @@ _NEXT_BARE_NUMBER = (
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)"
 )
 
+# What the streaming parser makes of a bare number that it reads as a double.
+_RESPELT_NUMBER = r"\A-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z"
+
+# A string that no source writes; see ``_sealed`` and ``read_entries``.
+_MARK = "tiffin_5c1e97"
+
 _STRICT_OPTIONS = (
     "map('columnNameOfCorruptRecord', 'corrupt', "
     "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
@@ -56,6 +64,21 @@ class Field:
             return f"if({raw} RLIKE r'{self.spelling}', try_cast({raw} AS {self.sql_type}), NULL)"
         return raw
 
+    def doubt_sql(self, document: str) -> str:
+        """Whether the streaming parser may have respelt a bare number in a way that matters.
+
+        An amount keeps its cents through a double, unless it is large or lands on half a cent.
+        """
+        raw = self.raw_sql(document)
+        if self.members is not None:
+            return f"exists({raw}, entry -> {_doubts('entry', self.members)})"
+        if self.spelling == _NUMBER:
+            return f"contains({raw}, 'E') OR endswith({raw}, '5') AND substr({raw}, -4, 1) = '.'"
+        if self.spelling is None:
+            odd_number = f"""{raw} IN ('0', '"Infinity"', '"-Infinity"')"""
+            return f"{odd_number} OR contains({raw}, '.') AND {raw} RLIKE r'{_RESPELT_NUMBER}'"
+        return "false"
+
 
 def text(path: str) -> Field:
     """A string; any other JSON value counts as its text."""
@@ -86,41 +109,71 @@ def read_fields(rows: DataFrame, column: str, fields: Mapping[str, Field]) -> Da
     """Add one typed column per field, and ``is_object``, from the JSON text in ``column``.
 
     Each text is parsed once, by the streaming parser, which skips the fields nobody asked for.
-    The rare texts that it cannot judge (broken, of an unexpected shape, or with an amount that a
-    double may have rounded) are read again as a variant, which is slower but judges each value
+    The rare texts that it cannot judge (broken, of an unexpected shape, or with a number that a
+    double may have changed) are read again as a variant, which is slower but judges each value
     alone. Their numbers are quoted first, so that every digit stays as it was written.
     """
-    shape = f"'struct<document:{_raw_type(fields.values())},sealed:boolean,corrupt:string>'"
-    doubts = ["_quick.corrupt IS NOT NULL"] + [
-        f"contains({field.raw_sql('_quick.document')}, 'E')"
-        for field in fields.values()
-        if field.spelling == _NUMBER
-    ]
-    quoted = f"""regexp_replace({_sealed(column)}, r'{_NEXT_BARE_NUMBER}', '$1"$2"')"""
-    careful = f"try_variant_get(try_parse_json({quoted}), '$', {shape})"
+    allow_repeated_keys(rows.sparkSession)
+    document = _raw_type([*fields.values(), Field(_MARK)])
+    shape = f"'struct<{_MARK}:array<{document}>,corrupt:string>'"
+    doubts = f"_quick.corrupt IS NOT NULL OR {_doubts(f'get(_quick.{_MARK}, 0)', fields)}"
+    careful = f"try_variant_get(try_parse_json({_quote_numbers(_sealed(column))}), '$', {shape})"
+    is_whole = f"size(_parsed) = 2 AND _parsed[1].{_MARK} IS NOT NULL"
     typed = f"struct(_document IS NOT NULL AS {IS_OBJECT}, {_typed_list('_document', fields)})"
     # Filters cannot be pushed below a generator, so none of them repeats the parsing.
     return (
         rows.selectExpr("*", f"from_json({_sealed(column)}, {shape}, {_STRICT_OPTIONS}) AS _quick")
-        .selectExpr("*", f"if({' OR '.join(doubts)}, {careful}, _quick) AS _parsed")
-        .selectExpr("*", "if(_parsed.sealed, _parsed.document, NULL) AS _document")
+        .selectExpr("*", f"if({doubts}, {careful}, _quick).{_MARK} AS _parsed")
+        .selectExpr("*", f"if({is_whole}, _parsed[0], NULL) AS _document")
         .selectExpr(*rows.columns, f"inline(array({typed}))")
     )
 
 
 def read_variant(rows: DataFrame, column: str, name: str, sql_type: str) -> DataFrame:
     """Add ``name``: the whole JSON text as ``sql_type``, null if malformed or of another shape."""
-    shape = f"'struct<document:{sql_type},sealed:boolean>'"
-    parsed = f"try_variant_get(try_parse_json({_sealed(column)}), '$', {shape})"
-    return (
-        rows.selectExpr("*", f"explode(array({parsed})) AS _parsed")
-        .selectExpr(*rows.columns, f"if(_parsed.sealed, _parsed.document, NULL) AS {name}")
+    return _read_sealed(rows, _sealed(column), name, sql_type)
+
+
+def read_entries(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Add ``name``: the JSON text of each entry of an array, null if malformed or no array.
+
+    Numbers pass the parser as marked strings, so each comes out exactly as it was spelt.
+    """
+    marked = _read_sealed(rows, _quote_numbers(_sealed(column), _MARK), name, "array<variant>")
+    entry = f"""regexp_replace(coalesce(to_json(entry), 'null'), '"{_MARK}([^"]*)"', '$1')"""
+    return marked.selectExpr(*rows.columns, f"transform({name}, entry -> {entry}) AS {name}")
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the variant parser take repeated keys. Only the session can say so, for all its plans."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def _read_sealed(rows: DataFrame, sealed: str, name: str, sql_type: str) -> DataFrame:
+    allow_repeated_keys(rows.sparkSession)
+    parsed = f"try_variant_get(try_parse_json({sealed}), '$.{_MARK}', 'array<variant>')"
+    is_whole = f"size(_parsed) = 2 AND try_variant_get(_parsed[1], '$.{_MARK}') IS NOT NULL"
+    return rows.selectExpr("*", f"explode(array({parsed})) AS _parsed").selectExpr(
+        *rows.columns,
+        f"if({is_whole}, try_variant_get(_parsed[0], '$', '{sql_type}'), NULL) AS {name}",
     )
 
 
 def _sealed(column: str) -> str:
-    """Put a marker behind the text, because Spark's parsers ignore whatever follows a value."""
-    return f"""concat('{{"document":', `{column}`, ',"sealed":true}}')"""
+    """Make the text the first entry of an array that a mark closes.
+
+    Spark's parsers ignore whatever follows a value. Only a text that is exactly one value gives
+    an array of two that ends with the mark.
+    """
+    return f"""concat('{{"{_MARK}":[', `{column}`, ',{{"{_MARK}":""}}]}}')"""
+
+
+def _quote_numbers(text_sql: str, prefix: str = "") -> str:
+    return f"""regexp_replace({text_sql}, r'{_NEXT_BARE_NUMBER}', '$1"{prefix}$2"')"""
+
+
+def _doubts(document: str, fields: Mapping[str, Field]) -> str:
+    return " OR ".join(field.doubt_sql(document) for field in fields.values())
 
 
 def _typed_list(document: str, fields: Mapping[str, Field]) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.functions.json_fields import read_variant
+from tiffin.functions.json_fields import read_entries
 from tiffin.operators.latest import latest
 from tiffin.session import spread
 from tiffin.sources.catalog import REPLY_COLUMNS
@@ -36,10 +36,7 @@ def open_replies(replies: DataFrame) -> DataFrame:
     answered = spread(replies).withColumn(
         "_body", F.when(F.col("http_status") == HTTP_OK, F.col("page_body"))
     )
-    documents = F.transform("_entries", lambda entry: F.coalesce(F.to_json(entry), F.lit("null")))
-    return read_variant(answered, "_body", "_entries", "array<variant>").select(
-        *replies.columns, documents.alias("documents")
-    )
+    return read_entries(answered, "_body", "documents").drop("_body")
 
 
 def page_documents(opened: DataFrame) -> DataFrame:
