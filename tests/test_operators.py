@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.rows import MILLISECOND, day, feed, frame, in_order, tuples
 from tiffin.operators import constraints, cursors, narrowing
 from tiffin.operators.components import component_roots
-from tiffin.operators.joins import join_null_safe, lookup, lookup_at
+from tiffin.operators.joins import join_null_safe, lookup
+from tiffin.operators.point_in_time import lookup_at, lookup_by_buckets
 from tiffin.operators.keys import dense_new_keys, fill_keys
 from tiffin.operators.merge import label_actions, merge_changes, newer
 from tiffin.operators.ordered import OrderedGroups, number_rows
@@ -79,12 +80,12 @@ def test_dense_keys_continue_in_code_point_order(spark):
     ]
 
 
-def test_filled_keys_are_new_unique_and_repeatable(spark, as_on_a_cluster):
+def test_filled_keys_grow_with_the_rows_and_are_repeatable(spark, as_on_a_cluster):
     rows = (
         spark.range(200).selectExpr("id AS k", "if(id < 50, id + 1, NULL) AS id").repartition("k")
     )
     first, again = (dict(tuples(fill_keys(rows, ["k"], after=50))) for _ in range(2))
-    assert first == again and len(set(first.values())) == 200
+    assert first == again and sorted(first.values()) == list(range(1, 201))
     assert all(value == k + 1 if k < 50 else value > 50 for k, value in first.items())
 
 
@@ -117,6 +118,16 @@ def test_point_in_time_lookup(spark, as_on_a_cluster, chance, bucket_size):
     )
 
 
+def test_a_burst_of_versions_is_cut_into_buckets_by_count(spark):
+    starts = [day(-300), *(day(1) + MILLISECOND * n for n in range(200)), day(9000), day(9001)]
+    versions = frame(spark, "a timestamp_ntz, b timestamp_ntz", zip(starts, starts[1:]))
+    fact = frame(spark, "k int, at timestamp_ntz", [(1, day(1) + MILLISECOND * 100)])
+    compared = lookup_by_buckets(
+        fact, versions.withColumn("k", F.lit(1)), ["k"], "at", "a", "b", F.lit(True), bucket_size=8
+    )
+    assert compared.count() <= 9
+
+
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark, chance):
     chain = chance.sample(range(1000, 1200), 200)
     edges = list(zip(chain, chain[1:])) + [(999, n) for n in range(700, 800)] + [(5, 5)]
@@ -131,24 +142,14 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark, chance):
     assert estimated_bytes(roots) < 1_000_000, "the estimate must not compound from pass to pass"
 
 
-class TestNarrowing:
-    @pytest.fixture(autouse=True)
-    def every_table_is_large(self, monkeypatch):
-        monkeypatch.setattr(narrowing, "LARGE_TABLE_BYTES", 0)
-
-    def test_the_table_is_filtered_without_a_shuffle(self, spark):
-        batch = spark.range(0, 200_000, 100).selectExpr("int(id) AS id")
-        kept = narrowing.narrowed(spark.range(100_000, numPartitions=3), batch, ["id"])
-        assert 1000 <= kept.count() < 1010 and kept.rdd.getNumPartitions() == 3
-
-    def test_joins_stay_exact_when_the_filter_is_full(self, spark, monkeypatch):
-        monkeypatch.setattr(narrowing, "FILTER_WORDS", 2)
-        table = frame(spark, "k bigint", zip([None, *range(100)]))
-        batch = frame(spark, "k bigint", zip([None, *range(90, 500)]))
-        assert tuples(narrowing.matching(table, batch, ["k"])) == list(zip([None, *range(90, 100)]))
-        assert tuples(narrowing.absent_from(batch, table, ["k"])) == list(
-            zip([None, *range(100, 500)])
-        )
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6], ids=["shuffled", "broadcast"])
+def test_a_batch_meets_its_table_alike_at_any_size(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(narrowing, "BROADCAST_BYTES", broadcast_bytes)
+    table = frame(spark, "k bigint", zip([None, *range(100)]))
+    batch = frame(spark, "k bigint", zip([None, *range(90, 500)]))
+    assert tuples(narrowing.matching(table, batch, ["k"])) == list(zip([None, *range(90, 100)]))
+    assert tuples(narrowing.absent_from(batch, table, ["k"])) == list(zip([None, *range(100, 500)]))
+    assert narrowing.matching(table, batch.where("k < 0"), ["k"]).isEmpty()
 
 
 class TestMerge:

@@ -1,13 +1,17 @@
 """Versioned tables: what readers see, and which files a load touches."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.rows import frame, tuples
+from tests.rows import frame, in_order, tuples
 from tiffin.session import CHECKPOINT_SETTING, run_together, scratch_folder, shared_folder
-from tiffin.storage.warehouse import Table, Warehouse
+from tiffin.storage import warehouse as storage
+from tiffin.storage.table import Table
+from tiffin.storage.warehouse import ExpiredVersion, Warehouse
 
 THINGS = Table("test.things", "k string, v int", key=("k",))
 NOTES = Table("test.things_notes", "note string", owner=THINGS)
@@ -39,18 +43,73 @@ def test_rows_are_written_by_name_in_the_declared_types(spark, warehouse):
     assert tuples(warehouse.read(THINGS)) == [("a", 1)]
 
 
-def test_an_upsert_rewrites_only_the_files_that_it_touches(spark, tmp_path, things):
-    warehouse = Warehouse(spark, str(tmp_path / "a folder with spaces"))
+def test_an_upsert_writes_only_its_batch(spark, tmp_path, things):
+    root = tmp_path / "a folder with spaces"
+    warehouse = Warehouse(spark, str(root))
+    rows = spark.range(1600, numPartitions=16).selectExpr("nullif(string(id), '0') AS k", "1 AS v")
+    warehouse.overwrite(THINGS, rows)
+    assert len(warehouse.read(THINGS).inputFiles()) == 16
+
     load = warehouse.begin(THINGS)
-    untouched = load.append(things(("a", 1), ("b", 1))).inputFiles()
-    touched = load.append(things((None, 1), ("c", 1), ("d", 1))).inputFiles()
-    load.upsert(things((None, 2), ("e", 2)), delete=things(("d", 0)))
+    changed = [(None, 2), *[(str(n), 2) for n in range(50, 1700, 100)]]
+    assert tuples(load.upsert(things(*changed), delete=things(("1", 0), ("50", 0)))) == in_order(changed)
     load.publish()
 
+    assert sum(pq.read_metadata(file).num_rows for file in root.rglob("*.parquet")) == 1600 + 18 + 2
     stored = warehouse.read(THINGS)
-    assert tuples(stored) == [(None, 2), ("a", 1), ("b", 1), ("c", 1), ("e", 2)]
-    assert set(untouched) <= set(stored.inputFiles())
-    assert not set(touched) & set(stored.inputFiles())
+    assert tuples(stored.where("v = 2")) == in_order(changed)
+    assert stored.count() == 1600 and stored.where("k = '1'").isEmpty()
+
+
+@pytest.mark.parametrize("stored_rows", [1, 20_000], ids=["small_table", "large_table"])
+def test_many_loads_leave_few_parts_and_the_right_rows(
+    spark, warehouse, things, monkeypatch, stored_rows
+):
+    monkeypatch.setattr(storage, "MAX_PARTS", 2)
+    chance, expected = random.Random(1), {str(n): 0 for n in range(stored_rows)}
+    warehouse.overwrite(THINGS, things(*expected.items()))
+    [first_part] = warehouse.snapshot(THINGS).files[THINGS.name]
+    for value in range(1, 8):
+        kept, deleted = chance.sample("0123", 2)
+        load = warehouse.begin(THINGS)
+        load.upsert(things((kept, value)), delete=things((deleted, 0)))
+        load.append(frame(spark, "note string", [(str(value),)]), NOTES)
+        load.publish()
+        expected[kept] = value
+        expected.pop(deleted, None)
+
+    assert tuples(warehouse.read(THINGS)) == sorted(expected.items())
+    assert tuples(warehouse.read(NOTES)) == list(zip("1234567"))
+    parts = warehouse.snapshot(THINGS).files
+    assert len(parts[THINGS.name]) <= 3 and len(parts[NOTES.name]) <= 2
+    assert (first_part in parts[THINGS.name]) == (stored_rows > 1)
+
+
+def test_a_deleted_key_can_be_appended_again(warehouse, things):
+    load = warehouse.begin(THINGS)
+    load.append(things(("a", 1)))
+    load.upsert(things(), delete=things(("a", 0)))
+    load.append(things(("a", 2)))
+    assert tuples(load.read()) == [("a", 2)]
+
+
+def test_expiry_keeps_the_newest_versions_and_deletes_only_its_own_parts(spark, warehouse, things):
+    earlier_run = Warehouse(spark, warehouse.folder.root)
+    earlier_run.overwrite(THINGS, things(("a", 1)))
+    [foreign_part] = warehouse.snapshot(THINGS).files[THINGS.name]
+    warehouse.begin(THINGS).append(things(("abandoned", 0)))
+    for value in (2, 3, 4):
+        warehouse.overwrite(THINGS, things(("a", value)))
+
+    for _ in range(2):
+        unused = warehouse.expire(THINGS, keep=2)
+        assert unused == [warehouse.folder.path(f"{THINGS.folder}/{foreign_part}")]
+    assert len(warehouse.folder.children(THINGS.folder)) == 3
+    for use in (warehouse.read, warehouse.roll_back):
+        with pytest.raises(ExpiredVersion):
+            use(THINGS, 2)
+    warehouse.roll_back(THINGS, 3)
+    assert tuples(warehouse.read(THINGS)) == [("a", 3)]
 
 
 def test_a_rollback_restores_rows_and_state_and_loses_no_version(warehouse, things):
@@ -85,6 +144,14 @@ def test_a_partition_is_replaced_alone_even_by_nothing(warehouse, things):
     assert warehouse.read(BY_PARITY).inputFiles() == even_files
 
 
+def test_a_partition_is_replaced_together_with_its_upserted_rows(warehouse, things):
+    load = warehouse.begin(BY_PARITY)
+    load.append(things(("a", 1), ("b", 2), ("c", 4)))
+    load.upsert(things(("b", 3)))
+    load.replace_partition("1", things(("d", 5)))
+    assert tuples(load.read()) == [("c", 4), ("d", 5)]
+
+
 def test_compaction_keeps_rows_and_state(warehouse, things):
     load = warehouse.begin(THINGS)
     for key in "abc":
@@ -93,7 +160,10 @@ def test_compaction_keeps_rows_and_state(warehouse, things):
     warehouse.compact(THINGS)
     assert len(warehouse.read(THINGS).inputFiles()) == 1
     assert tuples(warehouse.read(THINGS)) == [("a", 1), ("b", 1), ("c", 1)]
-    assert warehouse.snapshot(THINGS).state == {"cursor": 3}
+    compacted = warehouse.snapshot(THINGS)
+    assert (compacted.version, compacted.state) == (1, {"cursor": 3})
+    warehouse.compact(THINGS)
+    assert warehouse.snapshot(THINGS) == compacted
 
 
 def test_a_load_cannot_write_a_table_that_it_does_not_publish(warehouse, things):

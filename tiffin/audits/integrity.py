@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tiffin.layers import tables
 from tiffin.operators.constraints import all_filled, dangling_references, repeated_keys
 from tiffin.operators.joins import union_all
-from tiffin.storage.warehouse import Table, Warehouse
+from tiffin.storage.table import Table
+from tiffin.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)

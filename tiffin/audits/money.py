@@ -14,7 +14,8 @@ from tiffin.layers.histories import (
     with_restaurant_version,
 )
 from tiffin.operators.history import current_states
-from tiffin.operators.joins import lookup, lookup_at
+from tiffin.operators.joins import lookup
+from tiffin.operators.point_in_time import lookup_at
 from tiffin.session import materialize
 from tiffin.sources.bonus_system import bonus_lines, transactions
 from tiffin.sources.catalog import Sources

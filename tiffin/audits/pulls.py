@@ -19,7 +19,8 @@ from tiffin.sources.delivery_system import (
     Entity,
     only_valid,
 )
-from tiffin.storage.warehouse import Table, Warehouse
+from tiffin.storage.table import Table
+from tiffin.storage.warehouse import Warehouse
 
 SCREENED = Table(
     "ods.screened_deliveries", f"row_id bigint, load_ts timestamp_ntz, {DELIVERY_COLUMNS}"

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tiffin.layers.histories import name_states
 from tiffin.operators.constraints import dangling_references
 from tiffin.operators.history import current_states, lookup_as_known
-from tiffin.operators.joins import lookup, lookup_at, union_all
+from tiffin.operators.joins import lookup, union_all
+from tiffin.operators.point_in_time import lookup_at
 from tiffin.session import materialize, materialize_all
 from tiffin.sources.bonus_system import transactions
 from tiffin.sources.catalog import Sources

@@ -13,7 +13,8 @@ from tiffin.operators.ordered import OrderedGroups
 from tiffin.session import materialize
 from tiffin.sources.delivery_system import DELIVERIES, only_valid
 from tiffin.sources.order_system import TOTAL_TYPE
-from tiffin.storage.warehouse import Table, Warehouse
+from tiffin.storage.table import Table
+from tiffin.storage.warehouse import Warehouse
 
 STRICT_DELIVERIES = Table("ods.strict_deliveries", DELIVERY_COLUMNS, key=("delivery_id",))
 

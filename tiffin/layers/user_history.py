@@ -11,7 +11,8 @@ from tiffin.operators.history import HISTORY_END
 from tiffin.operators.latest import latest
 from tiffin.operators.ordered import OrderedGroups
 from tiffin.sources.order_system import USER_FIELDS, user_states
-from tiffin.storage.warehouse import Table, Warehouse
+from tiffin.storage.table import Table
+from tiffin.storage.warehouse import Warehouse
 
 USER_HISTORY = Table(
     "dds.dm_user_history",

@@ -1,4 +1,4 @@
-"""Lookups by key and by point in time that stay balanced when one key is hot."""
+"""Lookups by key that stay balanced when one key is hot."""
 
 from __future__ import annotations
 
@@ -8,12 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.times import epoch_micros, whole_units
 from tiffin.operators.constraints import all_filled
-from tiffin.session import materialize
-
-# A fact is compared with about this many intervals of its key, however long the history is.
-INTERVALS_PER_BUCKET = 64
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -59,73 +54,3 @@ def lookup(
 def crowded_keys(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """The keys with more than ``limit`` rows, and their ``row_count``."""
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count")).where(f"row_count > {limit}")
-
-
-def lookup_at(
-    facts: DataFrame,
-    versions: DataFrame,
-    keys: Sequence[str],
-    at: str,
-    bucket_size: int = INTERVALS_PER_BUCKET,
-) -> DataFrame:
-    """Left-join each fact to the version of its key with ``active_from <= at < active_to``.
-
-    ``versions`` is read more than once, so it should be stored or materialized.
-    """
-    holds = F.expr(f"active_from <= {at} AND {at} < active_to")
-    if crowded_keys(versions, keys, bucket_size).isEmpty():
-        return lookup(facts, versions, keys, condition=holds)
-    return lookup_by_buckets(
-        facts, versions, keys, at, "active_from", "active_to", holds, bucket_size
-    )
-
-
-def lookup_by_buckets(
-    facts: DataFrame,
-    intervals: DataFrame,
-    keys: Sequence[str],
-    at: str,
-    start: str,
-    end: str,
-    condition: Column,
-    bucket_size: int,
-) -> DataFrame:
-    """A left lookup whose ``condition`` implies ``start <= at <= end``, for long histories.
-
-    Comparing every fact with every interval of its key is quadratic for a key that has many of
-    both. The timeline of such a key is cut into buckets, which become part of the join key.
-    """
-    grids = materialize(_grids(intervals, keys, start, end, bucket_size))
-    facts = lookup(facts, grids, keys).withColumn("_bucket", _bucket(at)).drop("_grid")
-    intervals = (
-        lookup(intervals, grids, keys)
-        .withColumn("_bucket", F.explode(F.sequence(_bucket(start), _bucket(end))))
-        .drop("_grid")
-    )
-    return lookup(facts, intervals, [*keys, "_bucket"], condition=condition).drop("_bucket")
-
-
-def _grids(
-    intervals: DataFrame, keys: Sequence[str], start: str, end: str, bucket_size: int
-) -> DataFrame:
-    """Per key with a long history: equal buckets between its first end and its last start."""
-    buckets = F.ceil(F.col("_intervals") / bucket_size)
-    origin = epoch_micros("_first_end")
-    width = F.greatest(F.ceil((epoch_micros("_last_start") - origin) / buckets), F.lit(1))
-    grid = F.struct(origin.alias("origin"), width.alias("width"), (buckets - 1).alias("last"))
-    return (
-        intervals.groupBy(*keys)
-        .agg(
-            F.count("*").alias("_intervals"),
-            F.min(end).alias("_first_end"),
-            F.max(start).alias("_last_start"),
-        )
-        .where(F.col("_intervals") > bucket_size)
-        .select(*keys, grid.alias("_grid"))
-    )
-
-
-def _bucket(time: str) -> Column:
-    """The bucket of ``time``; the outer two are open-ended, and a key without a grid has one."""
-    position = whole_units(epoch_micros(time) - F.col("_grid.origin"), F.col("_grid.width"))
-    return F.greatest(F.least(position, F.col("_grid.last")), F.lit(0))

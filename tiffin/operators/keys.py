@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.narrowing import absent_from
-from tiffin.operators.ordered import number_rows
+from tiffin.operators.ordered import fill_numbers, number_rows
 
 
 def last_key(table: DataFrame) -> int:
@@ -17,17 +17,14 @@ def last_key(table: DataFrame) -> int:
 
 
 def fill_keys(rows: DataFrame, natural_key: Sequence[str], after: int) -> DataFrame:
-    """Give the rows whose ``id`` is null unique ids above ``after``, with gaps, in one pass.
+    """Give the rows whose ``id`` is null the next ids above ``after``, without gaps.
 
-    Each partition draws from its own range, and is sorted first so that a retried task hands out
-    the same ids. Write the result before using the ids anywhere else. If ``rows`` is
-    range-partitioned by ``natural_key``, the ids rise with it.
+    If ``rows`` is range-partitioned by ``natural_key``, the ids rise with it.
     """
-    fresh = F.monotonically_increasing_id() + (after + 1)
-    return rows.sortWithinPartitions(*natural_key).withColumn("id", F.coalesce("id", fresh))
+    return fill_numbers(rows, natural_key, "id", after)
 
 
 def dense_new_keys(key_map: DataFrame, rows: DataFrame, natural_key: Sequence[str]) -> DataFrame:
-    """The keys of ``rows`` that ``key_map`` lacks, numbered on from its last id without gaps."""
+    """The keys of ``rows`` that ``key_map`` lacks, numbered on from its last id in key order."""
     unknown = absent_from(rows.select(*natural_key).distinct(), key_map, natural_key)
     return number_rows(unknown, natural_key, "id", after=last_key(key_map))

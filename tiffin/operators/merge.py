@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.narrowing import narrowed
+from tiffin.operators.narrowing import matching
+from tiffin.session import is_known_empty, materialize
 
 _MATCHED = "_matched"
 
@@ -36,7 +37,8 @@ def merge_changes(
     A matched row takes the ``update`` columns (by default all that the source has) if ``when``
     holds (by default, if one of them differs) and keeps its other values. An inserted row is null
     in the columns that the source lacks, such as a surrogate key. ``source`` must hold each key
-    once; null keys never match.
+    once; null keys never match. It is computed once, and only its matches in ``target`` are
+    shuffled.
     """
     given = [name for name in target.columns if name in source.columns and name not in keys]
     update = given if update is None else update
@@ -47,8 +49,10 @@ def merge_changes(
         inserted = f"`{name}`" if name in given else "NULL"
         return f"if({_MATCHED}, {_stored(name)}, {inserted}) AS `{name}`"
 
+    if not is_known_empty(target):
+        source = materialize(source)
     return (
-        _beside(source, narrowed(target, source, keys), keys)
+        _beside(source, matching(target, source, keys), keys)
         .where(F.isnull(_MATCHED) | (differs(*update) if when is None else when))
         .selectExpr(*map(merged, target.columns))
     )

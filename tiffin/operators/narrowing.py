@@ -1,54 +1,59 @@
 """Joins of a batch with a much larger stored table that do not shuffle the table.
 
-A quarter of an hour of rows meets years of them. The batch may well be too large to broadcast, but
-a Bloom filter of its keys never is, and it discards nearly all of the table during the scan. The
-filter only lets too much through, so the join that follows is exact.
+A quarter of an hour of rows meets years of them. One look at the batch's keys gives their range,
+which is pushed into the table's scan, and their size. Keys that are small enough are broadcast;
+more of them take Spark's shuffle join, with the same result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.joins import join_null_safe
-from tiffin.session import estimated_bytes
+from tiffin.session import is_known_empty, materialize
 
-# A smaller table is shuffled sooner than a filter is built.
-LARGE_TABLE_BYTES = 1024**3
+# The most bytes of rows that are sent to every executor.
+BROADCAST_BYTES = 32 * 1024 * 1024
 
-# The filter is a table of at most this many 64-bit words, whatever the size of the batch. Ten
-# million keys let about 1% of the other rows pass.
-FILTER_WORDS = 2**21
-_BITS_PER_KEY = 3
+_BYTES_PER_ROW = 32
 
 
-def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A superset of the rows of ``table`` whose keys occur in ``batch``, which is read again."""
-    if estimated_bytes(table) < LARGE_TABLE_BYTES:
-        return table
-    digest = F.xxhash64(*[F.col(key).cast(table.schema[key].dataType) for key in keys])
-    word, bits = F.shiftrightunsigned(digest, 32).bitwiseAND(FILTER_WORDS - 1), _bits(digest)
-    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_occur = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return table.join(F.broadcast(words), may_occur, "left_semi")
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark ``rows``, which are read once more, for broadcast if they measure small enough."""
+    return _hinted(rows, rows.agg(_measured_bytes()).first()[0])
 
 
 def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exactly the rows of ``table`` whose keys occur in ``batch``; null equals null."""
-    wanted = batch.select(*keys).distinct()
-    return join_null_safe(narrowed(table, batch, keys), wanted, keys, "left_semi")
+    """The rows of ``table`` whose keys occur in ``batch``, which is read twice; null equals null."""
+    if is_known_empty(table):
+        return table
+    wanted, first = batch.select(*keys).distinct(), F.col(keys[0])
+    # The ends travel as text, because Python would read a time in the machine's zone.
+    size, has_null, *ends = wanted.agg(
+        _measured_bytes(),
+        F.bool_or(first.isNull()),
+        F.min(first).cast("string"),
+        F.max(first).cast("string"),
+    ).first()
+    in_range = first.between(*[F.lit(end).cast(wanted.schema[0].dataType) for end in ends])
+    candidates = table.where(in_range | first.isNull() if has_null else in_range)
+    return join_null_safe(candidates, _hinted(wanted, size), keys, "left_semi")
 
 
 def absent_from(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``batch`` whose keys ``table`` lacks."""
-    return batch.join(narrowed(table, batch, keys), [*keys], "left_anti")
+    """The rows of ``batch`` whose keys ``table`` lacks; ``batch`` is computed once."""
+    if is_known_empty(table):
+        return batch
+    batch = materialize(batch)
+    return batch.join(matching(table.select(*keys), batch, keys), [*keys], "left_anti")
+
+
+def _measured_bytes() -> Column:
+    return F.zeroifnull(F.sum(F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ROW))
 
 
-def _bits(digest: Column) -> Column:
-    """A word with a few bits set, each chosen by six bits of the digest."""
-    places = [F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
-    masks = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
-    return reduce(lambda word, mask: word.bitwiseOR(mask), masks)
+def _hinted(rows: DataFrame, size: int) -> DataFrame:
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows

@@ -102,6 +102,10 @@ class OrderedGroups:
         """Add ``value`` as of the row after; null for the last of a group."""
         return self._neighbour(name, value, backwards=True)
 
+    def with_columns(self, columns: Mapping[str, Column]) -> OrderedGroups:
+        """Add or replace columns that are no part of the keys or the order."""
+        return self._each(lambda part: part.withColumns(dict(columns)))
+
     def where(self, condition: Column) -> OrderedGroups:
         """Keep the rows that meet ``condition``; later steps see only those."""
         return self._each(lambda part: part.where(condition))
@@ -163,24 +167,28 @@ class OrderedGroups:
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Number all rows ``after + 1``, ``after + 2``, ... in ``order``, without a global window.
+    """Number all rows ``after + 1``, ``after + 2``, ... in ``order``, without a global window."""
+    ranges = rows.repartitionByRange(*order).withColumn(name, F.lit(None).cast("bigint"))
+    return fill_numbers(ranges, order, name, after)
+
+
+def fill_numbers(rows: DataFrame, order: Sequence[str], name: str, after: int) -> DataFrame:
+    """Number the rows in which ``name`` is null from ``after + 1`` on, without gaps or a shuffle.
 
-    Only the size of each slice is collected.
+    The numbers rise from partition to partition, and in ``order`` inside each. The rows are stored
+    first, so a retried task gives the same numbers. Only one count per partition is collected.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns(
-            {
-                _SLICE: F.spark_partition_id(),
-                name: F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK),
-            }
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    placed = materialize(
+        rows.sortWithinPartitions(F.isnotnull(name), *order).withColumns(
+            {_SLICE: F.spark_partition_id(), "_position": position}
         )
     )
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    sizes = dict(placed.where(F.isnull(name)).groupBy(_SLICE).count().collect())
     earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     firsts = ",".join(f"{first}L" for first in accumulate(earlier_sizes, initial=after + 1))
-    return sliced.withColumn(name, F.expr(f"array({firsts})[{_SLICE}]") + F.col(name)).drop(_SLICE)
+    number = F.coalesce(name, F.expr(f"array({firsts})[{_SLICE}] + _position"))
+    return placed.withColumn(name, number).drop(_SLICE, "_position")
 
 
 def _with_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:

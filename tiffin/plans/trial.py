@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.merge import label_actions
 from tiffin.sources.catalog import DEFAULT_CUTOFF, Sources
-from tiffin.storage.warehouse import Table, Warehouse
+from tiffin.storage.table import Table
+from tiffin.storage.warehouse import Warehouse
 
 Job = Callable[[Warehouse, Sources], object]
 

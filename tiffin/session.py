@@ -143,6 +143,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def is_known_empty(rows: DataFrame) -> bool:
+    """Whether Catalyst can tell, without running anything, that there are no rows."""
+    most_rows = rows._jdf.queryExecution().optimizedPlan().maxRows()
+    return most_rows.isDefined() and most_rows.get() == 0
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to idle cores, ahead of work that is heavy per row.
 

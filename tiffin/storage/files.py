@@ -19,10 +19,22 @@ class Folder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def last_match(self, pattern: str) -> str | None:
-        """The file name that sorts last among those matching the glob, if any."""
-        matches = self._file_system.globStatus(self._at(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def exists(self, name: str) -> bool:
+        return self._file_system.exists(self._at(name))
+
+    def children(self, name: str) -> list[str]:
+        """The names in a subfolder, without those that Spark's readers skip as hidden."""
+        if not self.exists(name):
+            return []
+        names = (child.getPath().getName() for child in self._file_system.listStatus(self._at(name)))
+        return sorted(child for child in names if not child.startswith((".", "_")))
+
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files under a subfolder."""
+        return self._file_system.getContentSummary(self._at(name)).getLength()
+
+    def remove(self, name: str) -> None:
+        self._file_system.delete(self._at(name), True)
 
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._at(name))
@@ -33,7 +45,7 @@ class Folder:
 
     def require_empty(self) -> None:
         """Raise ``FileExistsError`` if the folder already holds anything."""
-        if self.last_match("*") is not None:
+        if self.children(""):
             raise FileExistsError(self.root)
 
     def create(self, name: str, content: bytes) -> None:

@@ -1,68 +1,49 @@
 """Parquet tables that change all or nothing, together with their load state.
 
-Data files are never modified. A load writes new files and then publishes one small JSON
-manifest, which lists the files of the new version and holds the cursors to resume from. Readers
-only follow manifests, so a load that stops halfway is invisible, and every earlier version stays
-readable. Each table has one writer at a time.
+Data files are never modified. A load writes new parts and then publishes one small JSON
+manifest, which lists the parts of the new version and holds the cursors to resume from. Readers
+only follow manifests, so a load that stops halfway is invisible, and earlier versions stay
+readable until they are expired. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tiffin.operators.joins import join_null_safe
 from tiffin.operators.keys import fill_keys, last_key
-from tiffin.operators.narrowing import matching
 from tiffin.session import scratch_folder
 from tiffin.storage.files import Folder
+from tiffin.storage.table import (
+    DELETED,
+    SEQUENCE,
+    Table,
+    last_sequence,
+    new_part,
+    read_changes,
+    read_parts,
+    split_parts,
+    write_part,
+)
 
 logger = logging.getLogger(__name__)
 
-ROW_GROUP_OPTION = "parquet.block.size"
+# A table with more parts of one kind than this merges its youngest.
+MAX_PARTS = 16
 
-# Raw JSON is slow to parse for its compressed size; small row groups let many tasks share a file.
-JSON_ROW_GROUP_BYTES = 4 * 1024**2
+# The files that a version may have: its manifest, a compacted form of it, and a mark of expiry.
+_PUBLISHED, _COMPACTED, _EXPIRED = "json", "compacted.json", "expired"
 
 
-@dataclass(frozen=True)
-class Table:
-    """A declared table, named ``layer.table``.
-
-    A table with an ``owner`` (its rejects, say) is published in the owner's manifest. A
-    ``partition`` is a folder name and the SQL expression that divides the rows into folders.
-    ``row_group_bytes`` is the least that one task of a reader has to take on.
-    """
-
-    name: str
-    columns: str
-    key: tuple[str, ...] = ()
-    owner: Table | None = None
-    partition: tuple[str, str] | None = None
-    row_group_bytes: int = 32 * 1024**2
-
-    @cached_property
-    def schema(self) -> StructType:
-        return StructType.fromDDL(self.columns)
-
-    @property
-    def folder(self) -> str:
-        return self.name.replace(".", "/")
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns, by name, in the declared types."""
-        return rows.selectExpr(
-            *[f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.schema]
-        )
+class ExpiredVersion(LookupError):
+    """The version is no longer kept."""
 
 
 @dataclass(frozen=True)
@@ -70,6 +51,7 @@ class Snapshot:
     """One published version; version 0 is the table before its first load."""
 
     version: int = 0
+    # The parts of the table and of those it owns, by name, oldest first.
     files: Mapping[str, Sequence[str]] = field(default_factory=dict)
     state: Mapping[str, Any] = field(default_factory=dict)
 
@@ -80,6 +62,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, root)
+        self._own_parts: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -87,25 +70,30 @@ class Warehouse:
         return cls(spark, scratch_folder(spark))
 
     def snapshot(self, table: Table, version: int | None = None) -> Snapshot:
-        """The given version, by default the last."""
+        """The given version, by default the last. An expired one raises ``ExpiredVersion``."""
         if version is None:
-            last = self.folder.last_match(_manifest(table, "*"))
-            version = int(last.partition(".")[0]) if last else 0
+            version = self._last_version(table)
+        elif self.is_expired(table, version):
+            raise ExpiredVersion(f"version {version} of {table.name} has expired")
         if version == 0:
             return Snapshot()
-        return Snapshot(version, **json.loads(self.folder.read_text(_manifest(table, version))))
+        form = _COMPACTED if self._has(table, version, _COMPACTED) else _PUBLISHED
+        content = self.folder.read_text(_version_file(table, version, form))
+        return Snapshot(version, **json.loads(content))
+
+    def is_expired(self, table: Table, version: int) -> bool:
+        return self._has(table, version, _EXPIRED)
 
     def read(self, table: Table, version: int | None = None) -> DataFrame:
         """The published rows. Later loads do not change the returned frame."""
-        return self.read_files(table, self.snapshot(table, version).files.get(table.name, ()))
+        return self.read_parts(table, self.snapshot(table, version).files.get(table.name, ()))
+
+    def read_parts(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        return read_parts(self.spark, table, self.folder.path(table.folder), parts)
 
-    def read_files(self, table: Table, files: Sequence[str]) -> DataFrame:
-        """Some files of a table. Catalyst knows that none is no rows, and drops joins with them."""
-        if not files:
-            nulls = [f"NULL AS `{name}`" for name in table.schema.names]
-            return table.conform(self.spark.range(0).limit(0).selectExpr(*nulls))
-        paths = [self.folder.path(f"{table.folder}/{name}") for name in files]
-        return self.spark.read.schema(table.schema).parquet(*paths)
+    def write_part(self, table: Table, rows: DataFrame, part: str) -> None:
+        self._own_parts.add(f"{table.folder}/{part}")
+        write_part(table, rows, self.folder.path(f"{table.folder}/{part}"))
 
     def create_views(self, tables: Iterable[Table]) -> None:
         """Let SQL read the published tables; ``dds.dm_users`` becomes the view ``dds_dm_users``."""
@@ -123,30 +111,79 @@ class Warehouse:
         load.publish()
 
     def roll_back(self, table: Table, version: int) -> None:
-        """Publish the files and load state of an earlier version again; no data is read."""
-        last = self.snapshot(table).version
+        """Publish the parts and load state of an earlier version again; no data is read."""
+        last = self._last_version(table)
         if not 0 <= version <= last:
             raise ValueError(f"{table.name} has no version {version}; its last is {last}")
         earlier = self.snapshot(table, version)
         self.commit(table, Snapshot(last + 1, earlier.files, earlier.state))
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the small files of many loads as large ones; rows and state stay.
+    def compact(self, table: Table, *owned: Table) -> None:
+        """Rewrite the last version of a table, and of ``owned`` ones, as one part each.
 
-        Each file gets one range of keys. Where keys grow with time, later upserts then touch few.
+        Rows, state and the version's number stay, and a compacted version is left alone. Each
+        file gets one range of keys, so that filters on the key skip most files.
         """
-        load = self.begin(table.owner or table)
-        rows = load.read(table)
-        arranged = rows.repartitionByRange(*table.key) if table.key else rows.hint("rebalance")
-        load.replace(arranged, table)
-        load.publish()
+        load = self.begin(table)
+        if load.is_first or self._has(table, load.version, _COMPACTED):
+            return
+        for member in (table, *owned):
+            load.rewrite(member)
+        self._create(table, load.as_snapshot(load.version), _COMPACTED)
+
+    def expire(self, table: Table, keep: int) -> list[str]:
+        """Expire all but the newest ``keep`` versions; no load of the table may be running.
+
+        Of the parts that only expired versions or abandoned loads used, those that this object
+        wrote are deleted. The paths of the others are returned, for the storage's owner to remove.
+        """
+        if keep < 1:
+            raise ValueError("the last version must be kept")
+        last = self._last_version(table)
+        oldest = first_unmarked = max(last - keep, 0) + 1
+        while first_unmarked > 1 and not self.is_expired(table, first_unmarked - 1):
+            first_unmarked -= 1
+        for version in range(first_unmarked, oldest):
+            self.folder.create(_version_file(table, version, _EXPIRED), b"")
+
+        kept = [version for version in range(oldest, last + 1) if not self.is_expired(table, version)]
+        unused = self._unused_parts(table, [self.snapshot(table, version) for version in kept])
+        for part in unused & self._own_parts:
+            self.folder.remove(part)
+        return sorted(map(self.folder.path, unused - self._own_parts))
 
     def commit(self, table: Table, snapshot: Snapshot) -> None:
         """Publish a version; raise ``FileExistsError`` if another load published it first."""
-        content = json.dumps({"files": snapshot.files, "state": snapshot.state}, sort_keys=True)
-        self.folder.create(_manifest(table, snapshot.version), content.encode())
+        self._create(table, snapshot, _PUBLISHED)
         logger.info("published %s version %d: %s", table.name, snapshot.version, snapshot.state)
 
+    def _create(self, table: Table, snapshot: Snapshot, form: str) -> None:
+        content = json.dumps({"files": snapshot.files, "state": snapshot.state}, sort_keys=True)
+        self.folder.create(_version_file(table, snapshot.version, form), content.encode())
+
+    def _has(self, table: Table, version: int, form: str) -> bool:
+        return self.folder.exists(_version_file(table, version, form))
+
+    def _last_version(self, table: Table) -> int:
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self._has(table, version, _PUBLISHED)
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
+    def _unused_parts(self, table: Table, kept: Sequence[Snapshot]) -> set[str]:
+        folders, used = {table.folder}, set()
+        for snapshot in kept:
+            for name, parts in snapshot.files.items():
+                folders.add(folder := Table(name, "").folder)
+                used |= {f"{folder}/{part.partition('/')[0]}" for part in parts}
+        stored = {f"{folder}/{name}" for folder in folders for name in self.folder.children(folder)}
+        return stored - used
+
 
 class Load:
     """Unpublished changes to a table and to the tables that it owns.
@@ -158,108 +195,141 @@ class Load:
         self.warehouse = warehouse
         self.table = table
         self._base = warehouse.snapshot(table)
-        self._files = dict(self._base.files)
+        self._parts = dict(self._base.files)
 
     @property
     def state(self) -> Mapping[str, Any]:
         """The load state that was published last."""
         return self._base.state
 
+    @property
+    def version(self) -> int:
+        """The version that this load starts from."""
+        return self._base.version
+
     @property
     def is_first(self) -> bool:
         """Whether the table has never been published."""
-        return self._base.version == 0
+        return self.version == 0
 
     def read(self, table: Table | None = None) -> DataFrame:
         """The rows as they stand in this load."""
         table = table or self.table
-        return self.warehouse.read_files(table, self._files_of(table))
+        return self.warehouse.read_parts(table, self._parts_of(table))
 
     def with_keys(self, rows: DataFrame) -> DataFrame:
         """``rows`` with a new surrogate wherever ``id`` is null."""
-        after = last_key(self.read()) if self._files_of(self.table) else 0
+        after = last_key(self.read()) if self._parts_of(self.table) else 0
         return fill_keys(rows, self.table.key, after)
 
     def append(self, rows: DataFrame, table: Table | None = None) -> DataFrame:
-        """Add rows, and return them as written."""
+        """Add rows, whose keys the table must lack, and return them as written."""
         table = table or self.table
-        written = self._write(rows, table)
-        self._files[table.name] = [*self._files_of(table), *written]
-        return self.warehouse.read_files(table, written)
+        if last_sequence(self._parts_of(table)):
+            return self.upsert(rows, table)
+        return self._add(table, table.conform(rows), new_part())
 
     def replace(self, rows: DataFrame, table: Table | None = None) -> DataFrame:
         """Replace all rows, and return the new ones as written."""
-        self._files[(table or self.table).name] = []
+        self._parts[(table or self.table).name] = []
         return self.append(rows, table)
 
     def replace_partition(self, value: str, rows: DataFrame) -> None:
         """Replace one partition by its share of ``rows``; the other folders stay as they are."""
-        name, expression = self.table.partition
-        self._files[self.table.name] = [
-            file for file in self._files_of(self.table) if f"/{name}={value}/" not in file
-        ]
-        self.append(rows.where(F.expr(expression) == value))
+        table, (name, expression) = self.table, self.table.partition
+        inside = F.expr(expression) == value
+        plain, changes = split_parts(self._parts_of(table))
+        if changes:
+            self.upsert(rows.where(inside), delete=self.read().where(inside))
+            return
+
+        def partitions(part: str) -> list[str]:
+            if "/" in part:
+                return [part]
+            return [f"{part}/{c}" for c in self.warehouse.folder.children(f"{table.folder}/{part}")]
+
+        folders = [folder for part in plain for folder in partitions(part)]
+        self._parts[table.name] = [f for f in folders if f"{name}={value}" not in f.split("/")]
+        self._write(table, table.conform(rows.where(inside)), new_part())
 
     def upsert(
         self, rows: DataFrame, table: Table | None = None, delete: DataFrame | None = None
     ) -> DataFrame:
         """Insert ``rows`` in place of the stored rows with their keys, and return them as written.
 
-        Null keys match each other. Stored rows with a key in ``delete`` go too. Only the files
-        that hold a replaced row are rewritten.
+        Null keys match each other. Stored rows with a key in ``delete`` go too. Only the batch is
+        written, and the stored rows are not read.
         """
         table = table or self.table
-        earlier = self._files_of(table)
-        written = self.append(rows, table)
-        if not earlier:
-            return written
-
-        keys = written.select(*table.key)
+        if not self._parts_of(table):
+            return self.append(rows, table)
+        changes = rows.select(*table.schema.names, F.lit(False).alias(DELETED))
         if delete is not None:
-            keys = keys.unionByName(delete.select(*table.key))
-        located = self.warehouse.read_files(table, earlier).select(
-            *table.key, "_metadata.file_path"
-        )
-        hits = matching(located, keys, table.key).select("file_path").distinct()
-        touched = {_relative(table, hit.file_path) for hit in hits.collect()}
-        if touched:
-            self._files[table.name] = [f for f in self._files_of(table) if f not in touched]
-            outdated = self.warehouse.read_files(table, sorted(touched))
-            self.append(join_null_safe(outdated, keys, table.key, "left_anti"), table)
-        return written
+            deletes = delete.select(*table.key, F.lit(True).alias(DELETED))
+            changes = changes.unionByName(deletes, allowMissingColumns=True)
+        sequence = last_sequence(self._parts_of(table)) + 1
+        changes = table.conform(changes, f"{sequence}L AS {SEQUENCE}", DELETED)
+        return self._add(table, changes, new_part(sequence))
+
+    def rewrite(self, table: Table) -> None:
+        """Put all rows of a table into one new part, arranged by key."""
+        rows = self.read(table)
+        arranged = rows.repartitionByRange(*table.key) if table.key else rows.hint("rebalance")
+        self.replace(arranged, table)
+
+    def as_snapshot(self, version: int, state: Mapping[str, Any] | None = None) -> Snapshot:
+        return Snapshot(version, self._parts, {**self.state, **(state or {})})
 
     def publish(self, state: Mapping[str, Any] | None = None) -> None:
         """Make all changes visible at once, with ``state`` laid over the stored load state."""
-        snapshot = Snapshot(self._base.version + 1, self._files, {**self.state, **(state or {})})
-        self.warehouse.commit(self.table, snapshot)
+        self.warehouse.commit(self.table, self.as_snapshot(self.version + 1, state))
 
     def skip(self) -> None:
         """End a load that found nothing new. Only the very first publishes, an empty table."""
         if self.is_first:
             self.publish()
 
-    def _files_of(self, table: Table) -> Sequence[str]:
+    def _parts_of(self, table: Table) -> Sequence[str]:
         if self.table not in (table, table.owner):
             raise ValueError(f"{table.name} is not published with {self.table.name}")
-        return self._files.get(table.name, ())
-
-    def _write(self, rows: DataFrame, table: Table) -> list[str]:
-        path = self.warehouse.folder.path(f"{table.folder}/{uuid.uuid4().hex}")
-        rows = table.conform(rows)
-        writer = rows.write
-        if table.partition is not None:
-            name, expression = table.partition
-            divided = rows.withColumn(name, F.expr(expression)).hint("rebalance", name)
-            writer = divided.write.partitionBy(name)
-        writer.option(ROW_GROUP_OPTION, table.row_group_bytes).parquet(path)
-        files = self.warehouse.spark.read.schema(table.schema).parquet(path).inputFiles()
-        return sorted(_relative(table, file) for file in files)
+        return self._parts.get(table.name, ())
 
+    def _add(self, table: Table, rows: DataFrame, part: str) -> DataFrame:
+        self._write(table, rows, part)
+        self._limit_parts(table)
+        return self.warehouse.read_parts(table, [part])
 
-def _manifest(table: Table, version: int | str) -> str:
-    name = f"{version:010d}" if isinstance(version, int) else version
-    return f"{(table.owner or table).folder}/_versions/{name}.json"
+    def _write(self, table: Table, rows: DataFrame, part: str) -> None:
+        earlier = self._parts_of(table)
+        self.warehouse.write_part(table, rows, part)
+        self._parts[table.name] = [*earlier, part]
 
+    def _limit_parts(self, table: Table) -> None:
+        """Merge the youngest parts, back to the oldest one that the later ones outweigh.
 
-def _relative(table: Table, path: str) -> str:
-    return path.rpartition(f"/{table.folder}/")[2]
+        A part at least doubles when it is merged for its size, so a row is rewritten only a few
+        times. The whole table is rewritten once its changes have grown to half its size.
+        """
+        parts, warehouse = self._parts_of(table), self.warehouse
+        plain, changes = split_parts(parts)
+        young = changes or plain
+        if len(young) <= MAX_PARTS:
+            return
+        sizes = {part: warehouse.folder.size(f"{table.folder}/{part}") for part in parts}
+
+        def total(some: Sequence[str]) -> int:
+            return sum(sizes[part] for part in some)
+
+        if 2 * total(changes) >= total(plain):
+            self.rewrite(table)
+            return
+        outweighed = (n for n, part in enumerate(young[:-2]) if sizes[part] <= total(young[n + 1 :]))
+        merged = young[next(outweighed, -2) :]
+        read, sequence = (read_changes, last_sequence(merged)) if changes else (read_parts, None)
+        rows = read(warehouse.spark, table, warehouse.folder.path(table.folder), merged)
+        self._parts[table.name] = parts[: -len(merged)]
+        self._write(table, rows, new_part(sequence))
+
+
+def _version_file(table: Table, version: int, form: str) -> str:
+    return f"{(table.owner or table).folder}/_versions/{version:010d}.{form}"

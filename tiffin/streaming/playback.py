@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tiffin.functions.times import epoch_micros
 from tiffin.session import run_together, scratch_folder
 from tiffin.sources.catalog import Sources
-from tiffin.storage.warehouse import JSON_ROW_GROUP_BYTES, ROW_GROUP_OPTION, Warehouse
+from tiffin.storage.table import JSON_ROW_GROUP_BYTES, ROW_GROUP_OPTION
+from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming import bonuses, marts, orders
 from tiffin.streaming.runner import Stream
 

@@ -10,7 +10,8 @@ from tiffin.operators.joins import union_all
 from tiffin.operators.merge import merge_changes, newer
 from tiffin.operators.narrowing import absent_from, matching
 from tiffin.session import materialize
-from tiffin.storage.warehouse import Load, Table
+from tiffin.storage.table import Table
+from tiffin.storage.warehouse import Load
 
 
 def add_unseen(load: Load, table: Table, rows: DataFrame) -> DataFrame:
