@@ -16,6 +16,7 @@ from tiffin.operators.history import (
     lookup_as_known,
     states_before,
 )
+from tiffin.operators.plain_history import mark_plain
 from tiffin.session import materialize
 
 HISTORY = History(keys=("k",), attributes=("a", "b"))
@@ -163,19 +164,43 @@ def test_states_that_are_sent_over_and_over_replay_exactly(spark, as_on_a_cluste
     assert tuples(segmented) == tuples(HISTORY.apply(changes))
 
 
-@pytest.mark.parametrize(
-    "changes",
-    [
-        [("hot", day(1 + n / 100), f"name {n // 10}", 1) for n in range(4000)],
-        resent_states(3, 1000),
-    ],
-    ids=["in_order", "shuffled"],
-)
+def renames(*dirty):
+    """Changes of one key in time order, with some ``dirty`` ones among the first."""
+    changes = [("hot", day(1 + n / 100), f"name {n // 10}", 1) for n in range(4000)]
+    return [*changes[:15], *[("hot", *change) for change in dirty], *changes[15:]]
+
+
+CROWDED = {
+    "in_order": renames(),
+    "shuffled": resent_states(3, 1000),
+    "early_null": renames((day(1.145), None, 1)),
+    "early_null_that_takes_effect": renames((day(1.145), None, 2)),
+    "dated_ahead": renames((day(900), "ahead", 1)),
+    "repeat_dated_ahead": renames((day(900), "name 1", 1)),
+}
+
+
+@pytest.mark.parametrize("changes", CROWDED.values(), ids=CROWDED)
 def test_a_crowded_key_replays_in_many_tasks(spark, settings, as_on_a_cluster, changes):
     settings({"spark.sql.shuffle.partitions": "32"})
     states = replace(HISTORY, steps_per_group=100).apply(as_changes(spark, changes))
+    states = materialize(states)
     per_task = [count for _, count in states.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < sum(per_task) / 4
+    assert tuples(states) == tuples(HISTORY.apply(as_changes(spark, changes)))
+
+
+def test_only_tangled_keys_are_left_to_the_replay(spark):
+    changes = {
+        "never changes": [(5, "x"), (3, "x"), (4, "x")],
+        "in order": [(1, "x"), (2, "y"), (4, "y"), (3, "z")],
+        "late": [(1, "x"), (4, "y"), (3, "z")],
+        "null": [(1, "x"), (2, None), (3, "x")],
+    }
+    rows = [(key, day(n), value, 1) for key, own in changes.items() for n, value in own]
+    steps = as_changes(spark, rows).selectExpr("*", "true AS is_change", "open_from AS stored_from")
+    plain = mark_plain(steps, ["k"], ["a", "b"]).where("is_plain")
+    assert set(tuples(plain, "k")) == {("never changes",), ("in order",)}
 
 
 @pytest.mark.parametrize("bucket_size", [4, 10_000], ids=["bucketed", "plain"])

@@ -23,8 +23,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from tiffin.functions.times import time_literal
-from tiffin.operators.joins import INTERVALS_PER_BUCKET, crowded_keys, lookup, lookup_by_buckets
+from tiffin.operators.joins import crowded_keys, lookup
+from tiffin.operators.point_in_time import INTERVALS_PER_BUCKET, lookup_by_buckets
 from tiffin.operators.narrowing import matching
+from tiffin.operators.plain_history import mark_plain, plain_states
 from tiffin.operators.replay import CHANGE, STATE_COLUMNS, STEP_COLUMNS, STORED, replay_partition
 from tiffin.operators.segments import STEP_ORDER, into_segments
 from tiffin.session import materialize
@@ -73,13 +75,15 @@ class History:
         crowded = crowded_keys(census, census.columns, self.steps_per_group)
         whole = F.lit(None).cast("timestamp_ntz")
         if crowded.isEmpty():
-            return self._replay(steps.withColumn("segment", whole))
+            return self._states(steps.withColumn("segment", whole))
 
         steps = materialize(lookup(steps, crowded, census.columns))
         is_crowded = F.col("row_count").isNotNull()
-        segmented = into_segments(steps.where(is_crowded), self.keys, self.attributes)
+        segmented = into_segments(
+            steps.where(is_crowded), self.keys, self.attributes, self.gap, self.steps_per_group
+        )
         ordinary = steps.where(~is_crowded).withColumn("segment", whole)
-        return self._replay(ordinary.unionByName(segmented))
+        return self._states(ordinary.unionByName(segmented))
 
     def _steps(self, changes: DataFrame, versions: DataFrame | None) -> DataFrame:
         """Stored versions and changes in one shape, with the columns of ``STEP_ORDER``."""
@@ -103,7 +107,15 @@ class History:
             {"is_change": is_change, "stored_from": F.when(~is_change, F.col("open_from"))}
         )
 
-    def _replay(self, steps: DataFrame) -> DataFrame:
+    def _states(self, steps: DataFrame) -> DataFrame:
+        """Settle plain groups in the JVM and replay the others; both read the same shuffle."""
+        group = [*self.keys, "segment"]
+        marked = mark_plain(steps, group, self.attributes)
+        settled = plain_states(marked, group, self.attributes, self.gap).drop("segment")
+        return self._replay(marked.where("NOT is_plain"), group).unionByName(settled)
+
+    def _replay(self, steps: DataFrame, group: Sequence[str]) -> DataFrame:
+        """Each group of ``steps`` must lie in one partition."""
         types = {field.name: field.dataType for field in steps.schema}
         for name in STATE_COLUMNS:
             types[name] = LongType() if name.endswith("id") else TimestampNTZType()
@@ -116,10 +128,8 @@ class History:
             gap=self.gap // timedelta(microseconds=1),
             overwrite_empty=self.overwrite_empty,
         )
-        group = [*self.keys, "segment"]
         return (
-            steps.repartition(*group)
-            .sortWithinPartitions(*group, *STEP_ORDER)
+            steps.sortWithinPartitions(*group, *STEP_ORDER)
             .select(*group, *STEP_COLUMNS, *self.attributes)
             .mapInArrow(replay, schema)
         )

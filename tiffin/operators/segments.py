@@ -3,116 +3,192 @@
 What a change does depends on the changes that arrived before it, so a key replays in sequence. Two
 things are certain without a replay, though, and running maxima over sliced groups find them:
 
-* a change does nothing if an equal one has already set its values for that time and all later ones;
+* a change does nothing if the version that it falls in is known to agree with it;
 * a change opens a version if it is the latest so far and the last version is known to differ.
 
 No change reaches across the start of a version, so each certain start cuts the timeline in two.
+A segment that is still crowded is a history of its own, and is cut again. So a row that is dated
+far ahead is the latest only in the first pass, and a null casts doubt only on its own segment.
 Steps are the rows that ``history`` prepares for the replay.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import timedelta
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import epoch_micros
+from tiffin.operators.joins import crowded_keys, join_null_safe, union_all
 from tiffin.operators.ordered import OrderedGroups
 from tiffin.operators.replay import HAND_OVER
+from tiffin.session import materialize, materialize_as_table
 
 # Stored versions come first, by their start, then the changes by arrival.
 STEP_ORDER = ("is_change", "stored_from", "load_ts", "row_id")
 
+# What is still crowded after this many passes replays as it is.
+MAX_PASSES = 6
 
-def into_segments(steps: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
-    """Steps with the same effect as the given ones, each with the ``segment`` it replays in."""
-    marked = _mark_certainties(steps, keys, attributes)
-    needed = marked.where(~F.col("is_idle"))
-    return _assign_segments(needed, keys).select(*steps.columns, "segment")
+
+def into_segments(
+    steps: DataFrame, keys: Sequence[str], attributes: Sequence[str], gap: timedelta, limit: int
+) -> DataFrame:
+    """Steps with the same effect as the given ones, each with the ``segment`` it replays in.
+
+    Cutting stops when no segment has more than ``limit`` steps, or nothing more is certain.
+    """
+    group, finished = [*keys, "segment"], []
+    unset = F.lit(None).cast("timestamp_ntz")
+    pending = steps.withColumns({"segment": unset, "segment_end": unset})
+    for _ in range(MAX_PASSES):
+        marked = materialize(_mark_certainties(pending, group, attributes, gap))
+        if marked.where("is_cut OR is_idle").isEmpty():
+            break
+        cut = _assign_segments(marked.where("NOT is_idle"), group)
+        pending = materialize_as_table(cut.select(*pending.columns))
+        crowded = crowded_keys(pending, group, limit).select(*group)
+        if crowded.isEmpty():
+            break
+        finished.append(join_null_safe(pending, crowded, group, "left_anti"))
+        pending = join_null_safe(pending, crowded, group, "left_semi")
+    return union_all([*finished, pending]).drop("segment_end")
 
 
 def _mark_certainties(
-    steps: DataFrame, keys: Sequence[str], attributes: Sequence[str]
+    steps: DataFrame, group: Sequence[str], attributes: Sequence[str], gap: timedelta
 ) -> DataFrame:
-    """Add ``is_idle``, ``is_cut`` and ``span_end``, where the key's last version ends.
+    """Add ``is_idle``, ``is_cut``, the ``end`` of the last version, and a ``moment`` to place by.
 
     A *run* is an unbroken series of arrivals with the same values. Once one of them lies beyond
     everything from before the run, all versions from its time on agree with the run.
     """
-    moment, place, values = F.col("update_ts"), F.struct(*STEP_ORDER), F.struct(*attributes)
+    place, values = F.struct(*STEP_ORDER), F.struct(*attributes)
+    moment, end, acts = F.col("update_ts"), F.col("end"), F.col("acts")
     previous, latest, run, covered = map(F.col, ("previous", "latest", "run", "covered"))
-
-    def record(condition: Column, **fields: Column) -> Column:
-        return F.when(condition, F.struct(*[value.alias(name) for name, value in fields.items()]))
+    applies, is_hand_over = F.col("is_change") & acts, F.col("kind") == HAND_OVER
 
     history_so_far = {
-        "previous": record(_in_span(), place=place, values=values, moment=moment),
-        "latest": record(_in_span(), moment=moment, place=place),
-        "span_end": F.col("open_to"),
-        **{f"had_null_{name}": F.col(name).isNull() for name in attributes},
+        "previous": _record(acts, place=place, values=values, moment=moment),
+        "latest": _record(acts, moment=moment, place=place),
+        "had_blank": acts & _all(F.isnull(name) for name in attributes),
+        **{f"null_{name}": F.when(acts & F.isnull(name), place) for name in attributes},
     }
-    starts_run = _in_span() & ~values.eqNullSafe(previous["values"])
-    new_run = record(starts_run, start=place, floor=latest["moment"])
+    starts_run = acts & ~values.eqNullSafe(previous["values"])
+    new_run = _record(starts_run, start=place, floor=latest["moment"])
     own_run = F.coalesce(new_run, run)
-    is_beyond = _in_span() & (own_run["floor"].isNull() | (moment >= own_run["floor"]))
-    cover = record(is_beyond, run=own_run["start"], reach=-epoch_micros(moment))
+    is_beyond = acts & (own_run["floor"].isNull() | (moment >= own_run["floor"]))
+    cover = _record(is_beyond, run=own_run["start"], reach=-epoch_micros(moment))
+
+    # The change falls in the last version, and that agrees with the arrival before.
+    meets_known = applies & (latest["place"] >= run["start"]) & (moment > latest["moment"])
+    changed = {name: meets_known & (F.col(name) != previous["values"][name]) for name in attributes}
+    last_changes = {f"changed_{name}": F.when(changed[name], place) for name in attributes}
     rows = (
-        OrderedGroups.of(steps, keys, STEP_ORDER)
+        _with_ends(steps, group, gap)
         .with_earlier(maxima=history_so_far)
         .with_earlier(maxima={"run": new_run})
-        .with_earlier(maxima={"covered": cover})
+        .with_earlier(maxima={"covered": cover, **last_changes})
         .rows
     )
 
-    # A version that holds a null differs from nothing there, so that attribute proves no change.
-    differences = [
-        (F.col(name) != previous["values"][name]) & ~F.col(f"had_null_{name}")
-        for name in attributes
-    ]
-    last_version_is_known = latest["place"] >= run["start"]
-    is_cut = last_version_is_known & (moment > latest["moment"]) & reduce(or_, differences)
-    is_idle = ~starts_run & ((covered >= cover) | (moment == previous["moment"]))
-    applies = F.col("is_change") & _in_span()
+    is_cut = _any(changed[name] & _holds_no_null(name, attributes) for name in attributes)
+    repeats = applies & ~starts_run & ((covered >= cover) | (moment == previous["moment"]))
+    only_omits = meets_known & _all(
+        F.isnull(name) | (F.col(name) == previous["values"][name]) for name in attributes
+    )
+    is_past_end = _in_span() & ~acts & ~is_hand_over & (moment > latest["moment"])
+    # A hand-over belongs with the version that was the last one when it arrived.
+    placed_at = F.when(is_hand_over, latest["moment"]).when(_in_span(), moment)
     return rows.select(
         *steps.columns,
-        "span_end",
-        (applies & is_idle).eqNullSafe(True).alias("is_idle"),
-        (applies & is_cut).eqNullSafe(True).alias("is_cut"),
+        end,
+        F.coalesce(placed_at, "open_from").alias("moment"),
+        (repeats | only_omits | is_past_end).eqNullSafe(True).alias("is_idle"),
+        is_cut.eqNullSafe(True).alias("is_cut"),
     )
 
 
-def _assign_segments(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each step the last stored start or cut at or before its time, as its ``segment``.
+def _with_ends(steps: DataFrame, group: Sequence[str], gap: timedelta) -> OrderedGroups:
+    """Add the ``end`` that the group's last version has when a step arrives, and if it ``acts``.
 
-    A cut acts in two segments: it ends the last version of the one before, and opens its own.
+    A first change opens its whole interval, so it is moved to the start of that.
     """
-    is_cut, moment = F.col("is_cut"), F.col("moment")
-    boundary = F.when(is_cut | ~F.col("is_change"), moment)
-    timed = steps.withColumn(
-        "moment", F.when(_in_span(), F.col("update_ts")).otherwise(F.col("open_from"))
+    is_hand_over, is_first = F.col("kind") == HAND_OVER, F.isnull("span_end")
+    earliest = _record(is_hand_over, rank=-epoch_micros("update_ts"), end=F.col("update_ts") - gap)
+    ends = {
+        "update_ts": F.when(is_first, F.col("open_from")).otherwise(F.col("update_ts")),
+        "end": F.least(F.coalesce("segment_end", "span_end"), "handed_over.end"),
+    }
+    reaches_a_version = is_first | F.expr("NOT is_change OR update_ts < end")
+    return (
+        OrderedGroups.in_slices(steps, group, STEP_ORDER)
+        .with_earlier(maxima={"span_end": F.col("open_to"), "handed_over": earliest})
+        .with_columns(ends)
+        .with_columns({"acts": ~is_hand_over & _in_span() & reaches_a_version})
     )
-    by_time = OrderedGroups.of(timed, keys, ["moment", *STEP_ORDER])
+
+
+def _holds_no_null(name: str, attributes: Sequence[str]) -> Column:
+    """Whether the last version is sure to have a value for an attribute.
+
+    A null in a version differs from nothing. It is gone once a later change has taken effect,
+    as it has if an attribute that was never null has changed since, or else every attribute.
+    """
+    own_null = F.col(f"null_{name}")
+    any_null = F.array_max(F.array(*[f"null_{other}" for other in attributes]))
+    by_one = _any(
+        F.isnull(f"null_{other}") & (F.col(f"changed_{other}") > own_null) for other in attributes
+    )
+    by_all = _all(F.col(f"changed_{other}") > any_null for other in attributes)
+    return own_null.isNull() | by_one | (by_all & ~F.col("had_blank"))
+
+
+def _assign_segments(steps: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Give each step the last stored start or cut at or before its moment, as its ``segment``.
+
+    A cut acts in two segments: it ends the last version of the one before, and opens its own.
+    """
+    is_cut, moment, end, kind = map(F.col, ("is_cut", "moment", "end", "kind"))
+    own_end = F.when(is_cut, end).otherwise(F.col("open_to"))
+    boundary = _record(is_cut | ~F.col("is_change"), segment=moment, segment_end=own_end)
+    by_time = OrderedGroups.in_slices(steps, group, ["moment", *STEP_ORDER])
     rows = by_time.with_earlier(maxima={"last_boundary": boundary}).rows
 
     def role(segment: Column, kind: Column, open_from: Column, open_to: Column) -> Column:
         return F.struct(
-            segment.alias("segment"),
+            segment["segment"].alias("segment"),
+            segment["segment_end"].alias("segment_end"),
             kind.alias("kind"),
             open_from.alias("open_from"),
             open_to.alias("open_to"),
         )
 
-    before, kind, end = F.col("last_boundary"), F.col("kind"), F.col("span_end")
+    before = F.coalesce("last_boundary", F.struct("segment", "segment_end"))
     plain = role(F.coalesce(boundary, before), kind, F.col("open_from"), F.col("open_to"))
     ending = role(before, F.lit(HAND_OVER), moment, end)
-    opening = role(moment, kind, moment, end)
+    opening = role(boundary, kind, moment, end)
     roles = F.when(is_cut, F.array(ending, opening)).otherwise(F.array(plain))
-    return rows.select(*rows.drop("kind", "open_from", "open_to").columns, F.inline(roles))
+    others = rows.drop("segment", "segment_end", "kind", "open_from", "open_to").columns
+    return rows.select(*others, F.inline(roles))
 
 
 def _in_span() -> Column:
     """False for a change outside the key's span, which at most opens the first version."""
     return F.expr("NOT is_change OR (open_from <= update_ts AND update_ts < open_to)")
+
+
+def _record(condition: Column, **fields: Column) -> Column:
+    return F.when(condition, F.struct(*[value.alias(name) for name, value in fields.items()]))
+
+
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)
+
+
+def _all(conditions: Iterable[Column]) -> Column:
+    return reduce(and_, conditions)
