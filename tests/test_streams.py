@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_specification
 from tests.rows import day, delivery, feed, frame, order, pulls, sources, transaction, tuples
-from tiffin.sources.catalog import EVENT_COLUMNS, Sources
+from tiffin.layers import tables
+from tiffin.sources.catalog import EVENT_COLUMNS, FEED_COLUMNS, Sources
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming import bonuses, marts, orders
+from tiffin.streaming.runner import MissingBatches
 
 ORDER_FREE_STREAMS = {
     "stream_bonus_lines_ingest": lambda fixed: bonuses.BONUS_LINES_STREAM,
@@ -109,3 +111,37 @@ def test_a_correction_reprices_the_month_and_an_emptied_group_disappears(spark,
         rows = pulls(spark, [(document, day(6 + batch_id)) for document in documents])
         stream.process(warehouse, sources(spark, deliverysystem_deliveries=rows), batch_id)
         assert tuples(warehouse.read(stream.table), "courier_key", "courier_order_sum") == expected
+
+
+def restaurants(spark, *numbers):
+    """Feed rows that each open the restaurant of their number, and arrive on that day."""
+    rows = [(n, f"r{n}", '{"name": "Made up"}', day(n), day(n)) for n in numbers]
+    return frame(spark, FEED_COLUMNS, rows)
+
+
+def test_after_a_rollback_the_stream_fails_and_a_new_checkpoint_catches_up(
+    spark, warehouse, tmp_path
+):
+    landing, stream = str(tmp_path / "landing"), orders.NAME_HISTORY_STREAM
+
+    def land_and_run(number):
+        restaurants(spark, number).write.parquet(f"{landing}/{stream.inputs[0]}", mode="append")
+        stream.start(warehouse, landing).awaitTermination()
+
+    land_and_run(1)
+    land_and_run(2)
+    warehouse.roll_back(stream.table, 1)
+    with pytest.raises(StreamingQueryException, match=MissingBatches.__name__):
+        land_and_run(3)
+    stream.start(warehouse, landing, checkpoint="again").awaitTermination()
+    assert tuples(warehouse.read(stream.table), "restaurant_key") == [("r1",), ("r2",), ("r3",)]
+    assert warehouse.read(tables.RESTAURANT_REJECTS).isEmpty()
+
+
+def test_a_row_that_lands_behind_the_cursor_is_quarantined_once(spark, warehouse):
+    for batch_id, numbers in enumerate([(1, 3), (1, 2, 4), (2,)]):
+        batch = sources(spark, ordersystem_restaurants=restaurants(spark, *numbers))
+        orders.NAME_HISTORY_STREAM.process(warehouse, batch, batch_id)
+    assert tuples(warehouse.read(tables.RESTAURANTS), "restaurant_key") == [("r1",), ("r3",), ("r4",)]
+    rejects = warehouse.read(tables.RESTAURANT_REJECTS)
+    assert tuples(rejects.selectExpr("id", "inline(problems)")) == [(2, "load_ts", "out_of_order")]

@@ -16,7 +16,8 @@ from tiffin.operators.history import (
     lookup_as_known,
     superseded_states,
 )
-from tiffin.operators.joins import lookup, lookup_at
+from tiffin.operators.joins import lookup
+from tiffin.operators.point_in_time import lookup_at
 from tiffin.session import materialize, run_together
 from tiffin.sources.order_system import restaurant_states
 from tiffin.storage.warehouse import Load, Warehouse
@@ -26,7 +27,6 @@ NAME_HISTORY = History(keys=("restaurant_key",), attributes=("restaurant_name",)
 PRODUCT_HISTORY = History(
     keys=("restaurant_key", "restaurant_from", "product_key"),
     attributes=("product_name", "product_price"),
-    overwrite_empty=False,
 )
 
 
@@ -99,6 +99,7 @@ def merge_names(load: Load, feed: DataFrame) -> None:
         load.warehouse.spark,
         lambda: load.upsert(load.with_keys(current_states(states))),
         lambda: load.append(superseded_states(states), tables.SUPERSEDED_RESTAURANTS),
+        lambda: load.append(feed, tables.APPLIED_RESTAURANT_ROWS),
     )
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from tiffin.operators.constraints import PROBLEMS_TYPE
 from tiffin.sources.catalog import (
     COLLECTIONS,
@@ -11,14 +13,14 @@ from tiffin.sources.catalog import (
     REPLY_COLUMNS,
     SOURCE_COLUMNS,
 )
-from tiffin.storage.warehouse import JSON_ROW_GROUP_BYTES, Table
+from tiffin.storage.table import JSON_ROW_GROUP_BYTES, Table
 
 REJECTED_DOCUMENT_COLUMNS = "row_id bigint, load_ts timestamp_ntz, object_value string"
 
 
-def rejects_of(table: Table, columns: str) -> Table:
+def rejects_of(table: Table, columns: str, *key: str) -> Table:
     """The quarantine of ``table``: refused rows with their problems, published with it."""
-    return Table(f"{table.name}_rejects", f"{columns}, problems {PROBLEMS_TYPE}", owner=table)
+    return Table(f"{table.name}_rejects", f"{columns}, problems {PROBLEMS_TYPE}", key, owner=table)
 
 
 def _staged(name: str, columns: str, *key: str) -> Table:
@@ -36,18 +38,18 @@ STG_BONUS = {
     name: _staged(f"bonussystem_{name}", SOURCE_COLUMNS[f"bonussystem_{name}"], "id")
     for name in ("events", "users", "ranks")
 }
-STG_BONUS_REJECTS = {name: rejects_of(table, table.columns) for name, table in STG_BONUS.items()}
+STG_BONUS_REJECTS = {
+    name: rejects_of(table, table.columns, "id") for name, table in STG_BONUS.items()
+}
 
-# The place on a page is null for pulls that did not come as pages.
-_PLACED_PULL_COLUMNS = f"{PULL_COLUMNS}, walk_id bigint, page_offset bigint, entry_no int"
+# A row has either its place on a page, or in ``pulled_ts`` the time of the pull that it came with.
+_PLACED_PULL_COLUMNS = (
+    f"{PULL_COLUMNS}, walk_id bigint, page_offset bigint, entry_no int, pulled_ts timestamp_ntz"
+)
 STG_PULLS = {name: _staged(f"deliverysystem_{name}", _PLACED_PULL_COLUMNS) for name in ENDPOINTS}
 STG_PAGE_REJECTS = {name: rejects_of(table, REPLY_COLUMNS) for name, table in STG_PULLS.items()}
 
-LOAD_SETTINGS = Table(
-    "stg.load_settings", "workflow_key string, workflow_settings string", key=("workflow_key",)
-)
-
-# Operational store: the delivery system's documents, typed and validated.
+# Operational store: documents, typed and, for the delivery system, validated.
 
 DELIVERY_COLUMNS = """
     delivery_id string, order_id string, order_ts timestamp_ntz, courier_id string, address string,
@@ -64,7 +66,19 @@ ODS = {
         key=("delivery_id",),
     ),
 }
-ODS_REJECTS = {name: rejects_of(table, REJECTED_DOCUMENT_COLUMNS) for name, table in ODS.items()}
+# These quarantines have versions and cursors of their own, so a reject changes no typed table.
+ODS_REJECTS = {
+    name: replace(rejects_of(table, REJECTED_DOCUMENT_COLUMNS), owner=None)
+    for name, table in ODS.items()
+}
+
+# Every staged row of the order feed, parsed once for all jobs that read it.
+TYPED_ORDER_FEED = Table(
+    "ods.orders_feed",
+    """id bigint, object_id string, update_ts timestamp_ntz, load_ts timestamp_ntz,
+    order_status string, order_ts timestamp_ntz, user_key string, restaurant_key string,
+    items array<struct<product_key:string,price:decimal(14,2),quantity:int>>""",
+)
 
 # Dimensional layer. A column ending in _key is a source's key, one ending in _id a surrogate;
 # update_ts and row_id name the feed row that a dimension row reflects.
@@ -106,6 +120,10 @@ SUPERSEDED_RESTAURANTS = Table(
     owner=RESTAURANTS,
 )
 
+# The feed rows that the restaurant dimension has taken, and those that came too late for it.
+APPLIED_RESTAURANT_ROWS = Table("dds.dm_restaurants_applied", "id bigint", ("id",), RESTAURANTS)
+RESTAURANT_REJECTS = rejects_of(RESTAURANTS, FEED_COLUMNS, "id")
+
 PRODUCTS = Table(
     "dds.dm_products",
     f"""id bigint, restaurant_id bigint, restaurant_key string, restaurant_from timestamp_ntz,
@@ -166,6 +184,31 @@ LEDGER_VIOLATIONS = Table(
     bad_value double""",
 )
 
+ORDER_SUMMARY = Table(
+    "cdm.order_summary",
+    """order_key string, order_status string, order_ts timestamp_ntz, user_key string,
+    user_name string, restaurant_key string, restaurant_name string, sales_rows bigint,
+    sales_sum decimal(28,2), bonus_payment_sum decimal(28,2), bonus_grant_sum decimal(28,2),
+    deliveries bigint, couriers bigint, delivered_sum decimal(28,2), tips_sum decimal(28,2),
+    rate_avg double""",
+    key=("order_key",),
+)
+
+# Bookkeeping.
+
+# Per layer, the cursors that its loads resume from.
+LOAD_SETTINGS = {
+    layer: Table(
+        f"{layer}.load_settings", "workflow_key string, workflow_settings string", ("workflow_key",)
+    )
+    for layer in ("stg", "ods", "dds")
+}
+
+ROW_ACCOUNT = Table(
+    "audit.row_account", "table_name string, load_date date, outcome string, row_count bigint"
+)
+LOST_ROWS = Table("audit.lost_rows", "table_name string, row_id bigint", owner=ROW_ACCOUNT)
+
 # The tables of a scheduled run, by name.
 WAREHOUSE_TABLES = {
     table.name: table
@@ -178,9 +221,12 @@ WAREHOUSE_TABLES = {
         *STG_BONUS_REJECTS.values(),
         *ODS.values(),
         *ODS_REJECTS.values(),
+        TYPED_ORDER_FEED,
         USERS,
         RESTAURANTS,
         SUPERSEDED_RESTAURANTS,
+        APPLIED_RESTAURANT_ROWS,
+        RESTAURANT_REJECTS,
         CALENDAR,
         COURIERS,
         PRODUCTS,
@@ -190,5 +236,11 @@ WAREHOUSE_TABLES = {
         SETTLEMENT_REPORT,
         COURIER_LEDGER,
         LEDGER_VIOLATIONS,
+        *LOAD_SETTINGS.values(),
     )
 }
+
+# Those, and the tables that are built on request.
+ALL_TABLES = WAREHOUSE_TABLES | {
+    table.name: table for table in (ORDER_SUMMARY, ROW_ACCOUNT, LOST_ROWS)
+}

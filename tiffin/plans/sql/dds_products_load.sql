@@ -15,7 +15,8 @@ WITH RECURSIVE entries AS MATERIALIZED (
     UNION ALL
     SELECT e.restaurant_key, e.restaurant_from, e.product_key, e.step, unnest(CASE
         WHEN ((e.product_name <> p.product_name OR e.product_price <> p.product_price)
-              AND p.active_from <= e.update_ts AND e.update_ts < p.active_to) IS NOT TRUE
+              AND (p.active_from = e.update_ts
+                   OR p.active_from < e.update_ts AND e.update_ts < p.active_to)) IS NOT TRUE
         THEN [{name: p.product_name, price: p.product_price, starts: p.active_from, ends: p.active_to}]
         WHEN e.update_ts = p.active_from
         THEN [{name: e.product_name, price: e.product_price, starts: p.active_from, ends: p.active_to}]

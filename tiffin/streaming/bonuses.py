@@ -18,7 +18,7 @@ from tiffin.layers.tables import rejects_of
 from tiffin.operators.constraints import null_problems, problem, problems
 from tiffin.operators.cursors import FIRST_ID_CURSOR
 from tiffin.operators.joins import lookup
-from tiffin.operators.narrowing import matching, narrowed
+from tiffin.operators.narrowing import absent_from, matching
 from tiffin.session import materialize, run_together
 from tiffin.sources.bonus_system import (
     TRANSACTION,
@@ -30,7 +30,8 @@ from tiffin.sources.bonus_system import (
 )
 from tiffin.sources.catalog import EVENT_COLUMNS, Sources
 from tiffin.sources.order_system import CLOSED, order_states
-from tiffin.storage.warehouse import Load, Table
+from tiffin.storage.table import Table
+from tiffin.storage.warehouse import Load
 from tiffin.streaming.runner import Stream
 from tiffin.streaming.state import add_unseen
 
@@ -78,11 +79,17 @@ _PAYMENTS = Table(
     owner=MATCHES,
 )
 
+LIVE_TABLES = (
+    *(BONUS_LINES, BONUS_LINE_REJECTS, _INGESTED_EVENTS),
+    *(WINDOW_TOTALS, _COUNTED_EVENTS),
+    *(MATCHES, _CLOSINGS, _PAYMENTS),
+)
+
 
 def ingest_lines(load: Load, batch: Sources) -> None:
     """Append the typed lines of unseen transactions; quarantine invalid and malformed events."""
     events = batch["bonussystem_events"].distinct()
-    unseen = events.join(load.read(_INGESTED_EVENTS), "id", "left_anti")
+    unseen = absent_from(events, load.read(_INGESTED_EVENTS), ["id"])
     parsed = materialize(read_fields(unseen, "event_value", TRANSACTION_FIELDS))
 
     is_malformed = F.col("event_value").isNotNull() & ~F.col(IS_OBJECT)
@@ -137,8 +144,8 @@ def match_closings(load: Load, batch: Sources) -> None:
         lambda: add_unseen(load, _CLOSINGS, closings),
         lambda: add_unseen(load, _PAYMENTS, payments),
     )
-    all_payments = narrowed(load.read(_PAYMENTS), new_closings, ["order_key"])
-    old_closings = narrowed(old_closings, new_payments, ["order_key"])
+    all_payments = matching(load.read(_PAYMENTS), new_closings, ["order_key"])
+    old_closings = matching(old_closings, new_payments, ["order_key"])
     load.append(
         _nearby(new_closings, all_payments).unionByName(_nearby(old_closings, new_payments))
     )

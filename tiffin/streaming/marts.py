@@ -18,12 +18,13 @@ from tiffin.sources.bonus_system import PAYMENTS_TYPE, bonus_lines, transactions
 from tiffin.sources.catalog import Sources
 from tiffin.sources.delivery_system import DELIVERIES, only_valid
 from tiffin.sources.order_system import RECENCY, latest_orders
-from tiffin.storage.warehouse import Load, Table
+from tiffin.storage.table import Table
+from tiffin.storage.warehouse import Load
 from tiffin.streaming.runner import Stream
 from tiffin.streaming.state import add_unseen, groups_of, keep_newer
 
 LIVE_LEDGER = replace(tables.COURIER_LEDGER, name="live.courier_ledger")
-LIVE_LEDGER_REJECTS = tables.rejects_of(LIVE_LEDGER, tables.REJECTED_DOCUMENT_COLUMNS)
+LIVE_LEDGER_REJECTS = tables.rejects_of(LIVE_LEDGER, tables.REJECTED_DOCUMENT_COLUMNS, "row_id")
 _DELIVERIES = Table(
     "live.courier_ledger_deliveries",
     """delivery_id string, load_ts timestamp_ntz, row_id bigint, order_key string,
@@ -49,6 +50,8 @@ _EVENTS = Table(
     owner=LIVE_REPORT,
 )
 
+LIVE_TABLES = (LIVE_LEDGER, LIVE_LEDGER_REJECTS, _DELIVERIES, LIVE_REPORT, _ORDERS, _EVENTS)
+
 
 def ledger_stream(fixed: Sources) -> Stream:
     """The courier ledger from streamed deliveries, with couriers and orders as they are now."""
@@ -67,7 +70,7 @@ def ledger_stream(fixed: Sources) -> Stream:
             changed, _ = run_together(
                 load.warehouse.spark,
                 lambda: keep_newer(load, _DELIVERIES, placed, ["load_ts", "row_id"]),
-                lambda: load.append(DELIVERIES.rejects(typed), LIVE_LEDGER_REJECTS),
+                lambda: add_unseen(load, LIVE_LEDGER_REJECTS, DELIVERIES.rejects(typed)),
             )
         groups = groups_of(changed, "delivery_id", LIVE_LEDGER.key, before, changed)
         deliveries = matching(load.read(_DELIVERIES), groups, LIVE_LEDGER.key)
@@ -91,7 +94,7 @@ def settlement_stream(fixed: Sources) -> Stream:
         changed = amended.select("order_key").union(paid.select("order_key"))
         groups = groups_of(changed, "order_key", LIVE_REPORT.key, before, amended)
         settled = load.read(_ORDERS).where("settlement_date IS NOT NULL")
-        orders = matching(settled, groups, LIVE_REPORT.key)
+        orders = materialize(matching(settled, groups, LIVE_REPORT.key))
         events = matching(load.read(_EVENTS), orders, ["order_key"])
         bonuses = settlement.bonus_totals(bonus_lines(events))
         load.upsert(settlement.report_of_orders(orders, bonuses), delete=groups)

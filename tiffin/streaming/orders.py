@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import functions as F
 
 from tiffin.functions.times import (
@@ -14,12 +16,17 @@ from tiffin.functions.times import (
 )
 from tiffin.layers import tables
 from tiffin.layers.histories import merge_names
-from tiffin.operators.cursors import State, after_arrival
+from tiffin.operators.constraints import problem
+from tiffin.operators.cursors import State, after_arrival, arrived_by
+from tiffin.operators.narrowing import absent_from
 from tiffin.sources.catalog import Sources
 from tiffin.sources.order_system import CANCELLED, CLOSED, RECENCY, latest_orders
-from tiffin.storage.warehouse import Load, Table
+from tiffin.storage.table import Table
+from tiffin.storage.warehouse import Load
 from tiffin.streaming.runner import Stream
-from tiffin.streaming.state import keep_newer
+from tiffin.streaming.state import add_unseen, keep_newer
+
+logger = logging.getLogger(__name__)
 
 # An unfinished order that has been quiet for longer than this is stuck.
 QUIET_LIMIT = 2 * HOUR
@@ -45,6 +52,8 @@ _STATUSES = Table(
     owner=STUCK_ORDERS,
 )
 
+LIVE_TABLES = (CURRENT_ORDERS, STUCK_ORDERS, _STATUSES)
+
 
 def upsert_orders(load: Load, batch: Sources) -> None:
     """Keep each order's latest state; an older row never replaces a newer one."""
@@ -69,11 +78,20 @@ def list_stuck_orders(load: Load, batch: Sources) -> State | None:
 
 
 def extend_name_history(load: Load, batch: Sources) -> State:
-    """Apply a batch to the restaurant dimension; files must land in arrival order.
+    """Apply a batch to the restaurant dimension.
 
-    The stream shares the scheduled job's cursor, so either can take over from the other.
+    The stream shares the scheduled job's cursor, so either can take over from the other. The
+    history depends on the order of arrival, so a row that lands behind the cursor and was never
+    applied is quarantined, with a warning.
     """
-    increment = after_arrival(batch["ordersystem_restaurants"], load.state)
+    feed = batch["ordersystem_restaurants"]
+    behind = feed.where(arrived_by(load.state))
+    if not behind.isEmpty():
+        missed = absent_from(behind.distinct(), load.read(tables.APPLIED_RESTAURANT_ROWS), ["id"])
+        missed = missed.withColumn("problems", F.array(problem("load_ts", "out_of_order")))
+        if count := add_unseen(load, tables.RESTAURANT_REJECTS, missed).count():
+            logger.warning("%d late rows went to %s", count, tables.RESTAURANT_REJECTS.name)
+    increment = after_arrival(feed, load.state)
     if not increment.is_empty:
         merge_names(load, increment.rows)
     return increment.cursor

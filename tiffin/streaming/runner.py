@@ -7,6 +7,7 @@ executors' state store. A batch updates state, result and its own number in one
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,10 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tiffin.functions.json_fields import allow_repeated_keys
 from tiffin.sources.catalog import SOURCE_COLUMNS, Sources
-from tiffin.storage.warehouse import Load, Table, Warehouse
+from tiffin.storage.table import Table
+from tiffin.storage.warehouse import Load, Warehouse
 
+# The last batch that a table has taken, and the id of the checkpoint that numbered it.
 LAST_BATCH = "last_batch_id"
+QUERY_ID = "query_id"
+
+DEFAULT_CHECKPOINT = "stream"
+
+
+class MissingBatches(RuntimeError):
+    """The table and the stream's checkpoint disagree on what has been loaded."""
 
 
 @dataclass(frozen=True)
@@ -34,12 +45,22 @@ class Stream:
     inputs: Sequence[str]
     apply: Callable[[Load, Sources], Mapping[str, Any] | None]
 
-    def start(self, warehouse: Warehouse, landing: str, every: str | None = None) -> StreamingQuery:
+    def start(
+        self,
+        warehouse: Warehouse,
+        landing: str,
+        every: str | None = None,
+        checkpoint: str = DEFAULT_CHECKPOINT,
+    ) -> StreamingQuery:
         """Follow the Parquet files in ``<landing>/<input>``, from where the last start ended.
 
         With ``every`` (say ``"15 minutes"``) the stream keeps running; without, it stops once it
-        has caught up.
+        has caught up. Under a new ``checkpoint`` name it reads all landed files again, and rows
+        that the table already has change nothing.
         """
+        # The stream works on a copy of the session's settings.
+        allow_repeated_keys(warehouse.spark)
+        checkpoint = f"{self.table.folder}/_{checkpoint}"
         arrivals = [
             warehouse.spark.readStream.schema(SOURCE_COLUMNS[name])
             .parquet(f"{landing}/{name}")
@@ -49,22 +70,37 @@ class Stream:
         rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), arrivals)
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            self.process(warehouse, _split(batch), batch_id)
+            query_id = json.loads(warehouse.folder.read_text(f"{checkpoint}/metadata"))["id"]
+            self.process(warehouse, _split(batch), batch_id, query_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             rows.writeStream.foreachBatch(on_batch)
-            .option("checkpointLocation", warehouse.folder.path(f"{self.table.folder}/_stream"))
+            .option("checkpointLocation", warehouse.folder.path(checkpoint))
             .trigger(**trigger)
             .start()
         )
 
-    def process(self, warehouse: Warehouse, batch: Sources, batch_id: int) -> None:
-        """Apply and publish one batch, unless a restart is replaying one that is published."""
+    def process(
+        self, warehouse: Warehouse, batch: Sources, batch_id: int, query_id: str = ""
+    ) -> None:
+        """Apply and publish one batch, unless a restart is replaying the one that is published.
+
+        Each ``query_id`` numbers its batches from 0. Any batch but the next raises
+        ``MissingBatches``, as after a rollback of the table.
+        """
         load = warehouse.begin(self.table)
-        if batch_id > load.state.get(LAST_BATCH, -1):
-            state = self.apply(load, batch) or {}
-            load.publish({**state, LAST_BATCH: batch_id})
+        is_same_query = load.state.get(QUERY_ID, query_id) == query_id
+        last = load.state.get(LAST_BATCH, -1) if is_same_query else -1
+        if batch_id == last:
+            return
+        if batch_id != last + 1:
+            raise MissingBatches(
+                f"{self.table.name} needs batch {last + 1}, but the stream is at {batch_id}; "
+                "start it under a new checkpoint name to read the landed files again"
+            )
+        state = self.apply(load, batch) or {}
+        load.publish({**state, LAST_BATCH: batch_id, QUERY_ID: query_id})
 
 
 def _split(batch: DataFrame) -> Sources:
