@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 
 from tests.rows import day, delivery, feed, frame, order, pulls, sources, transaction, tuples
+from tiffin.audits.accounting import account_for_rows
 from tiffin.audits.pulls import SCREENED, SCREENED_REJECTS, screen_deliveries
 from tiffin.layers import (
     dimensions,
@@ -22,7 +23,7 @@ from tiffin.layers import (
     tables,
 )
 from tiffin.layers.links import Link
-from tiffin.layers.load_settings import read_settings, record_cursors
+from tiffin.layers.load_settings import read_settings, record_settings, set_settings
 from tiffin.layers.operational import load_typed, merge_columns
 from tiffin.layers.strict_pulls import STRICT_DELIVERIES, load_whole_pulls
 from tiffin.operators.constraints import ConstraintError
@@ -90,12 +91,28 @@ class TestStaging:
             (3, "http_status", "request_failed"),
         ]
 
-    def test_a_recorded_cursor_never_moves_back(self, spark, warehouse):
-        for last_id in (10, 9):
-            accounts = frame(spark, ACCOUNT_COLUMNS, [(last_id, None)])
-            record_cursors(warehouse, sources(spark, bonussystem_users=accounts))
-        stored = read_settings(warehouse.read(tables.LOAD_SETTINGS))
-        assert ("user_bonus_system_stg", LAST_ID, "10") in tuples(stored)
+    def test_the_settings_show_what_was_loaded_and_never_move_back(self, spark, warehouse):
+        for ids in ([5, 10, 20], [9]):
+            accounts = frame(spark, ACCOUNT_COLUMNS, [(n, None) for n in ids])
+            staging.stage_bonus_rows(warehouse, "users", accounts, batch_size=2)
+            record_settings(warehouse, "stg")
+            stored = read_settings(warehouse.read(tables.LOAD_SETTINGS["stg"]))
+            assert ("user_bonus_system_stg", LAST_ID, "10") in tuples(stored)
+
+    def test_a_cursor_that_is_set_back_doubles_no_row(self, spark, warehouse):
+        accounts = frame(spark, ACCOUNT_COLUMNS, [(1, "a"), (2, "b"), (3, None)])
+        for settings, expected in (({LAST_ID: 1}, [(2,)]), (None, [(1,), (2,)])):
+            set_settings(warehouse, "user_bonus_system_stg", settings)
+            staging.stage_bonus_rows(warehouse, "users", accounts)
+            assert tuples(warehouse.read(tables.STG_BONUS["users"]), "id") == expected
+            assert tuples(warehouse.read(tables.STG_BONUS_REJECTS["users"]), "id") == [(3,)]
+
+    def test_settings_that_a_load_could_not_follow_are_refused(self, spark, warehouse):
+        staging.stage_pulls(warehouse, "couriers", pulls(spark, [(courier("A"), day(1))]))
+        with pytest.raises(ValueError, match="twice"):
+            set_settings(warehouse, "delivery_system_couriers_stg", None)
+        with pytest.raises(ValueError, match=LAST_ID):
+            set_settings(warehouse, "user_bonus_system_stg", {LAST_TIME: "2023-01-01"})
 
 
 class TestOperationalStore:
@@ -109,6 +126,29 @@ class TestOperationalStore:
         assert tuples(warehouse.read(table)) == [(surrogate, "c1", "A", day(3))]
         assert warehouse.snapshot(table).version == 2
 
+    def test_a_pull_with_only_rejects_is_quarantined_once_and_moves_nothing(self, spark, warehouse):
+        rows = [(courier("A"), day(1)), (courier("A"), day(2)), (courier(None), day(2))]
+        load_typed(warehouse, COURIERS, pulls(spark, rows[:1]))
+        published = warehouse.snapshot(tables.ODS["couriers"])
+        for _ in range(2):
+            assert load_typed(warehouse, COURIERS, pulls(spark, rows)) == 0
+        assert warehouse.snapshot(tables.ODS["couriers"]) == published
+        assert published.state == {LAST_TIME: "2023-01-01 00:00:00.000000"}
+
+        warehouse.roll_back(tables.ODS["couriers"], 0)
+        assert load_typed(warehouse, COURIERS, pulls(spark, rows)) == 1
+        assert tuples(warehouse.read(tables.ODS_REJECTS["couriers"]), "row_id") == [(3,)]
+
+    def test_the_account_names_rows_that_are_neither_stored_nor_quarantined(self, spark, warehouse):
+        rows = [(courier("A"), day(1)), (courier(None), day(1)), (courier("B", "c2"), day(1))]
+        load_typed(warehouse, COURIERS, pulls(spark, rows))
+        rows += [(courier("Renamed"), day(2)), (courier(None), day(2))]
+        assert not account_for_rows(warehouse, sources(spark, deliverysystem_couriers=pulls(spark, rows)))
+        assert tuples(warehouse.read(tables.LOST_ROWS), "row_id") == [(4,), (5,)]
+        assert tuples(warehouse.read(tables.ROW_ACCOUNT), "outcome", "row_count") == [
+            ("lost", 2), ("rejected", 1), ("stored", 1), ("superseded", 1),
+        ]
+
     def test_every_row_is_accepted_or_quarantined_with_its_text(self, spark, warehouse):
         documents = [delivery(), delivery("x" * 25, rate="good", sum=None), '{"cut', None]
         screen_deliveries(warehouse, pulls(spark, [(document, day(1)) for document in documents]))
@@ -159,7 +199,8 @@ class TestDimensionalLayer:
         by_id = [ts for _, ts in tuples(warehouse.read(tables.CALENDAR), "id", "ts")]
         assert by_id == [day(n) for n in [*range(31, 91), *range(1, 31)]]
 
-    def test_unchanged_orders_follow_a_late_user_and_a_late_rename(self, spark, warehouse):
+    @pytest.mark.parametrize("keep", [1, 2], ids=["linked_versions_expired", "all_kept"])
+    def test_unchanged_orders_follow_a_late_user_and_a_late_rename(self, spark, warehouse, keep):
         orders = feed(
             spark, [("o1", order(), day(5), day(6)), ("o2", order(user=None), day(8), day(9))]
         )
@@ -171,6 +212,7 @@ class TestDimensionalLayer:
 
         dimensions.load_users(warehouse, feed(spark, [("u1", {"name": "U"}, day(1), day(20))]))
         histories.load_restaurants(warehouse, feed(spark, names))
+        warehouse.expire(tables.RESTAURANTS, keep)
         dimensions.load_orders(warehouse, orders)
         version = dict(tuples(warehouse.read(tables.RESTAURANTS), "restaurant_name", "id"))
         [(user,)] = tuples(warehouse.read(tables.USERS), "id")
@@ -214,20 +256,32 @@ class TestDimensionalLayer:
         link, load = Link("user_id", "user_key", tables.USERS), warehouse.begin(tables.ORDERS)
         assert tuples(link.newly_resolvable(load), "order_key") == [("by late",)]
 
-    def test_open_deliveries_wait_for_the_next_repair(self, spark, warehouse):
+    def test_a_repair_changes_only_order_links_and_open_ones_wait(self, spark, warehouse):
         arrived = pulls(spark, [(delivery("d1"), day(6)), (delivery("d2", order_id="o2"), day(6))])
+        load_typed(warehouse, DELIVERIES, arrived)
+        facts.load_deliveries(warehouse)
+        as_loaded = tuples(warehouse.read(tables.DELIVERIES).drop("order_id"))
+
         rows = [("o1", order(), day(5), day(7)), ("o2", order(), day(5), day(8))]
-        known = [late_orders.order_arrivals(feed(spark, rows[:count])) for count in range(3)]
-        warehouse.overwrite(
-            late_orders.DELIVERY_LINKS, late_orders.link_on_arrival(arrived, known[0])
-        )
-        for orders, second_state in zip(known[1:], ["open", "repaired"]):
-            late_orders.repair_links(warehouse, orders)
-            late = late_orders.late_deliveries(warehouse.read(late_orders.DELIVERY_LINKS))
+        for count, second_state in ((1, "open"), (2, "repaired")):
+            dimensions.load_orders(warehouse, feed(spark, rows[:count]))
+            facts.load_deliveries(warehouse)
+            late = late_orders.late_deliveries(warehouse, arrived, feed(spark, rows[:count]))
             assert tuples(late, "delivery_id", "state") == [
                 ("d1", "repaired"),
                 ("d2", second_state),
             ]
+        assert tuples(warehouse.read(tables.DELIVERIES).drop("order_id")) == as_loaded
+
+    @pytest.mark.parametrize("limit", [1, 100], ids=["piled_up", "ordinary"])
+    def test_an_item_comes_once_per_bonus_line_and_at_least_once(self, spark, limit):
+        key = "order_key string, product_key string"
+        items = frame(spark, key, [("o", "many"), ("o", "one"), ("o", "none"), ("o", None)])
+        paid = [("o", "many", 1, 0), ("o", "many", 2, 0), ("o", "one", 3, 0), ("o", None, 4, 0)]
+        lines = frame(spark, f"{key}, bonus_payment int, bonus_grant int", paid)
+        assert tuples(facts.with_bonus_lines(items, lines, limit), "product_key", "bonus_payment") == [
+            (None, 0), ("many", 1), ("many", 2), ("none", 0), ("one", 3),
+        ]
 
 
 class TestMarts:
@@ -251,7 +305,7 @@ class TestMarts:
             deliverysystem_couriers=pulls(spark, [(courier("A"), day(6))]),
             ordersystem_orders=feed(spark, [("o1", order(), day(5), day(6))]),
         )
-        rows = ledger.ledger_of(ledger.placed_from_sources(given))
+        rows = ledger.ledger_totals(ledger.placed_from_sources(given))
         return ledger.publish_ledger(warehouse, rows, ledger.current_couriers(given), **options)
 
     def test_a_settlement_by_hand_with_a_repeated_bonus_line(self, spark):
@@ -283,6 +337,14 @@ class TestMarts:
         found = ledger.ledger_violations(published.union(published), nobody)
         assert set(tuples(found, "column_name")) == {("unique_key",), ("courier_key",)}
 
+    def test_a_group_that_overflows_is_named_before_the_ledger_is_refused(self, spark, warehouse):
+        with pytest.raises(ConstraintError, match="overflow"):
+            self.publish_ledger(spark, warehouse, [delivery(sum=10**12)])
+        assert warehouse.snapshot(tables.COURIER_LEDGER).version == 0
+        assert tuples(warehouse.read(tables.LEDGER_VIOLATIONS)) == [
+            ("c1", 2023, 1, "order_total_sum", 1e12)
+        ]
+
     def test_an_upserted_ledger_keeps_vanished_groups(self, spark, warehouse):
         for document in (delivery(), delivery(order_id="unknown"), delivery(order_id="unknown")):
             self.publish_ledger(spark, warehouse, [document], upsert=True)

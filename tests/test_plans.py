@@ -5,13 +5,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tiffin.layers import ledger, settlement
+from tests.rows import frame
+from tiffin.layers import ledger, settlement, tables
+from tiffin.layers.operational import load_order_feed
+from tiffin.layers.user_history import user_versions
 from tiffin.operators.cursors import LAST_ARRIVAL, after_arrival
 from tiffin.operators.joins import lookup
 from tiffin.operators.latest import latest
+from tiffin.operators.narrowing import absent_from
+from tiffin.reports.couriers import courier_shifts
 from tiffin.session import spread
 from tiffin.sources.catalog import Sources
 from tiffin.sources.order_system import closed_orders, order_states
+from tiffin.storage.table import Table
+
+KEYED = Table("test.keyed", "id bigint, v bigint", key=("id",))
 
 
 def plan_of(rows) -> str:
@@ -84,3 +92,33 @@ def test_only_inputs_too_small_to_fill_the_cores_are_spread(spark):
     tiny, small, large = spark.range(10), spark.range(100_000), spark.range(10**12)
     assert spread(tiny) is tiny and spread(large) is large
     assert "RoundRobin" in plan_of(spread(small))
+
+
+def test_chained_windows_over_ordinary_keys_share_one_shuffle(
+    spark, given, sample_folder, as_on_a_cluster
+):
+    for rows in (courier_shifts(spark, sample_folder), user_versions(given["ordersystem_users"])):
+        assert plan_of(rows).count("Exchange") == plan_of(rows).count("Scan") == 1
+
+
+def test_a_batch_pushes_its_id_range_into_the_table_and_does_not_shuffle_it(
+    spark, warehouse, given, as_on_a_cluster
+):
+    warehouse.overwrite(KEYED, spark.range(1000).selectExpr("id", "id AS v"))
+    plan = plan_of(absent_from(spark.range(990, 1010), warehouse.read(KEYED), ["id"]))
+    assert "GreaterThanOrEqual(id,990), LessThanOrEqual(id,1009)" in plan
+    assert re.search("BroadcastHashJoin .* LeftSemi", plan)
+
+
+def test_reading_through_an_upsert_takes_no_shuffle_and_keeps_pushdown(spark, warehouse, given):
+    load = warehouse.begin(KEYED)
+    load.append(spark.range(1000).selectExpr("id", "id AS v"))
+    load.upsert(frame(spark, KEYED.columns, [(1, 2)]))
+    plan = plan_of(load.read().where("v = 2"))
+    assert "Exchange hashpartitioning" not in plan and plan.count("EqualTo(v,2)") == 2
+
+
+def test_jobs_on_the_typed_order_feed_parse_nothing(warehouse, given):
+    load_order_feed(warehouse, given["ordersystem_orders"])
+    fields = ("order_status", "order_ts", "user_key", "restaurant_key", "items")
+    assert parse_count(order_states(warehouse.read(tables.TYPED_ORDER_FEED), *fields)) == 0

@@ -7,10 +7,10 @@ import pytest
 from tests.rows import day, delivery, frame, pulls, sources, tuples
 from tiffin.audits.integrity import check_integrity
 from tiffin.cli import main
-from tiffin.layers import tables
-from tiffin.operators import narrowing
+from tiffin.layers import facts, staging, tables
+from tiffin.layers.load_settings import WORKFLOWS
 from tiffin.operators.joins import lookup
-from tiffin.plans.schedule import run_staging, run_warehouse
+from tiffin.plans.schedule import run_operational, run_page_pull, run_staging, run_warehouse
 from tiffin.plans.warehouse_runs import PlannedStop, StoppingWarehouse
 from tiffin.session import run_together
 from tiffin.sources.catalog import DEFAULT_CUTOFF, REPLY_COLUMNS, Sources
@@ -71,10 +71,7 @@ def runs(spark, hostile_folder):
         run_warehouse(stepwise, given)
         return stepwise, after_first
 
-    # Increments meet their tables as they would at scale, through a filter of their keys.
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(narrowing, "LARGE_TABLE_BYTES", 2)
-        return run_together(spark, crash_and_restart, load_in_steps)
+    return run_together(spark, crash_and_restart, load_in_steps)
 
 
 @pytest.mark.parametrize("name", tables.WAREHOUSE_TABLES)
@@ -95,8 +92,9 @@ def test_a_failed_job_stops_its_dependants_and_a_restart_repeats_no_finished_one
     (warehouse, at_stop), _ = runs
     unpublished = {table for table, version in at_stop.items() if version == 0}
     later = {tables.PRODUCTS, tables.ORDERS, tables.DELIVERIES, *REBUILT}
-    assert unpublished == {tables.RESTAURANTS, tables.SUPERSEDED_RESTAURANTS, *later}
-    assert set(versions(warehouse).values()) == {1}
+    owned = {table for table in at_stop if table.owner == tables.RESTAURANTS}
+    assert unpublished == {tables.RESTAURANTS, *owned, *later}
+    assert versions(warehouse) == dict.fromkeys(at_stop, 1) | {tables.LOAD_SETTINGS["dds"]: 2}
 
 
 def test_with_nothing_new_only_rebuilt_tables_are_written(runs, hostile_folder):
@@ -139,6 +137,41 @@ def test_published_tables_and_the_pay_rule_can_be_used_from_sql(spark, runs, tmp
     assert tuples(spark.read.parquet(output)) == [(warehouse.read(tables.DELIVERIES).count(), 200)]
 
 
+def test_sql_shows_the_cursors_that_the_loads_resume_from(spark, runs, tmp_path):
+    _, (warehouse, _) = runs
+    output = str(tmp_path / "result")
+    statement = " UNION ALL ".join(f"TABLE {layer}_load_settings" for layer in tables.LOAD_SETTINGS)
+    main(["sql", "--warehouse", warehouse.folder.root, statement, "--output", output])
+    shown = {key: json.loads(text) for key, text in tuples(spark.read.parquet(output))}
+    assert shown.keys() == WORKFLOWS.keys()
+    for key, workflow in WORKFLOWS.items():
+        assert shown[key][workflow.cursor] == warehouse.snapshot(workflow.table).state[workflow.cursor]
+
+
+def test_the_command_line_sets_a_cursor_and_maintains_a_table(warehouse):
+    place = ["--warehouse", warehouse.folder.root]
+    main(["state", *place, "dds_fct_delivery", "--set", '{"last_loaded_ts": "2023-02-01"}'])
+    preset = {"last_loaded_ts": "2023-02-01 00:00:00.000000"}
+    assert warehouse.snapshot(tables.DELIVERIES).state == preset
+    main(["state", *place, "dds_fct_delivery", "--delete"])
+    assert warehouse.snapshot(tables.DELIVERIES).state == {}
+
+    settings = tables.LOAD_SETTINGS["dds"]
+    main(["compact", *place, settings.name, "--keep", "1"])
+    assert warehouse.is_expired(settings, 1)
+    assert len(warehouse.snapshot(settings, 2).files[settings.name]) == 1
+
+
+def test_the_command_line_upserts_or_replaces_both_marts(spark, warehouse):
+    marts = tables.SETTLEMENT_REPORT, tables.COURIER_LEDGER
+    for mart in marts:
+        vanished = ("gone", *[None] * (len(mart.schema) - 1))
+        warehouse.overwrite(mart, frame(spark, mart.columns, [vanished]))
+    for flags, rows in ((["--upsert-marts"], 1), ([], 0)):
+        assert main(["layer", "--warehouse", warehouse.folder.root, "cdm", *flags]) == 0
+        assert [warehouse.read(mart).count() for mart in marts] == [rows, rows]
+
+
 def test_the_gate_fails_on_a_ledger_with_violations(runs):
     _, (warehouse, _) = runs
     before = warehouse.snapshot(tables.COURIER_LEDGER)
@@ -166,3 +199,44 @@ def test_pages_lose_no_pull_that_still_waits_in_staging(spark, warehouse, tmp_pa
     )
     assert main(command) == 0
     assert tuples(warehouse.read(tables.DELIVERIES), "delivery_key") == [("paged",), ("waiting",)]
+
+
+def land_page(spark, folder, documents, at):
+    page = f"[{', '.join(documents)}]"
+    land_replies(frame(spark, REPLY_COLUMNS, [(1, 1, "deliveries", 0, 200, page, at)]), str(folder))
+    return str(folder)
+
+
+def test_a_pull_that_pages_have_overtaken_is_loaded_but_undoes_nothing(spark, warehouse, tmp_path):
+    run_page_pull(warehouse, land_page(spark, tmp_path / "pages", [json.dumps(delivery())], day(9)))
+    older = [(delivery("d2", rate=2), day(8)), (delivery("d2", rate=1), day(7)), (delivery(rate=1), day(8))]
+    staging.stage_pulls(warehouse, "deliveries", pulls(spark, older))
+    run_operational(warehouse)
+    facts.load_deliveries(warehouse)
+    assert tuples(warehouse.read(tables.DELIVERIES), "delivery_key", "rate") == [("d1", 5), ("d2", 2)]
+
+
+def test_pages_are_judged_like_a_pull_even_if_they_are_dated_before_it(spark, warehouse, tmp_path):
+    def documents(route):
+        spellings = {
+            "repeated key": '"note": 1, "note": 2, "rate": 4',
+            "decimal rate": '"rate": 4.0',
+            "long numbers": '"address": 12345678.5, "sum": 1.00499999999999999999',
+        }
+        return [
+            f"{json.dumps(delivery(f'{route} {case}'))[:-1]}, {fields}}}"
+            for case, fields in spellings.items()
+        ]
+
+    staging.stage_pulls(warehouse, "deliveries", pulls(spark, [(d, day(9)) for d in documents("pull")]))
+    run_page_pull(warehouse, land_page(spark, tmp_path / "pages", documents("page"), day(2)))
+    staged = warehouse.snapshot(tables.STG_PULLS["deliveries"])
+    assert staged.state["last_loaded_ts"].startswith("2023-01-09")
+    typed = warehouse.read(tables.ODS["deliveries"])
+    assert tuples(typed, "delivery_id", "rate", "address", "order_sum") == [
+        ("page long numbers", 5, "12345678.5", 1),
+        ("page repeated key", 4, "1 Main Row", 1000),
+        ("pull long numbers", 5, "12345678.5", 1),
+        ("pull repeated key", 4, "1 Main Row", 1000),
+    ]
+    assert warehouse.read(tables.ODS_REJECTS["deliveries"]).count() == 2

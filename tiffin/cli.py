@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -10,11 +11,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiffin.audits.accounting import account_for_rows
 from tiffin.audits.extraction import walk_completeness
 from tiffin.audits.integrity import check_integrity
 from tiffin.functions.pay import register_pay_function
 from tiffin.layers import ledger, settlement
-from tiffin.layers.tables import WAREHOUSE_TABLES
+from tiffin.layers.load_settings import WORKFLOWS, record_settings, set_settings
+from tiffin.layers.order_summary import rebuild_order_summary
+from tiffin.layers.tables import ALL_TABLES, LOST_ROWS
 from tiffin.plans import schedule
 from tiffin.plans.control_totals import control_totals
 from tiffin.session import build_session, materialize
@@ -22,18 +26,13 @@ from tiffin.sources.catalog import Sources
 from tiffin.sources.pages import read_replies
 from tiffin.storage.warehouse import Warehouse
 from tiffin.streaming import bonuses, marts, orders
+from tiffin.streaming.runner import DEFAULT_CHECKPOINT
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], int | None]
 
 _SHOWN_ROWS = 100
 
-_LATER_LAYERS = {
-    "ods": schedule.run_operational,
-    "dds": schedule.run_dimensional,
-    "cdm": schedule.run_marts,
-}
-
 _STREAMS = {
     "bonus-lines": bonuses.BONUS_LINES_STREAM,
     "bonus-windows": bonuses.WINDOW_TOTALS_STREAM,
@@ -44,10 +43,14 @@ _STREAMS = {
 }
 _STREAMS_OVER_SOURCES = {"ledger": marts.ledger_stream, "settlement": marts.settlement_stream}
 
+_LIVE_TABLES = (*bonuses.LIVE_TABLES, *orders.LIVE_TABLES, *marts.LIVE_TABLES)
+_TABLES = ALL_TABLES | {table.name: table for table in _LIVE_TABLES}
+
 
 def run(spark: SparkSession, options: Options) -> None:
     """Bring all four layers up to date with the sources."""
-    schedule.run_warehouse(_warehouse(spark, options), Sources.from_folder(spark, options.sources))
+    sources = Sources.from_folder(spark, options.sources)
+    schedule.run_warehouse(_warehouse(spark, options), sources, options.upsert_marts)
 
 
 def stage(spark: SparkSession, options: Options) -> None:
@@ -57,7 +60,13 @@ def stage(spark: SparkSession, options: Options) -> None:
 
 def layer(spark: SparkSession, options: Options) -> None:
     """Run one later layer alone, on what the earlier ones have published."""
-    _LATER_LAYERS[options.name](_warehouse(spark, options))
+    warehouse = _warehouse(spark, options)
+    if options.name == "ods":
+        schedule.run_operational(warehouse)
+    elif options.name == "dds":
+        schedule.run_dimensional(warehouse)
+    else:
+        schedule.run_marts(warehouse, options.upsert_marts)
 
 
 def pages(spark: SparkSession, options: Options) -> int:
@@ -83,20 +92,26 @@ def backfill(spark: SparkSession, options: Options) -> None:
     settlement.backfill_month(warehouse, settlement.report_of_warehouse(warehouse), options.month)
 
 
+def summary(spark: SparkSession, options: Options) -> None:
+    """Rebuild the order summary from the published dimensions and facts."""
+    rebuild_order_summary(_warehouse(spark, options))
+
+
 def stream(spark: SparkSession, options: Options) -> None:
     """Keep one live table current from arriving files."""
     if options.name in _STREAMS:
         chosen = _STREAMS[options.name]
     else:
         chosen = _STREAMS_OVER_SOURCES[options.name](Sources.from_folder(spark, options.sources))
-    chosen.start(_warehouse(spark, options), options.landing, options.every).awaitTermination()
+    warehouse = _warehouse(spark, options)
+    chosen.start(warehouse, options.landing, options.every, options.checkpoint).awaitTermination()
 
 
 def status(spark: SparkSession, options: Options) -> None:
     """Show each table's version and load state, and the control totals."""
     warehouse = _warehouse(spark, options)
     for name in _main_tables():
-        snapshot = warehouse.snapshot(WAREHOUSE_TABLES[name])
+        snapshot = warehouse.snapshot(_TABLES[name])
         print(f"{name}: version {snapshot.version} {snapshot.state or ''}")
     _emit(control_totals(warehouse).orderBy("job"))
 
@@ -108,19 +123,39 @@ def check(spark: SparkSession, options: Options) -> int:
     return 0 if findings.where("violations > 0").isEmpty() else 1
 
 
+def account(spark: SparkSession, options: Options) -> int:
+    """Account for every source row in audit_row_account, and show the lost ones."""
+    warehouse = _warehouse(spark, options)
+    if account_for_rows(warehouse, Sources.from_folder(spark, options.sources)):
+        return 0
+    _emit(warehouse.read(LOST_ROWS))
+    return 1
+
+
+def state(spark: SparkSession, options: Options) -> None:
+    """Set or delete the cursor that one load resumes from."""
+    set_settings(_warehouse(spark, options), options.key, options.set)
+
+
 def rollback(spark: SparkSession, options: Options) -> None:
     """Return a table and its load state to an earlier version."""
-    _warehouse(spark, options).roll_back(WAREHOUSE_TABLES[options.table], options.version)
+    warehouse = _warehouse(spark, options)
+    warehouse.roll_back(_TABLES[options.table], options.version)
+    record_settings(warehouse)
 
 
 def compact(spark: SparkSession, options: Options) -> None:
-    """Rewrite a table's small files as large ones."""
-    _warehouse(spark, options).compact(WAREHOUSE_TABLES[options.table])
+    """Rewrite a table as large files; with --keep, expire old versions and list unused folders."""
+    warehouse, table = _warehouse(spark, options), _TABLES[options.table]
+    warehouse.compact(table, *[owned for owned in _TABLES.values() if owned.owner == table])
+    if options.keep is not None:
+        for unused in warehouse.expire(table, options.keep):
+            print(unused)
 
 
 def sql(spark: SparkSession, options: Options) -> None:
     """Run Spark SQL over the published tables, such as cdm_courier_ledger."""
-    _warehouse(spark, options).create_views(WAREHOUSE_TABLES.values())
+    _warehouse(spark, options).create_views(_TABLES.values())
     register_pay_function(spark)
     _emit(spark.sql(options.statement), options.output)
 
@@ -151,16 +186,30 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Options:
             sub.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         return sub
 
-    for command in (run, stage):
+    running, one_layer = add(run, "warehouse", "sources"), add(layer, "warehouse")
+    one_layer.add_argument("name", choices=["ods", "dds", "cdm"])
+    for sub in (running, one_layer):
+        sub.add_argument(
+            "--upsert-marts", action="store_true", help="keep mart groups that have vanished"
+        )
+    for command in (stage, account):
         add(command, "warehouse", "sources")
-    for command in (gate, status, check):
+    for command in (gate, summary, status, check):
         add(command, "warehouse")
-    add(layer, "warehouse").add_argument("name", choices=_LATER_LAYERS)
     add(pages, "warehouse", "landing").add_argument(
         "--only-complete", action="store_true", help="refuse a pull in which a page is missing"
     )
     add(backfill, "warehouse").add_argument("month", type=month, help="YYYY-MM")
-    add(compact, "warehouse").add_argument("table", choices=WAREHOUSE_TABLES, metavar="table")
+
+    sub = add(compact, "warehouse")
+    sub.add_argument("table", choices=_main_tables(), metavar="table")
+    sub.add_argument("--keep", type=int, metavar="N", help="expire all but the newest N versions")
+
+    sub = add(state, "warehouse")
+    sub.add_argument("key", choices=WORKFLOWS, metavar="workflow_key")
+    change = sub.add_mutually_exclusive_group(required=True)
+    change.add_argument("--set", type=json.loads, metavar="JSON", help="the new settings")
+    change.add_argument("--delete", action="store_true", help="load from the start again")
 
     sub = add(rollback, "warehouse")
     sub.add_argument("table", choices=_main_tables(), metavar="table")
@@ -170,6 +219,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Options:
     sub.add_argument("name", choices=[*_STREAMS, *_STREAMS_OVER_SOURCES])
     sub.add_argument("--sources", metavar="FOLDER", help="the tables that do not stream")
     sub.add_argument("--every", help='keep running, say every "15 minutes"')
+    sub.add_argument(
+        "--checkpoint", default=DEFAULT_CHECKPOINT, help="a new name reads all landed files again"
+    )
 
     querying, reporting = add(sql, "warehouse"), add(report, "sources")
     querying.add_argument("statement")
@@ -196,7 +248,7 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
 
 
 def _main_tables() -> list[str]:
-    return [name for name, table in WAREHOUSE_TABLES.items() if table.owner is None]
+    return [name for name, table in _TABLES.items() if table.owner is None]
 
 
 def _emit(rows: DataFrame, output: str | None = None) -> None:

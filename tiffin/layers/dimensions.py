@@ -9,11 +9,12 @@ from tiffin.functions.times import day_of, microsecond_text
 from tiffin.layers import tables
 from tiffin.layers.links import Link, check_links
 from tiffin.operators.cursors import after_arrival, after_time
-from tiffin.operators.joins import lookup_at, union_all
+from tiffin.operators.joins import lookup, union_all
+from tiffin.operators.point_in_time import lookup_at
 from tiffin.operators.keys import dense_new_keys
 from tiffin.operators.latest import latest
 from tiffin.operators.merge import differs, merge_changes, newer
-from tiffin.operators.narrowing import absent_from, matching
+from tiffin.operators.narrowing import absent_from, broadcast_if_small
 from tiffin.session import materialize
 from tiffin.sources.order_system import RECENCY, last_states, order_states, user_states
 from tiffin.storage.warehouse import Load, Warehouse
@@ -107,7 +108,7 @@ def load_orders(warehouse: Warehouse, feed: DataFrame) -> None:
 
 
 def extend_order_keys(warehouse: Warehouse, feed: DataFrame) -> None:
-    """Number unknown orders densely, in key order, for consumers that cannot take gaps."""
+    """Number unknown orders in key order, for consumers whose ids must not depend on the plan."""
     load = warehouse.begin(tables.ORDER_KEYS)
     increment = after_arrival(feed, load.state)
     if increment.is_empty:
@@ -118,7 +119,12 @@ def extend_order_keys(warehouse: Warehouse, feed: DataFrame) -> None:
 
 
 def _under_shortened_versions(load: Load) -> DataFrame:
-    """The stored orders whose restaurant version has been ended or split by a rename since."""
-    present = load.warehouse.read(tables.RESTAURANTS)
-    shortened = _RESTAURANT.as_last_linked(load).join(present, ["id", "active_to"], "left_anti")
-    return matching(load.read(), shortened.selectExpr("id AS restaurant_id"), ["restaurant_id"])
+    """The stored orders that lie beyond the end which a rename has given their version since."""
+    present, linked = (
+        rows.selectExpr("id AS restaurant_id", "active_to")
+        for rows in (load.warehouse.read(tables.RESTAURANTS), _RESTAURANT.as_last_linked(load))
+    )
+    moved_ends = present.join(linked.toDF("restaurant_id", "linked_to"), "restaurant_id", "full")
+    moved_ends = broadcast_if_small(moved_ends.where("active_to IS DISTINCT FROM linked_to"))
+    is_outside = F.expr("active_to IS NULL OR update_ts >= active_to")
+    return lookup(load.read(), moved_ends, ["restaurant_id"], "left_semi", is_outside)

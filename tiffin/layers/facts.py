@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tiffin.layers import tables
 from tiffin.layers.links import Link, check_links
 from tiffin.operators.cursors import after_time
-from tiffin.operators.joins import lookup, lookup_at, union_all
+from tiffin.operators.joins import crowded_keys, lookup, union_all
+from tiffin.operators.point_in_time import lookup_at
 from tiffin.operators.latest import latest
 from tiffin.operators.merge import merge_changes
 from tiffin.session import materialize, materialize_all
@@ -16,6 +17,9 @@ from tiffin.storage.warehouse import Warehouse
 
 ITEM_KEY = ("order_key", "product_key")
 
+# The most bonus lines of one item that a single task of a join takes.
+LINES_PER_ITEM = 100_000
+
 _DELIVERY_LINKS = (
     Link("courier_id", "courier_key", tables.COURIERS),
     Link("order_id", "order_key", tables.ORDERS),
@@ -27,18 +31,22 @@ def order_items(orders: DataFrame) -> DataFrame:
     return orders.select("*", F.inline("items")).drop("items")
 
 
-def with_bonus_lines(items: DataFrame, lines: DataFrame) -> DataFrame:
+def with_bonus_lines(items: DataFrame, lines: DataFrame, limit: int = LINES_PER_ITEM) -> DataFrame:
     """One row per item and bonus line for it; an item without any gets one row with bonuses of 0.
 
-    This is a left join in two halves. Spark cannot split the right side of a left join, and that
-    is where a transaction that was sent over and over piles up; in an inner join it can.
+    Spark cannot split the right side of a left join, and that is where a transaction that was sent
+    over and over piles up. So items with more than ``limit`` lines take an inner join, where it can.
     """
-    items, lines = materialize_all(items, lines.select(*ITEM_KEY, "bonus_payment", "bonus_grant"))
-    paired = lookup(items, lines, ITEM_KEY, "inner")
-    alone = lookup(items, lines.select(*ITEM_KEY).distinct(), ITEM_KEY, "left_anti")
-    return paired.unionByName(alone, allowMissingColumns=True).withColumns(
-        {name: F.zeroifnull(name) for name in ("bonus_payment", "bonus_grant")}
-    )
+    lines = materialize(lines.select(*ITEM_KEY, "bonus_payment", "bonus_grant").dropna(subset=ITEM_KEY))
+    crowded = crowded_keys(lines, ITEM_KEY, limit).select(*ITEM_KEY)
+    if crowded.isEmpty():
+        sales = lookup(items, lines, ITEM_KEY)
+    else:
+        items, crowded = materialize_all(items, crowded)
+        ordinary = [lookup(side, crowded, ITEM_KEY, "left_anti") for side in (items, lines)]
+        piled_up = [lookup(side, crowded, ITEM_KEY, "left_semi") for side in (items, lines)]
+        sales = lookup(*ordinary, ITEM_KEY).unionByName(lookup(*piled_up, ITEM_KEY, "inner"))
+    return sales.withColumns({name: F.zeroifnull(name) for name in ("bonus_payment", "bonus_grant")})
 
 
 def rebuild_product_sales(warehouse: Warehouse, baskets: DataFrame, lines: DataFrame) -> None:

@@ -1,68 +1,40 @@
-"""Deliveries that reached the warehouse before their order, and the repair of their links."""
+"""Deliveries that reached the warehouse before their order.
+
+Their links are repaired by ``facts.load_deliveries``, which tries the open ones again whenever the
+order dimension has grown.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.layers import tables
+from tiffin.layers.ledger import order_months
 from tiffin.operators.joins import lookup
 from tiffin.sources.delivery_system import DELIVERIES
-from tiffin.sources.order_system import RECENCY, order_states
-from tiffin.storage.warehouse import Table, Warehouse
-
-# The link is when the order was first seen and the month in which the delivery is paid.
-_LINK = ("order_seen_ts", "settlement_year", "settlement_month")
-
-DELIVERY_LINKS = Table(
-    "dds.fct_delivery_arrivals",
-    """delivery_id string, order_id string, order_sum decimal(17,2), delivery_seen_ts timestamp_ntz,
-    order_seen_ts timestamp_ntz, settlement_year int, settlement_month int""",
-    key=("delivery_id",),
-)
+from tiffin.storage.warehouse import Warehouse
 
 
-def order_arrivals(feed: DataFrame) -> DataFrame:
-    """Per ``order_id``: when it was first seen, and the month of its latest date."""
-    orders = order_states(feed, "order_ts").groupBy(F.col("order_key").alias("order_id"))
-    order_ts = F.max_by("order_ts", F.struct(*RECENCY))
-    return orders.agg(
-        F.min("load_ts").alias("order_seen_ts"),
-        F.year(order_ts).alias("settlement_year"),
-        F.month(order_ts).alias("settlement_month"),
-    )
-
+def late_deliveries(warehouse: Warehouse, pulls: DataFrame, order_feed: DataFrame) -> DataFrame:
+    """The rows of the delivery fact that were first pulled before their order was first seen.
 
-def link_on_arrival(pulls: DataFrame, orders: DataFrame) -> DataFrame:
-    """Each delivery, linked to its order only if that was there when the delivery first came."""
-    current = F.max_by(F.struct("order_id", "order_sum"), F.struct("load_ts", "row_id"))
-    deliveries = (
-        DELIVERIES.valid(pulls)
-        .groupBy("delivery_id")
-        .agg(current.alias("current"), F.min("load_ts").alias("delivery_seen_ts"))
-        .select("delivery_id", "current.*", "delivery_seen_ts")
+    ``state`` is repaired if the stored row links to its order by now, and open otherwise.
+    """
+    pulled = DELIVERIES.valid(pulls).groupBy(F.col("delivery_id").alias("delivery_key"))
+    ordered = order_feed.groupBy(F.col("object_id").alias("order_key"))
+    facts = warehouse.read(tables.DELIVERIES).join(
+        pulled.agg(F.min("load_ts").alias("delivery_seen_ts")), "delivery_key"
     )
-    in_time = F.col("order_seen_ts") <= F.col("delivery_seen_ts")
-    return lookup(deliveries, orders, ["order_id"], condition=in_time)
-
-
-def repair_links(warehouse: Warehouse, orders: DataFrame) -> None:
-    """Fill the missing links whose order has come. The rest stay open for the next run."""
-    load = warehouse.begin(DELIVERY_LINKS)
-    unlinked = load.read().where(F.col("order_seen_ts").isNull()).drop(*_LINK)
-    if not load.upsert(lookup(unlinked, orders, ["order_id"], "inner")).isEmpty():
-        load.publish()
-
-
-def late_deliveries(links: DataFrame) -> DataFrame:
-    """The deliveries that came before their order, in the ``state`` repaired or open."""
-    is_open = F.col("order_seen_ts").isNull()
-    return links.where(is_open | (F.col("order_seen_ts") > F.col("delivery_seen_ts"))).select(
-        "delivery_id",
-        "order_id",
+    facts = lookup(facts, ordered.agg(F.min("load_ts").alias("order_seen_ts")), ["order_key"])
+    late = facts.where("order_seen_ts IS NULL OR order_seen_ts > delivery_seen_ts")
+    return lookup(late, order_months(warehouse).drop("order_key"), ["order_id"]).selectExpr(
+        "delivery_key AS delivery_id",
+        "order_key AS order_id",
         "order_sum",
         "delivery_seen_ts",
         "order_seen_ts",
-        F.when(is_open, "open").otherwise("repaired").alias("state"),
+        "if(order_id IS NULL, 'open', 'repaired') AS state",
         "settlement_year",
         "settlement_month",
     )

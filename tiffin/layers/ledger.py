@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 from tiffin.functions.pay import by_tier, mean_rating
 from tiffin.layers import tables
 from tiffin.layers.dimensions import as_couriers
+from tiffin.layers.links import follow_link
 from tiffin.layers.settlement import PROCESSING_FEE_SHARE
 from tiffin.layers.tables import COURIER_LEDGER, LEDGER_VIOLATIONS
-from tiffin.operators.constraints import Range, all_filled, out_of_range, repeated_keys
+from tiffin.operators.constraints import (
+    ConstraintError,
+    Range,
+    all_filled,
+    out_of_range,
+    overflowing,
+    repeated_keys,
+)
 from tiffin.operators.joins import lookup, union_all
-from tiffin.session import materialize_all
+from tiffin.session import materialize, materialize_all
 from tiffin.sources.catalog import Sources, loaded_before
 from tiffin.sources.delivery_system import COURIERS, DELIVERIES
 from tiffin.sources.order_system import last_states, latest_orders, order_states
@@ -98,18 +106,19 @@ def ledgers_then_and_now(sources: Sources, cutoff: datetime) -> tuple[DataFrame,
     return ledger(loaded_before(cutoff)), ledger(F.lit(True))
 
 
+def order_months(warehouse: Warehouse) -> DataFrame:
+    """``order_id``, ``order_key`` and the month in which each published order is settled."""
+    orders = warehouse.read(tables.ORDERS).selectExpr("id AS order_id", "order_key", "timestamp_id")
+    month = "ts_year AS settlement_year", "ts_month AS settlement_month"
+    return follow_link(warehouse, orders, "timestamp_id", tables.CALENDAR, *month)
+
+
 def placed_from_warehouse(warehouse: Warehouse) -> DataFrame:
     """The placed deliveries from the published fact and its dimensions."""
-    months = warehouse.read(tables.CALENDAR).selectExpr(
-        "id AS timestamp_id", "ts_year AS settlement_year", "ts_month AS settlement_month"
-    )
-    orders = warehouse.read(tables.ORDERS).selectExpr("id AS order_id", "order_key", "timestamp_id")
-    couriers = warehouse.read(tables.COURIERS).selectExpr(
-        "id AS courier_id", "courier_key", "courier_name"
-    )
     facts = warehouse.read(tables.DELIVERIES).drop("courier_key", "order_key")
-    placed = lookup(facts, lookup(orders, months, ["timestamp_id"]), ["order_id"])
-    return lookup(placed, couriers, ["courier_id"])
+    placed = lookup(facts, order_months(warehouse), ["order_id"])
+    courier = "courier_key", "courier_name"
+    return follow_link(warehouse, placed, "courier_id", tables.COURIERS, *courier)
 
 
 def group_rating() -> Column:
@@ -118,7 +127,12 @@ def group_rating() -> Column:
 
 
 def ledger_of(placed: DataFrame) -> DataFrame:
-    """Total placed deliveries by courier and month.
+    """``ledger_totals`` in the ledger's declared types."""
+    return COURIER_LEDGER.conform(ledger_totals(placed))
+
+
+def ledger_totals(placed: DataFrame) -> DataFrame:
+    """Total placed deliveries by courier and month, in types that no sum overflows.
 
     The tier depends on the month's mean rating, yet the minimum applies per delivery. So the pay
     is summed under every tier at once and the right sum is picked afterwards. That takes a single
@@ -135,10 +149,8 @@ def ledger_of(placed: DataFrame) -> DataFrame:
     )
     fee = F.col("order_total_sum") * F.lit(PROCESSING_FEE_SHARE)
     reward = F.col("courier_order_sum") + F.col("courier_tips_sum") * F.lit(TIP_SHARE)
-    return COURIER_LEDGER.conform(
-        totals.withColumns(
-            {"order_processing_fee": F.round(fee, 2), "courier_reward_sum": F.round(reward, 2)}
-        )
+    return totals.withColumns(
+        {"order_processing_fee": F.round(fee, 2), "courier_reward_sum": F.round(reward, 2)}
     )
 
 
@@ -166,7 +178,14 @@ def publish_ledger(
 
     It replaces the stored ledger, or with ``upsert`` is merged into it, so that vanished groups
     stay. With ``strict``, a single violation leaves the ledger that was published before in place.
+    A total that its column cannot hold is stored as a violation, and raises ``ConstraintError``.
     """
+    ledger = materialize(ledger)
+    too_large = overflowing(ledger, LEDGER_KEY, COURIER_LEDGER.schema)
+    if not too_large.isEmpty():
+        warehouse.overwrite(LEDGER_VIOLATIONS, too_large)
+        raise ConstraintError(f"totals overflow the ledger: see {LEDGER_VIOLATIONS.name}")
+
     load = warehouse.begin(COURIER_LEDGER)
     if upsert:
         load.upsert(ledger)
@@ -180,7 +199,7 @@ def publish_ledger(
     return True
 
 
-def rebuild_ledger(warehouse: Warehouse, strict: bool = False) -> bool:
-    """Replace the ledger by that of the published delivery fact."""
-    ledger = ledger_of(placed_from_warehouse(warehouse))
-    return publish_ledger(warehouse, ledger, warehouse.read(tables.COURIERS), strict)
+def rebuild_ledger(warehouse: Warehouse, strict: bool = False, upsert: bool = False) -> bool:
+    """``publish_ledger`` for the ledger of the published delivery fact."""
+    ledger = ledger_totals(placed_from_warehouse(warehouse))
+    return publish_ledger(warehouse, ledger, warehouse.read(tables.COURIERS), strict, upsert)

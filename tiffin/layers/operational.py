@@ -1,4 +1,4 @@
-"""The operational store: delivery documents typed, validated and merged by key."""
+"""The operational store: documents typed once, and those of deliveries merged by key."""
 
 from __future__ import annotations
 
@@ -7,45 +7,72 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.functions.json_fields import read_fields
+from tiffin.functions.times import format_time, time_literal
 from tiffin.layers import tables
 from tiffin.operators.constraints import require_unique
-from tiffin.operators.cursors import after_time
+from tiffin.operators.cursors import LAST_TIME, after_arrival, after_time
 from tiffin.operators.latest import latest
 from tiffin.operators.merge import differs, merge_changes
-from tiffin.session import cached, run_together
+from tiffin.session import cached, run_together, spread
 from tiffin.sources.delivery_system import Entity, only_valid
-from tiffin.storage.warehouse import Table, Warehouse
+from tiffin.sources.order_system import ORDER_FIELDS
+from tiffin.storage.table import Table
+from tiffin.storage.warehouse import Load, Warehouse
 
+_SCREENED_AGAINST = "screened_against_version"
 
-def load_typed(warehouse: Warehouse, entity: Entity, pulls: DataFrame) -> None:
+
+def load_typed(warehouse: Warehouse, entity: Entity, pulls: DataFrame) -> int:
     """Merge all pulls beyond the watermark into the entity's typed table, as if one by one.
 
-    Only new and changed rows are written, stamped with the pull that last changed them. Invalid
-    rows are quarantined. Pulls that change nothing publish nothing.
+    Only new and changed rows are written, stamped with the pull that last changed them; their
+    number is returned. The watermark is the greatest stamp, and pulls that change nothing publish
+    nothing. Invalid rows go to a quarantine that follows the pulls with a cursor of its own.
     """
     load = warehouse.begin(tables.ODS[entity.endpoint])
-    increment = after_time(pulls, "load_ts", load.state)
+    quarantine = warehouse.begin(tables.ODS_REJECTS[entity.endpoint])
+    screened_to = quarantine.state.get(LAST_TIME)
+    # Pulls that were screened against this very version are known to leave it as it is.
+    is_in_step = quarantine.state.get(_SCREENED_AGAINST) == load.version
+    merged_to = screened_to if is_in_step else load.state.get(LAST_TIME)
+    both_to = merged_to and screened_to and min(merged_to, screened_to)
+    increment = after_time(pulls, "load_ts", {LAST_TIME: both_to})
     if increment.is_empty:
         load.skip()
-        return
+        quarantine.skip()
+        return 0
+
     with cached(entity.typed(increment.rows)) as typed:
-        changes = pull_changes(entity, only_valid(typed))
-        last_changes = latest(changes, [entity.key], ["load_ts"])
-        # A key that changed between two of these pulls is stamped even if it changed back.
-        changed = F.col("previous").isNotNull() | differs(*entity.values)
-        merged = merge_changes(
-            load.read(),
-            last_changes.withColumnRenamed("load_ts", "updated_ts"),
-            [entity.key],
-            when=changed,
-        )
-        written = run_together(
+        written, _ = run_together(
             warehouse.spark,
-            lambda: load.upsert(load.with_keys(merged)),
-            lambda: load.append(entity.rejects(typed), tables.ODS_REJECTS[entity.endpoint]),
+            lambda: _merge_pulls(load, entity, only_valid(_after(typed, merged_to))),
+            lambda: quarantine.append(entity.rejects(_after(typed, screened_to))),
         )
-    if not all(rows.isEmpty() for rows in written):
-        load.publish(increment.cursor)
+    changed_rows, watermark = written.agg(F.count("*"), F.max("updated_ts")).first()
+    if changed_rows:
+        load.publish({LAST_TIME: format_time(watermark)})
+    else:
+        load.skip()
+    quarantine.publish(
+        {
+            LAST_TIME: max(increment.cursor[LAST_TIME], screened_to or ""),
+            _SCREENED_AGAINST: warehouse.snapshot(load.table).version,
+        }
+    )
+    return changed_rows
+
+
+def load_order_feed(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Parse the new rows of the order feed, once for all later jobs and runs."""
+    load = warehouse.begin(tables.TYPED_ORDER_FEED)
+    increment = after_arrival(feed, load.state)
+    if increment.is_empty:
+        load.skip()
+        return
+    fields = {name: ORDER_FIELDS[name] for name in load.table.schema.names if name in ORDER_FIELDS}
+    load.append(read_fields(spread(increment.rows), "object_value", fields))
+    load.publish(increment.cursor)
 
 
 def pull_changes(entity: Entity, valid: DataFrame) -> DataFrame:
@@ -70,3 +97,16 @@ def merge_columns(
     load = warehouse.begin(table)
     load.upsert(merge_changes(load.read(), source, table.key, update))
     load.publish()
+
+
+def _merge_pulls(load: Load, entity: Entity, valid: DataFrame) -> DataFrame:
+    last_changes = latest(pull_changes(entity, valid), [entity.key], ["load_ts"])
+    # A key that changed between two of these pulls is stamped even if it changed back.
+    changed = F.col("previous").isNotNull() | differs(*entity.values)
+    stamped = last_changes.withColumnRenamed("load_ts", "updated_ts")
+    merged = merge_changes(load.read(), stamped, [entity.key], when=changed)
+    return load.upsert(load.with_keys(merged))
+
+
+def _after(pulls: DataFrame, cursor: str | None) -> DataFrame:
+    return pulls if cursor is None else pulls.where(F.col("load_ts") > time_literal(cursor))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 PROBLEMS_TYPE = "array<struct<field_name:string,reason:string>>"
 
@@ -45,16 +46,18 @@ def all_filled(columns: Sequence[str]) -> Column:
 
 def out_of_range(rows: DataFrame, keys: Sequence[str], ranges: Sequence[Range]) -> DataFrame:
     """One row per value outside its range: the ``keys``, ``column_name`` and ``bad_value``."""
-    findings = [
-        F.when(
-            ~F.col(column).between(low, high),
-            F.struct(
-                F.lit(column).alias("column_name"), F.col(column).cast("double").alias("bad_value")
-            ),
-        )
-        for column, low, high in ranges
-    ]
-    return rows.select(*keys, F.inline(F.array_compact(F.array(*findings))))
+    breaks = {column: ~F.col(column).between(low, high) for column, low, high in ranges}
+    return _bad_values(rows, keys, breaks)
+
+
+def overflowing(rows: DataFrame, keys: Sequence[str], schema: StructType) -> DataFrame:
+    """As ``out_of_range``, for the numbers that their type in ``schema`` cannot hold."""
+    breaks = {
+        field.name: F.isnotnull(field.name) & F.col(field.name).try_cast(field.dataType).isNull()
+        for field in schema
+        if isinstance(field.dataType, NumericType)
+    }
+    return _bad_values(rows, keys, breaks)
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -79,3 +82,16 @@ def dangling_references(
     counted = rows.groupBy(F.col(column).alias("missing_key")).agg(F.count("*").alias("row_count"))
     known = parents.select(F.col(parent_column).alias("missing_key")).distinct()
     return counted.join(known, "missing_key", "left_anti")
+
+
+def _bad_values(rows: DataFrame, keys: Sequence[str], breaks: Mapping[str, Column]) -> DataFrame:
+    findings = [
+        F.when(
+            is_broken,
+            F.struct(
+                F.lit(column).alias("column_name"), F.col(column).cast("double").alias("bad_value")
+            ),
+        )
+        for column, is_broken in breaks.items()
+    ]
+    return rows.select(*keys, F.inline(F.array_compact(F.array(*findings))))

@@ -6,21 +6,24 @@ Stored tables link by surrogates; these results follow the links and show what t
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tiffin.functions.times import time_literal
 from tiffin.layers import dimensions, facts, histories, late_orders, tables
-from tiffin.layers.operational import load_typed
+from tiffin.layers.links import follow_link
+from tiffin.layers.operational import load_order_feed, load_typed
 from tiffin.layers.user_history import USER_HISTORY, rebuild_user_history
-from tiffin.operators.joins import lookup
 from tiffin.plans.trial import Job, open_trial, run_twice
-from tiffin.session import materialize, run_together
+from tiffin.session import run_together
 from tiffin.sources.bonus_system import bonus_lines, transactions
 from tiffin.sources.catalog import Sources
 from tiffin.sources.delivery_system import COURIERS, DELIVERIES
 from tiffin.sources.order_system import USER_FIELDS, latest_orders
-from tiffin.storage.warehouse import Table, Warehouse
+from tiffin.storage.warehouse import Warehouse
 
 
 def dds_users_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +70,7 @@ def dds_orders_load(spark: SparkSession, folder: str) -> DataFrame:
         dimensions.load_orders(warehouse, sources["ordersystem_orders"])
 
     runs = run_twice(spark, folder, tables.ORDERS, job)
-    follow = partial(_follow, runs.warehouse)
+    follow = partial(follow_link, runs.warehouse)
     orders = runs.with_run_number("first_run").drop("user_key", "restaurant_key", "order_ts")
     orders = follow(orders, "user_id", tables.USERS, "user_key")
     orders = follow(orders, "timestamp_id", tables.CALENDAR, "ts AS order_ts")
@@ -93,8 +96,13 @@ def dds_orders_load(spark: SparkSession, folder: str) -> DataFrame:
 def dds_product_sales_load(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact: one row per order item and bonus line, with its product version."""
     warehouse, sources = open_trial(spark, folder)
-    orders, restaurants = sources["ordersystem_orders"], sources["ordersystem_restaurants"]
-    histories.load_restaurants(warehouse, restaurants)
+    restaurants = sources["ordersystem_restaurants"]
+    run_together(
+        spark,
+        partial(histories.load_restaurants, warehouse, restaurants),
+        partial(load_order_feed, warehouse, sources["ordersystem_orders"]),
+    )
+    orders = warehouse.read(tables.TYPED_ORDER_FEED)
     run_together(
         spark,
         partial(histories.load_products, warehouse, restaurants),
@@ -103,7 +111,7 @@ def dds_product_sales_load(spark: SparkSession, folder: str) -> DataFrame:
     lines = bonus_lines(transactions(sources["bonussystem_events"]))
     facts.rebuild_product_sales(warehouse, latest_orders(orders, "items"), lines)
 
-    follow = partial(_follow, warehouse)
+    follow = partial(follow_link, warehouse)
     sales = follow(warehouse.read(tables.PRODUCT_SALES), "order_id", tables.ORDERS, "order_key")
     sales = follow(
         sales, "product_id", tables.PRODUCTS, "active_from AS product_from", "product_name"
@@ -135,8 +143,9 @@ def dds_deliveries_load(spark: SparkSession, folder: str) -> DataFrame:
 
     runs = run_twice(spark, folder, tables.DELIVERIES, job)
     deliveries = runs.with_action(["updated_ts"]).drop("courier_key", "order_key")
-    deliveries = _follow(runs.warehouse, deliveries, "courier_id", tables.COURIERS, "courier_key")
-    deliveries = _follow(runs.warehouse, deliveries, "order_id", tables.ORDERS, "order_key")
+    follow = partial(follow_link, runs.warehouse)
+    deliveries = follow(deliveries, "courier_id", tables.COURIERS, "courier_key")
+    deliveries = follow(deliveries, "order_id", tables.ORDERS, "order_key")
     return deliveries.select(
         "id", "delivery_key", "courier_key", "order_key", "rate", "order_sum", "tip_sum", "action"
     )
@@ -156,13 +165,20 @@ def user_history_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_order_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """The deliveries that were loaded before their order, after repairing those that can be."""
+    """The deliveries that were loaded before their order, after repairing those that can be.
+
+    The delivery fact is loaded against the orders known at the first pull, and again against all.
+    """
     warehouse, sources = open_trial(spark, folder)
-    orders = materialize(late_orders.order_arrivals(sources["ordersystem_orders"]))
-    as_loaded = late_orders.link_on_arrival(sources[DELIVERIES.source], orders)
-    warehouse.overwrite(late_orders.DELIVERY_LINKS, as_loaded)
-    late_orders.repair_links(warehouse, orders)
-    return late_orders.late_deliveries(warehouse.read(late_orders.DELIVERY_LINKS))
+    pulls, orders = sources[DELIVERIES.source], sources["ordersystem_orders"]
+    load_typed(warehouse, DELIVERIES, pulls)
+    first_pull = pulls.agg(F.min("load_ts")).first()[0] or datetime.min
+    for seen in (orders.where(F.col("load_ts") <= time_literal(first_pull)), orders):
+        load_order_feed(warehouse, seen)
+        for load in (dimensions.load_calendar, dimensions.load_orders):
+            load(warehouse, warehouse.read(tables.TYPED_ORDER_FEED))
+        facts.load_deliveries(warehouse)
+    return late_orders.late_deliveries(warehouse, pulls, orders)
 
 
 def load_courier_side(warehouse: Warehouse, sources: Sources) -> None:
@@ -179,10 +195,3 @@ def _load_histories(warehouse: Warehouse, feed: DataFrame) -> None:
 def _reading(collection: str, load: Callable[[Warehouse, DataFrame], None]) -> Job:
     """The job that runs ``load`` on one order-system feed."""
     return lambda warehouse, sources: load(warehouse, sources[f"ordersystem_{collection}"])
-
-
-def _follow(
-    warehouse: Warehouse, rows: DataFrame, link: str, dimension: Table, *columns: str
-) -> DataFrame:
-    """Add ``columns`` of the dimension row that the surrogate in ``link`` points to."""
-    return lookup(rows, warehouse.read(dimension).selectExpr(f"id AS {link}", *columns), [link])

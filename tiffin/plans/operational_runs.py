@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.functions.times import time_literal
 from tiffin.layers import tables
 from tiffin.layers.operational import load_typed, merge_columns
 from tiffin.layers.strict_pulls import load_whole_pulls
+from tiffin.operators.cursors import LAST_TIME
 from tiffin.operators.joins import union_all
 from tiffin.plans.trial import open_trial
 from tiffin.session import materialize, run_together
 from tiffin.sources.catalog import DEFAULT_CUTOFF, loaded_before
 from tiffin.sources.delivery_system import COURIERS, DELIVERIES, RESTAURANTS, Entity
 from tiffin.sources.order_system import TOTAL_TYPE
-from tiffin.storage.warehouse import Table
+from tiffin.storage.table import Table
 
 SETTLED_DELIVERIES = Table("ods.settled_deliveries", tables.DELIVERY_COLUMNS, key=("delivery_id",))
 
@@ -50,11 +52,7 @@ def snapshot_rollback_and_replay(spark: SparkSession, folder: str) -> DataFrame:
 
     def totals(stage: int) -> DataFrame:
         return warehouse.read(table).agg(
-            F.lit(stage).alias("stage"),
-            F.count("*").alias("row_count"),
-            F.zeroifnull(F.sum("order_sum")).cast(TOTAL_TYPE).alias("order_total_sum"),
-            F.zeroifnull(F.sum("tip_sum")).cast(TOTAL_TYPE).alias("tips_sum"),
-            F.max("updated_ts").alias("watermark_ts"),
+            F.lit(stage).alias("stage"), *_totals(), F.max("updated_ts").alias("watermark_ts")
         )
 
     load_typed(warehouse, DELIVERIES, pulls.where(loaded_before(DEFAULT_CUTOFF)))
@@ -67,6 +65,38 @@ def snapshot_rollback_and_replay(spark: SparkSession, folder: str) -> DataFrame:
     return union_all([earlier, loaded, rolled_back, totals(4)])
 
 
+def warehouse_version_retention(spark: SparkSession, folder: str, keep: int = 3) -> DataFrame:
+    """Load the typed deliveries pull by pull, compact them, and expire all but ``keep`` versions.
+
+    One row per pull: how many rows it changed, and the totals of its version if that is retained.
+    """
+    warehouse, sources = open_trial(spark, folder)
+    table, pulls = tables.ODS["deliveries"], sources[DELIVERIES.source]
+    log = []
+    for (pull_ts,) in pulls.select("load_ts").distinct().orderBy("load_ts").toLocalIterator():
+        pull = pulls.where(F.col("load_ts") == time_literal(pull_ts))
+        changed_rows = load_typed(warehouse, DELIVERIES, pull)
+        log.append((pull_ts, changed_rows, warehouse.snapshot(table).version if changed_rows else None))
+    warehouse.compact(table)
+    warehouse.expire(table, keep)
+
+    def totals(version: int) -> DataFrame:
+        saved = F.lit(warehouse.snapshot(table, version).state.get(LAST_TIME)).cast("timestamp_ntz")
+        return warehouse.read(table, version).agg(
+            F.lit(version).alias("version"), *_totals(), saved.alias("watermark_ts")
+        )
+
+    versions = range(warehouse.snapshot(table).version + 1)
+    retained = union_all(totals(v) for v in versions if not warehouse.is_expired(table, v))
+    state = """CASE WHEN changed_rows = 0 THEN 'no_version'
+                    WHEN row_count IS NULL THEN 'expired' ELSE 'retained' END AS state"""
+    return (
+        spark.createDataFrame(log, "load_ts timestamp_ntz, changed_rows bigint, version int")
+        .join(retained, "version", "left")
+        .selectExpr("load_ts", "changed_rows", state, *retained.drop("version").columns)
+    )
+
+
 def delivery_partial_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Settle the earlier pulls, then merge the later ones so that only rating and tip change."""
     warehouse, sources = open_trial(spark, folder)
@@ -92,6 +122,14 @@ def delivery_partial_merge(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _totals() -> list[Column]:
+    return [
+        F.count("*").alias("row_count"),
+        F.zeroifnull(F.sum("order_sum")).cast(TOTAL_TYPE).alias("order_total_sum"),
+        F.zeroifnull(F.sum("tip_sum")).cast(TOTAL_TYPE).alias("tips_sum"),
+    ]
+
+
 def _typed_table(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
     warehouse, sources = open_trial(spark, folder)
     load_typed(warehouse, entity, sources[entity.source])

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.json_fields import read_fields
 from tiffin.layers import staging, tables
-from tiffin.layers.load_settings import read_settings, record_cursors
+from tiffin.layers.load_settings import progress
 from tiffin.operators.joins import union_all
+from tiffin.plans.schedule import run_staging
 from tiffin.plans.trial import open_trial, run_twice
 from tiffin.session import run_together, scratch_folder
 from tiffin.sources.catalog import COLLECTIONS
@@ -89,9 +90,9 @@ def stg_delivery_pages_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_state_table(spark: SparkSession, folder: str) -> DataFrame:
     """Each staging load's stored cursor after the first and after the second run."""
-    runs = run_twice(spark, folder, tables.LOAD_SETTINGS, record_cursors)
-    first = read_settings(runs.first).withColumnRenamed("value", "value_run_1")
-    second = read_settings(runs.second).withColumnRenamed("value", "value_run_2")
+    runs = run_twice(spark, folder, tables.LOAD_SETTINGS["stg"], run_staging)
+    first = progress(runs.first).withColumnRenamed("value", "value_run_1")
+    second = progress(runs.second).withColumnRenamed("value", "value_run_2")
     return first.join(second, ["workflow_key", "setting_name"])
 
 

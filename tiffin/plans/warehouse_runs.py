@@ -7,14 +7,30 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.audits.accounting import account_for_rows
 from tiffin.audits.integrity import check_integrity
 from tiffin.layers import tables
+from tiffin.layers.load_settings import progress, set_settings
+from tiffin.operators.cursors import FIRST_ID_CURSOR, LAST_ID, LAST_TIME
 from tiffin.operators.joins import union_all
 from tiffin.plans.control_totals import control_totals
-from tiffin.plans.schedule import run_warehouse
+from tiffin.plans.schedule import run_operational, run_staging, run_warehouse
 from tiffin.plans.trial import open_trial
 from tiffin.sources.catalog import DEFAULT_CUTOFF
-from tiffin.storage.warehouse import Snapshot, Table, Warehouse
+from tiffin.storage.table import Table
+from tiffin.storage.warehouse import Snapshot, Warehouse
+
+# The workflow keys of the jobs that resume from a single id or time.
+_CURSOR_OF_JOB = {
+    "stg_bonus_events_load": "event_bonus_system_stg",
+    "stg_bonus_users_load": "user_bonus_system_stg",
+    "stg_bonus_ranks_load": "rank_bonus_system_stg",
+    "ods_couriers_load": "ods_couriers",
+    "ods_restaurants_load": "ods_restaurants",
+    "ods_deliveries_load": "ods_deliveries",
+    "dds_couriers_load": "dds_dm_couriers",
+    "dds_deliveries_load": "dds_fct_delivery",
+}
 
 
 class PlannedStop(Exception):
@@ -66,3 +82,40 @@ def warehouse_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, sources = open_trial(spark, folder)
     run_warehouse(warehouse, sources)
     return check_integrity(warehouse)
+
+
+def warehouse_row_accounting(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage and type all sources, then count their rows by what became of them."""
+    warehouse, sources = open_trial(spark, folder)
+    run_staging(warehouse, sources)
+    run_operational(warehouse)
+    account_for_rows(warehouse, sources)
+    return warehouse.read(tables.ROW_ACCOUNT)
+
+
+def warehouse_state_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Start bonus events and deliveries at the cutoff, then clear both cursors and run again.
+
+    Returns the control totals and the stored cursors after each of the two runs.
+    """
+    warehouse, sources = open_trial(spark, folder)
+    earlier_events = sources.before(DEFAULT_CUTOFF)["bonussystem_events"]
+    last_event = earlier_events.agg(F.greatest(F.max("id"), F.lit(FIRST_ID_CURSOR))).first()[0]
+    presets = {
+        "event_bonus_system_stg": {LAST_ID: last_event},
+        "dds_fct_delivery": {LAST_TIME: str(DEFAULT_CUTOFF)},
+    }
+    keys = F.map_from_arrays(F.lit(list(_CURSOR_OF_JOB)), F.lit(list(_CURSOR_OF_JOB.values())))
+    results = []
+    for run_no, settings in enumerate([presets, dict.fromkeys(presets)], start=1):
+        for key, state in settings.items():
+            set_settings(warehouse, key, state)
+        run_warehouse(warehouse, sources)
+        cursors = progress(union_all(map(warehouse.read, tables.LOAD_SETTINGS.values())))
+        totals = control_totals(warehouse).withColumn("workflow_key", keys[F.col("job")])
+        results.append(
+            totals.join(cursors, "workflow_key", "left").selectExpr(
+                f"{run_no} AS run_no", "job", "row_count", "amount", "value AS cursor_value"
+            )
+        )
+    return union_all(results)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tiffin.functions import json_fields as json
 from tiffin.operators.constraints import all_filled
 from tiffin.operators.cursors import FIRST_ID_CURSOR
+from tiffin.operators.latest import latest
+from tiffin.session import spread
 from tiffin.sources.order_system import TOTAL_TYPE
 
 TRANSACTION = "bonus_transaction"
@@ -46,8 +48,9 @@ def read_transactions(events: DataFrame) -> DataFrame:
 
 
 def transactions(outbox: DataFrame) -> DataFrame:
-    """Each valid bonus transaction of the raw outbox, once."""
-    return read_transactions(valid_rows(outbox))
+    """Each valid bonus transaction of the raw outbox, once. Only typed fields are shuffled."""
+    copies = read_transactions(spread(outbox.where(is_valid(outbox))))
+    return latest(copies, ["event_id"], ["event_ts"])
 
 
 def bonus_lines(transaction_rows: DataFrame) -> DataFrame:

@@ -63,6 +63,15 @@ class Sources:
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name)
 
+    def arrived_before(self, cutoff: datetime) -> Sources:
+        """Without the rows that arrived from ``cutoff`` on; tables with no such time are whole."""
+
+        def read(name: str) -> DataFrame:
+            rows = self[name]
+            return rows.where(loaded_before(cutoff)) if "load_ts" in rows.columns else rows
+
+        return Sources(read)
+
     def before(self, cutoff: datetime) -> Sources:
         """What a run just before ``cutoff`` could see.
 
@@ -71,9 +80,7 @@ class Sources:
         """
 
         def read(name: str) -> DataFrame:
-            rows = self[name]
-            if "load_ts" in rows.columns:
-                return rows.where(loaded_before(cutoff))
+            rows = self.arrived_before(cutoff)[name]
             if "event_ts" in rows.columns:
                 earlier = rows.where(F.col("event_ts") < time_literal(cutoff))
                 return rows.where(F.col("id") <= F.lit(earlier.agg(F.max("id")).first()[0]))

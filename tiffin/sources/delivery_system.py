@@ -15,6 +15,9 @@ from tiffin.session import spread
 
 MAX_ID_LENGTH = 24
 
+# A null is least, so rows on pages outrank those of older pulls that were staged along with them.
+_PLACE_IN_PULL = ("walk_id", "page_offset", "entry_no", "pulled_ts", "row_id")
+
 
 @dataclass(frozen=True)
 class Entity:
@@ -53,7 +56,7 @@ class Entity:
 
     def pull_winners(self, valid: DataFrame) -> DataFrame:
         """One row per key and pull: the last on the pull's pages, or the last by row number."""
-        order = [c for c in ("walk_id", "page_offset", "entry_no", "row_id") if c in valid.columns]
+        order = [name for name in _PLACE_IN_PULL if name in valid.columns]
         return latest(valid, [self.key, "load_ts"], order)
 
     def last_winners(self, valid: DataFrame) -> DataFrame:

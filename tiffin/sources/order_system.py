@@ -122,7 +122,9 @@ def user_states(feed: DataFrame) -> DataFrame:
 
 
 def _states(feed: DataFrame, key: str, fields: Mapping[str, json.Field]) -> DataFrame:
+    """A feed that has a field as a typed column already is not parsed for it."""
     rows = feed.withColumnsRenamed({"id": "row_id", "object_id": key})
-    if fields:
-        rows = json.read_fields(spread(rows), "object_value", fields)
+    unparsed = {name: field for name, field in fields.items() if name not in feed.columns}
+    if unparsed:
+        rows = json.read_fields(spread(rows), "object_value", unparsed)
     return rows.drop("object_value")
