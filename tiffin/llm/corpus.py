@@ -18,11 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Identifies a document even where ids are null or reused; see ``row_key``.
 ROW_KEY = ("doc", "text_key")
 
-# The most bytes of rows that are sent to every executor.
-BROADCAST_BYTES = 32 * 1024 * 1024
-
 _LAST_ID = 2**63 - 1
-_BYTES_PER_ROW = 32
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,13 +85,3 @@ def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
     others = F.col("row").dropFields("text").cast("string")
     distinct = top_rows(wrapped(docs), ROW_KEY, [others.asc()], 1)
     return distinct.join(keys, list(ROW_KEY), "left_semi").select("row.*")
-
-
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark stored ``rows`` for broadcast if they measure at most ``limit`` bytes.
-
-    Larger ones are left to a shuffle join, with the same result.
-    """
-    size = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ROW
-    measured = rows.agg(F.sum(size)).first()[0] or 0
-    return F.broadcast(rows) if measured <= limit else rows

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.corpus import ROW_KEY, attach, broadcast_if_small, whole_text, wrapped
+from tiffin.llm.corpus import ROW_KEY, attach, whole_text, wrapped
 from tiffin.llm.positional_index import PositionalIndex, term_of, tokens
 from tiffin.operators.joins import lookup
+from tiffin.operators.narrowing import broadcast_if_small
 from tiffin.session import Workspace, materialize_as_table
 
 WINDOW_WORDS = 10

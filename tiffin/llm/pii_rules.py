@@ -175,8 +175,7 @@ RULES = (
         r"(?<![0-9])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![0-9])",
         trigger="[0-9]",
         cues="security ssn taxpayer",
-        shape="[0-9]{3}-[0-9]{2}-[0-9]{4}",
-        check=lambda value: ~value.rlike(r"\A(000|666|9|....00)|0000\z"),
+        shape="(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}",
     ),
     Rule(
         "iban",

@@ -11,8 +11,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.corpus import ROW_KEY, broadcast_if_small, row_key, whole_text
+from tiffin.llm.corpus import ROW_KEY, row_key, whole_text
 from tiffin.operators.joins import lookup
+from tiffin.operators.narrowing import broadcast_if_small
 from tiffin.session import Workspace, materialize_as_table, write_and_read
 
 # A token is a run of ASCII letters, ASCII digits and characters outside ASCII.

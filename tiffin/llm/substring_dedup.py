@@ -29,12 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.llm.corpus import BROADCAST_BYTES, ROW_KEY, attach, row_key, utf8_text
+from tiffin.llm.corpus import ROW_KEY, attach, row_key, utf8_text
 from tiffin.llm.files import create_file, open_file
 from tiffin.llm.suffix_automaton import SuffixAutomaton
 from tiffin.llm.tasks import chunks, map_partitions
 from tiffin.llm.word_hashes import hash_windows, hash_words, slide
 from tiffin.operators.joins import lookup
+from tiffin.operators.narrowing import BROADCAST_BYTES
 from tiffin.session import Workspace, materialize_as_table
 from tiffin.storage.files import Folder
 
