@@ -10,7 +10,9 @@ a reference and which shards a document has to meet:
 1. A window's *anchor* is the least hash of its shorter runs of words. Equal windows have equal
    anchors, and about one position in eighteen starts a new one. Windows whose anchor is in one
    document only are unique; the others form the suspect *passages*.
-2. Each window of a passage is routed to the passage of the first document with the same hash.
+2. Neighbouring windows with one anchor form a *bundle*. A bundle that an earlier document has
+   whole is routed to the first passage with it.
+3. Only where an anchor has different bundles are their first copies compared window by window.
 
 Hashes only route. What is removed is decided by the automata, on the words themselves.
 """
@@ -21,12 +23,13 @@ import hashlib
 import re
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.corpus import ROW_KEY, attach, row_key, utf8_text
@@ -71,7 +74,7 @@ def remove_repeated_spans(
     with Workspace(spark) as work:
         texts = docs.select(*row_key(), utf8_text().alias("text"))
         passages = work.store(_suspect_passages(texts, min_words, work))
-        routes = work.store(_routes(passages))
+        routes = work.store(_routes(passages, min_words, work))
 
         references = lookup(
             passages, routes.selectExpr("reference AS passage").distinct(), ["passage"], "left_semi"
@@ -115,9 +118,10 @@ def _suspect_passages(texts: DataFrame, min_words: int, work: Workspace) -> Data
         .agg(F.collect_set("anchor").alias("anchors"))
     )
     return map_partitions(
-        lookup(texts, work.store(suspects), ROW_KEY, "inner").dropDuplicates(list(ROW_KEY)),
+        lookup(texts, work.store(suspects), ROW_KEY, "inner"),
         partial(_cut_passages, min_words),
-        "doc long, text_key long, start long, words binary, windows array<long>",
+        """doc long, text_key long, start long, words binary,
+        bundles array<long>, anchors array<long>""",
     ).withColumn("passage", F.monotonically_increasing_id())
 
 
@@ -127,45 +131,92 @@ def _anchors(word_hashes: np.ndarray, min_words: int) -> np.ndarray:
     return slide(hash_windows(word_hashes, width), min_words - width + 1, np.minimum).view(np.int64)
 
 
+def _bundle_starts(anchors: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+
+
 def _list_anchors(min_words: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     for doc, text_key, text in rows:
         words = text.split()
         if len(words) >= min_words:
             anchors = _anchors(hash_words(words), min_words)
-            yield doc, text_key, anchors[np.append(True, anchors[1:] != anchors[:-1])]
+            yield doc, text_key, anchors[_bundle_starts(anchors)]
 
 
 def _cut_passages(min_words: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """The words of a passage are compressed, as they cross several shuffles."""
+    compress = zstandard.ZstdCompressor(level=1).compress
     for doc, text_key, text, shared_anchors in rows:
         words = text.split()
         hashes = hash_words(words)
-        windows = hash_windows(hashes, min_words).view(np.int64)
-        for first, last in _runs(np.isin(_anchors(hashes, min_words), shared_anchors)):
+        windows, anchors = hash_windows(hashes, min_words).view(np.int64), _anchors(hashes, min_words)
+        for first, last in _runs(np.isin(anchors, shared_anchors)):
             for start in range(first, last, _WINDOWS_PER_PASSAGE):
                 stop = min(start + _WINDOWS_PER_PASSAGE, last)
-                passage = b" ".join(words[start : stop + min_words - 1])
-                yield doc, text_key, start, passage, windows[start:stop]
-
-
-def _routes(passages: DataFrame) -> DataFrame:
-    """Each ``passage`` with every ``reference`` passage in which one of its windows came first."""
-    windows = passages.select("passage", "doc", F.explode("windows").alias("window"))
-    firsts = (
-        windows.groupBy("window")
-        .agg(
-            F.min("doc").alias("first_doc"),
-            F.max("doc").alias("last_doc"),
-            F.min_by("passage", "doc").alias("reference"),
-        )
-        .where("first_doc < last_doc")
+                packed = compress(b" ".join(words[start : stop + min_words - 1]))
+                starts = start + _bundle_starts(anchors[start:stop])
+                bundles = np.add.reduceat(windows[:stop], starts)
+                yield doc, text_key, start, packed, bundles, anchors[starts]
+
+
+def _unpack(words: bytes) -> list[bytes]:
+    return zstandard.decompress(words).split()
+
+
+def _routes(passages: DataFrame, min_words: int, work: Workspace) -> DataFrame:
+    """For each ``passage``, earlier ones (``reference``) that hold all its repeated windows."""
+    bundles = passages.select("passage", "doc", F.inline(F.arrays_zip("bundles", "anchors")))
+    bundles = bundles.toDF("passage", "doc", "bundle", "anchor")
+    firsts = work.store(bundles.groupBy("bundle", "anchor").agg(*_first_and_last()))
+    repeated = firsts.where("first_doc < last_doc").select("bundle", "first_doc", "reference")
+    overlaps = _overlaps(firsts, passages, min_words, work)
+    earlier = repeated.withColumn("is_whole", F.lit(True)).unionByName(
+        overlaps.withColumn("is_whole", F.lit(False))
     )
-    repeats = lookup(windows, firsts, ["window"], "inner", F.col("first_doc") < F.col("doc"))
-    return repeats.select("passage", "reference").distinct()
+    applies = F.expr("if(is_whole, doc > first_doc, doc = first_doc)")
+    routes = lookup(bundles, earlier, ["bundle"], "inner", applies)
+    return routes.select("passage", "reference").distinct()
+
+
+def _overlaps(firsts: DataFrame, passages: DataFrame, min_words: int, work: Workspace) -> DataFrame:
+    """For the first copy of a ``bundle``, each earlier ``reference`` with some of its windows."""
+    contested = firsts.groupBy("anchor").count().where("count > 1")
+    wanted = (
+        lookup(firsts, contested, ["anchor"], "left_semi")
+        .groupBy(F.col("reference").alias("passage"))
+        .agg(F.collect_list("bundle").alias("wanted"))
+    )
+    opened = map_partitions(
+        passages.select("passage", "doc", "words").join(wanted, "passage"),
+        partial(_open_bundles, min_words),
+        "passage long, doc long, bundle long, windows array<long>",
+    )
+    windows = work.store(opened).withColumn("window", F.explode("windows"))
+    repeated = windows.groupBy("window").agg(*_first_and_last()).where("first_doc < last_doc")
+    overlaps = lookup(windows, repeated, ["window"], "inner", F.expr("first_doc < doc"))
+    return overlaps.selectExpr("bundle", "doc AS first_doc", "reference").distinct()
+
+
+def _first_and_last() -> list[Column]:
+    return [
+        F.min("doc").alias("first_doc"),
+        F.max("doc").alias("last_doc"),
+        F.min_by("passage", "doc").alias("reference"),
+    ]
+
+
+def _open_bundles(min_words: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    for passage, doc, words, wanted in rows:
+        hashes = hash_words(_unpack(words))
+        windows = hash_windows(hashes, min_words).view(np.int64)
+        starts = _bundle_starts(_anchors(hashes, min_words)).tolist()
+        places = dict(zip(np.add.reduceat(windows, starts).tolist(), pairwise([*starts, None])))
+        yield from ((passage, doc, bundle, windows[slice(*places[bundle])]) for bundle in wanted)
 
 
 def _build_shards(folder: str, shard_words: int, references: Iterator[tuple]) -> Iterator[tuple]:
     """Write automata, named by their content so that a retried task cannot mix them up."""
-    split = ((passage, doc, words.split()) for passage, doc, words in references)
+    split = ((passage, doc, _unpack(words)) for passage, doc, words in references)
     for shard in chunks(split, lambda reference: len(reference[2]), shard_words):
         packed = SuffixAutomaton.of(reference[1:] for reference in shard).to_bytes()
         path = f"{folder}/{hashlib.sha256(packed).hexdigest()}"
@@ -196,7 +247,7 @@ def _match(fetch: Callable[[str], bytes], min_words: int, rows: Iterator[tuple])
     for shard, passages in groupby(rows, itemgetter(0)):
         automaton = SuffixAutomaton.from_bytes(fetch(shard))
         for _, doc, text_key, start, words in passages:
-            statistics = np.array(automaton.matching_statistics(words.split(), before=doc))
+            statistics = np.array(automaton.matching_statistics(_unpack(words), before=doc))
             for first, last in _runs(statistics >= min_words):
                 yield doc, text_key, start + first + 1 - min_words, start + last
 
@@ -207,7 +258,7 @@ def _runs(flags: np.ndarray) -> list[list[int]]:
 
 
 def _merged_spans(spans: DataFrame) -> DataFrame:
-    """Per document, the union of its spans. It has a gap wherever a start follows all earlier ends."""
+    """Per document, the union of its spans: it has a gap where a start follows all earlier ends."""
     bounds = spans.groupBy(*ROW_KEY).agg(
         F.sort_array(F.collect_list("start")).alias("starts"),
         F.sort_array(F.collect_list("end")).alias("ends"),
