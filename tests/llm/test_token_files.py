@@ -22,7 +22,7 @@ from tiffin.llm.token_files import (
 )
 
 
-@pytest.mark.parametrize("count", [0, 1, 2, 511, 512, 513, 200_000])
+@pytest.mark.parametrize("count", [0, 1, 2, 508, 509, 510, 200_000])
 @pytest.mark.parametrize("vocabulary", [1, 3, 50_257, range_coder.MAX_VOCABULARY])
 def test_any_ids_survive_the_coder(count, vocabulary):
     chance = np.random.default_rng(count)

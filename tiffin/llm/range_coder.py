@@ -7,7 +7,7 @@ confidences. The model starts empty in every call, so each block is decoded on i
 
 The ids are cut into lanes of consecutive ids. Each lane has its own 64-bit range coder, and all
 lanes advance in step and share the model, which lets numpy code thousands of ids at a time. All
-arithmetic is on integers, so every machine decodes alike.
+arithmetic is exact, so every machine decodes alike.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ import numpy as np
 
 MAX_VOCABULARY = 1 << 19
 
-_LANE_IDS = 512
+# A prime, so that lanes over a periodic text do not all meet the same new id in the same step.
+_LANE_IDS = 509
 _COUNT_BITS = 20
 _WEIGHT_BITS = 8
 _TOTAL_BITS = np.uint64(_COUNT_BITS + _WEIGHT_BITS)
@@ -25,7 +26,7 @@ _ORDER_2_CONTEXTS = 1 << 18
 _CONFIDENCE_BITS = 3
 _CONFIDENCES = 1 << _CONFIDENCE_BITS
 _SITUATIONS = 2 * _CONFIDENCES**2
-_STEPS_PER_LESSON = 8
+_STEPS_PER_LESSON = 16
 _WORD_BITS = np.uint64(32)
 _WORD = np.uint64(1 << 32)
 _FULL_RANGE = np.iinfo(np.uint64).max
@@ -38,30 +39,30 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
     if not 0 <= ids.min() <= ids.max() < vocabulary <= MAX_VOCABULARY:
         raise ValueError(f"ids must lie in a vocabulary of at most {MAX_VOCABULARY}")
     lanes, steps = _shape(len(ids))
-    by_step = np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.copy()
+    padded = np.pad(ids, (0, lanes * steps - len(ids)))
+    by_step = padded.reshape(lanes, steps).T.astype(np.int32, order="C")
     model = _Model(vocabulary, lanes)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, _FULL_RANGE, np.uint64)
-    # A lane starts with a spare word, because a carry is added to the word before the next one.
-    words = np.zeros((steps + 3, lanes), np.uint64)
-    flat, last = words.reshape(-1), np.arange(lanes)
-    for step in by_step:
-        symbols = step.astype(np.int64)
+    # A word is written with the carry into the word before it, which is passed on at the end.
+    words, carry = np.zeros((steps + 2, lanes), np.uint64), np.zeros(lanes, bool)
+    flat, following = words.reshape(-1), np.arange(lanes)
+    for symbols in by_step:
         model.predict()
         start, size = model.learn(symbols)
         unit = width >> _TOTAL_BITS
         offset = unit * start
         low += offset
-        flat[last[np.flatnonzero(low < offset)]] += np.uint64(1)
+        carry |= low < offset
         width = unit * size
-        narrow = np.flatnonzero(width < _WORD)
-        last[narrow] = places = last[narrow] + lanes
-        settled = low[narrow]
-        flat[places], low[narrow] = settled >> _WORD_BITS, settled << _WORD_BITS
-        width[narrow] <<= _WORD_BITS
-    flat[last + lanes], flat[last + 2 * lanes] = np.divmod(low, _WORD)
-
-    lengths = last // lanes + 2
-    stream = words[1 : lengths.max() + 1].T[np.arange(lengths.max()) < lengths[:, None]]
+        (narrow,) = (width < _WORD).nonzero()
+        settled, places = _at(low, narrow), _at(following, narrow)
+        flat[places] = (settled >> _WORD_BITS) + _at(carry, narrow) * _WORD
+        low[narrow], carry[narrow], following[narrow] = settled << _WORD_BITS, False, places + lanes
+        width[narrow] = _at(width, narrow) << _WORD_BITS
+    flat[following], flat[following + lanes] = (low >> _WORD_BITS) + carry * _WORD, low % _WORD
+
+    lengths = following // lanes + 2
+    stream = words[: lengths.max()].T[np.arange(lengths.max()) < lengths[:, None]]
     while len(overflowed := np.flatnonzero(stream >= _WORD)):
         stream[overflowed] -= _WORD
         stream[overflowed - 1] += np.uint64(1)
@@ -87,13 +88,18 @@ def decode(coded: bytes, count: int, vocabulary: int) -> np.ndarray:
         start, size = model.learn(symbols)
         code -= unit * start
         width = unit * size
-        narrow = np.flatnonzero(width < _WORD)
-        code[narrow] = code[narrow] << _WORD_BITS | stream[following[narrow]]
-        width[narrow] <<= _WORD_BITS
-        following[narrow] += 1
+        (narrow,) = (width < _WORD).nonzero()
+        places = _at(following, narrow)
+        code[narrow] = _at(code, narrow) << _WORD_BITS | _at(stream, places)
+        width[narrow], following[narrow] = _at(width, narrow) << _WORD_BITS, places + 1
     return by_step.T.reshape(-1)[:count]
 
 
+def _at(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``table[places]`` for valid places, at twice the speed."""
+    return table.take(places, mode="clip")
+
+
 def _shape(count: int) -> tuple[int, int]:
     lanes = -(-count // _LANE_IDS)
     return lanes, -(-count // lanes)
@@ -106,7 +112,7 @@ class _Successors:
         self._table = np.zeros(contexts, np.int32)
 
     def predict(self, contexts: np.ndarray) -> None:
-        self._contexts, self._entries = contexts, self._table.take(contexts)
+        self._contexts, self._entries = contexts, _at(self._table, contexts)
         self.confidence = self._entries & (_CONFIDENCES - 1)
         self.ids = self._entries >> _CONFIDENCE_BITS
 
@@ -142,7 +148,7 @@ class _Model:
         confidences = (first.confidence << _CONFIDENCE_BITS) + second.confidence
         self._situations = (2 * confidences + (first.ids == second.ids)).astype(np.int64)
         self._weight, self._first_mass, self._second_mass = (
-            row.take(self._situations) for row in self._mixtures
+            _at(row, self._situations) for row in self._mixtures
         )
 
     def find(self, points: np.ndarray) -> np.ndarray:
@@ -154,32 +160,33 @@ class _Model:
             self._id_at = np.repeat(np.arange(len(self._sizes), dtype=np.int32), self._sizes)
         points = points.astype(np.int32)
         first, second = self._order_1.ids, self._order_2.ids
-        first_at = self._starts.take(first) * self._weight + self._second_mass * (second < first)
-        second_at = self._starts.take(second) * self._weight + self._first_mass * (first <= second)
+        first_at = _at(self._starts, first) * self._weight + self._second_mass * (second < first)
+        second_at = _at(self._starts, second) * self._weight + self._first_mass * (first <= second)
         passed = np.minimum(np.maximum(points - first_at, 0), self._first_mass)
         passed += np.minimum(np.maximum(points - second_at, 0), self._second_mass)
-        return self._id_at.take((points - passed) // self._weight).astype(np.int64)
+        # Doubles divide such small numbers to the exact whole part, and faster than integers do.
+        return _at(self._id_at, ((points - passed) / self._weight).astype(np.int64))
 
-    def learn(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def learn(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Adapt to the ids that came, and return the start and size of the intervals they had."""
-        first, second, short = self._order_1, self._order_2, symbols.astype(np.int32)
-        first_hit, second_hit = first.ids == short, second.ids == short
-        start = self._starts.take(symbols) * self._weight
-        start += self._first_mass * (first.ids < short) + self._second_mass * (second.ids < short)
+        first, second, symbols = self._order_1, self._order_2, ids.astype(np.int64)
+        first_hit, second_hit = first.ids == ids, second.ids == ids
+        start = _at(self._starts, symbols) * self._weight
+        start += self._first_mass * (first.ids < ids) + self._second_mass * (second.ids < ids)
         parts = (
-            self._sizes.take(symbols) * self._weight,
+            _at(self._sizes, symbols) * self._weight,
             self._first_mass * first_hit,
             self._second_mass * second_hit,
         )
         size = parts[0] + parts[1] + parts[2]
 
-        first.learn(short, first_hit)
-        second.learn(short, second_hit)
+        first.learn(ids, first_hit)
+        second.learn(ids, second_hit)
         self._before_previous, self._previous = self._previous, symbols
         self._uncounted.append(symbols)
         self._steps += 1
         doubled = self._steps.bit_count() == 1
-        if doubled and self._steps < _LANE_IDS:
+        if doubled:
             counted, self._uncounted = np.concatenate(self._uncounted), []
             self._counts += np.bincount(counted, minlength=len(self._counts))
             self._share_counts()

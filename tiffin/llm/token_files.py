@@ -38,14 +38,14 @@ from tiffin.session import write_and_read
 from tiffin.storage.files import Folder
 
 # A block is closed by the document that brings it to this many ids.
-BLOCK_IDS = 1 << 21
+BLOCK_IDS = 1 << 22
 BLOCKS_PER_FILE = 128
 
 _MAGIC = b"TOK1"
 _HEADER = struct.Struct("<4s6I")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_ids", "<u4")])
 _TEXT_BYTES_PER_STEP = 8 * 1024 * 1024
-_BLOCKS_PER_READER = 8
+_BLOCKS_PER_READER = 4
 
 
 class CorruptBlock(ValueError):

@@ -59,13 +59,19 @@ class TextEncoder:
         while self._pieces.nbytes + self._piece_ids.nbytes > _REMEMBERED_BYTES:
             half = len(self._pieces) // 2
             self._pieces, self._piece_ids = self._pieces[:half], self._piece_ids[:half]
-        known = len(self._pieces)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._pieces, pieces]))
-        new_pieces = numbered.dictionary[known:].to_numpy(zero_copy_only=False)
-        new_ids = pa.array(map(self._ids_of_piece, new_pieces), _ID_LISTS)
-        self._pieces = numbered.dictionary
-        self._piece_ids = pa.concat_arrays([self._piece_ids, new_ids])
-        return self._piece_ids.take(numbered.indices[known:])
+        numbered = pc.dictionary_encode(pieces)
+        # The memory is looked up in the batch, whose hash table is small enough to stay in cache.
+        recalled = pc.index_in(self._pieces, numbered.dictionary)
+        places = np.full(len(numbered.dictionary), -1)
+        places[recalled.drop_null()] = pc.indices_nonzero(recalled.is_valid())
+
+        (unknown,) = (places < 0).nonzero()
+        places[unknown] = len(self._pieces) + np.arange(len(unknown))
+        new_pieces = numbered.dictionary.take(unknown)
+        new_ids = map(self._ids_of_piece, new_pieces.to_numpy(zero_copy_only=False))
+        self._piece_ids = pa.concat_arrays([self._piece_ids, pa.array(new_ids, _ID_LISTS)])
+        self._pieces = pa.concat_arrays([self._pieces, new_pieces])
+        return self._piece_ids.take(places).take(numbered.indices)
 
     def _ids_of_piece(self, piece: bytes) -> list[int]:
         """A plain word needs no splitting, and goes straight to the tokenizer's model."""
