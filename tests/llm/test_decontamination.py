@@ -68,7 +68,8 @@ def test_a_stored_index_finds_exact_and_nearby_matches(spark, tmp_path):
     PositionalIndex.build(documents(spark, enumerate(texts)), str(tmp_path / "index"))
     index = PositionalIndex.load(spark, str(tmp_path / "index"))
     terms = [["red", "fox", "ran"], ["go", "go"], ["red", "absent"], [], None]
-    matches = index.search(frame(spark, "phrase int, terms array<string>", enumerate(terms)), slop=1)
+    phrases = frame(spark, "phrase int, terms array<string>", enumerate(terms))
+    matches = index.search(phrases, slop=1)
     assert tuples(matches, "doc", "phrase", "positions", "exact") == [
         (0, 0, [1, 2, 3], True),
         (1, 0, [0, 2, 3], False),

@@ -25,7 +25,8 @@ def docs(spark):
 def test_targets_stop_at_the_cap_and_the_excess_is_shared_again():
     sizes = {"a": 10, "b": 100, "c": 890, "empty": 0, "unwanted": 0}
     weights = {"a": 1, "b": 1, "c": 2, "empty": 5}
-    assert capped_targets(sizes, weights, 3) == {"a": 30, "b": 300, "c": 670, "empty": 0, "unwanted": 0}
+    targets = capped_targets(sizes, weights, 3)
+    assert targets == {"a": 30, "b": 300, "c": 670, "empty": 0, "unwanted": 0}
     with pytest.raises(ValueError):
         capped_targets(sizes, {"a": -1}, 3)
 

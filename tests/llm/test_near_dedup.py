@@ -30,7 +30,8 @@ def corpus(width):
         texts.append([f"x{chance.random()}" if n in changed else w for n, w in enumerate(base)])
     for letter, shingles in (("a", 8), ("a", 10), ("b", 79), ("b", 100)):
         texts.append([f"{letter}{n}" for n in range(shingles + width - 1)])
-    texts += [long_text, long_text[500:], ["One"], ["oNE"], ["É"], ["é"], *[["many", "copies"]] * 40]
+    texts += [long_text, long_text[500:], ["One"], ["oNE"], ["É"], ["é"]]
+    texts += [["many", "copies"]] * 40
     chance.shuffle(texts)
     return [*enumerate(map(" ".join, texts)), *ODD_ROWS]
 
@@ -48,7 +49,8 @@ def brute_force(rows, width):
             low, high = sorted([roots[a], roots[b]], key=rank)
             roots = [low if root == high else root for root in roots]
     return by_id(
-        (doc_id, len(own), root, doc_id == root) for (doc_id, _), own, root in zip(rows, sets, roots)
+        (doc_id, len(own), root, doc_id == root)
+        for (doc_id, _), own, root in zip(rows, sets, roots)
     )
 
 
@@ -63,7 +65,7 @@ def test_minima_agree_as_often_as_the_sets_overlap():
     minhash, agreements = MinHash(1), []
     for pair in range(200):
         words = [f"{pair}-{n}".encode() for n in range(100)]
-        left, right = (minhash.signature(minhash.shingle_hashes(w)) for w in (words[:90], words[10:]))
+        left, right = map(minhash.signature, map(minhash.shingle_hashes, (words[:90], words[10:])))
         agreements.append(np.mean(left == right))
         assert (minhash.buckets(left) == minhash.buckets(right)).any()
     assert np.mean(agreements) == pytest.approx(0.8, abs=0.01)

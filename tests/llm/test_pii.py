@@ -78,7 +78,8 @@ def test_reliabilities_are_recovered_from_agreement_alone():
     chance, true_reliabilities = np.random.default_rng(13), np.array([0.92, 0.8, 0.7, 0.6, 0.85])
     truth = np.where(chance.random((50_000, 1)) < 0.3, 1, -1)
     votes = np.where(chance.random((50_000, 5)) < true_reliabilities, truth, -truth)
-    patterns, counts = np.unique(votes * (chance.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    votes *= chance.random(votes.shape) < 0.7
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     reliabilities, _ = estimate_reliabilities(patterns, np.ones((len(patterns), 1)), counts)
     assert reliabilities == pytest.approx(true_reliabilities, abs=0.02)
 

@@ -28,7 +28,7 @@ def folder(spark, tmp_path):
         "documents": documents(spark, rows, "score", "kept", "contaminated", "copies").selectExpr(
             "*", "nullif(string(doc_id % 3), '2') AS source"
         ),
-        "labels": frame(spark, "doc_id bigint, quality int", [(n, int(n < 100)) for n in range(120)]),
+        "labels": spark.range(120).selectExpr("id AS doc_id", "int(id < 100) AS quality"),
         "benchmark": frame(spark, "item_id bigint, text string", [(1, item)]),
     }
     for name, table in tables.items():

@@ -79,7 +79,8 @@ def test_exactly_the_words_of_earlier_windows_go(spark, width, broadcast_bytes):
 def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
     rows = [(1, "a b c"), (2, "d e f"), (3, " x\n\na  b c d e f\ty\n"), (4, None)]
     cleaned = remove_repeated_spans(documents(spark, rows), min_words=3)
-    assert results(cleaned, "text", "removed_spans")[2:] == [(3, " x\n\ny\n", [(1, 7)]), (4, "", [])]
+    *_, cut, null = results(cleaned, "text", "removed_spans")
+    assert cut == (3, " x\n\ny\n", [(1, 7)]) and null == (4, "", [])
 
 
 def test_an_empty_table(spark):

@@ -55,7 +55,8 @@ def test_every_damaged_byte_of_a_block_is_noticed():
     assert [(n, ids.tolist()) for n, ids in unpack_block(block)] == [(7, [*range(20)]), (None, [2])]
     for place in range(len(block)):
         # Corrupted on purpose: one bit flipped, or the rest cut off.
-        for damaged in (block[:place] + bytes([block[place] ^ 1]) + block[place + 1 :], block[:place]):
+        flipped = block[:place] + bytes([block[place] ^ 1]) + block[place + 1 :]
+        for damaged in (flipped, block[:place]):
             with pytest.raises(CorruptBlock):
                 unpack_block(damaged)
 
@@ -74,7 +75,7 @@ def test_ids_are_those_of_the_library_on_whole_texts(monkeypatch, name):
 
 
 def test_files_hold_all_rows_in_the_order_of_their_ids(spark, as_on_a_cluster, tmp_path):
-    chance, folder, path = random.Random(10), str(tmp_path / "token files"), tokenizer_path(TOKENIZER)
+    chance, folder, path = random.Random(10), str(tmp_path / "my files"), tokenizer_path(TOKENIZER)
     rows = [(50 - n, " ".join(prose(chance, 80_000 if n == 9 else n))) for n in range(100)]
     rows += ODD_ROWS
     index = write_token_files(documents(spark, rows), folder, path, end_id=2, block_ids=600)

@@ -88,7 +88,8 @@ def plan_mix(
             for source, dual in duals.items()
         ],
     )
-    rated = join_null_safe(sized, sources, ["source"], "inner").withColumn("rate", _rate(max_copies))
+    rated = join_null_safe(sized, sources, ["source"], "inner")
+    rated = rated.withColumn("rate", _rate(max_copies))
     rounded = rated.join(_rounded_up(rated), "row_number", "left")
     copies = F.floor("rate").cast("int") + F.coalesce("extra", F.lit(0))
     return rounded.select("row", "size", "source_size", "target", "rate", copies.alias("copies"))
@@ -221,5 +222,5 @@ def _small_table(spark: SparkSession, columns: str, rows: Sequence[tuple]) -> Da
     """At most ``MAX_SOURCES`` rows as a broadcast literal, which no Python worker has to read."""
     names = [column.split()[0] for column in columns.split(",")]
     records = F.lit(json.dumps([dict(zip(names, row)) for row in rows]))
-    table = spark.range(0, 1, 1, 1).select(F.inline(F.from_json(records, f"array<struct<{columns}>>")))
-    return F.broadcast(table)
+    parsed = F.from_json(records, f"array<struct<{columns}>>")
+    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(parsed)))

@@ -150,8 +150,8 @@ def _tiles(suspects: DataFrame, roots: DataFrame, block_bytes: int, work: Worksp
     The first blocks of a bucket hold its strays, and the others its largest component, the core.
     Each block of strays makes a tile with itself and with every later block.
     """
-    members = lookup(suspects, roots, ["node"]).select(
-        "node", "weight", F.coalesce("root", "node").alias("root"), F.explode("shared").alias("bucket")
+    members = lookup(suspects, roots, ["node"]).selectExpr(
+        "node", "weight", "coalesce(root, node) AS root", "explode(shared) AS bucket"
     )
     unsettled = work.store(
         members.groupBy("bucket", "root")

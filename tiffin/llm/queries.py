@@ -42,7 +42,8 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """The words of each document that lie in a run of ten words from ``benchmark``."""
-    found = find_contamination(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
+    benchmark = read_table(spark, folder, "benchmark")
+    found = find_contamination(read_documents(spark, folder), benchmark)
     return found.select(
         "doc_id",
         "n_words",

@@ -91,7 +91,10 @@ class SecretScanner:
 
     def scan(self, text: str) -> list[Span]:
         """All spans of a text, by start and then by kind."""
-        spans = [Span(*place, kind, True, self.novelty(text, *value)) for kind, place, value in _base(text)]
+        spans = [
+            Span(*place, kind, True, self.novelty(text, *value))
+            for kind, place, value in _base(text)
+        ]
         covered = bytearray(len(text))
         for span in spans:
             covered[span.start : span.end] = b"\x01" * (span.end - span.start)

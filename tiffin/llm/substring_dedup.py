@@ -149,7 +149,8 @@ def _cut_passages(min_words: int, rows: Iterator[tuple]) -> Iterator[tuple]:
     for doc, text_key, text, shared_anchors in rows:
         words = text.split()
         hashes = hash_words(words)
-        windows, anchors = hash_windows(hashes, min_words).view(np.int64), _anchors(hashes, min_words)
+        windows = hash_windows(hashes, min_words).view(np.int64)
+        anchors = _anchors(hashes, min_words)
         for first, last in _runs(np.isin(anchors, shared_anchors)):
             for start in range(first, last, _WINDOWS_PER_PASSAGE):
                 stop = min(start + _WINDOWS_PER_PASSAGE, last)

@@ -49,7 +49,8 @@ class SuffixAutomaton:
 
     def matching_statistics(self, words: Iterable[bytes], before: int) -> list[int]:
         """For each word, the longest run ending there that a document below ``before`` has."""
-        transitions, lengths, links, owners = self.transitions, self.lengths, self.links, self.owners
+        transitions, owners = self.transitions, self.owners
+        lengths, links = self.lengths, self.links
         size, unknown = len(lengths), len(self.vocabulary)
         statistics, state, matched = [], 0, 0
         for word in words:

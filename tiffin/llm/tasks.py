@@ -33,7 +33,11 @@ def map_partitions(
     ship_library(rows.sparkSession)
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: _batches(function(_tuples(batches)), arrow_schema), schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(function(_tuples(batches)), arrow_schema)
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(

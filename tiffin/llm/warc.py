@@ -214,8 +214,8 @@ def _equivalent(archive: str, record: ArcRecord) -> dict[str, str]:
     with suppress(ValueError):
         if not ipaddress.ip_address(fields["ip_address"]).is_unspecified:
             headers["WARC-IP-Address"] = fields["ip_address"]
-    known = {name: value for name, value in fields.items() if value != "-"}
-    return headers | {header: known[name] for name, header in _EXTRA_HEADERS.items() if name in known}
+    extras = {header: fields.get(name, "-") for name, header in _EXTRA_HEADERS.items()}
+    return headers | {header: value for header, value in extras.items() if value != "-"}
 
 
 def _revisit_headers(record_id: str, url: str, date: str) -> dict[str, str]:

@@ -22,7 +22,8 @@ def labelled_digest(content: bytes) -> str:
 
 def pack_record(headers: Mapping[str, str], block: bytes) -> bytes:
     """A record with its block's digest and length, as a gzip member of its own."""
-    complete = {**headers, "WARC-Block-Digest": labelled_digest(block), "Content-Length": len(block)}
+    measures = {"WARC-Block-Digest": labelled_digest(block), "Content-Length": len(block)}
+    complete = {**headers, **measures}
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in complete.items()), "", ""]
     record = "\r\n".join(lines).encode() + block + _END_OF_RECORD
     return gzip.compress(record, compresslevel=3, mtime=0)
