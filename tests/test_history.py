@@ -16,6 +16,7 @@ from tiffin.operators.history import (
     lookup_as_known,
     states_before,
 )
+from tiffin.operators.ordered import OrderedGroups
 from tiffin.operators.plain_history import mark_plain
 from tiffin.session import materialize
 
@@ -190,6 +191,13 @@ def test_a_crowded_key_replays_in_many_tasks(spark, settings, as_on_a_cluster, c
     assert tuples(states) == tuples(HISTORY.apply(as_changes(spark, changes)))
 
 
+def test_a_key_too_large_for_any_window_is_cut_alike(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(OrderedGroups, "of", OrderedGroups.in_slices)
+    changes = as_changes(spark, CROWDED["dated_ahead"])
+    segmented = replace(HISTORY, steps_per_group=100).apply(changes)
+    assert tuples(segmented) == tuples(HISTORY.apply(changes))
+
+
 def test_only_tangled_keys_are_left_to_the_replay(spark):
     changes = {
         "never changes": [(5, "x"), (3, "x"), (4, "x")],

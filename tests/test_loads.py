@@ -143,7 +143,8 @@ class TestOperationalStore:
         rows = [(courier("A"), day(1)), (courier(None), day(1)), (courier("B", "c2"), day(1))]
         load_typed(warehouse, COURIERS, pulls(spark, rows))
         rows += [(courier("Renamed"), day(2)), (courier(None), day(2))]
-        assert not account_for_rows(warehouse, sources(spark, deliverysystem_couriers=pulls(spark, rows)))
+        given = sources(spark, deliverysystem_couriers=pulls(spark, rows))
+        assert not account_for_rows(warehouse, given)
         assert tuples(warehouse.read(tables.LOST_ROWS), "row_id") == [(4,), (5,)]
         assert tuples(warehouse.read(tables.ROW_ACCOUNT), "outcome", "row_count") == [
             ("lost", 2), ("rejected", 1), ("stored", 1), ("superseded", 1),
@@ -279,7 +280,8 @@ class TestDimensionalLayer:
         items = frame(spark, key, [("o", "many"), ("o", "one"), ("o", "none"), ("o", None)])
         paid = [("o", "many", 1, 0), ("o", "many", 2, 0), ("o", "one", 3, 0), ("o", None, 4, 0)]
         lines = frame(spark, f"{key}, bonus_payment int, bonus_grant int", paid)
-        assert tuples(facts.with_bonus_lines(items, lines, limit), "product_key", "bonus_payment") == [
+        sales = facts.with_bonus_lines(items, lines, limit)
+        assert tuples(sales, "product_key", "bonus_payment") == [
             (None, 0), ("many", 1), ("many", 2), ("none", 0), ("one", 3),
         ]
 

@@ -145,7 +145,8 @@ def test_sql_shows_the_cursors_that_the_loads_resume_from(spark, runs, tmp_path)
     shown = {key: json.loads(text) for key, text in tuples(spark.read.parquet(output))}
     assert shown.keys() == WORKFLOWS.keys()
     for key, workflow in WORKFLOWS.items():
-        assert shown[key][workflow.cursor] == warehouse.snapshot(workflow.table).state[workflow.cursor]
+        state = warehouse.snapshot(workflow.table).state
+        assert shown[key][workflow.cursor] == state[workflow.cursor]
 
 
 def test_the_command_line_sets_a_cursor_and_maintains_a_table(warehouse):
@@ -209,11 +210,16 @@ def land_page(spark, folder, documents, at):
 
 def test_a_pull_that_pages_have_overtaken_is_loaded_but_undoes_nothing(spark, warehouse, tmp_path):
     run_page_pull(warehouse, land_page(spark, tmp_path / "pages", [json.dumps(delivery())], day(9)))
-    older = [(delivery("d2", rate=2), day(8)), (delivery("d2", rate=1), day(7)), (delivery(rate=1), day(8))]
+    older = [
+        (delivery("d2", rate=2), day(8)),
+        (delivery("d2", rate=1), day(7)),
+        (delivery("d1", rate=1), day(8)),
+    ]
     staging.stage_pulls(warehouse, "deliveries", pulls(spark, older))
     run_operational(warehouse)
     facts.load_deliveries(warehouse)
-    assert tuples(warehouse.read(tables.DELIVERIES), "delivery_key", "rate") == [("d1", 5), ("d2", 2)]
+    stored = warehouse.read(tables.DELIVERIES)
+    assert tuples(stored, "delivery_key", "rate") == [("d1", 5), ("d2", 2)]
 
 
 def test_pages_are_judged_like_a_pull_even_if_they_are_dated_before_it(spark, warehouse, tmp_path):
@@ -228,7 +234,8 @@ def test_pages_are_judged_like_a_pull_even_if_they_are_dated_before_it(spark, wa
             for case, fields in spellings.items()
         ]
 
-    staging.stage_pulls(warehouse, "deliveries", pulls(spark, [(d, day(9)) for d in documents("pull")]))
+    pulled = pulls(spark, [(document, day(9)) for document in documents("pull")])
+    staging.stage_pulls(warehouse, "deliveries", pulled)
     run_page_pull(warehouse, land_page(spark, tmp_path / "pages", documents("page"), day(2)))
     staged = warehouse.snapshot(tables.STG_PULLS["deliveries"])
     assert staged.state["last_loaded_ts"].startswith("2023-01-09")

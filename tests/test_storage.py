@@ -52,7 +52,8 @@ def test_an_upsert_writes_only_its_batch(spark, tmp_path, things):
 
     load = warehouse.begin(THINGS)
     changed = [(None, 2), *[(str(n), 2) for n in range(50, 1700, 100)]]
-    assert tuples(load.upsert(things(*changed), delete=things(("1", 0), ("50", 0)))) == in_order(changed)
+    written = load.upsert(things(*changed), delete=things(("1", 0), ("50", 0)))
+    assert tuples(written) == in_order(changed)
     load.publish()
 
     assert sum(pq.read_metadata(file).num_rows for file in root.rglob("*.parquet")) == 1600 + 18 + 2

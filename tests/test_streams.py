@@ -142,6 +142,7 @@ def test_a_row_that_lands_behind_the_cursor_is_quarantined_once(spark, warehouse
     for batch_id, numbers in enumerate([(1, 3), (1, 2, 4), (2,)]):
         batch = sources(spark, ordersystem_restaurants=restaurants(spark, *numbers))
         orders.NAME_HISTORY_STREAM.process(warehouse, batch, batch_id)
-    assert tuples(warehouse.read(tables.RESTAURANTS), "restaurant_key") == [("r1",), ("r3",), ("r4",)]
+    applied = tuples(warehouse.read(tables.RESTAURANTS), "restaurant_key")
+    assert applied == [("r1",), ("r3",), ("r4",)]
     rejects = warehouse.read(tables.RESTAURANT_REJECTS)
     assert tuples(rejects.selectExpr("id", "inline(problems)")) == [(2, "load_ts", "out_of_order")]

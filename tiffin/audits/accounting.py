@@ -66,9 +66,8 @@ def _bonus_outcomes(warehouse: Warehouse, name: str, sources: Sources) -> DataFr
     )
     quarantined = warehouse.read(tables.STG_BONUS_REJECTS[name]).selectExpr("id AS row_id")
     outcome = F.when(F.col("row_id") <= FIRST_ID_CURSOR, "excluded").when(*_if_invalid())
-    firsts = _judged(
-        source, _mark(rows, quarantined, "is_quarantined"), warehouse.read(table).select(content), outcome
-    )
+    stored = warehouse.read(table).select(content)
+    firsts = _judged(source, _mark(rows, quarantined, "is_quarantined"), stored, outcome)
     repeats = rows.where("copies > 1").selectExpr(
         f"'{source}' AS table_name", "row_id", "'repeat' AS outcome", "copies - 1 AS row_count"
     )
@@ -89,9 +88,8 @@ def _pull_outcomes(warehouse: Warehouse, entity: Entity, sources: Sources) -> Da
 
 def _content(columns: Sequence[str]) -> Column:
     """A digest that stands for the values in a shuffle."""
-    return F.unhex(F.sha2(F.to_json(F.array(*[F.col(c).cast("string") for c in columns])), 256)).alias(
-        "content"
-    )
+    values = F.array(*[F.col(name).cast("string") for name in columns])
+    return F.unhex(F.sha2(F.to_json(values), 256)).alias("content")
 
 
 def _if_invalid() -> tuple[Column, Column]:

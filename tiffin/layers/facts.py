@@ -9,9 +9,9 @@ from tiffin.layers import tables
 from tiffin.layers.links import Link, check_links
 from tiffin.operators.cursors import after_time
 from tiffin.operators.joins import crowded_keys, lookup, union_all
-from tiffin.operators.point_in_time import lookup_at
 from tiffin.operators.latest import latest
 from tiffin.operators.merge import merge_changes
+from tiffin.operators.point_in_time import lookup_at
 from tiffin.session import materialize, materialize_all
 from tiffin.storage.warehouse import Warehouse
 
@@ -35,9 +35,10 @@ def with_bonus_lines(items: DataFrame, lines: DataFrame, limit: int = LINES_PER_
     """One row per item and bonus line for it; an item without any gets one row with bonuses of 0.
 
     Spark cannot split the right side of a left join, and that is where a transaction that was sent
-    over and over piles up. So items with more than ``limit`` lines take an inner join, where it can.
+    over and over piles up. So items with over ``limit`` lines take an inner join, where it can.
     """
-    lines = materialize(lines.select(*ITEM_KEY, "bonus_payment", "bonus_grant").dropna(subset=ITEM_KEY))
+    amounts = ("bonus_payment", "bonus_grant")
+    lines = materialize(lines.select(*ITEM_KEY, *amounts).dropna(subset=ITEM_KEY))
     crowded = crowded_keys(lines, ITEM_KEY, limit).select(*ITEM_KEY)
     if crowded.isEmpty():
         sales = lookup(items, lines, ITEM_KEY)
@@ -46,7 +47,7 @@ def with_bonus_lines(items: DataFrame, lines: DataFrame, limit: int = LINES_PER_
         ordinary = [lookup(side, crowded, ITEM_KEY, "left_anti") for side in (items, lines)]
         piled_up = [lookup(side, crowded, ITEM_KEY, "left_semi") for side in (items, lines)]
         sales = lookup(*ordinary, ITEM_KEY).unionByName(lookup(*piled_up, ITEM_KEY, "inner"))
-    return sales.withColumns({name: F.zeroifnull(name) for name in ("bonus_payment", "bonus_grant")})
+    return sales.withColumns({name: F.zeroifnull(name) for name in amounts})
 
 
 def rebuild_product_sales(warehouse: Warehouse, baskets: DataFrame, lines: DataFrame) -> None:

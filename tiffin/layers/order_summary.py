@@ -44,7 +44,8 @@ def rebuild_order_summary(warehouse: Warehouse) -> None:
     )
     orders = follow(orders, "timestamp_id", tables.CALENDAR, "ts AS order_ts")
     orders = follow(orders, "user_id", tables.USERS, "user_key", "user_name")
-    orders = follow(orders, "restaurant_id", tables.RESTAURANTS, "restaurant_key", "restaurant_name")
+    restaurant = "restaurant_key", "restaurant_name"
+    orders = follow(orders, "restaurant_id", tables.RESTAURANTS, *restaurant)
     summary = orders.join(sales, "order_id", "left").join(deliveries, "order_id", "left")
     counts = ["sales_rows", "deliveries", "couriers"]
     warehouse.overwrite(tables.ORDER_SUMMARY, summary.fillna(0, counts))

@@ -27,7 +27,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``table`` whose keys occur in ``batch``, which is read twice; null equals null."""
+    """The rows of ``table`` whose keys occur in ``batch`` (read twice); null equals null."""
     if is_known_empty(table):
         return table
     wanted, first = batch.select(*keys).distinct(), F.col(keys[0])

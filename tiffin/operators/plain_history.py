@@ -56,7 +56,8 @@ def plain_states(
     opened = F.col("load_ts"), F.col("row_id")
     ended = F.col("next.load_ts"), F.col("next.row_id")
     never = F.lit(None).cast("timestamp_ntz"), F.lit(None).cast("bigint")
-    split = F.array(state(F.col("end"), opened, ended), state(F.col("next.start") - gap, ended, never))
+    shortened = state(F.col("next.start") - gap, ended, never)
+    split = F.array(state(F.col("end"), opened, ended), shortened)
     states = F.when(F.isnotnull("next"), split).when(
         F.col("kind") == CHANGE, F.array(state(F.col("end"), opened, never))
     )

@@ -65,12 +65,14 @@ def lookup_by_buckets(
 
     spanned = with_bucket(with_bucket(intervals, start, "_first"), end, "_last")
     spanned = spanned.withColumn("_bucket", F.explode(F.sequence("_first", "_last")))
-    found = lookup(with_bucket(facts, at, "_bucket"), spanned, [*keys, "_bucket"], "left", condition)
+    facts = with_bucket(facts, at, "_bucket")
+    found = lookup(facts, spanned, [*keys, "_bucket"], condition=condition)
     return found.drop("_bucket", "_first", "_last")
 
 
 def _buckets(moments: DataFrame, keys: Sequence[str], bucket_size: int) -> DataFrame:
     """The bucket of each moment of a key, from the number of intervals that start before it."""
     timeline = moments.groupBy(*keys, "_moment").agg(F.sum("_starts").alias("_starts"))
-    counted = OrderedGroups.of(timeline, keys, ["_moment"]).with_earlier({"_before": F.col("_starts")})
+    in_order = OrderedGroups.of(timeline, keys, ["_moment"])
+    counted = in_order.with_earlier({"_before": F.col("_starts")})
     return counted.rows.selectExpr(*keys, "_moment", f"zeroifnull(_before) DIV {bucket_size}")

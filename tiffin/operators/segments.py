@@ -126,7 +126,7 @@ def _with_ends(steps: DataFrame, group: Sequence[str], gap: timedelta) -> Ordere
     }
     reaches_a_version = is_first | F.expr("NOT is_change OR update_ts < end")
     return (
-        OrderedGroups.in_slices(steps, group, STEP_ORDER)
+        OrderedGroups.of(steps, group, STEP_ORDER)
         .with_earlier(maxima={"span_end": F.col("open_to"), "handed_over": earliest})
         .with_columns(ends)
         .with_columns({"acts": ~is_hand_over & _in_span() & reaches_a_version})
@@ -156,7 +156,7 @@ def _assign_segments(steps: DataFrame, group: Sequence[str]) -> DataFrame:
     is_cut, moment, end, kind = map(F.col, ("is_cut", "moment", "end", "kind"))
     own_end = F.when(is_cut, end).otherwise(F.col("open_to"))
     boundary = _record(is_cut | ~F.col("is_change"), segment=moment, segment_end=own_end)
-    by_time = OrderedGroups.in_slices(steps, group, ["moment", *STEP_ORDER])
+    by_time = OrderedGroups.of(steps, group, ["moment", *STEP_ORDER])
     rows = by_time.with_earlier(maxima={"last_boundary": boundary}).rows
 
     def role(segment: Column, kind: Column, open_from: Column, open_to: Column) -> Column:

@@ -76,7 +76,8 @@ def warehouse_version_retention(spark: SparkSession, folder: str, keep: int = 3)
     for (pull_ts,) in pulls.select("load_ts").distinct().orderBy("load_ts").toLocalIterator():
         pull = pulls.where(F.col("load_ts") == time_literal(pull_ts))
         changed_rows = load_typed(warehouse, DELIVERIES, pull)
-        log.append((pull_ts, changed_rows, warehouse.snapshot(table).version if changed_rows else None))
+        version = warehouse.snapshot(table).version if changed_rows else None
+        log.append((pull_ts, changed_rows, version))
     warehouse.compact(table)
     warehouse.expire(table, keep)
 

@@ -26,7 +26,8 @@ class Folder:
         """The names in a subfolder, without those that Spark's readers skip as hidden."""
         if not self.exists(name):
             return []
-        names = (child.getPath().getName() for child in self._file_system.listStatus(self._at(name)))
+        listed = self._file_system.listStatus(self._at(name))
+        names = (child.getPath().getName() for child in listed)
         return sorted(child for child in names if not child.startswith((".", "_")))
 
     def size(self, name: str) -> int:

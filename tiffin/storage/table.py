@@ -55,10 +55,9 @@ class Table:
 
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The declared columns, by name, in the declared types, and then the ``extra`` ones."""
-        return rows.selectExpr(
-            *[f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.schema],
-            *extra,
-        )
+        types = {field.name: field.dataType.simpleString() for field in self.schema}
+        casts = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in types.items()]
+        return rows.selectExpr(*casts, *extra)
 
 
 def new_part(sequence: int | None = None) -> str:

@@ -146,7 +146,7 @@ class Warehouse:
         for version in range(first_unmarked, oldest):
             self.folder.create(_version_file(table, version, _EXPIRED), b"")
 
-        kept = [version for version in range(oldest, last + 1) if not self.is_expired(table, version)]
+        kept = [n for n in range(oldest, last + 1) if not self.is_expired(table, n)]
         unused = self._unused_parts(table, [self.snapshot(table, version) for version in kept])
         for part in unused & self._own_parts:
             self.folder.remove(part)
@@ -323,7 +323,7 @@ class Load:
         if 2 * total(changes) >= total(plain):
             self.rewrite(table)
             return
-        outweighed = (n for n, part in enumerate(young[:-2]) if sizes[part] <= total(young[n + 1 :]))
+        outweighed = (n for n in range(len(young) - 2) if sizes[young[n]] <= total(young[n + 1 :]))
         merged = young[next(outweighed, -2) :]
         read, sequence = (read_changes, last_sequence(merged)) if changes else (read_parts, None)
         rows = read(warehouse.spark, table, warehouse.folder.path(table.folder), merged)
