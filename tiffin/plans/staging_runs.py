@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.json_fields import read_fields
 from tiffin.layers import staging, tables
-from tiffin.layers.load_settings import progress
+from tiffin.layers.load_settings import SOURCE_WORKFLOWS, progress
 from tiffin.operators.joins import union_all
 from tiffin.plans.schedule import run_staging
 from tiffin.plans.trial import open_trial, run_twice
@@ -89,11 +89,12 @@ def stg_delivery_pages_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_state_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Each staging load's stored cursor after the first and after the second run."""
+    """The stored cursor of each source after the first and after the second staging run."""
     runs = run_twice(spark, folder, tables.LOAD_SETTINGS["stg"], run_staging)
     first = progress(runs.first).withColumnRenamed("value", "value_run_1")
     second = progress(runs.second).withColumnRenamed("value", "value_run_2")
-    return first.join(second, ["workflow_key", "setting_name"])
+    both = first.join(second, ["workflow_key", "setting_name"])
+    return both.where(F.col("workflow_key").isin(*SOURCE_WORKFLOWS))
 
 
 def _staged_bonus_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
