@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_EARLIER_SETTINGS: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_LOCK = threading.Lock()
+
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 _BYTES_WORTH_A_TASK = 128 * 1024
 
@@ -85,7 +90,7 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table, free the shuffle files that made it, and read it."""
     spark = rows.sparkSession
-    with setting(spark, _DROP_SHUFFLE_FILES, "true"):
+    with _dropping_shuffle_files(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -113,14 +118,16 @@ class Workspace:
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting for the actions of one block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of this block's actions; blocks may overlap in threads."""
+    with _LOCK:
+        _EARLIER_SETTINGS.setdefault(spark, []).append(spark.conf.get(_DROP_SHUFFLE_FILES))
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _LOCK:
+            spark.conf.set(_DROP_SHUFFLE_FILES, _EARLIER_SETTINGS[spark].pop())
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
