@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.corpus import utf8_text
@@ -66,7 +66,7 @@ class QualityClassifier:
         from 0.5 on. A null text, or one without words, scores 0.
         """
         chance = 0.5 * (1 + F.tanh((F.col("strength") - self.cut) / 2))
-        score = F.when(F.col("text").rlike(r"\S"), chance).otherwise(0.0)
+        score = F.when(_has_words(), chance).otherwise(0.0)
         scored = self.ranker.rank(docs).withColumn("score", score)
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -88,9 +88,9 @@ def train_quality_classifier(
     it is the quantile of all labelled documents at the share of bad ones among them, which holds
     however much junk the rest of the corpus has. Documents that tie at the cut are good.
 
-    Repeated labels count once. Labels that are null, contradict each other or name no document
-    are ignored. Without a good and a bad document there is nothing to learn, and every text with
-    words scores 0.5.
+    Texts without words take no part. Repeated labels count once, and labels that are null,
+    contradict each other or name no document are ignored. Without a good and a bad document there
+    is nothing to learn, and every text with words scores 0.5.
     """
     verdicts = (
         labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
@@ -100,8 +100,8 @@ def train_quality_classifier(
         .drop("best")
     )
     with Workspace(docs.sparkSession) as work:
-        texts = docs.select("doc_id", "text")
-        verdicts = work.store(verdicts.join(texts.select("doc_id").distinct(), "doc_id"))
+        texts = docs.select("doc_id", "text").where(_has_words())
+        verdicts = work.store(verdicts.join(docs.select("doc_id").distinct(), "doc_id"))
         ranker = fit_ranker(texts, sample_preferences(verdicts, max_documents))
         strengths = ranker.rank(texts).select("doc_id", "strength")
         if reject_share is None:
@@ -151,6 +151,10 @@ def fit_ranker(docs: DataFrame, preferences: Sequence[tuple[int, int]]) -> Ranke
     return Ranker(tuple((weights / spread).tolist()))
 
 
+def _has_words() -> Column:
+    return F.col("text").rlike(r"\S")
+
+
 def _measure(rows: Iterator[tuple]) -> Iterator[tuple]:
     return ((doc_id, text_features(text).tobytes()) for doc_id, text in rows)
 
