@@ -105,6 +105,7 @@ def stream(spark: SparkSession, options: Options) -> None:
         chosen = _STREAMS_OVER_SOURCES[options.name](Sources.from_folder(spark, options.sources))
     warehouse = _warehouse(spark, options)
     chosen.start(warehouse, options.landing, options.every, options.checkpoint).awaitTermination()
+    record_settings(warehouse, "dds")
 
 
 def status(spark: SparkSession, options: Options) -> None:

@@ -32,12 +32,11 @@ def load_typed(warehouse: Warehouse, entity: Entity, pulls: DataFrame) -> int:
     """
     load = warehouse.begin(tables.ODS[entity.endpoint])
     quarantine = warehouse.begin(tables.ODS_REJECTS[entity.endpoint])
-    screened_to = quarantine.state.get(LAST_TIME)
+    merged_to, screened_to = (each.state.get(LAST_TIME, "") for each in (load, quarantine))
     # Pulls that were screened against this very version are known to leave it as it is.
-    is_in_step = quarantine.state.get(_SCREENED_AGAINST) == load.version
-    merged_to = screened_to if is_in_step else load.state.get(LAST_TIME)
-    both_to = merged_to and screened_to and min(merged_to, screened_to)
-    increment = after_time(pulls, "load_ts", {LAST_TIME: both_to})
+    if quarantine.state.get(_SCREENED_AGAINST) == load.version:
+        merged_to = max(merged_to, screened_to)
+    increment = after_time(_after(pulls, min(merged_to, screened_to)), "load_ts", {})
     if increment.is_empty:
         load.skip()
         quarantine.skip()
@@ -56,7 +55,7 @@ def load_typed(warehouse: Warehouse, entity: Entity, pulls: DataFrame) -> int:
         load.skip()
     quarantine.publish(
         {
-            LAST_TIME: max(increment.cursor[LAST_TIME], screened_to or ""),
+            LAST_TIME: max(increment.cursor[LAST_TIME], screened_to),
             _SCREENED_AGAINST: warehouse.snapshot(load.table).version,
         }
     )
@@ -108,5 +107,5 @@ def _merge_pulls(load: Load, entity: Entity, valid: DataFrame) -> DataFrame:
     return load.upsert(load.with_keys(merged))
 
 
-def _after(pulls: DataFrame, cursor: str | None) -> DataFrame:
-    return pulls if cursor is None else pulls.where(F.col("load_ts") > time_literal(cursor))
+def _after(pulls: DataFrame, cursor: str) -> DataFrame:
+    return pulls.where(F.col("load_ts") > time_literal(cursor)) if cursor else pulls
