@@ -62,9 +62,11 @@ class MinHash:
         return minima >> np.uint64(32)
 
     def buckets(self, signature: np.ndarray) -> np.ndarray:
-        """A 64-bit key for each band. No two bands share their keys."""
-        weighted = signature * self._coefficients[2]
-        return weighted.reshape(self.bands, self.band_rows).sum(axis=1).view(np.int64)
+        """A 63-bit key for each band. All keys of a band lie below all those of the next."""
+        weighted = (signature * self._coefficients[2]).reshape(self.bands, self.band_rows)
+        keys_per_band = np.iinfo(np.int64).max // self.bands
+        keys = weighted.sum(axis=1).view(np.int64) % keys_per_band
+        return np.arange(self.bands) * keys_per_band + keys
 
     @staticmethod
     def sketch(signature: np.ndarray) -> bytes:

@@ -148,17 +148,24 @@ def _tiles(suspects: DataFrame, roots: DataFrame, block_bytes: int, work: Worksp
     """The members of the tiles (``bucket``, ``low``, ``high``) of all unsettled buckets.
 
     The first blocks of a bucket hold its strays, and the others its largest component, the core.
-    Each block of strays makes a tile with itself and with every later block.
+    Each block of strays makes a tile with itself and with every later block. Of buckets with the
+    same members, only the first is needed.
     """
     members = lookup(suspects, roots, ["node"]).selectExpr(
         "node", "weight", "coalesce(root, node) AS root", "explode(shared) AS bucket"
     )
     unsettled = work.store(
         members.groupBy("bucket", "root")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("node")).alias("members"))
         .groupBy("bucket")
-        .agg(F.sum("weight").alias("total"), F.max(F.struct("weight", "root")).alias("core"))
+        .agg(
+            F.sum("weight").alias("total"),
+            F.max(F.struct("weight", "root")).alias("core"),
+            F.bit_xor("members").alias("members"),
+        )
         .where("total > core.weight")
+        .groupBy("members", "total", "core")
+        .agg(F.min("bucket").alias("bucket"))
         .selectExpr(
             "bucket",
             "core.root AS core",
