@@ -41,16 +41,16 @@ class PositionalIndex:
     def build(cls, docs: DataFrame, path: str) -> PositionalIndex:
         """Index all of ``docs`` into a new table at ``path``, without a shuffle.
 
-        The index is partitioned by document: each task inverts its own documents into one
-        segment, in which the postings of a term lie together. So even the list of the most
-        frequent term is spread evenly over all segments.
+        The index is partitioned by document: each task stores the postings of its own documents.
+        So even the list of the most frequent term is spread evenly over all files, and a search
+        picks the lists of thousands of terms out of them in one columnar scan.
         """
         texts = docs.select(*row_key(), tokens(whole_text()).alias("tokens"))
         placed = texts.select(*ROW_KEY, F.posexplode_outer("tokens").alias("position", "token"))
         postings = placed.where("position IS NOT NULL").select(
             term_of(F.col("token")).alias("term"), *ROW_KEY, "position"
         )
-        return cls(write_and_read(postings.sortWithinPartitions(F.hash("term")), path))
+        return cls(write_and_read(postings, path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PositionalIndex:
