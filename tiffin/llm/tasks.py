@@ -35,7 +35,9 @@ def map_partitions(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches(function(_tuples(batches)), arrow_schema)
+        yield from _batches(function(_tuples(batches)), arrow_schema)
+        # The worker lives on beside later stages, which need the memory in the JVM.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
