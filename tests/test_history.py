@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import MILLISECOND, day, frame, in_order, tuples
+from tiffin.operators import segments
 from tiffin.operators.history import (
     HISTORY_END,
     HISTORY_START,
@@ -24,6 +25,12 @@ HISTORY = History(keys=("k",), attributes=("a", "b"))
 VERSION = ("k", "active_from", "active_to", "a", "b")
 
 
+@pytest.fixture(autouse=True)
+def few_passes(monkeypatch):
+    """The tiny limits below keep every segment crowded; three passes already cut cuts of cuts."""
+    monkeypatch.setattr(segments, "MAX_PASSES", 3)
+
+
 def arrival(number: int):
     return day(100 + number // 3), number
 
