@@ -30,8 +30,12 @@ def find_contamination(
 
     The added columns are ``n_words``, ``hit_positions`` (the words inside any match, from 0,
     ascending), ``item_ids`` (the items that were found, as strings, ascending) and
-    ``contaminated``. A repeated item counts once. An item with a null id makes hits, but is not
-    listed. A document with a null or empty text has no words and is clean.
+    ``contaminated``. They replace columns of the same names; all others stay.
+
+    A repeated item counts once. An item with a null id makes hits, but is not listed. A null or
+    empty text has no words and is clean, and a long one is indexed whole. Every row, repeated or
+    not, is judged by its own text, whatever its id. Without items all documents are clean, and no
+    documents give no rows.
     """
     with Workspace(docs.sparkSession) as work:
         index = index or PositionalIndex.build(docs, work.new_path())

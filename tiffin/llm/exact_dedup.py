@@ -65,7 +65,8 @@ def find_exact_duplicates(
     Texts are equal if ``normalize`` makes them so; null and blank texts form one group. Of equal
     texts, the row with the most code points stays, then the one with the smallest ``doc_id``; a
     hash of the text settles what is left. Repeats of a row all count in ``group_size``, and those
-    of the row that stays are all marked kept.
+    of the row that stays are all marked kept. A null id comes last, and a long text is compared
+    whole. Columns named like the results are replaced, and all others stay. No rows give no rows.
 
     Every merge verifies a match of the 32-byte ``digest`` against the length and an independent
     hash of the normalised text, and keeps apart the texts that differ in either.

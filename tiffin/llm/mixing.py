@@ -56,7 +56,9 @@ def plan_mix(
     The mix has as many words as the corpus, shared out by weight. No source gives more than
     ``max_copies`` times its words; the excess goes to the others. A null source is a source of its
     own that sorts last, and one without a weight gets nothing. A null or empty text has size 0 and
-    gets no copy. Each of several repeated rows is a document of its own.
+    gets no copy; a long one is taken whole or not at all. Each of several repeated rows is a
+    document of its own, and ids may be null. Extra columns travel inside ``row``, where no name
+    clashes. No rows give no rows. More than ``MAX_SOURCES`` sources raise ``ValueError``.
 
     Returns ``row`` (a struct of the ``columns``), ``size`` in words, ``source_size``, the source's
     ``target``, ``rate`` and ``copies``: the rate rounded up or down, such that each source misses

@@ -45,7 +45,9 @@ def find_near_duplicates(
     A component holds the documents that chains of similar pairs connect. Its id is its smallest
     ``doc_id``, and that document is kept; of different texts under that id, a hash of the text
     picks one. Repeats of the kept row are all marked kept. A document with a null text or
-    without words has no shingles and is alone in its component.
+    without words has no shingles and is alone in its component. A null id comes last, and a long
+    text is compared whole. Columns named like the results are replaced, and all others stay.
+    No rows give no rows.
     """
     return attach(docs, _components(docs, minhash, block_bytes))
 

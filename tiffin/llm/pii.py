@@ -65,7 +65,10 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
     ``KINDS``. Base spans are the valid e-mail addresses, IPv4 addresses, card numbers and
     international phone numbers, and may overlap each other. Any other span needs a vote in its
     favour and a probability above one half, and is left out if it lies inside a reported one.
-    A null or empty text has no spans.
+
+    A null or empty text has no spans, and a long one is scanned whole. Every row gets the spans of
+    its own text, whatever its id; repeated rows count once in training. Other columns stay, but an
+    earlier ``spans`` is replaced. No rows give no rows.
     """
     proposals = materialize_as_table(propose_spans(docs))
     classifier = classifier or train_span_classifier(proposals)

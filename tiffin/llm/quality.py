@@ -63,7 +63,9 @@ class QualityClassifier:
         """Add ``strength``, ``score`` and ``predicted``, from the text alone.
 
         The score is the chance of beating a document that lies at the cut, and ``predicted`` is 1
-        from 0.5 on. A null text, or one without words, scores 0.
+        from 0.5 on. A null text, or one without words, scores 0; a long one is measured whole, and
+        equal texts score alike. Columns of those three names are replaced, and all others stay.
+        No rows give no rows.
         """
         chance = 0.5 * (1 + F.tanh((F.col("strength") - self.cut) / 2))
         score = F.when(_has_words(), chance).otherwise(0.0)

@@ -133,9 +133,11 @@ def find_secrets(
     spans are assignments to a password, secret, token or API key, cloud access keys, and long
     hex strings. They are always reported and may overlap each other. The kind ``novel`` is any
     other string of 16 or more characters in a sensitive place that reaches ``min_novelty``.
-    A null or empty text has no spans.
-
     ``words`` prime the compressor; by default they are the ``frequent_words`` of ``docs``.
+
+    A null or empty text has no spans, and a long one is scanned whole. Every row, repeated or not,
+    gets the spans of its own text, whatever its id. Other columns stay, but an earlier ``spans`` is
+    replaced. No rows give no rows.
     """
     ship_library(docs.sparkSession)
     words = frequent_words(docs) if words is None else list(words)

@@ -65,7 +65,8 @@ def remove_repeated_spans(
     along; all other characters stay, and a null text becomes empty.
 
     ``removed_spans`` is added: the disjoint ``start`` and ``end`` (exclusive) of what was cut,
-    in words of the input, ascending.
+    in words of the input, ascending. It replaces a column of that name, and all others stay. A null
+    id comes last, a long text is matched whole, and no rows give no rows.
 
     The automata go to the executors as a Spark broadcast while together they measure at most
     ``broadcast_bytes``. Beyond that, each task fetches the ones it needs from the shared folder.

@@ -64,7 +64,8 @@ def write_token_files(
 
     Documents go in ascending ``doc_id`` order, null last, and those with equal ids in the order of
     a hash of their text. A repeated row is written as often as it comes. A null or empty text is
-    just ``end_id``. Only this process needs to see ``tokenizer_file``.
+    just ``end_id``, and a long one is encoded whole. Other columns are ignored, and no rows give
+    just an empty index. Only this process needs to see ``tokenizer_file``.
 
     Returns the index: ``file``, ``offset``, ``n_bytes``, ``n_documents``, ``n_ids`` and ``start``
     (the ids before it) of each block.

@@ -77,7 +77,8 @@ def convert_arc_to_warc(
     Of HTTP captures with equal payloads of at least ``min_revisit_bytes`` bytes, empty ones
     included, the one with the greatest ``precedence`` stays a response and the others become
     ``revisit`` records. It is an expression over ``url``, ``date`` and ``http_headers``, and by
-    default favours the earliest capture; null comes last, and the record id settles ties.
+    default favours the earliest capture; null comes last, and the record id settles ties, as
+    between repeats of one capture. A payload of any length is copied whole.
 
     Returns the table ``summary`` that is written last beside the files: ``file``, ``n_records``
     and ``n_revisits``. A folder without archives gives no files and no rows.
