@@ -2,7 +2,8 @@
 
 A stage takes the session, the documents that the stage before it kept, and the corpus folder,
 which also holds ``labels`` and ``benchmark``. All but the last return rows of their input
-unchanged, extra columns included, and each gives no rows for no rows.
+unchanged, extra columns of any name included. Each reads whole texts, however long, takes null
+ids, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -19,28 +20,43 @@ from tiffin.session import materialize_as_table, spread
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on ``labels`` rejects, null and blank texts included."""
+    """Drop what a classifier trained on ``labels`` rejects.
+
+    Null and blank texts go. Repeated rows share their fate, and a tie with the cut stays.
+    """
     docs = spread(docs)
     return train_quality_classifier(docs, training_labels(spark, sf_dir)).filter(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of documents that share 80% of their five-word runs."""
+    """Keep one row, with the smallest id, of documents that share 80% of their five-word runs.
+
+    Of repeated rows one stays. A null id comes last, and null or blank texts resemble nothing.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a ``benchmark`` item."""
+    """Drop the documents that hold ten consecutive words of a ``benchmark`` item.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources weigh 1, 2, 3, 1, 2, 3 and so on."""
+    """Repeat or leave out documents until the sources weigh 1, 2, 3, 1, 2, 3 and so on.
+
+    A null source is the last source. Null and blank texts go, and each repeated row counts.
+    """
     return mix_sources(spread(docs), cycling_weights)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, repeats too, to token files, and report each one's place and checksum."""
+    """Write every row to token files, and report each one's place and checksum.
+
+    Repeats are written too. A null id comes last, and a null or empty text is only the end id.
+    """
     return written_tokens(docs)
 
 
