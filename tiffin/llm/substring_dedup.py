@@ -38,7 +38,7 @@ from tiffin.llm.suffix_automaton import SuffixAutomaton
 from tiffin.llm.tasks import chunks, map_partitions
 from tiffin.llm.word_hashes import hash_windows, hash_words, slide
 from tiffin.operators.joins import lookup
-from tiffin.operators.narrowing import BROADCAST_BYTES
+from tiffin.operators.narrowing import BROADCAST_BYTES, broadcast_if_small
 from tiffin.session import Workspace, materialize_as_table
 from tiffin.storage.files import Folder
 
@@ -101,7 +101,7 @@ def remove_repeated_spans(
         )
         spans = materialize_as_table(_merged_spans(matched))
     cut = F.arrow_udf(_cut_spans, "binary")
-    with_spans = attach(docs, spans, {"removed_spans": F.array()})
+    with_spans = attach(docs, broadcast_if_small(spans), {"removed_spans": F.array()})
     return with_spans.withColumn("text", cut(utf8_text(), "removed_spans").cast("string"))
 
 
