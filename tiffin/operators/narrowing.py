@@ -23,14 +23,15 @@ _BYTES_PER_ROW = 32
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark ``rows``, which are read once more, for broadcast if they measure small enough."""
-    return _hinted(rows, rows.agg(_measured_bytes()).first()[0])
+    size = rows.agg(_measured_bytes()).first()[0]
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
 def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``table`` whose keys occur in ``batch`` (read twice); null equals null."""
     if is_known_empty(table):
         return table
-    wanted, first = batch.select(*keys).distinct(), F.col(keys[0])
+    wanted, first = batch.select(*keys), F.col(keys[0])
     # The ends travel as text, because Python would read a time in the machine's zone.
     size, has_null, *ends = wanted.agg(
         _measured_bytes(),
@@ -40,7 +41,8 @@ def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     ).first()
     in_range = first.between(*[F.lit(end).cast(wanted.schema[0].dataType) for end in ends])
     candidates = table.where(in_range | first.isNull() if has_null else in_range)
-    return join_null_safe(candidates, _hinted(wanted, size), keys, "left_semi")
+    wanted = F.broadcast(wanted) if size <= BROADCAST_BYTES else wanted.distinct()
+    return join_null_safe(candidates, wanted, keys, "left_semi")
 
 
 def absent_from(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,7 +55,3 @@ def absent_from(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
 
 def _measured_bytes() -> Column:
     return F.zeroifnull(F.sum(F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ROW))
-
-
-def _hinted(rows: DataFrame, size: int) -> DataFrame:
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tiffin.operators.joins import crowded_keys, join_null_safe, union_all
-from tiffin.session import materialize
+from tiffin.session import materialize, partition_count
 
 # The most rows of one group that a single window takes.
 ROWS_PER_WINDOW = 100_000
@@ -184,7 +184,8 @@ def fill_numbers(rows: DataFrame, order: Sequence[str], name: str, after: int) -
             {_SLICE: F.spark_partition_id(), "_position": position}
         )
     )
-    sizes = dict(placed.where(F.isnull(name)).groupBy(_SLICE).count().collect())
+    counts = placed.where(F.isnull(name)).groupBy(_SLICE).count()
+    sizes = dict(counts.collect()) if partition_count(placed) > 1 else {}
     earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
     firsts = ",".join(f"{first}L" for first in accumulate(earlier_sizes, initial=after + 1))
     number = F.coalesce(name, F.expr(f"array({firsts})[{_SLICE}] + _position"))

@@ -156,6 +156,11 @@ def is_known_empty(rows: DataFrame) -> bool:
     return most_rows.isDefined() and most_rows.get() == 0
 
 
+def partition_count(rows: DataFrame) -> int:
+    """The number of partitions of materialized ``rows``."""
+    return rows._jdf.queryExecution().toRdd().getNumPartitions()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to idle cores, ahead of work that is heavy per row.
 
