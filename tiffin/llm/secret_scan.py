@@ -160,7 +160,8 @@ def frequent_words(docs: DataFrame, count: int = DICTIONARY_WORDS) -> list[str]:
     words = F.regexp_extract_all(whole_text(), F.lit("[A-Za-z][a-z]{3,23}"), 0)
     counts = docs.select(F.explode(words).alias("word")).groupBy(F.lower("word").alias("word"))
     top = counts.count().orderBy(F.desc("count"), "word").limit(count)
-    return [row.word for row in top.collect()]
+    # Collecting ``top`` itself would fetch the best words of every partition.
+    return top.agg(F.expr("sort_array(collect_list(struct(-count, word))).word")).first()[0]
 
 
 def _base(text: str) -> Iterator[tuple[str, tuple[int, int], tuple[int, int]]]:
