@@ -62,8 +62,8 @@ def test_preferences_alone_give_an_order(spark):
 
 
 def test_the_training_sample_is_bounded(spark):
-    verdicts = spark.range(1000).selectExpr("id AS doc_id", "int(id % 2) AS quality")
-    pairs = sample_preferences(verdicts, max_documents=20)
+    labelled = spark.range(1000).selectExpr("id AS doc_id", "int(id % 2) AS quality")
+    pairs = sample_preferences(labelled, max_documents=20)
     assert len({doc_id for pair in pairs for doc_id in pair}) == 20
     assert all(winner % 2 > loser % 2 for winner, loser in pairs)
 

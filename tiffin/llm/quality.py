@@ -94,7 +94,7 @@ def train_quality_classifier(
     contradict each other or name no document are ignored. Without a good and a bad document there
     is nothing to learn, and every text with words scores 0.5.
     """
-    verdicts = (
+    labelled = (
         labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.min("quality").alias("quality"), F.max("quality").alias("best"))
@@ -103,23 +103,24 @@ def train_quality_classifier(
     )
     with Workspace(docs.sparkSession) as work:
         texts = docs.select("doc_id", "text").where(_has_words())
-        verdicts = work.store(verdicts.join(docs.select("doc_id").distinct(), "doc_id"))
-        ranker = fit_ranker(texts, sample_preferences(verdicts, max_documents))
+        labelled = work.store(labelled.join(docs.select("doc_id").distinct(), "doc_id"))
+        ranker = fit_ranker(texts, sample_preferences(labelled, max_documents))
         strengths = ranker.rank(texts).select("doc_id", "strength")
         if reject_share is None:
-            strengths = work.store(lookup(strengths, verdicts, ["doc_id"], "inner"))
+            strengths = work.store(lookup(strengths, labelled, ["doc_id"], "inner"))
             reject_share = strengths.agg(F.avg(1 - F.col("quality"))).first()[0] or 0.0
         else:
             strengths = work.store(strengths)
         return QualityClassifier(ranker, _quantile(strengths, reject_share))
 
 
-def sample_preferences(verdicts: DataFrame, max_documents: int) -> list[tuple[int, int]]:
+def sample_preferences(labelled: DataFrame, max_documents: int) -> list[tuple[int, int]]:
     """Pairs of a good and a bad id. Each sampled document meets a few of the other kind."""
 
     def sample(quality: int) -> list[int]:
-        ids = verdicts.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"))
-        return [row.doc_id for row in ids.limit(max_documents // 2).collect()]
+        ids = labelled.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"))
+        # Collecting the limit itself would fetch that many ids from every partition.
+        return ids.limit(max_documents // 2).agg(F.sort_array(F.collect_list("doc_id"))).first()[0]
 
     good, bad, chance = sample(1), sample(0), random.Random(0)
     if not good or not bad:
