@@ -5,11 +5,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, by_id, documents, results, words_of
-from tiffin.llm import mixing
+from tests.rows import frame
 from tiffin.llm.mixing import capped_targets, mix_sources, plan_mix
 from tiffin.llm.queries import cycling_weights
+from tiffin.operators import narrowing
 
 SOURCE = """CASE WHEN doc_id % 100 = 7 THEN 'tiny' WHEN doc_id % 10 < 6 THEN 'Hot'
     WHEN doc_id % 10 < 8 THEN 'é' WHEN doc_id % 10 = 8 THEN 'a' END AS source"""
@@ -22,16 +24,22 @@ def docs(spark):
     return documents(spark, [*rows, *ODD_ROWS], "copies").selectExpr("*", SOURCE)
 
 
-def test_targets_stop_at_the_cap_and_the_excess_is_shared_again():
+def targets_of(spark, sizes, weights):
+    rows = [(source, size, weights.get(source)) for source, size in sizes.items()]
+    sources = frame(spark, "source string, source_size bigint, weight int", rows)
+    return dict(capped_targets(sources, 3).select("source", "target").collect())
+
+
+def test_targets_stop_at_the_cap_and_the_excess_is_shared_again(spark):
     sizes = {"a": 10, "b": 100, "c": 890, "empty": 0, "unwanted": 0}
     weights = {"a": 1, "b": 1, "c": 2, "empty": 5}
-    targets = capped_targets(sizes, weights, 3)
+    targets = targets_of(spark, sizes, weights)
     assert targets == {"a": 30, "b": 300, "c": 670, "empty": 0, "unwanted": 0}
     with pytest.raises(ValueError):
-        capped_targets(sizes, {"a": -1}, 3)
+        targets_of(spark, sizes, {"a": -1})
 
 
-def test_rates_are_tilted_to_the_targets_and_copies_follow_them(docs, as_on_a_cluster):
+def test_rates_are_tilted_to_the_targets_and_copies_follow_them(spark, docs, as_on_a_cluster):
     plan = plan_mix(docs, cycling_weights).collect()
     sizes = Counter()
     for entry in plan:
@@ -41,7 +49,7 @@ def test_rates_are_tilted_to_the_targets_and_copies_follow_them(docs, as_on_a_cl
         sizes[entry.row.source] += entry.size
     assert len(plan) == docs.count()
 
-    targets = capped_targets(sizes, {"Hot": 1, "a": 2, "tiny": 3, "é": 1, None: 2}, 3)
+    targets = targets_of(spark, sizes, {"Hot": 1, "a": 2, "tiny": 3, "é": 1, None: 2})
     for source, target in targets.items():
         own = [entry for entry in plan if entry.row.source == source]
         assert {(entry.source_size, entry.target) for entry in own} == {(sizes[source], target)}
@@ -59,10 +67,17 @@ def test_a_source_without_a_weight_gets_nothing(docs):
     assert copies == {(n,): 3 for n in range(7, 1000, 100)}
 
 
-def test_too_many_sources_are_refused_and_not_cut(docs, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_SOURCES", 4)
-    with pytest.raises(ValueError, match="sources"):
-        plan_mix(docs, cycling_weights)
+def test_more_sources_than_a_broadcast_holds_all_meet_their_targets(
+    spark, monkeypatch, as_on_a_cluster
+):
+    monkeypatch.setattr(narrowing, "BROADCAST_BYTES", 0)
+    docs = spark.range(2 * 120_000).selectExpr(
+        "id AS doc_id", "format_string('%06d', id div 2) AS source", "'three plain words' AS text"
+    )
+    plan = plan_mix(docs, cycling_weights)
+    taken = plan.groupBy("row.source", "target").agg(F.expr("sum(size * copies) AS taken"))
+    outcomes = taken.groupBy(F.expr("int(source) % 3"), "target", "taken").count().collect()
+    assert sorted(outcomes) == [(0, 3, 3, 40_000), (1, 6, 6, 40_000), (2, 9, 9, 40_000)]
 
 
 def test_an_empty_table(docs):

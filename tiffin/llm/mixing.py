@@ -6,7 +6,8 @@ dual is convex and has one multiplier per source, and its solution tilts the rat
 ``r = min(cap, exp(multiplier * size))``. So a source grows mostly by repeating its long documents
 and shrinks mostly by leaving them out, which changes the fewest documents.
 
-Everything that touches documents is DataFrame functions; no Python runs on the executors.
+Targets and multipliers are rows of a table, so there may be as many sources as documents.
+Everything is DataFrame functions; no Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -14,23 +15,21 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.corpus import WORD, whole_text
 from tiffin.operators.joins import join_null_safe
+from tiffin.operators.narrowing import broadcast_if_small
 from tiffin.operators.ordered import OrderedGroups
 from tiffin.session import Workspace, materialize_as_table
 
 MAX_COPIES = 3
-# Every source is a parameter of the dual, and those are held in one place.
-MAX_SOURCES = 100_000
 
-Source = str | None
-# The weights by source, or a function that makes them from the sources in order.
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
+# The weights by source, or a function that adds ``weight`` to the table of all sources, which has
+# ``source`` and ``source_size``.
+Weights = Mapping[str | None, float] | Callable[[DataFrame], DataFrame]
 
 _MAX_NEWTON_STEPS = 60
 _RELATIVE_TOLERANCE = 1e-4
@@ -58,13 +57,12 @@ def plan_mix(
     own that sorts last, and one without a weight gets nothing. A null or empty text has size 0 and
     gets no copy; a long one is taken whole or not at all. Each of several repeated rows is a
     document of its own, and ids may be null. Extra columns travel inside ``row``, where no name
-    clashes. No rows give no rows. More than ``MAX_SOURCES`` sources raise ``ValueError``.
+    clashes. No rows give no rows. A negative weight raises ``ValueError``.
 
     Returns ``row`` (a struct of the ``columns``), ``size`` in words, ``source_size``, the source's
     ``target``, ``rate`` and ``copies``: the rate rounded up or down, such that each source misses
     its target by at most half a document. Reruns agree.
     """
-    spark = docs.sparkSession
     draw = F.xxhash64(F.lit(seed), "doc_id", "source", whole_text())
     sized = materialize_as_table(
         docs.select(
@@ -75,126 +73,115 @@ def plan_mix(
             ((F.shiftrightunsigned(draw, 12) + 0.5) / 2.0**52).alias("draw"),
         )
     )
-    with Workspace(spark) as work:
-        histogram = work.store(sized.groupBy("source", "size").count())
-        sizes = _source_sizes(histogram)
-        by_source = weights(list(sizes)) if callable(weights) else weights
-        targets = capped_targets(sizes, by_source, max_copies)
-        duals = _solve_duals(histogram, sizes, targets, max_copies)
-
-    sources = _small_table(
-        spark,
-        "source string, source_size long, target double, multiplier double, remainder double",
-        [
-            (source, sizes[source], dual.target, dual.multiplier, dual.target - dual.whole_words)
-            for source, dual in duals.items()
-        ],
-    )
-    rated = join_null_safe(sized, sources, ["source"], "inner")
+    with Workspace(docs.sparkSession) as work:
+        histogram = work.store(sized.groupBy("source", "size").agg(F.sum("size").alias("words")))
+        sources = histogram.groupBy("source").agg(F.sum("words").alias("source_size"))
+        targets = capped_targets(work.store(_weighted(sources, weights)), max_copies)
+        duals = materialize_as_table(_solve_duals(histogram, targets, max_copies, work))
+
+    rated = join_null_safe(sized, broadcast_if_small(duals), ["source"], "inner")
     rated = rated.withColumn("rate", _rate(max_copies))
     rounded = rated.join(_rounded_up(rated), "row_number", "left")
     copies = F.floor("rate").cast("int") + F.coalesce("extra", F.lit(0))
     return rounded.select("row", "size", "source_size", "target", "rate", copies.alias("copies"))
 
 
-def capped_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], max_copies: int
-) -> dict[Source, float]:
-    """Share out all words by weight, filling first the sources that reach their cap first."""
-    if max_copies < 1 or any(weight < 0 for weight in weights.values()):
-        raise ValueError("weights must not be negative, and max_copies must be at least 1")
-    targets = dict.fromkeys(sizes, 0.0)
-    wanted = [source for source in sizes if weights.get(source, 0) > 0]
-    words, weight = sum(sizes.values()), sum(weights[source] for source in wanted)
-    for source in sorted(wanted, key=lambda source: sizes[source] / weights[source]):
-        targets[source] = words * weights[source] / weight
-        if targets[source] > max_copies * sizes[source]:
-            targets[source] = float(max_copies * sizes[source])
-            words, weight = words - max_copies * sizes[source], weight - weights[source]
-    return targets
-
-
-@dataclass
-class _Dual:
-    """One source's multiplier, with bounds that are known to enclose its solution."""
-
-    target: float
-    multiplier: float
-    low: float
-    high: float
-    # The words of the source if every rate is rounded down.
-    whole_words: int = 0
-
-    @classmethod
-    def start(cls, size: int, target: float, max_copies: int) -> _Dual:
-        """No document is tilted less than one of a single word, which bounds the multiplier."""
-        if target == 0:
-            return cls(target, -math.inf, -math.inf, 0)
-        if target >= max_copies * size:
-            return cls(target, math.inf, 0, math.inf)
-        return cls(target, 0, *sorted([0, math.log(target / size)]))
-
-    def is_met(self, words: float) -> bool:
-        return abs(words - self.target) <= _RELATIVE_TOLERANCE * self.target
-
-    def step(self, words: float, curvature: float) -> None:
-        """A Newton step on the logarithm of the words, or bisection if that leaves the bounds."""
-        if words < self.target:
-            self.low = self.multiplier
-        else:
-            self.high = self.multiplier
-        if curvature > 0:
-            self.multiplier += math.log(self.target / words) * words / curvature
-        if not self.low <= self.multiplier <= self.high or curvature == 0:
-            self.multiplier = (self.low + self.high) / 2
-
-
-def _source_sizes(histogram: DataFrame) -> dict[Source, int]:
-    totals = histogram.groupBy("source").agg(F.sum(F.col("size") * F.col("count")))
-    sizes = dict(totals.orderBy(F.asc_nulls_last("source")).limit(MAX_SOURCES + 1).collect())
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
-    return sizes
+def capped_targets(sources: DataFrame, max_copies: int) -> DataFrame:
+    """Add the ``target`` to stored ``sources``, which have ``source_size`` and ``weight``.
+
+    All words are shared out by weight. What a source cannot give is shared among the others again,
+    until a pass brings no further source to its cap.
+    """
+    size, weight = F.col("source_size"), F.zeroifnull("weight").cast("double")
+    most = size * max_copies
+    share, n_capped = F.lit(0.0), -1
+    while True:
+        is_capped = share > most
+        now_capped, open_words, open_weight, least_weight = sources.agg(
+            F.count_if(is_capped),
+            F.sum(F.when(is_capped, size - most).otherwise(size)),
+            F.sum(F.when(~is_capped, weight)),
+            F.zeroifnull(F.min(weight)),
+        ).first()
+        if max_copies < 1 or least_weight < 0:
+            raise ValueError("weights must not be negative, and max_copies must be at least 1")
+        if now_capped <= n_capped or not open_weight:
+            return sources.withColumn("target", F.least(share, most))
+        share, n_capped = weight * open_words / open_weight, now_capped
+
+
+def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
+    """A mapping becomes a literal of the plan, which no Python worker has to read."""
+    if callable(weights):
+        return weights(sources)
+    records = json.dumps([{"source": name, "weight": value} for name, value in weights.items()])
+    parsed = F.from_json(F.lit(records), "array<struct<source: string, weight: double>>")
+    listed = sources.sparkSession.range(1, numPartitions=1).select(F.inline(parsed))
+    return join_null_safe(sources, listed, ["source"], "left")
 
 
 def _solve_duals(
-    histogram: DataFrame,
-    sizes: Mapping[Source, int],
-    targets: Mapping[Source, float],
-    max_copies: int,
-) -> dict[Source, _Dual]:
+    histogram: DataFrame, targets: DataFrame, max_copies: int, work: Workspace
+) -> DataFrame:
     """Newton's method. One aggregation gives the gradient and the Hessian, which is diagonal.
 
     Documents of one source and size have the same rate, so their ``histogram`` stands for them.
+    Returns each source's ``multiplier``, and the ``remainder`` of its target that is left when
+    every rate is rounded down.
     """
-    duals = {source: _Dual.start(sizes[source], targets[source], max_copies) for source in sizes}
-    rate, words = _rate(max_copies), F.col("size") * F.col("count")
-    unmet = duals
+    rate, words = _rate(max_copies), F.col("words")
+    slope = F.when(rate < max_copies, words * rate * F.col("size")).otherwise(0.0)
+    duals = _first_duals(targets, max_copies)
     for _ in range(_MAX_NEWTON_STEPS):
-        multipliers = _small_table(
-            histogram.sparkSession,
-            "source string, multiplier double",
-            [(source, dual.multiplier) for source, dual in unmet.items()],
-        )
-        moments = (
-            join_null_safe(histogram, multipliers, ["source"], "inner")
-            .groupBy("source")
+        moments = work.store(
+            join_null_safe(histogram, duals, ["source"], "inner")
+            .groupBy(*duals.columns)
             .agg(
-                F.sum(words * rate),
-                F.sum(F.when(rate < max_copies, words * rate * F.col("size")).otherwise(0)),
-                F.sum(words * F.floor(rate)),
+                F.sum(words * rate).alias("expected"),
+                F.sum(slope).alias("curvature"),
+                (F.col("target") - F.sum(words * F.floor(rate))).alias("remainder"),
             )
         )
-        unmet = {}
-        for source, expected_words, curvature, whole_words in moments.collect():
-            dual = duals[source]
-            dual.whole_words = whole_words
-            if not dual.is_met(expected_words):
-                dual.step(expected_words, curvature)
-                unmet[source] = dual
-        if not unmet:
-            return duals
-    raise ArithmeticError(f"the rates of {len(unmet)} sources did not converge")
+        if moments.where(~_is_met()).isEmpty():
+            return moments.select("source", "source_size", "target", "multiplier", "remainder")
+        duals = _newton_step(moments).select(*duals.columns)
+    raise ArithmeticError(f"the rates did not converge in {_MAX_NEWTON_STEPS} steps")
+
+
+def _first_duals(targets: DataFrame, max_copies: int) -> DataFrame:
+    """Each source's ``multiplier``, and the bounds ``low`` and ``high`` of its solution.
+
+    The bounds hold because no document is tilted less than one of a single word.
+    """
+    size, target = F.col("source_size"), F.col("target")
+    settled = F.when(target == 0, -math.inf).when(target >= size * max_copies, math.inf)
+    bound = F.log(F.try_divide(target, size))
+    return targets.select(
+        "source",
+        size,
+        target,
+        settled.otherwise(0.0).alias("multiplier"),
+        F.least(bound, F.lit(0.0)).alias("low"),
+        F.greatest(bound, F.lit(0.0)).alias("high"),
+    )
+
+
+def _newton_step(moments: DataFrame) -> DataFrame:
+    """A step on the logarithm of the expected words, or bisection if that leaves the bounds."""
+    multiplier, expected, target = map(F.col, ("multiplier", "expected", "target"))
+    low = F.when(expected < target, multiplier).otherwise(F.col("low"))
+    high = F.when(expected < target, F.col("high")).otherwise(multiplier)
+    step = F.log(F.try_divide(target, expected)) * F.try_divide(expected, "curvature")
+    stepped = (
+        F.when(_is_met(), multiplier)
+        .when((multiplier + step).between(low, high), multiplier + step)
+        .otherwise((low + high) / 2)
+    )
+    return moments.withColumns({"multiplier": stepped, "low": low, "high": high})
+
+
+def _is_met() -> Column:
+    return F.abs(F.col("expected") - F.col("target")) <= F.col("target") * _RELATIVE_TOLERANCE
 
 
 def _rate(max_copies: int) -> Column:
@@ -218,11 +205,3 @@ def _rounded_up(rated: DataFrame) -> DataFrame:
     )
     fitting = taken.rows.where("coalesce(words_before, 0) + size / 2 <= remainder")
     return fitting.select("row_number", F.lit(1).alias("extra"))
-
-
-def _small_table(spark: SparkSession, columns: str, rows: Sequence[tuple]) -> DataFrame:
-    """At most ``MAX_SOURCES`` rows as a broadcast literal, which no Python worker has to read."""
-    names = [column.split()[0] for column in columns.split(",")]
-    records = F.lit(json.dumps([dict(zip(names, row)) for row in rows]))
-    parsed = F.from_json(records, f"array<struct<{columns}>>")
-    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(parsed)))

@@ -7,7 +7,6 @@ independent implementation, are cheap to compare.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +16,13 @@ from tiffin.llm.corpus import WORD, read_documents, read_table
 from tiffin.llm.decontamination import find_contamination
 from tiffin.llm.exact_dedup import find_exact_duplicates
 from tiffin.llm.minhash import MinHash
-from tiffin.llm.mixing import Source, plan_mix
+from tiffin.llm.mixing import plan_mix
 from tiffin.llm.near_dedup import find_near_duplicates
 from tiffin.llm.pii import find_personal_data
 from tiffin.llm.quality import train_quality_classifier
 from tiffin.llm.substring_dedup import remove_repeated_spans
 from tiffin.llm.token_files import read_token_files, tokenizer_path, write_token_files
+from tiffin.operators.ordered import number_rows
 from tiffin.session import scratch_folder
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -105,9 +105,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def cycling_weights(sources: Sequence[Source]) -> dict[Source, int]:
-    """The weights 1, 2, 3, 1, 2, 3 and so on."""
-    return dict(zip(sources, cycle([1, 2, 3])))
+def cycling_weights(sources: DataFrame) -> DataFrame:
+    """Add the ``weight`` 1, 2, 3, 1, 2, 3 and so on, to sources by code point and null last."""
+    ordered = sources.withColumn("is_null", F.isnull("source"))
+    numbered = number_rows(ordered, ["is_null", "source"], "place")
+    return numbered.select(*sources.columns, F.expr("(place - 1) % 3 + 1 AS weight"))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
