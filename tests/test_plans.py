@@ -118,6 +118,31 @@ def test_reading_through_an_upsert_takes_no_shuffle_and_keeps_pushdown(spark, wa
     assert "Exchange hashpartitioning" not in plan and plan.count("EqualTo(v,2)") == 2
 
 
+def shuffled_rows(rows) -> int:
+    """Run ``rows`` and count what all shuffles wrote. Adaptive execution must be off."""
+
+    def written(node) -> int:
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(index)) for index in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
+def test_a_merge_shuffles_only_its_matches_however_many_changes_are_stored(
+    spark, warehouse, settings, as_on_a_cluster
+):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    load = warehouse.begin(KEYED)
+    load.append(spark.range(9000).selectExpr("id", "0 AS v"))
+    for step in (3, 4):
+        load.upsert(spark.range(0, 9000, step).selectExpr("id", f"{step} AS v"))
+    changes = load.changed_by(frame(spark, KEYED.columns, [(0, 4), (3, 4), (8999, 0), (9000, 1)]))
+    assert 0 < shuffled_rows(changes) < 30
+    assert sorted(changes.collect()) == [(3, 4), (9000, 1)]
+
+
 def test_jobs_on_the_typed_order_feed_parse_nothing(warehouse, given):
     load_order_feed(warehouse, given["ordersystem_orders"])
     fields = ("order_status", "order_ts", "user_key", "restaurant_key", "items")

@@ -43,6 +43,19 @@ def test_rows_are_written_by_name_in_the_declared_types(spark, warehouse):
     assert tuples(warehouse.read(THINGS)) == [("a", 1)]
 
 
+def test_a_narrowed_read_sees_only_the_last_state_of_each_row(warehouse, things):
+    load = warehouse.begin(THINGS)
+    load.append(things(("stays", 1), ("leaves", 1), ("enters", 2), ("goes", 1), (None, 1)))
+    load.upsert(things(("leaves", 2), ("passes", 1)), delete=things(("goes", 0)))
+    load.upsert(things(("enters", 1), ("passes", None)))
+
+    by_value = load.read(among=things(("any", 1)).select("v"))
+    assert tuples(by_value) == in_order([("stays", 1), ("enters", 1), (None, 1)])
+    keys = things(("passes", 0), ("passes", 0), ("goes", 0), ("unknown", 0), (None, 0)).select("k")
+    assert tuples(load.read(among=keys)) == in_order([("passes", None), (None, 1)])
+    assert load.read(among=keys.limit(0)).isEmpty()
+
+
 def test_an_upsert_writes_only_its_batch(spark, tmp_path, things):
     root = tmp_path / "a folder with spaces"
     warehouse = Warehouse(spark, str(root))

@@ -12,7 +12,7 @@ from tiffin.operators.cursors import after_arrival, after_time
 from tiffin.operators.joins import lookup, union_all
 from tiffin.operators.keys import dense_new_keys
 from tiffin.operators.latest import latest
-from tiffin.operators.merge import differs, merge_changes, newer
+from tiffin.operators.merge import differs, newer
 from tiffin.operators.narrowing import absent_from, broadcast_if_small
 from tiffin.operators.point_in_time import lookup_at
 from tiffin.session import materialize
@@ -34,8 +34,7 @@ def load_users(warehouse: Warehouse, feed: DataFrame) -> None:
         load.skip()
         return
     users = latest(user_states(increment.rows), load.table.key, RECENCY)
-    merged = merge_changes(load.read(), users, load.table.key, when=newer(*RECENCY))
-    load.upsert(load.with_keys(merged))
+    load.upsert(load.with_keys(load.changed_by(users, when=newer(*RECENCY))))
     load.publish(increment.cursor)
 
 
@@ -46,8 +45,7 @@ def load_couriers(warehouse: Warehouse) -> None:
     if increment.is_empty:
         load.skip()
         return
-    merged = merge_changes(load.read(), as_couriers(increment.rows.drop("id")), load.table.key)
-    load.upsert(load.with_keys(merged))
+    load.upsert(load.with_keys(load.changed_by(as_couriers(increment.rows.drop("id")))))
     load.publish(increment.cursor)
 
 
@@ -102,7 +100,7 @@ def load_orders(warehouse: Warehouse, feed: DataFrame) -> None:
     for link in (_USER, _TIME):
         orders = link.resolve(load, orders, batch)
     relinked = ~differs(*RECENCY) & differs("user_id", "timestamp_id", "restaurant_id")
-    merged = merge_changes(load.read(), orders, load.table.key, when=newer(*RECENCY) | relinked)
+    merged = load.changed_by(orders, when=newer(*RECENCY) | relinked)
     load.upsert(load.with_keys(merged))
     load.publish({**increment.cursor, **link_state})
 
@@ -125,6 +123,7 @@ def _under_shortened_versions(load: Load) -> DataFrame:
         for rows in (load.warehouse.read(tables.RESTAURANTS), _RESTAURANT.as_last_linked(load))
     )
     moved_ends = present.join(linked.toDF("restaurant_id", "linked_to"), "restaurant_id", "full")
-    moved_ends = broadcast_if_small(moved_ends.where("active_to IS DISTINCT FROM linked_to"))
+    moved = materialize(moved_ends.where("active_to IS DISTINCT FROM linked_to"))
+    orders = load.read(among=moved.select("restaurant_id"))
     is_outside = F.expr("active_to IS NULL OR update_ts >= active_to")
-    return lookup(load.read(), moved_ends, ["restaurant_id"], "left_semi", is_outside)
+    return lookup(orders, broadcast_if_small(moved), ["restaurant_id"], "left_semi", is_outside)

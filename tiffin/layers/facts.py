@@ -10,7 +10,6 @@ from tiffin.layers.links import Link, check_links
 from tiffin.operators.cursors import after_time
 from tiffin.operators.joins import crowded_keys, lookup, union_all
 from tiffin.operators.latest import latest
-from tiffin.operators.merge import merge_changes
 from tiffin.operators.point_in_time import lookup_at
 from tiffin.session import materialize, materialize_all
 from tiffin.storage.warehouse import Warehouse
@@ -96,5 +95,5 @@ def load_deliveries(warehouse: Warehouse) -> None:
     deliveries = batch
     for link in _DELIVERY_LINKS:
         deliveries = link.resolve(load, deliveries, batch)
-    load.upsert(load.with_keys(merge_changes(load.read(), deliveries, load.table.key)))
+    load.upsert(load.with_keys(load.changed_by(deliveries)))
     load.publish({**increment.cursor, **link_state})

@@ -94,7 +94,7 @@ def load_restaurants(warehouse: Warehouse, feed: DataFrame) -> None:
 
 def merge_names(load: Load, feed: DataFrame) -> None:
     """Apply feed rows to the name history within ``load``, keeping what they supersede."""
-    states = name_states(feed, load.read())
+    states = name_states(feed, load.read(among=_census(feed)))
     run_together(
         load.warehouse.spark,
         lambda: load.upsert(load.with_keys(current_states(states))),
@@ -115,8 +115,9 @@ def load_products(warehouse: Warehouse, feed: DataFrame) -> None:
     parents = warehouse.read(tables.SUPERSEDED_RESTAURANTS).unionByName(
         restaurants, allowMissingColumns=True
     )
+    stored = load.read(among=_census(increment.rows))
     versions = lookup(
-        current_states(product_states(increment.rows, parents, load.read())),
+        current_states(product_states(increment.rows, parents, stored)),
         restaurants.selectExpr(
             "restaurant_key", "active_from AS restaurant_from", "id AS restaurant_id"
         ),

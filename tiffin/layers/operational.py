@@ -13,7 +13,7 @@ from tiffin.layers import tables
 from tiffin.operators.constraints import require_unique
 from tiffin.operators.cursors import LAST_TIME, after_arrival, after_time
 from tiffin.operators.latest import latest
-from tiffin.operators.merge import differs, merge_changes
+from tiffin.operators.merge import differs
 from tiffin.session import cached, run_together, spread
 from tiffin.sources.delivery_system import Entity, only_valid
 from tiffin.sources.order_system import ORDER_FIELDS
@@ -94,7 +94,7 @@ def merge_columns(
     """
     require_unique(source, table.key)
     load = warehouse.begin(table)
-    load.upsert(merge_changes(load.read(), source, table.key, update))
+    load.upsert(load.changed_by(source, update=update))
     load.publish()
 
 
@@ -103,7 +103,7 @@ def _merge_pulls(load: Load, entity: Entity, valid: DataFrame) -> DataFrame:
     # A key that changed between two of these pulls is stamped even if it changed back.
     changed = F.col("previous").isNotNull() | differs(*entity.values)
     stamped = last_changes.withColumnRenamed("load_ts", "updated_ts")
-    merged = merge_changes(load.read(), stamped, [entity.key], when=changed)
+    merged = load.changed_by(stamped, when=changed)
     return load.upsert(load.with_keys(merged))
 
 

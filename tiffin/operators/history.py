@@ -24,7 +24,6 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZTyp
 
 from tiffin.functions.times import time_literal
 from tiffin.operators.joins import crowded_keys, lookup
-from tiffin.operators.narrowing import matching
 from tiffin.operators.plain_history import mark_plain, plain_states
 from tiffin.operators.point_in_time import INTERVALS_PER_BUCKET, lookup_by_buckets
 from tiffin.operators.replay import CHANGE, STATE_COLUMNS, STEP_COLUMNS, STORED, replay_partition
@@ -63,13 +62,13 @@ class History:
         ``row_id``) and the interval to open if the key is new. Over a key's changes ``open_from``
         stays the same and ``open_to`` never grows. States of new versions have a null ``id``.
 
-        Changed and crowded keys are found from the changes, or from a cheaper ``census``: some of
-        the key columns, with at least as many rows per value as any one key under it has changes.
+        ``versions`` need hold only the keys that change. Crowded keys are found from the changes,
+        or from a cheaper ``census``: some of the key columns, with at least as many rows per value
+        as any one key under it has changes.
         """
         if census is None:
             census = changes.select(*self.keys)
         if versions is not None:
-            versions = matching(versions, census, census.columns)
             census = census.unionByName(versions.select(*census.columns))
         steps = self._steps(changes, versions)
         crowded = crowded_keys(census, census.columns, self.steps_per_group)

@@ -7,7 +7,7 @@ more of them take Spark's shuffle join, with the same result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +27,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
-def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``table`` whose keys occur in ``batch`` (read twice); null equals null."""
-    if is_known_empty(table):
-        return table
-    wanted, first = batch.select(*keys), F.col(keys[0])
+def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows which equal one of ``wanted`` in its columns.
+
+    Null equals null. ``wanted`` is measured here, and read again with the rows.
+    """
+    first = F.col(wanted.columns[0])
     # The ends travel as text, because Python would read a time in the machine's zone.
     size, has_null, *ends = wanted.agg(
         _measured_bytes(),
@@ -40,9 +41,14 @@ def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
         F.max(first).cast("string"),
     ).first()
     in_range = first.between(*[F.lit(end).cast(wanted.schema[0].dataType) for end in ends])
-    candidates = table.where(in_range | first.isNull() if has_null else in_range)
-    wanted = F.broadcast(wanted) if size <= BROADCAST_BYTES else wanted.distinct()
-    return join_null_safe(candidates, wanted, keys, "left_semi")
+    may_match = in_range | first.isNull() if has_null else in_range
+    keys = F.broadcast(wanted) if size <= BROADCAST_BYTES else wanted.distinct()
+    return lambda rows: join_null_safe(rows.where(may_match), keys, wanted.columns, "left_semi")
+
+
+def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose keys occur in ``batch`` (read twice); null equals null."""
+    return table if is_known_empty(table) else key_filter(batch.select(*keys))(table)
 
 
 def absent_from(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

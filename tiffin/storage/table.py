@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tiffin.operators.joins import join_null_safe
+from tiffin.operators.narrowing import key_filter
 
 ROW_GROUP_OPTION = "parquet.block.size"
 
@@ -86,35 +87,63 @@ def write_part(table: Table, rows: DataFrame, path: str) -> None:
     writer.option(ROW_GROUP_OPTION, table.row_group_bytes).parquet(path)
 
 
-def read_parts(spark: SparkSession, table: Table, folder: str, parts: Sequence[str]) -> DataFrame:
-    """The rows that ``parts`` amount to.
+def read_parts(
+    spark: SparkSession,
+    table: Table,
+    folder: str,
+    parts: Sequence[str],
+    among: DataFrame | None = None,
+) -> DataFrame:
+    """The rows that ``parts`` amount to; with ``among``, those that equal one of its rows.
 
-    Filters reach the plain parts, and while Spark finds the changed keys small enough to broadcast,
-    those are not shuffled. Catalyst knows that no parts are no rows, and drops joins with them.
+    ``among`` has some of the table's columns, and null equals null. It is applied to the scans,
+    because Catalyst would leave a later join above the one that lays the changes over the table,
+    and that one shuffles every row once the changes are too many to broadcast.
+
+    Filters reach the plain parts by themselves. Catalyst knows that no parts are no rows, and drops
+    joins with them.
     """
     plain, changes = split_parts(parts)
-    if plain:
-        rows = _scan(spark, table.columns, folder, plain)
-    else:
-        nulls = [f"NULL AS `{name}`" for name in table.schema.names]
-        rows = table.conform(spark.range(0).limit(0).selectExpr(*nulls))
+    narrow = key_filter(among) if parts and among is not None else _all_rows
+    rows = narrow(scan_parts(spark, table.columns, folder, plain))
     if not changes:
         return rows
-    changed_keys = _scan(spark, table.columns, folder, changes).select(*table.key)
-    changed_rows = read_changes(spark, table, folder, changes).where(~F.col(DELETED))
-    untouched = join_null_safe(rows, changed_keys, table.key, "left_anti")
-    return untouched.unionByName(changed_rows.drop(SEQUENCE, DELETED))
+    # A change may move a row out of ``among`` by any column but its key.
+    is_by_key = among is None or set(among.columns) <= set(table.key)
+    before, after = (narrow, _all_rows) if is_by_key else (_all_rows, narrow)
+    changed = before(_scan_changes(spark, table, folder, changes))
+    untouched = join_null_safe(rows, changed.select(*table.key), table.key, "left_anti")
+    last = _last_changes(table, changed) if len(changes) > 1 else changed
+    return untouched.unionByName(after(last.where(~F.col(DELETED)).drop(SEQUENCE, DELETED)))
 
 
 def read_changes(spark: SparkSession, table: Table, folder: str, parts: Sequence[str]) -> DataFrame:
-    """The last change of each key in some change parts. A row outranks a delete of its upsert."""
-    rows = _scan(spark, f"{table.columns}, {SEQUENCE} bigint, {DELETED} boolean", folder, parts)
-    if len(parts) == 1:
-        return rows
-    recency = Window.partitionBy(*table.key).orderBy(F.desc(SEQUENCE), DELETED)
-    return rows.withColumn("_rank", F.rank().over(recency)).where("_rank = 1").drop("_rank")
+    """The last change of each key in some change parts."""
+    return _last_changes(table, _scan_changes(spark, table, folder, parts))
 
 
-def _scan(spark: SparkSession, columns: str, folder: str, parts: Sequence[str]) -> DataFrame:
+def scan_parts(spark: SparkSession, columns: str, folder: str, parts: Sequence[str]) -> DataFrame:
+    """The ``columns`` of all rows in ``parts``, whether or not later ones have replaced them."""
+    if not parts:
+        fields = StructType.fromDDL(columns)
+        nulls = [f"CAST(NULL AS {one.dataType.simpleString()}) AS `{one.name}`" for one in fields]
+        return spark.range(0).limit(0).selectExpr(*nulls)
     reader = spark.read.schema(columns).option("recursiveFileLookup", True)
     return reader.parquet(*[f"{folder}/{part}" for part in parts])
+
+
+def _scan_changes(
+    spark: SparkSession, table: Table, folder: str, parts: Sequence[str]
+) -> DataFrame:
+    columns = f"{table.columns}, {SEQUENCE} bigint, {DELETED} boolean"
+    return scan_parts(spark, columns, folder, parts)
+
+
+def _last_changes(table: Table, changes: DataFrame) -> DataFrame:
+    """A row outranks a delete of its own upsert."""
+    recency = Window.partitionBy(*table.key).orderBy(F.desc(SEQUENCE), DELETED)
+    return changes.withColumn("_rank", F.rank().over(recency)).where("_rank = 1").drop("_rank")
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows

@@ -15,11 +15,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.operators.keys import fill_keys, last_key
-from tiffin.session import scratch_folder
+from tiffin.operators.merge import merge_changes
+from tiffin.session import materialize, scratch_folder
 from tiffin.storage.files import Folder
 from tiffin.storage.table import (
     DELETED,
@@ -29,6 +30,7 @@ from tiffin.storage.table import (
     new_part,
     read_changes,
     read_parts,
+    scan_parts,
     split_parts,
     write_part,
 )
@@ -84,12 +86,26 @@ class Warehouse:
     def is_expired(self, table: Table, version: int) -> bool:
         return self._has(table, version, _EXPIRED)
 
-    def read(self, table: Table, version: int | None = None) -> DataFrame:
-        """The published rows. Later loads do not change the returned frame."""
-        return self.read_parts(table, self.snapshot(table, version).files.get(table.name, ()))
+    def read(
+        self, table: Table, version: int | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The published rows. Later loads do not change the returned frame.
+
+        With ``among``, which is read twice, only the rows that equal one of its rows in its
+        columns are given, and the others are not shuffled while it is small enough to broadcast.
+        """
+        parts = self.snapshot(table, version).files.get(table.name, ())
+        return self.read_parts(table, parts, among)
 
-    def read_parts(self, table: Table, parts: Sequence[str]) -> DataFrame:
-        return read_parts(self.spark, table, self.folder.path(table.folder), parts)
+    def read_parts(
+        self, table: Table, parts: Sequence[str], among: DataFrame | None = None
+    ) -> DataFrame:
+        return read_parts(self.spark, table, self.folder.path(table.folder), parts, among)
+
+    def last_id(self, table: Table, snapshot: Snapshot) -> int:
+        """The greatest surrogate in a version, or 0. Replaced rows count, which saves a join."""
+        parts, folder = snapshot.files.get(table.name), self.folder.path(table.folder)
+        return last_key(scan_parts(self.spark, table.columns, folder, parts)) if parts else 0
 
     def write_part(self, table: Table, rows: DataFrame, part: str) -> None:
         self._own_parts.add(f"{table.folder}/{part}")
@@ -212,14 +228,28 @@ class Load:
         """Whether the table has never been published."""
         return self.version == 0
 
-    def read(self, table: Table | None = None) -> DataFrame:
-        """The rows as they stand in this load."""
+    def read(self, table: Table | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The rows as they stand in this load; ``among`` narrows them as in ``Warehouse.read``."""
+        table = table or self.table
+        return self.warehouse.read_parts(table, self._parts_of(table), among)
+
+    def changed_by(
+        self,
+        source: DataFrame,
+        table: Table | None = None,
+        update: Sequence[str] | None = None,
+        when: Column | None = None,
+    ) -> DataFrame:
+        """The ``merge_changes`` of ``source``. It is computed once, and meets only its matches."""
         table = table or self.table
-        return self.warehouse.read_parts(table, self._parts_of(table))
+        if self._parts_of(table):
+            source = materialize(source)
+        matches = self.read(table, among=source.select(*table.key))
+        return merge_changes(matches, source, table.key, update, when)
 
     def with_keys(self, rows: DataFrame) -> DataFrame:
         """``rows`` with a new surrogate wherever ``id`` is null."""
-        after = last_key(self.read()) if self._parts_of(self.table) else 0
+        after = self.warehouse.last_id(self.table, self.as_snapshot(self.version))
         return fill_keys(rows, self.table.key, after)
 
     def append(self, rows: DataFrame, table: Table | None = None) -> DataFrame:

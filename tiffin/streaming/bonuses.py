@@ -122,7 +122,7 @@ def total_windows(load: Load, batch: Sources) -> None:
         payments_total("bonus_grant").alias("bonus_grant_sum"),
     )
     added = add_unseen(load, _COUNTED_EVENTS, amounts).drop("event_id")
-    so_far = matching(load.read(), added, WINDOW_TOTALS.key)
+    so_far = load.read(among=added.select(*WINDOW_TOTALS.key))
     sums = [F.sum(name).alias(name) for name in added.drop("window_start").columns]
     load.upsert(added.unionByName(so_far).groupBy("window_start").agg(*sums))
 

@@ -12,7 +12,6 @@ from dataclasses import replace
 from tiffin.layers import ledger, settlement, tables
 from tiffin.layers.histories import name_states
 from tiffin.operators.history import current_states
-from tiffin.operators.narrowing import matching
 from tiffin.session import cached, materialize, run_together
 from tiffin.sources.bonus_system import PAYMENTS_TYPE, bonus_lines, transactions
 from tiffin.sources.catalog import Sources
@@ -21,7 +20,7 @@ from tiffin.sources.order_system import RECENCY, latest_orders
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Load
 from tiffin.streaming.runner import Stream
-from tiffin.streaming.state import add_unseen, groups_of, keep_newer
+from tiffin.streaming.state import add_unseen, as_published, groups_of, keep_newer
 
 LIVE_LEDGER = replace(tables.COURIER_LEDGER, name="live.courier_ledger")
 LIVE_LEDGER_REJECTS = tables.rejects_of(LIVE_LEDGER, tables.REJECTED_DOCUMENT_COLUMNS, "row_id")
@@ -63,7 +62,6 @@ def ledger_stream(fixed: Sources) -> Stream:
     )
 
     def apply(load: Load, batch: Sources) -> None:
-        before = load.read(_DELIVERIES)
         with cached(DELIVERIES.typed(batch[DELIVERIES.source])) as typed:
             arrived = DELIVERIES.last_winners(only_valid(typed))
             placed = ledger.place_deliveries(arrived, couriers, orders)
@@ -72,9 +70,8 @@ def ledger_stream(fixed: Sources) -> Stream:
                 lambda: keep_newer(load, _DELIVERIES, placed, ["load_ts", "row_id"]),
                 lambda: add_unseen(load, LIVE_LEDGER_REJECTS, DELIVERIES.rejects(typed)),
             )
-        groups = groups_of(changed, "delivery_id", LIVE_LEDGER.key, before, changed)
-        deliveries = matching(load.read(_DELIVERIES), groups, LIVE_LEDGER.key)
-        load.upsert(ledger.ledger_of(deliveries), delete=groups)
+        groups = groups_of(LIVE_LEDGER.key, as_published(load, _DELIVERIES, changed), changed)
+        load.upsert(ledger.ledger_of(load.read(_DELIVERIES, among=groups)), delete=groups)
 
     return Stream(LIVE_LEDGER, [DELIVERIES.source], apply)
 
@@ -84,7 +81,6 @@ def settlement_stream(fixed: Sources) -> Stream:
     versions = current_states(name_states(fixed["ordersystem_restaurants"]))
 
     def apply(load: Load, batch: Sources) -> None:
-        before = load.read(_ORDERS)
         arrived = latest_orders(batch["ordersystem_orders"], *settlement.SETTLEMENT_FIELDS)
         amended, paid = run_together(
             load.warehouse.spark,
@@ -92,10 +88,9 @@ def settlement_stream(fixed: Sources) -> Stream:
             lambda: add_unseen(load, _EVENTS, transactions(batch["bonussystem_events"])),
         )
         changed = amended.select("order_key").union(paid.select("order_key"))
-        groups = groups_of(changed, "order_key", LIVE_REPORT.key, before, amended)
-        settled = load.read(_ORDERS).where("settlement_date IS NOT NULL")
-        orders = materialize(matching(settled, groups, LIVE_REPORT.key))
-        events = matching(load.read(_EVENTS), orders, ["order_key"])
+        groups = groups_of(LIVE_REPORT.key, as_published(load, _ORDERS, changed), amended)
+        orders = materialize(load.read(_ORDERS, among=groups).where("settlement_date IS NOT NULL"))
+        events = load.read(_EVENTS, among=orders.select("order_key"))
         bonuses = settlement.bonus_totals(bonus_lines(events))
         load.upsert(settlement.report_of_orders(orders, bonuses), delete=groups)
 

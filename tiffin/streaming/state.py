@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tiffin.operators.joins import union_all
-from tiffin.operators.merge import merge_changes, newer
-from tiffin.operators.narrowing import absent_from, matching
+from tiffin.operators.merge import newer
+from tiffin.operators.narrowing import absent_from
 from tiffin.session import materialize
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Load
@@ -21,11 +21,14 @@ def add_unseen(load: Load, table: Table, rows: DataFrame) -> DataFrame:
 
 def keep_newer(load: Load, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Upsert the ``rows`` (one per key) that are later than the stored ones, and return them."""
-    changes = merge_changes(load.read(table), rows, table.key, when=newer(*order))
-    return load.upsert(changes, table)
+    return load.upsert(load.changed_by(rows, table, when=newer(*order)), table)
 
 
-def groups_of(changed: DataFrame, key: str, group: Sequence[str], *states: DataFrame) -> DataFrame:
-    """The groups to which the ``changed`` keys belong in any of the ``states``."""
-    members = union_all(state.select(key, *group) for state in states)
-    return materialize(matching(members, changed, [key]).drop(key).distinct())
+def as_published(load: Load, table: Table, rows: DataFrame) -> DataFrame:
+    """What the table held for the keys of ``rows`` before this load."""
+    return load.warehouse.read(table, load.version, among=rows.select(*table.key))
+
+
+def groups_of(group: Sequence[str], *states: DataFrame) -> DataFrame:
+    """The groups to which the rows of any of the ``states`` belong."""
+    return materialize(union_all(state.select(*group) for state in states).distinct())
