@@ -21,10 +21,14 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_ROW = 32
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Read ``rows``, and tell whether they measure small enough to send to every executor."""
+    return rows.agg(_measured_bytes()).first()[0] <= BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark ``rows``, which are read once more, for broadcast if they measure small enough."""
-    size = rows.agg(_measured_bytes()).first()[0]
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def key_filter(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
