@@ -15,6 +15,7 @@ from tiffin.storage.warehouse import ExpiredVersion, Warehouse
 
 THINGS = Table("test.things", "k string, v int", key=("k",))
 NOTES = Table("test.things_notes", "note string", owner=THINGS)
+NUMBERED = Table("test.numbered", "id bigint, k string, v int", key=("k",))
 BY_PARITY = Table("test.by_parity", "k string, v int", key=("k",), partition=("odd", "v % 2"))
 
 
@@ -139,6 +140,23 @@ def test_a_rollback_restores_rows_and_state_and_loses_no_version(warehouse, thin
         warehouse.roll_back(THINGS, 9)
 
 
+def test_ids_go_on_from_the_stored_floor_through_updates_compaction_and_rollback(warehouse, things):
+    def merge(*rows):
+        load = warehouse.begin(NUMBERED)
+        load.upsert(load.with_keys(load.changed_by(things(*rows))))
+        load.publish()
+        return warehouse.snapshot(NUMBERED).id_floor, tuples(warehouse.read(NUMBERED), "id", "k")
+
+    first_two = [(1, "a"), (2, "b")]
+    assert merge(("a", 1), ("b", 1)) == (0, first_two)
+    assert merge(("a", 2)) == (2, first_two)
+    warehouse.compact(NUMBERED)
+    assert merge(("c", 1)) == (2, [*first_two, (3, "c")])
+    assert merge(("d", 1)) == (3, [*first_two, (3, "c"), (4, "d")])
+    warehouse.roll_back(NUMBERED, 2)
+    assert merge(("d", 1)) == (2, [*first_two, (3, "d")])
+
+
 def test_the_slower_of_two_loads_is_refused(warehouse, things):
     slower = warehouse.begin(THINGS)
     slower.append(things(("slow", 1)))

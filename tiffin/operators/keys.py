@@ -11,9 +11,9 @@ from tiffin.operators.narrowing import absent_from
 from tiffin.operators.ordered import fill_numbers, number_rows
 
 
-def last_key(table: DataFrame) -> int:
-    """The greatest ``id`` given so far, 0 in an empty table."""
-    return table.agg(F.max("id")).first()[0] or 0
+def last_key(table: DataFrame, floor: int = 0) -> int:
+    """The greatest ``id`` given so far, at least ``floor``, which is pushed into the scan."""
+    return table.where(F.col("id") > floor).agg(F.max("id")).first()[0] or floor
 
 
 def fill_keys(rows: DataFrame, natural_key: Sequence[str], after: int) -> DataFrame:

@@ -12,7 +12,7 @@ import json
 import logging
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,6 +56,8 @@ class Snapshot:
     # The parts of the table and of those it owns, by name, oldest first.
     files: Mapping[str, Sequence[str]] = field(default_factory=dict)
     state: Mapping[str, Any] = field(default_factory=dict)
+    # The surrogates up to this one had been given out before the last load that gave any.
+    id_floor: int = 0
 
 
 class Warehouse:
@@ -103,9 +105,14 @@ class Warehouse:
         return read_parts(self.spark, table, self.folder.path(table.folder), parts, among)
 
     def last_id(self, table: Table, snapshot: Snapshot) -> int:
-        """The greatest surrogate in a version, or 0. Replaced rows count, which saves a join."""
+        """The greatest surrogate in a version, or 0. Replaced rows count, which saves a join.
+
+        The scan skips all row groups but those with the ids that were given out last.
+        """
         parts, folder = snapshot.files.get(table.name), self.folder.path(table.folder)
-        return last_key(scan_parts(self.spark, table.columns, folder, parts)) if parts else 0
+        if not parts:
+            return snapshot.id_floor
+        return last_key(scan_parts(self.spark, table.columns, folder, parts), snapshot.id_floor)
 
     def write_part(self, table: Table, rows: DataFrame, part: str) -> None:
         self._own_parts.add(f"{table.folder}/{part}")
@@ -131,8 +138,7 @@ class Warehouse:
         last = self._last_version(table)
         if not 0 <= version <= last:
             raise ValueError(f"{table.name} has no version {version}; its last is {last}")
-        earlier = self.snapshot(table, version)
-        self.commit(table, Snapshot(last + 1, earlier.files, earlier.state))
+        self.commit(table, replace(self.snapshot(table, version), version=last + 1))
 
     def compact(self, table: Table, *owned: Table) -> None:
         """Rewrite the last version of a table, and of ``owned`` ones, as one part each.
@@ -174,8 +180,9 @@ class Warehouse:
         logger.info("published %s version %d: %s", table.name, snapshot.version, snapshot.state)
 
     def _create(self, table: Table, snapshot: Snapshot, form: str) -> None:
-        content = json.dumps({"files": snapshot.files, "state": snapshot.state}, sort_keys=True)
-        self.folder.create(_version_file(table, snapshot.version, form), content.encode())
+        content = asdict(snapshot)
+        name = _version_file(table, content.pop("version"), form)
+        self.folder.create(name, json.dumps(content, sort_keys=True).encode())
 
     def _has(self, table: Table, version: int, form: str) -> bool:
         return self.folder.exists(_version_file(table, version, form))
@@ -212,6 +219,7 @@ class Load:
         self.table = table
         self._base = warehouse.snapshot(table)
         self._parts = dict(self._base.files)
+        self._id_floor = self._base.id_floor
 
     @property
     def state(self) -> Mapping[str, Any]:
@@ -249,8 +257,8 @@ class Load:
 
     def with_keys(self, rows: DataFrame) -> DataFrame:
         """``rows`` with a new surrogate wherever ``id`` is null."""
-        after = self.warehouse.last_id(self.table, self.as_snapshot(self.version))
-        return fill_keys(rows, self.table.key, after)
+        self._id_floor = self.warehouse.last_id(self.table, self.as_snapshot(self.version))
+        return fill_keys(rows, self.table.key, self._id_floor)
 
     def append(self, rows: DataFrame, table: Table | None = None) -> DataFrame:
         """Add rows, whose keys the table must lack, and return them as written."""
@@ -308,7 +316,7 @@ class Load:
         self.replace(arranged, table)
 
     def as_snapshot(self, version: int, state: Mapping[str, Any] | None = None) -> Snapshot:
-        return Snapshot(version, self._parts, {**self.state, **(state or {})})
+        return Snapshot(version, self._parts, {**self.state, **(state or {})}, self._id_floor)
 
     def publish(self, state: Mapping[str, Any] | None = None) -> None:
         """Make all changes visible at once, with ``state`` laid over the stored load state."""
