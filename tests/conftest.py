@@ -13,9 +13,12 @@ from tiffin.storage.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving, which no result may depend on."""
+    """A session that tries a failed task again, as a cluster does.
+
+    Its zone has daylight saving, which no result may depend on.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
