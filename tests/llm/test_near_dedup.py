@@ -16,8 +16,9 @@ from tests.llm.corpora import (
     results,
     words_of,
 )
+from tests.rows import tuples
 from tiffin.llm.minhash import MinHash
-from tiffin.llm.near_dedup import drop_near_duplicates, find_near_duplicates
+from tiffin.llm.near_dedup import drop_near_duplicates, find_near_duplicates, leader_blocks
 
 
 def corpus(width):
@@ -61,6 +62,17 @@ def test_components_are_those_of_all_pairs(spark, width, block_bytes):
     assert results(found, "n_shingles", "component_id", "kept") == brute_force(rows, width)
 
 
+def test_a_large_following_is_dealt_into_even_blocks_that_each_get_the_leader_once(spark):
+    followers = spark.range(2, 3004).selectExpr(
+        "bigint(id < 4) AS leader", "id AS node", "1000 AS weight"
+    )
+    blocks = leader_blocks(followers, block_bytes=100_000)
+    heads, dealt = blocks.where("node = leader"), blocks.where("node <> leader")
+    assert tuples(heads, "leader", "block") == [*[(0, n) for n in range(30)], (1, 0)]
+    assert tuples(dealt, "leader", "node") == tuples(followers, "leader", "node")
+    assert max(tuples(dealt.groupBy("leader", "block").count(), "count")) < (140,)
+
+
 def test_minima_agree_as_often_as_the_sets_overlap():
     minhash, agreements = MinHash(1), []
     for pair in range(200):

@@ -3,8 +3,9 @@
 No step lists the pairs of a bucket, and none drops a large bucket:
 
 1. Texts with the same words become one node, and only nodes that share a bucket go on.
-2. Each member of a bucket is checked against the bucket's most central member. This joins
-   nearly all of a large group of near copies with one link per member.
+2. Each member of a bucket is checked against the bucket's most central member, its leader. This
+   joins nearly all of a large group of near copies with one link per member. A leader's followers
+   are dealt into blocks of bounded size, so the largest group keeps all tasks equally busy.
 3. Only a bucket whose members are still in different components can hide another link. It is cut
    into tiles of bounded size, and a task checks the pairs of a tile that would join something.
    Pairs inside the bucket's largest component are in no tile.
@@ -29,7 +30,7 @@ from tiffin.operators.components import component_roots
 from tiffin.operators.joins import lookup
 from tiffin.session import Workspace, materialize_as_table
 
-# A tile is one or two blocks of a bucket, and a block holds about this many bytes of text.
+# A block holds about this many bytes of text, and a tile is one or two blocks of a bucket.
 BLOCK_BYTES = 2 * 1024 * 1024
 
 # A short text counts as this long, which bounds the number of members of a block.
@@ -75,7 +76,9 @@ def _components(docs: DataFrame, minhash: MinHash, block_bytes: int) -> DataFram
         nodes = work.store(nodes.where("wording IS NOT NULL"))
         suspects = work.store(_suspects(nodes, texts))
 
-        roots = work.store(component_roots(work.store(_links_to_leaders(suspects, minhash))))
+        blocks = leader_blocks(work.store(_followers(suspects)), block_bytes)
+        links = work.store(_links_to_leaders(blocks, suspects, minhash))
+        roots = work.store(component_roots(links))
         tiles = _tiles(suspects, roots, block_bytes, work)
         bridges = work.store(_links_in_tiles(tiles, suspects, minhash))
 
@@ -122,27 +125,53 @@ def _suspects(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _links_to_leaders(suspects: DataFrame, minhash: MinHash) -> DataFrame:
-    members = suspects.select("node", "centrality", F.explode("shared").alias("bucket"))
+def _followers(suspects: DataFrame) -> DataFrame:
+    """Each ``node`` and its ``weight``, once for each ``leader`` of its buckets but itself."""
+    members = suspects.select("node", "weight", "centrality", F.explode("shared").alias("bucket"))
     most_central = F.max(F.struct("centrality", "node"))["node"].alias("leader")
-    pairs = (
+    return (
         lookup(members, members.groupBy("bucket").agg(most_central), ["bucket"])
         .where("node <> leader")
-        .select("node", "leader")
+        .select("leader", "node", "weight")
         .distinct()
     )
-    contents = suspects.select("node", "sketch", "text")
-    pairs = lookup(pairs, contents.toDF("leader", "leader_sketch", "leader_text"), ["leader"])
-    pairs = lookup(pairs, contents, ["node"])
-    return map_partitions(pairs, partial(_verify, minhash), f"node {_NODE}, leader {_NODE}")
 
 
-def _verify(minhash: MinHash, pairs: Iterator[tuple]) -> Iterator[tuple]:
-    for node, leader, leader_sketch, leader_text, sketch, text in pairs:
-        sketches = np.frombuffer(sketch, np.uint8), np.frombuffer(leader_sketch, np.uint8)
-        if not minhash.may_be_similar(*sketches):
-            continue
-        if minhash.similar(minhash.shingles(text), minhash.shingles(leader_text)):
+def leader_blocks(followers: DataFrame, block_bytes: int) -> DataFrame:
+    """The nodes of each ``block`` of a ``leader``: the leader, and a share of its ``followers``.
+
+    Spark's own splitting of hot keys would go by the size of these rows, and not by that of the
+    texts they stand for, their ``weight``.
+    """
+    leaders = followers.groupBy("leader").agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks"))
+    heads = leaders.selectExpr(
+        "leader", "explode(sequence(0L, blocks - 1)) AS block", "leader AS node"
+    )
+    dealt = lookup(followers, leaders, ["leader"]).selectExpr(
+        "leader", "pmod(xxhash64(node), blocks) AS block", "node"
+    )
+    return heads.unionByName(dealt)
+
+
+def _links_to_leaders(blocks: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
+    filled = lookup(blocks, suspects.select("node", "sketch", "text"), ["node"])
+    return map_groups(
+        filled.withColumn("follows", F.expr("node <> leader")),
+        ["leader", "block"],
+        partial(_link_block, minhash),
+        f"node {_NODE}, leader {_NODE}",
+        order=["follows"],
+    )
+
+
+def _link_block(minhash: MinHash, _: tuple, members: Iterator[tuple]) -> Iterator[tuple]:
+    """Stream the followers of one block past their leader, which comes first."""
+    leader, leader_sketch, leader_text, _ = next(members)
+    leader_sketch = np.frombuffer(leader_sketch, np.uint8)
+    leader_shingles = cache(lambda: minhash.shingles(leader_text))
+    for node, sketch, text, _ in members:
+        is_close = minhash.may_be_similar(leader_sketch, np.frombuffer(sketch, np.uint8))
+        if is_close and minhash.similar(minhash.shingles(text), leader_shingles()):
             yield node, leader
 
 
