@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, results
 from tests.rows import frame, tuples
+from tiffin.llm import quality as ranking
 from tiffin.llm.corpus import read_table
 from tiffin.llm.quality import fit_ranker, sample_preferences, train_quality_classifier
 from tiffin.llm.queries import quality_scores, training_labels
+from tiffin.llm.text_features import text_features
+from tiffin.operators import narrowing
 
 LABEL_COLUMNS = "doc_id bigint, quality int"
 
@@ -54,6 +57,23 @@ def test_a_given_share_of_all_documents_is_rejected(spark):
     assert classifier.filter(docs).count() == 96
 
 
+def test_few_labels_spare_the_unlabelled_texts_and_give_the_same_cut(spark, monkeypatch):
+    rows = labelled_corpus()[:40]
+    docs = documents(spark, [*[row[:2] for row in rows], (999, "unlabelled")])
+    labels = frame(spark, LABEL_COLUMNS, [(n, quality) for n, _, quality in rows])
+    with monkeypatch.context() as too_many_labels:
+        too_many_labels.setattr(narrowing, "BROADCAST_BYTES", 0)
+        expected = train_quality_classifier(docs, labels)
+
+    def only_labelled(text):
+        if text == b"unlabelled":
+            raise ValueError("an unlabelled text was ranked")
+        return text_features(text)
+
+    monkeypatch.setattr(ranking, "text_features", only_labelled)
+    assert train_quality_classifier(docs, labels) == expected
+
+
 def test_preferences_alone_give_an_order(spark):
     docs = documents(spark, [(n, "plain words " * 20 + "#" * 4 * n) for n in range(6)])
     ranker = fit_ranker(docs, [(0, 2), (2, 5), (0, 404)])

@@ -23,6 +23,7 @@ from tiffin.llm.logistic import fit_logistic
 from tiffin.llm.tasks import map_partitions, ship_library
 from tiffin.llm.text_features import FEATURE_NAMES, text_features
 from tiffin.operators.joins import lookup
+from tiffin.operators.narrowing import fits_broadcast
 from tiffin.operators.ordered import number_rows
 from tiffin.session import Workspace
 
@@ -105,12 +106,11 @@ def train_quality_classifier(
         texts = docs.select("doc_id", "text").where(_has_words())
         labelled = work.store(labelled.join(docs.select("doc_id").distinct(), "doc_id"))
         ranker = fit_ranker(texts, sample_preferences(labelled, max_documents))
-        strengths = ranker.rank(texts).select("doc_id", "strength")
         if reject_share is None:
-            strengths = work.store(lookup(strengths, labelled, ["doc_id"], "inner"))
+            strengths = work.store(_labelled_strengths(ranker, texts, labelled))
             reject_share = strengths.agg(F.avg(1 - F.col("quality"))).first()[0] or 0.0
         else:
-            strengths = work.store(strengths)
+            strengths = work.store(ranker.rank(texts).select("strength"))
         return QualityClassifier(ranker, _quantile(strengths, reject_share))
 
 
@@ -154,6 +154,18 @@ def fit_ranker(docs: DataFrame, preferences: Sequence[tuple[int, int]]) -> Ranke
     return Ranker(tuple((weights / spread).tolist()))
 
 
+def _labelled_strengths(ranker: Ranker, texts: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The ``strength`` and ``quality`` of all labelled documents; no text is shuffled.
+
+    Labels that can be broadcast pick their texts out of the scan, so that only those are ranked.
+    """
+    if fits_broadcast(labelled):
+        ranked = ranker.rank(texts.join(F.broadcast(labelled), "doc_id"))
+    else:
+        ranked = lookup(ranker.rank(texts).drop("text"), labelled, ["doc_id"], "inner")
+    return ranked.select("strength", "quality")
+
+
 def _has_words() -> Column:
     return F.col("text").rlike(r"\S")
 
