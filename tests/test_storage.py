@@ -1,5 +1,6 @@
 """Versioned tables: what readers see, and which files a load touches."""
 
+import atexit
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -213,6 +214,22 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_temporary_shared_folder_goes_at_exit_and_a_named_one_stays(tmp_path, monkeypatch):
+    at_exit = []
+    monkeypatch.setattr(atexit, "register", at_exit.append)
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None
+    )
+    named, temporary = (
+        Path(shared_folder(SimpleNamespace(sparkContext=context, conf=conf)))
+        for conf in ({CHECKPOINT_SETTING: str(tmp_path)}, {})
+    )
+    assert temporary.exists()
+    for action in at_exit:
+        action()
+    assert named.exists() and not temporary.exists()
+
+
 def test_a_failing_action_lets_the_others_finish(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

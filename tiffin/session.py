@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -49,7 +51,7 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may fall back to a temporary folder.
+    Only a session on a single machine may fall back to a new temporary folder, removed at exit.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -57,6 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tiffin-")
+        atexit.register(partial(shutil.rmtree, folder, ignore_errors=True))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
