@@ -101,6 +101,19 @@ def test_many_loads_leave_few_parts_and_the_right_rows(
     assert (first_part in parts[THINGS.name]) == (stored_rows > 1)
 
 
+def test_the_rows_written_since_a_version_include_unchanged_but_no_stale_ones(warehouse, things):
+    warehouse.overwrite(THINGS, things(("stale", 1), ("kept", 1), ("updated", 1)))
+    assert tuples(warehouse.written_since(THINGS, 0)) == tuples(warehouse.read(THINGS))
+    fresh = [(None, 3), ("kept", 1), ("updated", 2)]
+    load = warehouse.begin(THINGS)
+    load.upsert(things(*fresh))
+    load.publish()
+    assert tuples(warehouse.written_since(THINGS, 1)) == fresh
+    warehouse.compact(THINGS)
+    with pytest.raises(LookupError, match="rewritten"):
+        warehouse.written_since(THINGS, 1)
+
+
 def test_a_deleted_key_can_be_appended_again(warehouse, things):
     load = warehouse.begin(THINGS)
     load.append(things(("a", 1)))
