@@ -5,17 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import frame
-from tiffin.layers import ledger, settlement, tables
-from tiffin.layers.operational import load_order_feed
+from tests.rows import day, delivery, feed, frame, pulls, tuples
+from tiffin.layers import late_orders, ledger, settlement, tables
+from tiffin.layers.facts import load_deliveries
+from tiffin.layers.operational import load_order_feed, load_typed
 from tiffin.layers.user_history import user_versions
 from tiffin.operators.cursors import LAST_ARRIVAL, after_arrival
 from tiffin.operators.joins import lookup
 from tiffin.operators.latest import latest
 from tiffin.operators.narrowing import absent_from
 from tiffin.reports.couriers import courier_shifts
-from tiffin.session import spread
+from tiffin.session import materialize_as_table, spread
 from tiffin.sources.catalog import Sources
+from tiffin.sources.delivery_system import DELIVERIES
 from tiffin.sources.order_system import closed_orders, order_states
 from tiffin.storage.table import Table
 
@@ -147,3 +149,14 @@ def test_jobs_on_the_typed_order_feed_parse_nothing(warehouse, given):
     load_order_feed(warehouse, given["ordersystem_orders"])
     fields = ("order_status", "order_ts", "user_key", "restaurant_key", "items")
     assert parse_count(order_states(warehouse.read(tables.TYPED_ORDER_FEED), *fields)) == 0
+
+
+def test_typed_pulls_serve_the_load_and_the_search_for_late_orders_unparsed(spark, warehouse):
+    arrived = [(delivery(rate=None), day(5)), (delivery(), day(6)), (delivery(rate=4), day(7))]
+    typed = materialize_as_table(DELIVERIES.typed(pulls(spark, arrived)))
+    assert load_typed(warehouse, DELIVERIES, typed) == 1
+    assert tuples(warehouse.read(tables.ODS_REJECTS["deliveries"]), "row_id") == [(1,)]
+    load_deliveries(warehouse)
+    late = late_orders.late_deliveries(warehouse, typed, feed(spark, []))
+    assert parse_count(late) == 0
+    assert tuples(late, "delivery_id", "delivery_seen_ts", "state") == [("d1", day(6), "open")]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tiffin.operators.cursors import LAST_TIME, after_arrival, after_time
 from tiffin.operators.latest import latest
 from tiffin.operators.merge import differs
 from tiffin.session import cached, run_together, spread
-from tiffin.sources.delivery_system import Entity, only_valid
+from tiffin.sources.delivery_system import Entity, is_typed, only_valid
 from tiffin.sources.order_system import ORDER_FIELDS
 from tiffin.storage.table import Table
 from tiffin.storage.warehouse import Load, Warehouse
@@ -42,7 +43,7 @@ def load_typed(warehouse: Warehouse, entity: Entity, pulls: DataFrame) -> int:
         quarantine.skip()
         return 0
 
-    with cached(entity.typed(increment.rows)) as typed:
+    with _parsed_once(entity, increment.rows) as typed:
         written, _ = run_together(
             warehouse.spark,
             lambda: _merge_pulls(load, entity, only_valid(_after(typed, merged_to))),
@@ -98,6 +99,15 @@ def merge_columns(
     load.publish()
 
 
+@contextmanager
+def _parsed_once(entity: Entity, pulls: DataFrame) -> Iterator[DataFrame]:
+    if is_typed(pulls):
+        yield pulls
+        return
+    with cached(entity.typed(pulls)) as typed:
+        yield typed
+
+
 def _merge_pulls(load: Load, entity: Entity, valid: DataFrame) -> DataFrame:
     last_changes = latest(pull_changes(entity, valid), [entity.key], ["load_ts"])
     # A key that changed between two of these pulls is stamped even if it changed back.

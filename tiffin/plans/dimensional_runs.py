@@ -18,7 +18,7 @@ from tiffin.layers.links import follow_link
 from tiffin.layers.operational import load_order_feed, load_typed
 from tiffin.layers.user_history import USER_HISTORY, rebuild_user_history
 from tiffin.plans.trial import Job, open_trial, run_twice
-from tiffin.session import run_together
+from tiffin.session import materialize_as_table, run_together
 from tiffin.sources.bonus_system import bonus_lines, transactions
 from tiffin.sources.catalog import Sources
 from tiffin.sources.delivery_system import COURIERS, DELIVERIES
@@ -170,14 +170,28 @@ def late_order_repair(spark: SparkSession, folder: str) -> DataFrame:
     The delivery fact is loaded against the orders known at the first pull, and again against all.
     """
     warehouse, sources = open_trial(spark, folder)
-    pulls, orders = sources[DELIVERIES.source], sources["ordersystem_orders"]
-    load_typed(warehouse, DELIVERIES, pulls)
-    first_pull = pulls.agg(F.min("load_ts")).first()[0] or datetime.min
-    for seen in (orders.where(F.col("load_ts") <= time_literal(first_pull)), orders):
+    raw_pulls, orders = sources[DELIVERIES.source], sources["ordersystem_orders"]
+    first_pull = raw_pulls.agg(F.min("load_ts")).first()[0] or datetime.min
+
+    def load_pulls() -> DataFrame:
+        typed = materialize_as_table(DELIVERIES.typed(raw_pulls))
+        load_typed(warehouse, DELIVERIES, typed)
+        return typed
+
+    def load_orders(seen: DataFrame) -> None:
         load_order_feed(warehouse, seen)
         for load in (dimensions.load_calendar, dimensions.load_orders):
             load(warehouse, warehouse.read(tables.TYPED_ORDER_FEED))
-        facts.load_deliveries(warehouse)
+
+    early_orders = orders.where(F.col("load_ts") <= time_literal(first_pull))
+    pulls, _ = run_together(spark, load_pulls, partial(load_orders, early_orders))
+    run_together(
+        spark,
+        partial(facts.load_deliveries, warehouse),
+        partial(load_order_feed, warehouse, orders),
+    )
+    load_orders(orders)
+    facts.load_deliveries(warehouse)
     return late_orders.late_deliveries(warehouse, pulls, orders)
 
 

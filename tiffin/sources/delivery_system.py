@@ -38,7 +38,12 @@ class Entity:
         return [name for name in self.fields if name != self.key]
 
     def typed(self, pulls: DataFrame) -> DataFrame:
-        """All rows with their typed columns and ``is_valid``; only invalid ones keep their text."""
+        """All rows with their typed columns and ``is_valid``; only invalid ones keep their text.
+
+        Pulls that are typed already are not parsed again.
+        """
+        if is_typed(pulls):
+            return pulls
         valid = all_filled(list(self.fields))
         for name in self.ids:
             valid &= F.length(name) <= MAX_ID_LENGTH
@@ -85,6 +90,11 @@ class Entity:
         return reason.when(F.col(name).isNull(), "unreadable")
 
 
+def is_typed(pulls: DataFrame) -> bool:
+    """Whether the rows have been through ``Entity.typed``."""
+    return "is_valid" in pulls.columns
+
+
 def only_valid(typed: DataFrame) -> DataFrame:
     """The valid ones among rows that are already typed."""
     return typed.where("is_valid").drop("is_valid", "object_value")
