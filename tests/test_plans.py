@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tests.rows import day, delivery, feed, frame, pulls, tuples
 from tiffin.layers import late_orders, ledger, settlement, tables
 from tiffin.layers.facts import load_deliveries
-from tiffin.layers.operational import load_order_feed, load_typed
+from tiffin.layers.operational import load_order_feed, load_typed, pull_changes
 from tiffin.layers.user_history import user_versions
 from tiffin.operators.cursors import LAST_ARRIVAL, after_arrival
 from tiffin.operators.joins import lookup
 from tiffin.operators.latest import latest
 from tiffin.operators.narrowing import absent_from
+from tiffin.operators.ordered import gather
+from tiffin.operators.point_in_time import lookup_at
 from tiffin.reports.couriers import courier_shifts
 from tiffin.session import materialize_as_table, spread
 from tiffin.sources.catalog import Sources
@@ -160,3 +162,22 @@ def test_typed_pulls_serve_the_load_and_the_search_for_late_orders_unparsed(spar
     late = late_orders.late_deliveries(warehouse, typed, feed(spark, []))
     assert parse_count(late) == 0
     assert tuples(late, "delivery_id", "delivery_seen_ts", "state") == [("d1", day(6), "open")]
+
+
+def test_pull_changes_take_one_shuffle_unless_a_key_is_crowded(spark, as_on_a_cluster):
+    arrived = [(delivery(rate=rate), day(n)) for rate, n in ((1, 6), (2, 6), (2, 7), (3, 8))]
+    valid = DELIVERIES.valid(pulls(spark, arrived))
+    changes = pull_changes(DELIVERIES, gather(valid, [DELIVERIES.key]))
+    assert plan_of(changes).count("Exchange") == 1
+    assert tuples(changes, "rate", "load_ts") == [(2, day(6)), (3, day(8))]
+    assert gather(valid, [DELIVERIES.key], limit=3) is valid
+
+
+def test_a_long_history_costs_other_keys_no_extra_shuffle(spark, settings, as_on_a_cluster):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    versions = spark.range(40).selectExpr(
+        "if(id < 20, 0, id) AS k", "id AS active_from", "id + 1 AS active_to"
+    )
+    found = lookup_at(spark.range(5000).selectExpr("id AS k", "id AS at"), versions, ["k"], "at", 4)
+    assert shuffled_rows(found) < 5500
+    assert tuples(found.dropna(), "k") == [(0,), *zip(range(20, 40))]

@@ -15,7 +15,8 @@ from tiffin.operators.constraints import require_unique
 from tiffin.operators.cursors import LAST_TIME, after_arrival, after_time
 from tiffin.operators.latest import latest
 from tiffin.operators.merge import differs
-from tiffin.session import cached, run_together, spread
+from tiffin.operators.ordered import gather
+from tiffin.session import Workspace, run_together, spread
 from tiffin.sources.delivery_system import Entity, is_typed, only_valid
 from tiffin.sources.order_system import ORDER_FIELDS
 from tiffin.storage.table import Table
@@ -104,12 +105,13 @@ def _parsed_once(entity: Entity, pulls: DataFrame) -> Iterator[DataFrame]:
     if is_typed(pulls):
         yield pulls
         return
-    with cached(entity.typed(pulls)) as typed:
-        yield typed
+    with Workspace(pulls.sparkSession) as workspace:
+        yield workspace.store(entity.typed(pulls))
 
 
 def _merge_pulls(load: Load, entity: Entity, valid: DataFrame) -> DataFrame:
-    last_changes = latest(pull_changes(entity, valid), [entity.key], ["load_ts"])
+    changes = pull_changes(entity, gather(valid, [entity.key]))
+    last_changes = latest(changes, [entity.key], ["load_ts"])
     # A key that changed between two of these pulls is stamped even if it changed back.
     changed = F.col("previous").isNotNull() | differs(*entity.values)
     stamped = last_changes.withColumnRenamed("load_ts", "updated_ts")

@@ -22,6 +22,8 @@ from tiffin.session import materialize, partition_count
 # The most rows of one group that a single window takes.
 ROWS_PER_WINDOW = 100_000
 
+_KEY_BINS = 4096
+
 _SLICE = "_slice"
 _ONLY_GROUP = "_only_group"
 
@@ -166,6 +168,16 @@ class OrderedGroups:
         return joined.withColumns(combined).drop("_carried")
 
 
+def gather(rows: DataFrame, keys: Sequence[str], limit: int = ROWS_PER_WINDOW) -> DataFrame:
+    """Partition stored ``rows`` by ``keys``, so that all windows within a key share one shuffle.
+
+    If a key may have over ``limit`` rows they stay as they are, to be reduced before any shuffle.
+    Rows are counted by bins of keys, which bounds each key's count without shuffling the keys.
+    """
+    bins = rows.select(F.pmod(F.xxhash64(*keys), F.lit(_KEY_BINS)).alias("bin"))
+    return rows.repartition(*keys) if crowded_keys(bins, ["bin"], limit).isEmpty() else rows
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number all rows ``after + 1``, ``after + 2``, ... in ``order``, without a global window."""
     ranges = rows.repartitionByRange(*order).withColumn(name, F.lit(None).cast("bigint"))

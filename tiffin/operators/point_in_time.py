@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.operators.joins import crowded_keys, lookup, union_all
+from tiffin.operators.narrowing import broadcast_if_small
 from tiffin.operators.ordered import OrderedGroups
 from tiffin.session import materialize
 
@@ -52,20 +53,23 @@ def lookup_by_buckets(
     if crowded.isEmpty():
         return lookup(facts, intervals, keys, condition=condition)
 
-    facts = materialize(facts)
+    facts, crowded = materialize(facts), broadcast_if_small(materialize(crowded))
     moments = union_all(
         rows.selectExpr(*keys, f"{time} AS _moment", f"{starts} AS _starts")
         for rows, time, starts in ((intervals, start, 1), (intervals, end, 0), (facts, at, 0))
     )
     buckets = materialize(_buckets(lookup(moments, crowded, keys, "left_semi"), keys, bucket_size))
 
-    def with_bucket(rows: DataFrame, time: str, name: str) -> DataFrame:
-        """A key that is not crowded has the one bucket 0."""
-        return lookup(rows, buckets.toDF(*keys, time, name), [*keys, time]).fillna(0, name)
+    def with_buckets(rows: DataFrame, **times: str) -> DataFrame:
+        """A key that is not crowded has the one bucket 0, and is not shuffled to learn that."""
+        ordinary, cut = (lookup(rows, crowded, keys, how) for how in ("left_anti", "left_semi"))
+        for name, time in times.items():
+            cut = lookup(cut, buckets.toDF(*keys, time, name), [*keys, time])
+        return cut.unionByName(ordinary, allowMissingColumns=True).fillna(0, list(times))
 
-    spanned = with_bucket(with_bucket(intervals, start, "_first"), end, "_last")
+    spanned = with_buckets(intervals, _first=start, _last=end)
     spanned = spanned.withColumn("_bucket", F.explode(F.sequence("_first", "_last")))
-    facts = with_bucket(facts, at, "_bucket")
+    facts = with_buckets(facts, _bucket=at)
     found = lookup(facts, spanned, [*keys, "_bucket"], condition=condition)
     return found.drop("_bucket", "_first", "_last")
 
