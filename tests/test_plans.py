@@ -14,7 +14,7 @@ from tiffin.operators.cursors import LAST_ARRIVAL, after_arrival
 from tiffin.operators.joins import lookup
 from tiffin.operators.latest import latest
 from tiffin.operators.narrowing import absent_from
-from tiffin.operators.ordered import gather
+from tiffin.operators.ordered import OrderedGroups, gather
 from tiffin.operators.point_in_time import lookup_at
 from tiffin.reports.couriers import courier_shifts
 from tiffin.session import materialize_as_table, spread
@@ -181,3 +181,10 @@ def test_a_long_history_costs_other_keys_no_extra_shuffle(spark, settings, as_on
     found = lookup_at(spark.range(5000).selectExpr("id AS k", "id AS at"), versions, ["k"], "at", 4)
     assert shuffled_rows(found) < 5500
     assert tuples(found.dropna(), "k") == [(0,), *zip(range(20, 40))]
+
+
+def test_a_crowded_group_costs_the_others_no_extra_shuffle(spark, settings, as_on_a_cluster):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(3000).selectExpr("if(id < 1000, -1, id) AS k", "id")
+    groups = OrderedGroups.of(rows, ["k"], ["id"], limit=100).with_earlier({"total": F.col("id")})
+    assert shuffled_rows(groups.ordinary) == 2000

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tiffin.operators.joins import crowded_keys, join_null_safe, union_all
+from tiffin.operators.narrowing import broadcast_if_small
 from tiffin.session import materialize, partition_count
 
 # The most rows of one group that a single window takes.
@@ -65,11 +66,14 @@ class OrderedGroups:
         """Store the rows, and cut the groups of more than ``limit`` rows into slices."""
         rows, keys = _with_keys(rows, keys)
         rows = materialize(rows)
-        crowded = crowded_keys(rows, keys, limit).select(*keys)
+        crowded = materialize(crowded_keys(rows, keys, limit).select(*keys))
         if crowded.isEmpty():
             return cls(tuple(keys), tuple(order), ordinary=rows)
-        crowded = materialize(crowded)
-        groups = cls.in_slices(join_null_safe(rows, crowded, keys, "left_semi"), keys, order)
+        # A checkpoint hides how few the keys are, and Spark would shuffle all rows to meet them.
+        crowded = broadcast_if_small(crowded)
+        groups = cls.in_slices(
+            materialize(join_null_safe(rows, crowded, keys, "left_semi")), keys, order
+        )
         return replace(groups, ordinary=join_null_safe(rows, crowded, keys, "left_anti"))
 
     @classmethod
