@@ -114,6 +114,25 @@ def test_the_rows_written_since_a_version_include_unchanged_but_no_stale_ones(wa
         warehouse.written_since(THINGS, 1)
 
 
+def test_only_a_large_share_of_changes_is_absorbed(spark, warehouse, things, monkeypatch):
+    monkeypatch.setattr(storage, "FEW_CHANGES_BYTES", 0)
+    rows = spark.range(9000, numPartitions=1).selectExpr("md5(string(id)) AS k", "id AS v")
+    load = warehouse.begin(THINGS)
+    load.append(rows)
+    for batch, part_count in ((things((None, -1)), 2), (rows.where("v < 4000"), 1)):
+        load.upsert(batch.selectExpr("k", "-v AS v"), delete=rows.where("v = 8999"))
+        expected = tuples(load.read())
+        load.absorb_changes()
+        assert len(load.as_snapshot(1).files[THINGS.name]) == part_count
+        assert tuples(load.read()) == expected
+
+
+def test_parts_are_compressed_with_zstandard(warehouse, things, tmp_path):
+    warehouse.overwrite(THINGS, things(("a", 1)))
+    [file] = tmp_path.rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
 def test_a_deleted_key_can_be_appended_again(warehouse, things):
     load = warehouse.begin(THINGS)
     load.append(things(("a", 1)))

@@ -102,6 +102,7 @@ def load_orders(warehouse: Warehouse, feed: DataFrame) -> None:
     relinked = ~differs(*RECENCY) & differs("user_id", "timestamp_id", "restaurant_id")
     merged = load.changed_by(orders, when=newer(*RECENCY) | relinked)
     load.upsert(load.with_keys(merged))
+    load.absorb_changes()
     load.publish({**increment.cursor, **link_state})
 
 

@@ -84,7 +84,7 @@ def write_part(table: Table, rows: DataFrame, path: str) -> None:
         name, expression = table.partition
         divided = rows.withColumn(name, F.expr(expression)).hint("rebalance", name)
         writer = divided.write.partitionBy(name)
-    writer.option(ROW_GROUP_OPTION, table.row_group_bytes).parquet(path)
+    writer.option(ROW_GROUP_OPTION, table.row_group_bytes).parquet(path, compression="zstd")
 
 
 def read_parts(

@@ -40,6 +40,10 @@ logger = logging.getLogger(__name__)
 # A table with more parts of one kind than this merges its youngest.
 MAX_PARTS = 16
 
+# Changes are worth absorbing beyond this share of their table, unless they are this few.
+ABSORBED_SHARE = 0.2
+FEW_CHANGES_BYTES = 1024**2
+
 # The files that a version may have: its manifest, a compacted form of it, and a mark of expiry.
 _PUBLISHED, _COMPACTED, _EXPIRED = "json", "compacted.json", "expired"
 
@@ -326,6 +330,19 @@ class Load:
         arranged = rows.repartitionByRange(*table.key) if table.key else rows.hint("rebalance")
         self.replace(arranged, table)
 
+    def absorb_changes(self) -> None:
+        """Merge the changes into the table if they are a large share of it.
+
+        Every reader shuffles the whole table to lay many changes over it. For a table with several
+        readers it is cheaper to do that once; the share bounds how often a row is rewritten.
+        """
+        plain, changes = (
+            sum(self.warehouse.folder.size(f"{self.table.folder}/{part}") for part in parts)
+            for parts in split_parts(self._parts_of(self.table))
+        )
+        if changes > max(FEW_CHANGES_BYTES, plain * ABSORBED_SHARE):
+            self.replace(self.read())
+
     def as_snapshot(self, version: int, state: Mapping[str, Any] | None = None) -> Snapshot:
         return Snapshot(version, self._parts, {**self.state, **(state or {})}, self._id_floor)
 
