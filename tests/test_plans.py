@@ -10,6 +10,7 @@ from tiffin.layers import late_orders, ledger, settlement, tables
 from tiffin.layers.facts import load_deliveries
 from tiffin.layers.operational import load_order_feed, load_typed, pull_changes
 from tiffin.layers.user_history import user_versions
+from tiffin.operators import narrowing
 from tiffin.operators.cursors import LAST_ARRIVAL, after_arrival
 from tiffin.operators.joins import lookup
 from tiffin.operators.latest import latest
@@ -188,3 +189,15 @@ def test_a_crowded_group_costs_the_others_no_extra_shuffle(spark, settings, as_o
     rows = spark.range(3000).selectExpr("if(id < 1000, -1, id) AS k", "id")
     groups = OrderedGroups.of(rows, ["k"], ["id"], limit=100).with_earlier({"total": F.col("id")})
     assert shuffled_rows(groups.ordinary) == 2000
+
+
+def test_a_merge_too_large_to_broadcast_shuffles_each_side_once(
+    spark, warehouse, settings, as_on_a_cluster, monkeypatch
+):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(narrowing, "BROADCAST_BYTES", 0)
+    load = warehouse.begin(KEYED)
+    load.append(spark.range(1000).selectExpr("id", "0 AS v"))
+    changes = load.changed_by(spark.range(0, 1001, 2).selectExpr("id", "if(id = 4, 1L, 0L) AS v"))
+    assert shuffled_rows(changes) == 1000 + 501
+    assert sorted(changes.collect()) == [(4, 1), (1000, 0)]
