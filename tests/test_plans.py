@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import day, delivery, feed, frame, pulls, tuples
 from tiffin.layers import late_orders, ledger, settlement, tables
-from tiffin.layers.facts import load_deliveries
+from tiffin.layers.facts import load_deliveries, with_bonus_lines
 from tiffin.layers.operational import load_order_feed, load_typed, pull_changes
 from tiffin.layers.user_history import user_versions
 from tiffin.operators import narrowing
@@ -201,3 +201,14 @@ def test_a_merge_too_large_to_broadcast_shuffles_each_side_once(
     changes = load.changed_by(spark.range(0, 1001, 2).selectExpr("id", "if(id = 4, 1L, 0L) AS v"))
     assert shuffled_rows(changes) == 1000 + 501
     assert sorted(changes.collect()) == [(4, 1), (1000, 0)]
+
+
+def test_items_that_lie_by_order_meet_their_bonus_lines_in_place(spark, settings, as_on_a_cluster):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    key = "string(id DIV 3) AS order_key", "string(id % 3) AS product_key"
+    items = spark.range(900).selectExpr("id", *key).repartition("order_key")
+    lines = spark.range(0, 900, 2).selectExpr(*key, "id AS bonus_payment", "0 AS bonus_grant")
+    sales = with_bonus_lines(items, lines)
+    assert not re.search(r"hashpartitioning\(.*product", plan_of(sales))
+    assert shuffled_rows(sales) == 900 + 450
+    assert tuples(sales, "id", "bonus_payment") == [(n, 0 if n % 2 else n) for n in range(900)]

@@ -10,14 +10,15 @@ from tiffin.layers.links import Link, check_links
 from tiffin.operators.cursors import after_time
 from tiffin.operators.joins import crowded_keys, lookup, union_all
 from tiffin.operators.latest import latest
+from tiffin.operators.narrowing import broadcast_if_small
 from tiffin.operators.point_in_time import lookup_at
 from tiffin.session import materialize, materialize_all
 from tiffin.storage.warehouse import Warehouse
 
 ITEM_KEY = ("order_key", "product_key")
 
-# The most bonus lines of one item that a single task of a join takes.
-LINES_PER_ITEM = 100_000
+# The most bonus lines of one order that each of its items is compared with.
+LINES_PER_ORDER = 4096
 
 _DELIVERY_LINKS = (
     Link("courier_id", "courier_key", tables.COURIERS),
@@ -30,22 +31,29 @@ def order_items(orders: DataFrame) -> DataFrame:
     return orders.select("*", F.inline("items")).drop("items")
 
 
-def with_bonus_lines(items: DataFrame, lines: DataFrame, limit: int = LINES_PER_ITEM) -> DataFrame:
+def with_bonus_lines(items: DataFrame, lines: DataFrame, limit: int = LINES_PER_ORDER) -> DataFrame:
     """One row per item and bonus line for it; an item without any gets one row with bonuses of 0.
 
+    Lines go to their order and find their item there, so items that lie by order are not shuffled.
     Spark cannot split the right side of a left join, and that is where a transaction that was sent
-    over and over piles up. So items with over ``limit`` lines take an inner join, where it can.
+    over and over piles up. So orders with over ``limit`` lines take an inner join, where it can.
     """
     amounts = ("bonus_payment", "bonus_grant")
     lines = materialize(lines.select(*ITEM_KEY, *amounts).dropna(subset=ITEM_KEY))
-    crowded = crowded_keys(lines, ITEM_KEY, limit).select(*ITEM_KEY)
+    crowded = crowded_keys(lines, ["order_key"], limit).select("order_key")
     if crowded.isEmpty():
-        sales = lookup(items, lines, ITEM_KEY)
+        sales = _join_within_orders(items, lines)
     else:
         items, crowded = materialize_all(items, crowded)
-        ordinary = [lookup(side, crowded, ITEM_KEY, "left_anti") for side in (items, lines)]
-        piled_up = [lookup(side, crowded, ITEM_KEY, "left_semi") for side in (items, lines)]
-        sales = lookup(*ordinary, ITEM_KEY).unionByName(lookup(*piled_up, ITEM_KEY, "inner"))
+        crowded = broadcast_if_small(crowded)
+        ordinary, (items, lines) = (
+            [lookup(side, crowded, ["order_key"], how) for side in (items, lines)]
+            for how in ("left_anti", "left_semi")
+        )
+        paid = lookup(items, lines, ITEM_KEY, "inner")
+        unpaid = lookup(items, lines.select(*ITEM_KEY).distinct(), ITEM_KEY, "left_anti")
+        sales = _join_within_orders(*ordinary).unionByName(paid)
+        sales = sales.unionByName(unpaid, allowMissingColumns=True)
     return sales.withColumns({name: F.zeroifnull(name) for name in amounts})
 
 
@@ -62,10 +70,9 @@ def rebuild_product_sales(warehouse: Warehouse, baskets: DataFrame, lines: DataF
         "restaurant_id", "product_key", "active_from", "active_to", "id AS product_id"
     )
     items = order_items(baskets.select("order_key", "items").join(orders, "order_key", "left"))
-    items = lookup_at(items, products, ["restaurant_id", "product_key"], at="update_ts").selectExpr(
-        *ITEM_KEY, "order_id", "product_id", "price", "quantity AS item_count"
-    )
-    sales = with_bonus_lines(items, lines)
+    sales = with_bonus_lines(items, lines).drop("order_key")
+    sales = lookup_at(sales, products, ["restaurant_id", "product_key"], at="update_ts")
+    sales = sales.withColumnRenamed("quantity", "item_count")
     total = F.col("price") * F.col("item_count")
     warehouse.overwrite(tables.PRODUCT_SALES, sales.withColumn("total_sum", total))
 
@@ -97,3 +104,11 @@ def load_deliveries(warehouse: Warehouse) -> None:
         deliveries = link.resolve(load, deliveries, batch)
     load.upsert(load.with_keys(load.changed_by(deliveries)))
     load.publish({**increment.cursor, **link_state})
+
+
+def _join_within_orders(items: DataFrame, lines: DataFrame) -> DataFrame:
+    """The product is compared as a range, since an equality would join the key of the shuffle."""
+    renamed = {"order_key": "_line_order", "product_key": "_line_product"}
+    same_item = "order_key = _line_order AND product_key BETWEEN _line_product AND _line_product"
+    joined = items.join(lines.withColumnsRenamed(renamed), F.expr(same_item), "left")
+    return joined.drop(*renamed.values())
