warehouse_incremental_run: read only the newest part of a feed

Symptom: Every run scanned the whole history of each feed and pull once per job to find its cursor, and again for the rows, however little was new.
Evidence: Zone-free time filters skip no Parquet row groups; on sf0.01 the three runs scanned the order source 10 times and the typed order feed 13 times.
Fix: A job that keeps pace with an append-only table takes its newest part and cursor from the manifests, and staged documents take theirs from the staged feed; any other job searches as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3172 -> 1799 s, shuffle 8.79 -> 8.80 GB, spill 0.00 -> 0.00 GB, read 8.07 -> 6.32 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 404 -> 404 MB; at 6 GB of input CPU 10558 -> 6167 s, shuffle 65.59 -> 65.74 GB, spill 0.00 -> 0.00 GB, read 46.94 -> 36.89 GB, longest task 58 -> 24 s, peak JVM execution memory of a task 814 -> 814 MB; with hot keys, at 1 GB of input CPU 2296 -> 1970 s, shuffle 9.41 -> 9.42 GB, spill 0.00 -> 0.00 GB, read 8.26 -> 6.50 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 387 -> 387 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.times import day_of, microsecond_text
 from tiffin.layers import tables
 from tiffin.layers.links import Link, check_links
-from tiffin.operators.cursors import after_arrival, after_time
+from tiffin.operators.cursors import Tail, after_arrival, after_time
 from tiffin.operators.joins import lookup, union_all
 from tiffin.operators.keys import dense_new_keys
 from tiffin.operators.latest import latest
@@ -54,10 +54,10 @@ def as_couriers(typed: DataFrame) -> DataFrame:
     return typed.withColumnsRenamed({"object_id": "courier_key", "name": "courier_name"})
 
 
-def load_calendar(warehouse: Warehouse, feed: DataFrame) -> None:
+def load_calendar(warehouse: Warehouse, feed: DataFrame, tail: Tail | None = None) -> None:
     """Append the order times that the calendar lacks; within a run, ids rise with time."""
     load = warehouse.begin(tables.CALENDAR)
-    increment = after_arrival(feed, load.state)
+    increment = after_arrival(feed, load.state, tail=tail)
     if increment.is_empty:
         load.skip()
         return
@@ -77,10 +77,10 @@ def load_calendar(warehouse: Warehouse, feed: DataFrame) -> None:
     load.publish(increment.cursor)
 
 
-def load_orders(warehouse: Warehouse, feed: DataFrame) -> None:
+def load_orders(warehouse: Warehouse, feed: DataFrame, tail: Tail | None = None) -> None:
     """Merge new order states, and repair the links that changed dimensions have outdated."""
     load = warehouse.begin(tables.ORDERS)
-    increment = after_arrival(feed, load.state)
+    increment = after_arrival(feed, load.state, tail=tail)
     link_state, outdated = check_links(load, _USER, _TIME, _RESTAURANT)
     if increment.is_empty and not outdated:
         load.skip()

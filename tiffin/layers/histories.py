@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.times import time_literal
 from tiffin.layers import tables
-from tiffin.operators.cursors import after_arrival, arrived_by
+from tiffin.operators.cursors import Tail, after_arrival, arrived_by, position_of
 from tiffin.operators.history import (
     HISTORY_END,
     HISTORY_START,
@@ -81,10 +81,10 @@ def with_restaurant_version(rows: DataFrame, versions: DataFrame, at: str) -> Da
     )
 
 
-def load_restaurants(warehouse: Warehouse, feed: DataFrame) -> None:
+def load_restaurants(warehouse: Warehouse, feed: DataFrame, tail: Tail | None = None) -> None:
     """Apply newly arrived rows to the stored name history."""
     load = warehouse.begin(tables.RESTAURANTS)
-    increment = after_arrival(feed, load.state)
+    increment = after_arrival(feed, load.state, tail=tail)
     if increment.is_empty:
         load.skip()
         return
@@ -103,11 +103,12 @@ def merge_names(load: Load, feed: DataFrame) -> None:
     )
 
 
-def load_products(warehouse: Warehouse, feed: DataFrame) -> None:
+def load_products(warehouse: Warehouse, feed: DataFrame, tail: Tail | None = None) -> None:
     """Apply newly arrived menus, as far as the name history has come, to the product history."""
     load = warehouse.begin(tables.PRODUCTS)
-    named_so_far = arrived_by(warehouse.snapshot(tables.RESTAURANTS).state)
-    increment = after_arrival(feed.where(named_so_far), load.state)
+    named_to = position_of(warehouse.snapshot(tables.RESTAURANTS).state)
+    named_tail = tail if tail and tail.end == named_to else None
+    increment = after_arrival(feed.where(arrived_by(named_to)), load.state, tail=named_tail)
     if increment.is_empty:
         load.skip()
         return

@@ -12,7 +12,7 @@ from tiffin.functions.json_fields import read_fields
 from tiffin.functions.times import format_time, time_literal
 from tiffin.layers import tables
 from tiffin.operators.constraints import require_unique
-from tiffin.operators.cursors import LAST_TIME, after_arrival, after_time
+from tiffin.operators.cursors import LAST_TIME, Tail, after_arrival, after_time
 from tiffin.operators.latest import latest
 from tiffin.operators.merge import differs
 from tiffin.operators.ordered import gather
@@ -25,7 +25,9 @@ from tiffin.storage.warehouse import Load, Warehouse
 _SCREENED_AGAINST = "screened_against_version"
 
 
-def load_typed(warehouse: Warehouse, entity: Entity, pulls: DataFrame) -> int:
+def load_typed(
+    warehouse: Warehouse, entity: Entity, pulls: DataFrame, tail: Tail | None = None
+) -> int:
     """Merge all pulls beyond the watermark into the entity's typed table, as if one by one.
 
     Only new and changed rows are written, stamped with the pull that last changed them; their
@@ -38,7 +40,7 @@ def load_typed(warehouse: Warehouse, entity: Entity, pulls: DataFrame) -> int:
     # Pulls that were screened against this very version are known to leave it as it is.
     if quarantine.state.get(_SCREENED_AGAINST) == load.version:
         merged_to = max(merged_to, screened_to)
-    increment = after_time(_after(pulls, min(merged_to, screened_to)), "load_ts", {})
+    increment = after_time(pulls, "load_ts", {LAST_TIME: min(merged_to, screened_to) or None}, tail)
     if increment.is_empty:
         load.skip()
         quarantine.skip()
@@ -64,10 +66,10 @@ def load_typed(warehouse: Warehouse, entity: Entity, pulls: DataFrame) -> int:
     return changed_rows
 
 
-def load_order_feed(warehouse: Warehouse, feed: DataFrame) -> None:
+def load_order_feed(warehouse: Warehouse, feed: DataFrame, tail: Tail | None = None) -> None:
     """Parse the new rows of the order feed, once for all later jobs and runs."""
     load = warehouse.begin(tables.TYPED_ORDER_FEED)
-    increment = after_arrival(feed, load.state)
+    increment = after_arrival(feed, load.state, tail=tail)
     if increment.is_empty:
         load.skip()
         return

@@ -3,6 +3,9 @@
 The upper end of an increment is fixed before its rows are read, so rows that reach the source in
 the meantime wait for the next run. Both ends are plain comparisons that reach the scan. An
 increment holds all pending rows, unless a ``batch_size`` asks for a catch-up in bounded steps.
+
+Spark skips no Parquet row groups by a zone-free time, so the search for an increment by time or
+arrival reads all of the input. A load that keeps pace with its input takes its ``Tail`` instead.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from tiffin.functions.times import format_time, time_literal
 LAST_ID = "last_loaded_id"
 LAST_TIME = "last_loaded_ts"
 LAST_ARRIVAL = "last_arrival"
+CURSORS = (LAST_ID, LAST_TIME, LAST_ARRIVAL)
 
 FIRST_ID_CURSOR = -1
 
@@ -37,6 +41,27 @@ class Increment:
         return not self.cursor
 
 
+@dataclass(frozen=True)
+class Tail:
+    """All rows of an input beyond the position ``start``, and the position at their ``end``."""
+
+    rows: DataFrame
+    start: State
+    end: State
+
+    def after(self, state: State) -> Increment | None:
+        """The increment of a load that stands at the start or the end; unknown for any other."""
+        position = position_of(state)
+        if position == self.end:
+            return _nothing(self.rows)
+        return Increment(self.rows, self.end) if position == self.start else None
+
+
+def position_of(state: State) -> State:
+    """The cursors that are set in a load state."""
+    return {name: state[name] for name in CURSORS if state.get(name) is not None}
+
+
 def after_id(rows: DataFrame, state: State, batch_size: int | None = None) -> Increment:
     """The rows of an append-only table whose ``id`` is above the stored one."""
     pending = rows.where(F.col("id") > state.get(LAST_ID, FIRST_ID_CURSOR))
@@ -47,8 +72,10 @@ def after_id(rows: DataFrame, state: State, batch_size: int | None = None) -> In
     return Increment(pending.where(F.col("id") <= last), {LAST_ID: last})
 
 
-def after_time(rows: DataFrame, column: str, state: State) -> Increment:
+def after_time(rows: DataFrame, column: str, state: State, tail: Tail | None = None) -> Increment:
     """The rows whose ``column`` is above the stored watermark."""
+    if tail and (known := tail.after(state)):
+        return known
     pending = rows
     if state.get(LAST_TIME) is not None:
         pending = rows.where(F.col(column) > time_literal(state[LAST_TIME]))
@@ -59,12 +86,16 @@ def after_time(rows: DataFrame, column: str, state: State) -> Increment:
     return Increment(window, {LAST_TIME: format_time(last)})
 
 
-def after_arrival(feed: DataFrame, state: State, batch_size: int | None = None) -> Increment:
+def after_arrival(
+    feed: DataFrame, state: State, batch_size: int | None = None, tail: Tail | None = None
+) -> Increment:
     """The rows of a change feed that arrived, by (``load_ts``, ``id``), after the stored one.
 
     Unlike a watermark on ``update_ts``, this also finds rows that come late. That watermark is
     kept beside the cursor, as the measure of how fresh the table is; it never moves back.
     """
+    if tail and batch_size is None and (known := tail.after(state)):
+        return known
     pending = feed.where(~arrived_by(state))
     batch = _next_batch(pending.select("load_ts", "id", "update_ts"), batch_size)
     arrival, updated = batch.agg(F.max(F.struct("load_ts", "id")), F.max("update_ts")).first()
