@@ -10,13 +10,15 @@ from contextlib import contextmanager
 import pytest
 
 from tests.rows import day, delivery, feed, frame, order, pulls, sources, tuples
-from tiffin.layers import histories, staging, tables
+from tiffin.layers import dimensions, facts, histories, staging, tables
 from tiffin.layers.load_settings import set_settings
-from tiffin.layers.operational import load_order_feed
+from tiffin.layers.operational import load_order_feed, load_typed
 from tiffin.layers.tails import tail_of
-from tiffin.operators.cursors import LAST_ARRIVAL, after_arrival
+from tiffin.operators.cursors import LAST_ARRIVAL, LAST_TIME, after_arrival
+from tiffin.operators.narrowing import key_filter
 from tiffin.plans.schedule import run_operational, run_staging
 from tiffin.sources.catalog import REPLY_COLUMNS
+from tiffin.sources.delivery_system import DELIVERIES
 from tiffin.sources.pages import land_replies
 
 ORDER_FEED = tables.STG_FEEDS["orders"]
@@ -119,3 +121,50 @@ class TestTails:
         run_operational(warehouse)
         typed = warehouse.read(tables.ODS["deliveries"])
         assert tuples(typed, "delivery_id") == [("d1",), ("d2",), ("d3",)]
+
+
+class TestDeliveryBackfill:
+    @pytest.fixture
+    def narrowing_keys(self, spark, warehouse, monkeypatch):
+        """Load the fact from a preset cursor; the frames that narrow a read from then on."""
+        early = [delivery("d1"), delivery("d1"), delivery("d2", order_id="o2"), delivery(None), ""]
+        late = [delivery("d3"), delivery("d4", order_id="o2"), None]
+        pulled = [(one, day(1)) for one in early] + [(one, day(3)) for one in late]
+        load_typed(warehouse, DELIVERIES, pulls(spark, pulled))
+        dimensions.load_orders(warehouse, feed(spark, ORDERS[:1]))
+        frames = []
+
+        def noting_filter(wanted, exact):
+            frames.append(wanted)
+            return key_filter(wanted, exact)
+
+        monkeypatch.setattr("tiffin.storage.table.key_filter", noting_filter)
+        set_settings(warehouse, "dds_fct_delivery", {LAST_TIME: str(day(2))})
+        facts.load_deliveries(warehouse)
+        return frames
+
+    def test_an_increment_does_not_scan_its_input_again_for_its_keys(self, narrowing_keys):
+        assert narrowing_keys and not any(keys.inputFiles() for keys in narrowing_keys)
+
+    def test_a_cleared_cursor_takes_one_pass_and_writes_only_what_is_missing(
+        self, warehouse, narrowing_keys
+    ):
+        before = warehouse.snapshot(tables.DELIVERIES).version
+        narrowing_keys.clear()
+        set_settings(warehouse, "dds_fct_delivery", None)
+        facts.load_deliveries(warehouse)
+        assert not narrowing_keys
+        written = warehouse.written_since(tables.DELIVERIES, before)
+        assert tuples(written, "delivery_key", "order_id") == [("d1", 1), ("d2", None)]
+
+    def test_a_cleared_cursor_repairs_links_and_keeps_surrogates(
+        self, spark, warehouse, narrowing_keys
+    ):
+        before = tuples(warehouse.read(tables.DELIVERIES), "delivery_key", "id")
+        dimensions.load_orders(warehouse, feed(spark, ORDERS[:2]))
+        set_settings(warehouse, "dds_fct_delivery", None)
+        facts.load_deliveries(warehouse)
+        stored = warehouse.read(tables.DELIVERIES)
+        assert tuples(stored, "delivery_key", "id")[2:] == before
+        links = [("d1", 1), ("d2", 2), ("d3", 1), ("d4", 2)]
+        assert tuples(stored, "delivery_key", "order_id") == links
