@@ -16,8 +16,9 @@ from tiffin.layers.operational import load_order_feed, load_typed
 from tiffin.layers.tails import tail_of
 from tiffin.operators.cursors import LAST_ARRIVAL, LAST_TIME, after_arrival
 from tiffin.operators.narrowing import key_filter
+from tiffin.plans.control_totals import JOB_OUTPUTS, control_totals, published_versions
 from tiffin.plans.schedule import run_operational, run_staging
-from tiffin.sources.catalog import REPLY_COLUMNS
+from tiffin.sources.catalog import ACCOUNT_COLUMNS, REPLY_COLUMNS
 from tiffin.sources.delivery_system import DELIVERIES
 from tiffin.sources.pages import land_replies
 
@@ -168,3 +169,27 @@ class TestDeliveryBackfill:
         assert tuples(stored, "delivery_key", "id")[2:] == before
         links = [("d1", 1), ("d2", 2), ("d3", 1), ("d4", 2)]
         assert tuples(stored, "delivery_key", "order_id") == links
+
+
+def test_control_totals_read_what_runs_have_in_common_once(spark, warehouse, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    accounts = frame(spark, ACCOUNT_COLUMNS, [(1, "a"), (1, "a"), (None, None)])
+    warehouse.overwrite(tables.STG_BONUS["users"], accounts)
+    runs = [published_versions(warehouse)]
+    for amounts in ([], [5, None]):
+        sales = [(None, None, None, 1, amount, amount, 0, 0) for amount in amounts]
+        warehouse.overwrite(tables.PRODUCT_SALES, frame(spark, tables.PRODUCT_SALES.columns, sales))
+        runs.append(published_versions(warehouse))
+
+    totals = control_totals(warehouse, runs)
+    assert scanned_rows(totals) == 3 + 2
+    rows = tuples(totals)
+    assert len(rows) == 3 * len(JOB_OUTPUTS)
+    assert [row for row in rows if row[2:] != (None, None)] == [
+        (1, "stg_bonus_users_load", 3, None),
+        (2, "dds_product_sales_load", 0, None),
+        (2, "stg_bonus_users_load", 3, None),
+        (3, "dds_product_sales_load", 2, 5),
+        (3, "stg_bonus_users_load", 3, None),
+    ]
+    assert tuples(control_totals(warehouse)) == [row[1:] for row in rows if row[0] == 3]

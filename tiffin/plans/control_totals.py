@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,25 +33,49 @@ JOB_OUTPUTS = {
     "cdm_courier_ledger": ((tables.COURIER_LEDGER,), "courier_reward_sum"),
 }
 
+# Per job: the version of each of its tables.
+Versions = Mapping[str, tuple[int, ...]]
+
+
+def published_versions(warehouse: Warehouse) -> Versions:
+    """What a reader sees now. Later loads leave these versions readable until they expire."""
+    return {
+        job: tuple(warehouse.snapshot(table).version for table in outputs)
+        for job, (outputs, _) in JOB_OUTPUTS.items()
+    }
+
+
+def control_totals(warehouse: Warehouse, runs: Sequence[Versions] = ()) -> DataFrame:
+    """``job``, ``row_count`` and ``amount`` as a reader sees them now; null before a first load.
+
+    Given the ``published_versions`` after some ``runs``, the totals after each, by ``run_no`` from
+    1. What several runs have in common is read once.
+    """
+    run_numbers = defaultdict(list)
+    for run_no, published in enumerate(runs or [published_versions(warehouse)], start=1):
+        for job, versions in published.items():
+            run_numbers[job, versions].append(str(run_no))
 
-def control_totals(warehouse: Warehouse) -> DataFrame:
-    """``job``, ``row_count`` and ``amount`` as a reader sees them now; null before a first load."""
     rows, markers = [], []
-    for job, (outputs, amount) in JOB_OUTPUTS.items():
-        is_published = any(warehouse.snapshot(table).version for table in outputs)
-        markers.append(f"('{job}', {0 if is_published else 'NULL'}, NULL)")
+    for (job, versions), numbers in run_numbers.items():
+        outputs, amount = JOB_OUTPUTS[job]
+        seen_in = ",".join(numbers)
+        markers.append(f"('{job}', '{seen_in}', {0 if any(versions) else 'NULL'}, NULL)")
         rows += [
-            warehouse.read(table).selectExpr(
+            warehouse.read(table, version).selectExpr(
                 f"'{job}' AS job",
+                f"'{seen_in}' AS runs",
                 "1 AS weight",
                 f"CAST({amount or 'NULL'} AS decimal(38,4)) AS amount",
             )
-            for table in outputs
+            for table, version in zip(outputs, versions)
         ]
     # The markers keep a job in the result when its table is empty.
-    rows.append(warehouse.spark.sql(f"VALUES {', '.join(markers)} AS jobs(job, weight, amount)"))
-    return (
-        union_all(rows)
-        .groupBy("job")
+    values = f"VALUES {', '.join(markers)} AS jobs(job, runs, weight, amount)"
+    totals = (
+        union_all([*rows, warehouse.spark.sql(values)])
+        .groupBy("job", "runs")
         .agg(F.sum("weight").alias("row_count"), F.sum("amount").alias("amount"))
     )
+    each_run = F.explode(F.split("runs", ",").cast("array<int>")).alias("run_no")
+    return (totals.select(each_run, "*") if runs else totals).drop("runs")

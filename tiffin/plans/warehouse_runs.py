@@ -13,7 +13,7 @@ from tiffin.layers import tables
 from tiffin.layers.load_settings import progress, set_settings
 from tiffin.operators.cursors import FIRST_ID_CURSOR, LAST_ID, LAST_TIME
 from tiffin.operators.joins import union_all
-from tiffin.plans.control_totals import control_totals
+from tiffin.plans.control_totals import control_totals, published_versions
 from tiffin.plans.schedule import run_operational, run_staging, run_warehouse
 from tiffin.plans.trial import open_trial
 from tiffin.sources.catalog import DEFAULT_CUTOFF
@@ -60,11 +60,11 @@ def warehouse_full_run(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run on the earlier rows, on all rows, and with nothing new; the totals after each run."""
     warehouse, sources = open_trial(spark, folder)
-    totals = []
-    for run_no, seen in enumerate([sources.before(DEFAULT_CUTOFF), sources, sources], start=1):
+    runs = []
+    for seen in [sources.before(DEFAULT_CUTOFF), sources, sources]:
         run_warehouse(warehouse, seen)
-        totals.append(control_totals(warehouse).select(F.lit(run_no).alias("run_no"), "*"))
-    return union_all(totals)
+        runs.append(published_versions(warehouse))
+    return control_totals(warehouse, runs)
 
 
 def warehouse_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,9 +72,13 @@ def warehouse_restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, sources = open_trial(spark, folder)
     with suppress(PlannedStop):
         run_warehouse(StoppingWarehouse(warehouse, stop_at=tables.PRODUCT_SALES), sources)
-    at_stop = control_totals(warehouse).selectExpr("job", "row_count AS rows_at_stop")
+    at_stop = published_versions(warehouse)
     run_warehouse(warehouse, sources)
-    return at_stop.join(control_totals(warehouse), "job")
+    totals = control_totals(warehouse, [at_stop, published_versions(warehouse)])
+    return totals.groupBy("job").agg(
+        F.min_by("row_count", "run_no").alias("rows_at_stop"),
+        *[F.max_by(name, "run_no").alias(name) for name in ("row_count", "amount")],
+    )
 
 
 def warehouse_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,16 +110,15 @@ def warehouse_state_backfill(spark: SparkSession, folder: str) -> DataFrame:
         "dds_fct_delivery": {LAST_TIME: str(DEFAULT_CUTOFF)},
     }
     keys = F.map_from_arrays(F.lit(list(_CURSOR_OF_JOB)), F.lit(list(_CURSOR_OF_JOB.values())))
-    results = []
+    runs, cursors = [], []
     for run_no, settings in enumerate([presets, dict.fromkeys(presets)], start=1):
         for key, state in settings.items():
             set_settings(warehouse, key, state)
         run_warehouse(warehouse, sources)
-        cursors = progress(union_all(map(warehouse.read, tables.LOAD_SETTINGS.values())))
-        totals = control_totals(warehouse).withColumn("workflow_key", keys[F.col("job")])
-        results.append(
-            totals.join(cursors, "workflow_key", "left").selectExpr(
-                f"{run_no} AS run_no", "job", "row_count", "amount", "value AS cursor_value"
-            )
-        )
-    return union_all(results)
+        runs.append(published_versions(warehouse))
+        stored = progress(union_all(map(warehouse.read, tables.LOAD_SETTINGS.values())))
+        cursors.append(stored.withColumn("run_no", F.lit(run_no)))
+    totals = control_totals(warehouse, runs).withColumn("workflow_key", keys[F.col("job")])
+    return totals.join(union_all(cursors), ["run_no", "workflow_key"], "left").selectExpr(
+        "run_no", "job", "row_count", "amount", "value AS cursor_value"
+    )
